@@ -10,7 +10,7 @@ from feedgauge.operators.ordering import number_rows, top_k
 from feedgauge.plans.extraction import POST_KEY, extract_containers
 from feedgauge.plans.followers import attach_followers
 from feedgauge.runtime import materialize
-from feedgauge.schemas import POST_FIELDS
+from feedgauge.schemas import POST_FIELDS, RAW_POSTS
 from feedgauge.settings import POSTS_PER_RUN
 from feedgauge.sources.batch_exports import BatchExports
 from feedgauge.sources.pages import with_post_containers
@@ -34,8 +34,7 @@ def collect_posts(
 ) -> DataFrame:
     """Take each theme's quota of posts from every run, and add the authors' followers.
 
-    The result has the columns of raw posts, with ``followers`` already a number, and tells the
-    ``page_id`` and ``post_pos`` at which each post was found.
+    The result has the columns of raw posts, and the ``page_id`` and ``post_pos`` of each.
     """
     quota = posts_per_run // len(configured_themes(search_themes))
     first_shown = top_k(extract_containers(feed_pages), ["batch", "theme"], POST_KEY, quota)
@@ -45,7 +44,8 @@ def collect_posts(
         .select(*POST_KEY, "batch", "captured_at", *POST_FIELDS)
     )
     numbered = number_rows(posts, ["batch"], POST_KEY, "row_pos")
-    return attach_followers(numbered, profile_pages, POST_KEY).drop("profile_at")
+    enriched = attach_followers(numbered, profile_pages, POST_KEY)
+    return enriched.select(*POST_KEY, *(F.col(f.name).cast(f.dataType) for f in RAW_POSTS))
 
 
 def run_collection(

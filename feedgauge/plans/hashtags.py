@@ -126,7 +126,8 @@ def estimate_heavy_hashtags(posts: DataFrame, heavy_share: float = HEAVY_SHARE)
             F.count("*").alias("uses"),
         )
     )
-    merged = partial.agg(
+    # Combining no sketches fails, so a constant key lets an input without hashtags give no row.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("uses").alias("total"),
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.aggregates import true_share, varies
 from feedgauge.functions.text import WORD, fingerprint
 from feedgauge.operators.joins import lookup
-from feedgauge.plans.transform import has_analysed_theme, merged_theme
+from feedgauge.plans.transform import add_time_of_day, has_analysed_theme, merged_theme
 from feedgauge.runtime import materialize, spread
 from feedgauge.settings import UNCAPPED, AnalysisRules
 from feedgauge.sources.tables import save_table
@@ -39,7 +39,7 @@ def run_virality_model(enriched: DataFrame, output: str) -> DataFrame:
     """Fit a logistic regression on what is known before publishing, and score every post."""
     known_before = ["theme", "followers", "text_length", "nbr_hashtags", "day_of_week", "time_of_day"]
     examples = materialize(
-        enriched.select("id", "is_viral", *known_before, _is_held_out().alias("held_out"), _text_key())
+        add_time_of_day(enriched).select("id", "is_viral", *known_before, _is_held_out().alias("held_out"), _text_key())
     )
     signals = _virality_signals()
     training = _training_rows(examples).withColumns(signals | {"label": F.col("is_viral").cast("double")})
@@ -141,8 +141,8 @@ def _virality_quality(held_out: DataFrame) -> DataFrame:
 
 
 def _terms() -> Column:
-    """Words and hashtags. Going through upper case also makes ``ß`` and ``SS`` alike."""
-    return F.regexp_extract_all(F.lower(F.upper("text")), F.lit(f"#?{WORD}"), 0)
+    """Words and hashtags in upper case, which unlike lower case makes ``ß`` and ``SS`` alike."""
+    return F.regexp_extract_all(F.upper("text"), F.lit(f"#?{WORD}"), 0)
 
 
 def _theme_quality(held_out: DataFrame) -> DataFrame:

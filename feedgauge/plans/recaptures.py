@@ -34,12 +34,12 @@ def current_posts_table(spark: SparkSession, path: str) -> MergedTable:
     return MergedTable(CommitLog(spark, path, _CURRENT_POSTS), _latest_state)
 
 
-def run_upsert(stored_posts: DataFrame, raw_posts: DataFrame, path: str) -> DataFrame:
+def run_upsert(stored_posts: DataFrame, raw_posts: DataFrame, output: str) -> DataFrame:
     """Merge new captures into the current-posts table, starting it from the history if need be.
 
     Returns the table, with the ``action`` that the captures so far had on each post.
     """
-    table = current_posts_table(stored_posts.sparkSession, path)
+    table = current_posts_table(stored_posts.sparkSession, output)
     nothing = table.log.read([])
 
     def merge(posts: DataFrame, *origin: Column | str) -> None:

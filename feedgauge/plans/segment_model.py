@@ -13,21 +13,20 @@ from feedgauge.operators.spatial.dbscan import nearest_cluster
 from feedgauge.plans import transform
 from feedgauge.plans.loading import DELIVERY_KEY, type_posts
 from feedgauge.plans.segmentation import FEATURES, FeatureSpace, cluster_points
+from feedgauge.schemas import CORE_POSTS
 from feedgauge.settings import CAPPED, DEFAULT_DENSITY, AnalysisRules, Density
 from feedgauge.sources.tables import read_parquet, save_table
 
-_CORE_POSTS = "id bigint, vector array<double>, block bigint, cluster int"
-
 
 def run_segment_fit(
-    posts: DataFrame, path: str, rules: AnalysisRules = CAPPED, density: Density = DEFAULT_DENSITY
+    posts: DataFrame, model: str, rules: AnalysisRules = CAPPED, density: Density = DEFAULT_DENSITY
 ) -> None:
     """Segment stored posts, and save their core posts and all that was fitted on the way."""
     prepared = transform.prepare(posts, rules)
     thresholds = transform.fit_thresholds(prepared, rules.quantile)
     space = FeatureSpace.of(transform.flag_cohorts(prepared, thresholds))
     core = cluster_points(space, density).where("is_core")
-    save_table(core.select("id", "vector", "block", "cluster"), f"{path}/core_posts")
+    save_table(core.select(*CORE_POSTS.names), f"{model}/core_posts")
 
     parameters = {
         "rules": asdict(rules),
@@ -36,23 +35,23 @@ def run_segment_fit(
         "features": [feature._asdict() for feature in space.encoder.features],
     }
     document = posts.sparkSession.range(1, numPartitions=1).select(F.lit(json.dumps(parameters)))
-    document.write.mode("overwrite").text(f"{path}/parameters")
+    document.write.mode("overwrite").text(f"{model}/parameters")
 
 
-def assign_segments(raw_posts: DataFrame, path: str) -> DataFrame:
+def assign_segments(raw_posts: DataFrame, model: str) -> DataFrame:
     """Give each delivered post with an analysed theme its ``cluster`` in the saved segmentation.
 
     New posts are flagged and scaled by the saved figures, so they affect neither the segments
     nor each other.
     """
     spark = raw_posts.sparkSession
-    parameters = json.loads(spark.read.text(f"{path}/parameters").first().value)
+    parameters = json.loads(spark.read.text(f"{model}/parameters").first().value)
     rules = AnalysisRules(**parameters["rules"])
     thresholds = transform.Thresholds(**parameters["thresholds"])
     encoder = Encoder(tuple(Feature(**feature) for feature in parameters["features"]))
 
     prepared = transform.add_features(transform.clean_themes(type_posts(raw_posts), rules))
     inputs = transform.flag_cohorts(prepared, thresholds).select(*DELIVERY_KEY, *FEATURES).distinct()
-    core = read_parquet(spark, f"{path}/core_posts", _CORE_POSTS)
+    core = read_parquet(spark, f"{model}/core_posts", CORE_POSTS)
     eps = Density(**parameters["density"]).eps
     return nearest_cluster(encoder.points(inputs, *DELIVERY_KEY), core, eps)

@@ -14,6 +14,7 @@ from feedgauge.operators.joins import lookup
 from feedgauge.operators.ordering import number_rows, rank_rows
 from feedgauge.operators.spatial.dbscan import NOISE, dbscan
 from feedgauge.operators.spatial.neighbors import nearest_others
+from feedgauge.plans.transform import add_time_of_day
 from feedgauge.runtime import materialize
 from feedgauge.settings import DEFAULT_DENSITY, Density
 from feedgauge.sources.tables import save_table
@@ -49,7 +50,7 @@ class FeatureSpace:
     @classmethod
     def of(cls, enriched: DataFrame, save_at: str | None = None) -> FeatureSpace:
         """Set the clustering inputs apart from the texts, since they are read many times."""
-        inputs = enriched.select("id", *FEATURES)
+        inputs = add_time_of_day(enriched).select("id", *FEATURES)
         inputs = save_table(inputs, save_at) if save_at else materialize(inputs)
         return cls(inputs, Encoder.fit(inputs, ("is_viral", *MEASURES), ONE_HOT))
 

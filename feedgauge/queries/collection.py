@@ -34,7 +34,7 @@ def collect_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collection job: each run's quota of posts with followers, written as batch files."""
     output = scratch_folder(spark, "collected")
     posts = collection.run_collection(*collection_inputs(spark, data_dir), output)
-    return posts.select(*POST_KEY, "batch", *POST_FIELDS, "followers")
+    return posts.select(*POST_KEY, "batch", *POST_FIELDS, posts["followers"].cast("bigint"))
 
 
 def collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

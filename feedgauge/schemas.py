@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DoubleType,
@@ -67,6 +68,8 @@ ENRICHED_POSTS = _schema(
     engagement_category=_STRING,
 )
 
+CORE_POSTS = _schema(id=_LONG, vector=ArrayType(_DOUBLE), block=_LONG, cluster=_INT)
+
 INPUT_TABLES = {
     "posts": POSTS,
     "raw_posts": RAW_POSTS,

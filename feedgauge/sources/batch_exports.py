@@ -16,7 +16,6 @@ from feedgauge.runtime import materialize, run_concurrently
 from feedgauge.schemas import RUN_FILE, THEME_FILE
 from feedgauge.sources import folders
 from feedgauge.sources.csv_files import csv_writer, read_csv
-from feedgauge.sources.tables import read_parquet
 
 _PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_-]{0,63}\z"
 _NO_THEME = "_none"
@@ -67,11 +66,6 @@ class BatchExports:
         placed = posts.withColumn("run", _run()).hint("rebalance", "run")
         _by_batch(placed.write.mode("overwrite")).parquet(f"{self.path}/parquet")
 
-    def read_parquet(self, schema: StructType) -> DataFrame:
-        """Read the saved posts of all batches."""
-        rows = read_parquet(self.spark, f"{self.path}/parquet", _with_folders(schema, "run"))
-        return rows.drop("run")
-
     def _theme_rows(self) -> DataFrame:
         schema = _with_folders(THEME_FILE, "run", "search")
         return read_csv(self.spark, f"{self.path}/themes", schema)
@@ -90,7 +84,8 @@ class BatchExports:
 
 def _run() -> Column:
     """A batch as a folder name that every file system accepts; ``_batch`` reverses it."""
-    encoded = F.replace(F.url_encode("batch"), F.lit("*"), F.lit("%2A"))
+    # Spark would escape a star, and has its own use for a name that starts with an underscore.
+    encoded = F.regexp_replace(F.regexp_replace(F.url_encode("batch"), r"\*", "%2A"), r"\A_", "%5F")
     return F.when(F.col("batch") == "", _NO_BATCH).otherwise(F.translate(encoded, "%", "~"))
 
 

@@ -4,16 +4,25 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedgauge.runtime import spread
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 _FILES = {**_DIALECT, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
 _MALFORMED = "_malformed"
 
+# from_csv takes U+FFFF for the end of a record and spills the rest into the next row, so that
+# character passes through it as an escape sequence.
+_ESCAPES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
+
 
 def csv_writer(frame: DataFrame) -> DataFrameWriter:
     """Start a write with a header that replaces the earlier output and loses no character."""
@@ -58,12 +67,24 @@ def parse_files(files: DataFrame, schema: StructType, separator: str = ",") -> D
         spread(files)
         .select(*kept, records.alias("line", "record"))
         .where(F.col("line") > 0)
-        .withColumn("fields", F.from_csv("record", checked.toDDL(), options))
+        .withColumn("fields", F.from_csv(_escaped(F.col("record")), checked.toDDL(), options))
         .select(
             *kept,
             (F.col("line") - 1).cast("bigint").alias("record_pos"),
             "record",
             F.col("fields")[_MALFORMED].isNull().alias("is_well_formed"),
-            *(F.col("fields")[name].alias(name) for name in schema.names),
+            *(_unescaped(F.col("fields")[name]).alias(name) for name in schema.names),
         )
     )
+
+
+def _escaped(text: Column) -> Column:
+    for character, sequence in _ESCAPES:
+        text = F.replace(text, F.lit(character), F.lit(sequence))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    for character, sequence in reversed(_ESCAPES):
+        text = F.replace(text, F.lit(sequence), F.lit(character))
+    return text

@@ -143,6 +143,10 @@ class _TreeParser(HTMLParser):
         if self._open[-1] not in self.CDATA_CONTENT_ELEMENTS:
             self._tree.data(data)
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Skip ``<![...>`` as browsers do, where the base class would give up on the page."""
+        return self.parse_bogus_comment(start, report)
+
     def finish(self) -> Element:
         self.handle_endtag("#page")
         return self._tree.close()

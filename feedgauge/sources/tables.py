@@ -8,9 +8,9 @@ from pyspark.sql.types import StructType
 from feedgauge.schemas import INPUT_TABLES
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a table of a known schema."""
-    return spark.read.schema(schema).parquet(path)
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read the declared columns of a table, leaving out any others that it is partitioned by."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -13,7 +13,7 @@ def read_landing(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files at ``path``; ``files_per_batch`` works off a backlog in portions."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     # Spark would otherwise ignore a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
