@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -35,10 +35,6 @@ class Feature(NamedTuple):
         chosen = column if self.level is None else column.cast("string").eqNullSafe(self.level)
         return chosen.cast("bigint")
 
-    def z_score(self) -> Column:
-        """The scaled coordinate; 0 if the feature was constant when it was fitted."""
-        return (self.value() - self.mean) / self.deviation if self.deviation else F.lit(0.0)
-
 
 @dataclass(frozen=True)
 class Encoder:
@@ -77,20 +73,28 @@ class Encoder:
 
     def points(self, frame: DataFrame, *keys: str) -> DataFrame:
         """Give each row's ``keys`` and its z-scores as a ``vector``."""
-        vector = F.array(*(feature.z_score() for feature in self.features))
+        vector = F.transform(self._values(), lambda value, index: self._z(value, index))
         return frame.select(*keys, vector.alias("vector"))
 
     def cells(self, frame: DataFrame, *keys: str) -> DataFrame:
         """Give one row per input row and ``feature``, with its ``value`` and its ``z`` score."""
-        cells = [
-            F.struct(
-                F.lit(feature.name).alias("feature"),
-                feature.value().alias("value"),
-                feature.z_score().alias("z"),
-            )
-            for feature in self.features
-        ]
-        return frame.select(*keys, F.inline(F.array(*cells)))
+        cells = frame.select(*keys, F.posexplode(self._values()).alias("index", "value"))
+        index, value = F.col("index"), F.col("value")
+        name = F.lit([feature.name for feature in self.features])[index]
+        return cells.select(*keys, name.alias("feature"), value, self._z(value, index).alias("z"))
+
+    def _values(self) -> Column:
+        return F.array(*(feature.value() for feature in self.features))
+
+    def _z(self, value: Column, index: Column) -> Column:
+        """Scale the value of a feature; one that was constant when it was fitted gives 0."""
+        mean = _doubles(feature.mean for feature in self.features)[index]
+        deviation = _doubles(feature.deviation for feature in self.features)[index]
+        return F.when(deviation > 0, (value - mean) / deviation).otherwise(0.0)
+
+
+def _doubles(numbers: Iterable[float]) -> Column:
+    return F.expr(f"array({', '.join(f'{number!r}D' for number in numbers)})")
 
 
 def _count_levels(frame: DataFrame, categories: Sequence[str]) -> dict[str, list[tuple[str, int]]]:

@@ -10,10 +10,10 @@ ROUNDING = 1e-9
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """View a non-empty column of equally long lists as a matrix."""
+    """View a column of equally long lists as a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1 if len(vectors) else 1)
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:

@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedgauge.operators.ordering import number_rows
-from feedgauge.operators.spatial.arrays import ROUNDING, squared_norms, to_matrix
-from feedgauge.runtime import materialize
+from feedgauge.operators.spatial.arrays import to_matrix
+from feedgauge.operators.spatial.geometry import Boxes, curve_keys, leaves
+from feedgauge.runtime import materialize, task_count
 
-# The curve resolves 1/256 over a range of 256, which suits standardised coordinates. Other
-# scales give less compact blocks but the same results.
-_CURVE_STEPS = 256
 _MIN_REGIONS = 8
 _PROBES_PER_CALL = 1024
+# A pass over a sample is worth its fixed cost if there are this many times more points.
+_MIN_SAVING = 8
 
 BlockWork = Callable[[pa.Table, int], pa.Table]
 Meeting = Callable[[pa.Table, pa.RecordBatch], Iterator[pa.RecordBatch]]
@@ -51,13 +51,13 @@ class Sizes:
     block_rows: int = 1024
     region_rows: int = 65_536
     broadcast_boxes: int = 16_384
-    first_sample: int = 32_768
+    first_sample: int = 4096
     sample_growth: int = 256
 
     def sample_shares(self, count: int) -> Iterator[float]:
         """Yield the growing shares of ``count`` points to try before trying them all."""
         size = self.first_sample
-        while 2 * size < count:
+        while _MIN_SAVING * size < count:
             yield size / count
             size *= self.sample_growth
 
@@ -79,37 +79,35 @@ def cut_into_blocks(
     as the block's name. The cut depends only on the points and ``sizes``.
     """
 
-    def add_curve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("curve", _curve_keys(to_matrix(batch["vector"])))
-
     def cut(region: pa.Table) -> pa.Table:
         region = region.sort_by("position")
         start = region["position"][0].as_py()
         region = region.drop_columns(["position", "region"])
         results = []
-        for rows in _split(to_matrix(region["vector"]), sizes.block_rows):
+        for rows in leaves(to_matrix(region["vector"]), sizes.block_rows):
             results.append(work(region.take(rows), start))
             start += len(rows)
         return pa.concat_tables(results)
 
-    keyed = points.mapInArrow(add_curve, _plus(points, "curve", "binary"))
+    keyed = points.withColumn("curve", F.arrow_udf(curve_keys, "binary")("vector"))
     numbered = number_rows(keyed, [], ["curve", "id"], "position").drop("curve")
     regions = max(math.ceil(count / sizes.region_rows), min(_MIN_REGIONS, count // sizes.block_rows))
-    region = F.floor(F.col("position") / max(count, 1) * regions)
-    return numbered.withColumn("region", region).groupBy("region").applyInArrow(cut, schema)
+    placed = numbered.withColumn("region", (F.col("position") / max(count, 1) * regions).cast("int"))
+    # Regions are dealt out in turn; hashing so few keys would load the tasks unevenly.
+    dealt = placed.repartitionById(max(min(regions, task_count(points)), 1), F.col("region"))
+    return dealt.groupBy("region").applyInArrow(cut, schema)
 
 
-def bounding_boxes(members: DataFrame) -> DataFrame:
-    """Give the corners ``low`` and ``high`` of the box around each ``block`` of points."""
+def bounding_boxes(members: DataFrame, *least: str) -> DataFrame:
+    """Give each ``block`` the corners ``low`` and ``high``, and its ``least`` of other columns."""
 
     def partial_boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             boxes = []
             for run in _runs(batch.sort_by("block"), "block"):
                 vectors = to_matrix(run["vector"])
-                corners = {"low": vectors.min(axis=0), "high": vectors.max(axis=0)}
-                boxes.append({"block": run["block"][0].as_py(), **corners})
+                minima = {name: run[name].to_numpy().min() for name in ("block", *least)}
+                boxes.append(minima | {"low": vectors.min(axis=0), "high": vectors.max(axis=0)})
             yield pa.RecordBatch.from_pylist(boxes)
 
     def outermost(corner: str, pick: Callable[..., Column]) -> Column:
@@ -117,9 +115,13 @@ def bounding_boxes(members: DataFrame) -> DataFrame:
         merged = F.reduce(corners, corners[0], lambda a, b: F.zip_with(a, b, lambda x, y: pick(x, y)))
         return merged.alias(corner)
 
-    schema = "block bigint, low array<double>, high array<double>"
-    parts = members.select("block", "vector").mapInArrow(partial_boxes, schema)
-    return parts.groupBy("block").agg(outermost("low", F.least), outermost("high", F.greatest))
+    schema = _plus(members.select("block", *least), low="array<double>", high="array<double>")
+    parts = members.select("block", *least, "vector").mapInArrow(partial_boxes, schema)
+    return parts.groupBy("block").agg(
+        outermost("low", F.least),
+        outermost("high", F.greatest),
+        *(F.min(name).alias(name) for name in least),
+    )
 
 
 def as_probes(
@@ -163,22 +165,22 @@ def visit(members: DataFrame, probes: DataFrame, meet: Meeting, schema: StructTy
 
 
 def _route(probes: DataFrame, boxes: DataFrame, sizes: Sizes) -> DataFrame:
-    columns = probes.columns
-    schema = _plus(probes, "block", "bigint")
+    few = boxes.limit(sizes.broadcast_boxes + 1).toArrow()
+    if len(few) > sizes.broadcast_boxes:
+        return _route_through_groups(probes, boxes, sizes)
+    # A broadcast value cannot carry its class along, so it is a plain tuple of arrays.
+    shared = probes.sparkSession.sparkContext.broadcast(tuple(Boxes.of(few)))
 
-    def forward(candidates: pa.Table, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for block, rows in _boxes_in_reach(candidates, batch):
-            reaching = batch.select(columns).take(rows)
-            yield reaching.append_column("block", pa.array(np.full(len(rows), block)))
+    @F.arrow_udf("array<bigint>")
+    def blocks_in_reach(asking: pa.Array) -> pa.Array:
+        return Boxes(*shared.value).in_reach_of(pa.RecordBatch.from_struct_array(asking))
+
+    asking = F.struct("vector", "reach", "skip_from", "skip_to")
+    return probes.withColumn("block", F.explode(blocks_in_reach(asking)))
 
-    few = boxes.limit(sizes.broadcast_boxes + 1).toArrow()
-    if len(few) <= sizes.broadcast_boxes:
-        shared = probes.sparkSession.sparkContext.broadcast(few)
-        return probes.mapInArrow(
-            lambda batches: (out for batch in batches for out in forward(shared.value, batch)), schema
-        )
 
-    # Too many boxes to broadcast: route to groups of boxes first, as in a packed R-tree.
+def _route_through_groups(probes: DataFrame, boxes: DataFrame, sizes: Sizes) -> DataFrame:
+    """Route to groups of boxes first and from there to the boxes, as in a packed R-tree."""
     numbered = materialize(number_rows(boxes, [], ["tag_from", "block"], "position"))
     group_size = min(math.ceil(numbered.count() / sizes.broadcast_boxes), sizes.block_rows)
     children = numbered.withColumnRenamed("block", "child").withColumn(
@@ -189,68 +191,14 @@ def _route(probes: DataFrame, boxes: DataFrame, sizes: Sizes) -> DataFrame:
         F.min("tag_from").alias("tag_from"), F.max("tag_to").alias("tag_to")
     )
     at_groups = _route(probes, bounding_boxes(corners).join(tags, "block"), sizes)
+    columns = probes.columns
 
-    def descend(group: pa.Table, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        return forward(group.drop_columns("block").rename_columns({"child": "block"}), batch)
-
-    return visit(children.drop("position"), at_groups, descend, schema)
-
-
-def _boxes_in_reach(boxes: pa.Table, probes: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-    """Yield each block with the probes that reach it, halving the list of boxes to find them."""
-    if not len(boxes):
-        return
-    boxes = boxes.sort_by([("tag_from", "ascending"), ("block", "ascending")])
-    low, high, vectors = map(to_matrix, (boxes["low"], boxes["high"], probes["vector"]))
-    blocks, tag_from, tag_to = (boxes[name].to_numpy() for name in ("block", "tag_from", "tag_to"))
-    skip_from, skip_to = probes["skip_from"].to_numpy(), probes["skip_to"].to_numpy()
-    limit = probes["reach"].to_numpy() ** 2 * (1 + ROUNDING)
-
-    pending = [(0, len(boxes), np.arange(len(probes)))]
-    while pending:
-        start, stop, rows = pending.pop()
-        rows = rows[(tag_from[start] < skip_from[rows]) | (tag_to[start:stop].max() > skip_to[rows])]
-        places = vectors[rows]
-        closest = places.clip(low[start:stop].min(axis=0), high[start:stop].max(axis=0))
-        rows = rows[squared_norms(places - closest) <= limit[rows]]
-        if len(rows) and stop - start == 1:
-            yield blocks[start], rows
-        elif len(rows):
-            middle = (start + stop) // 2
-            pending += [(middle, stop, rows), (start, middle, rows)]
-
-
-def _curve_keys(vectors: np.ndarray) -> pa.Array:
-    """Z-order keys: the coordinates' bits, interleaved from the most significant down."""
-    cells = np.clip(np.floor(vectors * _CURVE_STEPS) + 2**15, 0, 2**16 - 1).astype(np.uint16)
-    planes = [np.packbits(cells & (1 << bit) > 0, axis=1) for bit in reversed(range(16))]
-    return pa.array([key.tobytes() for key in np.hstack(planes)], pa.binary())
-
-
-def _split(vectors: np.ndarray, block_rows: int) -> Iterator[np.ndarray]:
-    """Yield the rows of each leaf of a k-d tree.
+    def descend(group: pa.Table, asking: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        inside = Boxes.of(group.drop_columns("block").rename_columns({"child": "block"}))
+        yield asking.select(columns).append_column("block", inside.in_reach_of(asking))
 
-    A node is cut at the mean of the coordinate that moves points farthest from the other side.
-    That prefers indicator coordinates, whose gap keeps most probes out of the other side.
-    """
-    pending = [np.arange(len(vectors))]
-    while pending:
-        rows = pending.pop()
-        if len(rows) <= block_rows:
-            yield rows
-            continue
-        offsets = vectors[rows] - vectors[rows].mean(axis=0)
-        above = offsets > 0
-        smaller_side = np.minimum(above.sum(axis=0), (~above).sum(axis=0))
-        gap = offsets.min(0, where=above, initial=np.inf) - offsets.max(0, where=~above, initial=-np.inf)
-        deviation = np.abs(offsets).mean(axis=0)
-        score = np.where(smaller_side > block_rows // 8, deviation + gap, -1)
-        if score.max() > 0:
-            upper = above[:, score.argmax()]
-            pending += [rows[upper], rows[~upper]]
-        else:
-            ordered = rows[np.argsort(offsets[:, deviation.argmax()], kind="stable")]
-            pending += [ordered[len(rows) // 2 :], ordered[: len(rows) // 2]]
+    found = visit(children.drop("position"), at_groups, descend, _plus(probes, block="array<bigint>"))
+    return found.withColumn("block", F.explode("block"))
 
 
 def _runs(batch: pa.RecordBatch, *columns: str) -> Iterator[pa.RecordBatch]:
@@ -261,5 +209,6 @@ def _runs(batch: pa.RecordBatch, *columns: str) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, stop - start)
 
 
-def _plus(frame: DataFrame, name: str, kind: str) -> StructType:
-    return frame.withColumn(name, F.lit(None).cast(kind)).schema.toNullable()
+def _plus(frame: DataFrame, **kinds: str) -> StructType:
+    added = {name: F.lit(None).cast(kind) for name, kind in kinds.items()}
+    return frame.withColumns(added).schema.toNullable()

@@ -54,7 +54,7 @@ def dbscan(
 
     nodes = materialize(_split_into_pieces(_flag_core(points, count, radii, min_samples, sizes)))
     core = nodes.where("is_core")
-    boxes = materialize(blocks.bounding_boxes(core))
+    boxes = materialize(blocks.bounding_boxes(core, "eps", "id"))
 
     labels = boxes.select("block", F.col("block").alias("label"))
     for share in sizes.sample_shares(count):
@@ -63,14 +63,14 @@ def dbscan(
     contacts = materialize(_contacts(nodes, core, boxes, labels, sizes))
     labels = _merge(labels, contacts.where("is_core"))
 
-    clusters = _number_clusters(core, labels)
+    clusters = _number_clusters(boxes, labels)
     borders = (
         contacts.where(~F.col("is_core"))
         .join(clusters, "block")
         .groupBy(F.col("label").alias("block"))
         .agg(F.min("cluster").alias("cluster"))
     )
-    return nodes.join(clusters.unionByName(borders), "block", "left").select(
+    return lookup(nodes, clusters.unionByName(borders), ["block"], spread_by=["node"]).select(
         "eps",
         "id",
         "is_core",
@@ -102,8 +102,7 @@ def nearest_cluster(
         probes = blocks.as_probes(
             placed, *keys, reach=F.lit(float(eps)), skip=(F.col("best"), F.lit(_NO_CLUSTER))
         )
-        tagged = pieces.groupBy("block").agg(F.min("cluster").alias("cluster"))
-        routed = blocks.route(probes, blocks.bounding_boxes(pieces).join(tagged, "block"), "cluster", sizes)
+        routed = blocks.route(probes, blocks.bounding_boxes(pieces, "cluster"), "cluster", sizes)
         found = blocks.visit(pieces.drop("id"), routed, reached, schema)
         lowest = found.groupBy(*keys).agg(F.min("found").alias("found"))
         placed = placed.join(lowest, keys, "left").withColumn("best", F.least("best", "found"))
@@ -197,7 +196,7 @@ def _contacts(
 
     label = F.coalesce("label", "block")
     probes = blocks.as_probes(
-        nodes.join(labels, "block", "left"),
+        lookup(nodes, labels, ["block"], spread_by=["node"]),
         label.alias("label"),
         "is_core",
         reach=F.col("eps"),
@@ -213,10 +212,9 @@ def _merge(labels: DataFrame, contacts: DataFrame) -> DataFrame:
     return materialize(connected_components(edges).toDF("block", "label"))
 
 
-def _number_clusters(core: DataFrame, labels: DataFrame) -> DataFrame:
+def _number_clusters(boxes: DataFrame, labels: DataFrame) -> DataFrame:
     """Give the ``cluster`` number of each piece."""
-    pieces = core.groupBy("eps", "block").agg(F.min("id").alias("id")).join(labels, "block")
-    founders = pieces.groupBy("eps", "label").agg(F.min("id").alias("id"))
+    founders = boxes.join(labels, "block").groupBy("eps", "label").agg(F.min("id").alias("id"))
     numbers = number_rows(founders, ["eps"], ["id"], "cluster")
     numbers = numbers.select("label", F.col("cluster").cast("int"))
     return lookup(labels, numbers, ["label"], spread_by=["block"]).select("block", "cluster")

@@ -24,7 +24,17 @@ _LOCAL_RESULT = (
 def nearest_others(
     points: DataFrame, k: int, slack: float = 1.0, sizes: Sizes = DEFAULT_SIZES
 ) -> DataFrame:
-    """Give each point's ``k`` nearest other points: ``id``, ``rank``, ``neighbor_id``, ``distance``.
+    """Give ``neighbor_lists`` as rows of ``id``, ``rank``, ``neighbor_id`` and ``distance``."""
+    lists = neighbor_lists(points, k, slack, sizes)
+    listed = lists.select("id", F.posexplode("neighbors").alias("index", "neighbor"))
+    rank = (F.col("index") + 1).alias("rank")
+    return listed.select("id", rank, "neighbor.neighbor_id", "neighbor.distance")
+
+
+def neighbor_lists(
+    points: DataFrame, k: int, slack: float = 1.0, sizes: Sizes = DEFAULT_SIZES
+) -> DataFrame:
+    """Give each point's ``id`` and its ``k`` nearest other points as ``neighbors``, nearest first.
 
     A point's k-th neighbour within its block bounds its search: only blocks nearer than that can
     hold a better one. With the default ``slack`` the result is exact. A larger one also leaves
@@ -77,6 +87,12 @@ def nearest_others(
         search_other_block,
         "id bigint, neighbor_id bigint, distance double",
     )
-    own = members.select("id", F.inline(F.arrays_zip("neighbor_id", "distance")))
-    best = top_k(own.unionByName(nearer), ["id"], ["distance", "neighbor_id"], k)
-    return best.select("id", "rank", "neighbor_id", "distance")
+    neighbor = ["distance", "neighbor_id"]
+    improved = (
+        top_k(nearer, ["id"], neighbor, k)
+        .groupBy("id")
+        .agg(F.collect_list(F.struct(*neighbor)).alias("nearer"))
+    )
+    candidates = F.concat(F.arrays_zip(*neighbor), F.coalesce("nearer", F.array()))
+    best = F.slice(F.sort_array(candidates), 1, k)
+    return members.join(improved, "id", "left").select("id", best.alias("neighbors"))

@@ -13,7 +13,7 @@ from feedgauge.operators.encoding import Encoder
 from feedgauge.operators.joins import lookup
 from feedgauge.operators.ordering import number_rows, rank_rows
 from feedgauge.operators.spatial.dbscan import NOISE, dbscan
-from feedgauge.operators.spatial.neighbors import nearest_others
+from feedgauge.operators.spatial.neighbors import nearest_others, neighbor_lists
 from feedgauge.plans.transform import add_time_of_day
 from feedgauge.runtime import materialize
 from feedgauge.settings import DEFAULT_DENSITY, Density
@@ -164,8 +164,9 @@ def similar_posts(space: FeatureSpace, others: int = NEIGHBORS, slack: float = 2
 
 def k_distance_curve(space: FeatureSpace, k: int = NEIGHBORS) -> DataFrame:
     """Sort the posts by the distance to their k-th nearest other post."""
-    distances = nearest_others(space.points(), k).where(F.col("rank") == k).select("id", "distance")
-    curve = number_rows(distances, [], ["distance", "id"], "position")
+    kth = F.get("neighbors", k - 1)["distance"].alias("distance")
+    distances = materialize(neighbor_lists(space.points(), k).select("id", kth))
+    curve = number_rows(distances.dropna(), [], ["distance", "id"], "position")
     return curve.select("position", "id", "distance")
 
 

@@ -28,12 +28,15 @@ def score_sentiment(posts: DataFrame, lexicon: DataFrame, keep: Sequence[str] =
     )
     tokens = (
         spread(posts.select("id", *keep, "text"))
-        .select("id", *keep, F.explode_outer(words(F.col("text"))).alias("word"))
+        .select("id", *keep, F.posexplode_outer(words(F.col("text"))).alias("position", "word"))
         .withColumn("word", F.lower("word"))
     )
+    # Most words are unrated and can go; the first stays, so that no post is lost.
+    is_needed = F.col("polarity").isNotNull() | (F.coalesce("position", F.lit(0)) == 0)
     mean = F.avg("polarity")
     return (
         lookup(tokens, polarities, ["word"], spread_by=["id"])
+        .where(is_needed)
         .groupBy("id", *keep)
         .agg(
             F.count("polarity").alias("matched_words"),

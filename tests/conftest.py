@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the folders of input tables."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -12,18 +13,17 @@ from tests.support import CLUSTER_SETTINGS, settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = start_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.showConsoleProgress": "false",
-            # A zone with daylight saving shows up any time that is passed through the zone.
-            "spark.sql.session.timeZone": "Europe/Paris",
-        },
-    )
+    configuration = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.ui.showConsoleProgress": "false",
+        # A zone with daylight saving shows up any time that is passed through the zone.
+        "spark.sql.session.timeZone": "Europe/Paris",
+    }
+    # Started elsewhere, Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("home")):
+        session = start_session("local[*]", configuration)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
