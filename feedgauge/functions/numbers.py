@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,3 +54,8 @@ def power_of_ten_below(value: Column) -> Column:
     """The largest power of ten that is not above an integer, and 0 below 1."""
     power = F.rpad(F.lit("1"), F.length(value.cast("string")), "0")
     return F.when(value >= 1, power.cast("bigint")).otherwise(0)
+
+
+def constants(numbers: Iterable[float], kind: str = "double") -> Column:
+    """A constant array, passed as one string because a call per element would be slow."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.aggregates import varies
+from feedgauge.functions.numbers import constants
 
 # Every level is a coordinate of every point, so a column such as a name must not slip in.
 MAX_LEVELS = 2_000
@@ -88,15 +89,11 @@ class Encoder:
 
     def _z(self, value: Column, index: Column) -> Column:
         """Scale the value of a feature; one that was constant when it was fitted gives 0."""
-        mean = _doubles(feature.mean for feature in self.features)[index]
-        deviation = _doubles(feature.deviation for feature in self.features)[index]
+        mean = constants(feature.mean for feature in self.features)[index]
+        deviation = constants(feature.deviation for feature in self.features)[index]
         return F.when(deviation > 0, (value - mean) / deviation).otherwise(0.0)
 
 
-def _doubles(numbers: Iterable[float]) -> Column:
-    return F.expr(f"array({', '.join(f'{number!r}D' for number in numbers)})")
-
-
 def _count_levels(frame: DataFrame, categories: Sequence[str]) -> dict[str, list[tuple[str, int]]]:
     """Give the ascending non-null levels of each column, with their numbers of rows."""
     texts = frame.select(*(F.col(name).cast("string") for name in categories))

@@ -20,6 +20,25 @@ _ROWS_PER_SALT = 1000
 _MAX_SALTS = 2048
 
 
+class Dimension:
+    """A table of flat columns with one row per key, computed and measured once for its joins.
+
+    It is broadcast if it is within ``spark.feedgauge.broadcastBytes``. Otherwise both sides are
+    shuffled, and the facts of each common key are dealt out over many tasks.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._rows, self._keys = materialize(rows), list(keys)
+        limit = rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+        self._is_small = _size_in_bytes(self._rows) <= int(limit)
+
+    def attach(self, facts: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+        """Join ``facts`` to it. The columns ``spread_by`` should tell the facts of one key apart."""
+        if self._is_small:
+            return facts.join(F.broadcast(self._rows), self._keys, how)
+        return _salted_join(facts, self._rows, self._keys, spread_by, how)
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -27,17 +46,8 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "left",
 ) -> DataFrame:
-    """Join ``facts`` to a ``dimension`` of flat columns that has one row per key.
-
-    The dimension is measured, and broadcast if it is within ``spark.feedgauge.broadcastBytes``.
-    Otherwise both sides are shuffled, with the facts of each common key dealt out over many
-    tasks by their ``spread_by`` columns, which should tell those rows apart.
-    """
-    dimension = materialize(dimension)
-    limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    if _size_in_bytes(dimension) <= limit:
-        return facts.join(F.broadcast(dimension), list(keys), how)
-    return _salted_join(facts, dimension, list(keys), spread_by, how)
+    """Join ``facts`` to a ``Dimension`` that is needed only once."""
+    return Dimension(dimension, keys).attach(facts, spread_by, how)
 
 
 def as_of_join(
@@ -76,7 +86,8 @@ def _size_in_bytes(frame: DataFrame) -> int:
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, keys: list[str], spread_by: Sequence[str], how: str
 ) -> DataFrame:
-    commonest = facts.groupBy(*keys).count().orderBy(F.desc("count")).limit(_HOT_KEYS)
+    crowded = facts.groupBy(*keys).count().where(F.col("count") > _ROWS_PER_SALT)
+    commonest = crowded.orderBy(F.desc("count")).limit(_HOT_KEYS)
     needed = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(_MAX_SALTS))
     hot = F.broadcast(materialize(commonest.select(*keys, needed.alias("_salts"))))
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.functions.numbers import constants
 from feedgauge.runtime import materialize
 
 _SLICE = "_slice"
@@ -23,7 +24,7 @@ Order = Sequence[Column | str]
 
 
 def sort_into_slices(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Prepare rows for ``with_previous`` and ``with_next``, which also accept a subset of them.
+    """Prepare rows for ``with_number``, ``with_previous`` and ``with_next``.
 
     Rows that tie in ``keys`` and ``order`` share a slice, so the order should be nearly unique.
     """
@@ -43,16 +44,23 @@ def with_next(sliced: DataFrame, keys: Sequence[str], name: str, value: Column)
     return _with_adjacent(sliced, keys, name, value, direction=-1)
 
 
-def number_rows(frame: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number each group's rows from 0 without gaps; without ``keys``, the whole table's."""
-    sliced = sort_into_slices(frame, keys, order)
+def with_number(sliced: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 0 without gaps. This needs all the sliced rows."""
     parts = sliced.groupBy(_SLICE, *keys).agg(
         F.count("*").alias("_rows"), F.min(_PLACE).alias("_first")
     )
-    through = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(_SLICE))
-    shifts = parts.withColumn(_CARRY, through - F.col("_rows") - F.col("_first"))
-    numbered = _join_carry(sliced, shifts, keys, one_per_slice=not keys)
-    return numbered.withColumn(name, F.col(_PLACE) + F.col(_CARRY)).drop(_SLICE, _PLACE, _CARRY)
+    if keys:
+        through = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(_SLICE))
+        shifts = parts.withColumn(_CARRY, through - F.col("_rows") - F.col("_first"))
+        shifted = _join_carry(sliced, shifts, keys)
+    else:
+        shifted = sliced.withColumn(_CARRY, _table_shifts(parts)[F.col(_SLICE)])
+    return shifted.withColumn(name, F.col(_PLACE) + F.col(_CARRY)).drop(_SLICE, _PLACE, _CARRY)
+
+
+def number_rows(frame: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number each group's rows from 0 without gaps; without ``keys``, the whole table's."""
+    return with_number(sort_into_slices(frame, keys, order), keys, name)
 
 
 def rank_rows(frame: DataFrame, order: Order, name: str = "rank") -> DataFrame:
@@ -91,19 +99,24 @@ def _with_adjacent(
         F.max_by(value, F.when(value.isNotNull(), place)).alias("_end")
     )
     carried = ends.withColumn(_CARRY, last_before(F.col("_end"), keys, F.col(_SLICE) * direction))
-    # Only the group that straddles the edge of a slice has anything carried into it.
+    # Only the group that straddles its edge carries anything into a slice: one row at most.
     straddling = carried.where(F.col(_CARRY).isNotNull())
-    joined = _join_carry(sliced, straddling, keys, one_per_slice=True)
+    joined = _join_carry(sliced, F.broadcast(straddling), keys)
     nearest = F.coalesce(last_before(value, [_SLICE, *keys], place), F.col(_CARRY))
     return joined.withColumn(name, nearest).drop(_CARRY)
 
 
-def _join_carry(
-    sliced: DataFrame, summaries: DataFrame, keys: Sequence[str], one_per_slice: bool
-) -> DataFrame:
+def _table_shifts(parts: DataFrame) -> Column:
+    """An array of what turns places into numbers, from one summary row per slice."""
+    shifts, before = {}, 0
+    for index, rows, first in sorted(parts.collect()):
+        shifts[index], before = before - first, before + rows
+    return constants([shifts.get(index, 0) for index in range(max(shifts, default=0) + 1)], "bigint")
+
+
+def _join_carry(sliced: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put the carry of its slice and group beside each row. Null keys form a group."""
     twins = {column: f"_carry_{column}" for column in (_SLICE, *keys)}
     carries = summaries.select(*twins, _CARRY).withColumnsRenamed(twins)
     same_part = [F.col(column).eqNullSafe(F.col(twin)) for column, twin in twins.items()]
-    joined = sliced.join(F.broadcast(carries) if one_per_slice else carries, same_part, "left")
-    return joined.drop(*twins.values())
+    return sliced.join(carries, same_part, "left").drop(*twins.values())

@@ -1,4 +1,4 @@
-"""Ordinary least squares from one pass of co-moments."""
+"""Fitting a linear model, and judging the scores of a classifier."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.aggregates import varies
@@ -49,6 +49,20 @@ def least_squares(frame: DataFrame, outcome: str, terms: Sequence[str]) -> DataF
     return moments.mapInArrow(solve, schema)
 
 
+def area_under_curve(frame: DataFrame, flag: str, score: Column) -> DataFrame:
+    """Give the chance that a flagged row outscores another row; null if either kind is absent.
+
+    Rows are counted per score, so there must be only a bounded number of different scores.
+    """
+    counts = frame.groupBy(score.alias("score")).agg(
+        F.count_if(flag).cast("double").alias("flagged"),
+        F.count_if(~F.col(flag)).cast("double").alias("others"),
+    )
+    beaten = F.sum("others").over(Window.orderBy("score")) - F.col("others") / 2
+    wins = counts.withColumn("wins", F.col("flagged") * beaten)
+    return wins.agg(F.try_divide(F.sum("wins"), F.sum("flagged") * F.sum("others")).alias("auc"))
+
+
 def _solve(summary: dict) -> tuple[list[float], float | None] | None:
     """Solve the normal equations on standardised terms; None if they are singular."""
     *terms_vary, outcome_varies = summary["varies"]

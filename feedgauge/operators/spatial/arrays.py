@@ -58,5 +58,18 @@ def nearest(
     if same_rows:
         np.fill_diagonal(squared, np.inf)
     k = min(k, len(right) - same_rows)
-    chosen = np.argpartition(squared, k - 1, axis=1)[:, :k]
-    return chosen, np.sqrt(squared_norms(left[:, None, :] - right[chosen]))
+    order = np.argpartition(squared, min(k, len(right) - 1), axis=1)
+    chosen = order[:, :k].copy()
+    exact = squared_norms(left[:, None, :] - right[chosen])
+
+    # Where the runner-up is within rounding of the farthest choice, measure all the close calls.
+    if 0 < k < len(right):
+        farthest = exact.max(axis=1)
+        limit = farthest + ROUNDING * (farthest + squared_norms(left - right.mean(axis=0)))
+        runner_up = squared[np.arange(len(left)), order[:, k]]
+        for row in np.flatnonzero((runner_up <= limit) & (farthest > 0)):
+            close = np.flatnonzero(squared[row] <= limit[row])
+            measured = squared_norms(right[close] - left[row])
+            best = measured.argsort(kind="stable")[:k]
+            chosen[row], exact[row] = close[best], measured[best]
+    return chosen, np.sqrt(exact)

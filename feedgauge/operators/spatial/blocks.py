@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedgauge.operators.joins import Dimension
 from feedgauge.operators.ordering import number_rows
-from feedgauge.operators.spatial.arrays import to_matrix
+from feedgauge.operators.spatial.arrays import to_lists, to_matrix
 from feedgauge.operators.spatial.geometry import Boxes, curve_keys, leaves
 from feedgauge.runtime import materialize, task_count
 
@@ -33,7 +33,7 @@ _PROBES_PER_CALL = 1024
 _MIN_SAVING = 8
 
 BlockWork = Callable[[pa.Table, int], pa.Table]
-Meeting = Callable[[pa.Table, pa.RecordBatch], Iterator[pa.RecordBatch]]
+Meeting = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,7 @@ class Sizes:
     Attributes:
         block_rows: Points in a block, which are all compared with each other.
         region_rows: Points that one task holds while it cuts them into blocks.
+        visit_rows: Probes that one task takes to one block.
         broadcast_boxes: Bounding boxes sent to every task; more are reached through shuffles.
         first_sample: Points tried in the first pass of a search that can end early.
         sample_growth: How many times more points each further pass tries.
@@ -50,6 +51,7 @@ class Sizes:
 
     block_rows: int = 1024
     region_rows: int = 65_536
+    visit_rows: int = 16_384
     broadcast_boxes: int = 16_384
     first_sample: int = 4096
     sample_growth: int = 256
@@ -103,12 +105,14 @@ def bounding_boxes(members: DataFrame, *least: str) -> DataFrame:
 
     def partial_boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            boxes = []
-            for run in _runs(batch.sort_by("block"), "block"):
-                vectors = to_matrix(run["vector"])
-                minima = {name: run[name].to_numpy().min() for name in ("block", *least)}
-                boxes.append(minima | {"low": vectors.min(axis=0), "high": vectors.max(axis=0)})
-            yield pa.RecordBatch.from_pylist(boxes)
+            ordered = batch.sort_by("block")
+            _, starts = np.unique(ordered["block"], return_index=True)
+            vectors = to_matrix(ordered["vector"])
+            yield pa.record_batch(
+                {name: np.minimum.reduceat(ordered[name], starts) for name in ("block", *least)}
+                | {"low": to_lists(np.minimum.reduceat(vectors, starts))}
+                | {"high": to_lists(np.maximum.reduceat(vectors, starts))}
+            )
 
     def outermost(corner: str, pick: Callable[..., Column]) -> Column:
         corners = F.collect_list(corner)
@@ -140,28 +144,30 @@ def route(probes: DataFrame, boxes: DataFrame, tag: str, sizes: Sizes) -> DataFr
     return _route(probes, boxes.select("block", "low", "high", *tags), sizes)
 
 
-def visit(members: DataFrame, probes: DataFrame, meet: Meeting, schema: StructType | str) -> DataFrame:
-    """Call ``meet`` with each block's members and the probes routed to it.
+def visit(
+    members: DataFrame, probes: DataFrame, meet: Meeting, schema: StructType | str, sizes: Sizes
+) -> DataFrame:
+    """Call ``meet`` with each block's members and the probes routed to it, a portion at a time.
 
-    The probes stream past the block in portions, so their number is not limited by memory.
+    A block without probes is not shuffled. One with very many is copied, so that several tasks
+    share them.
     """
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = None, []
-        for batch in batches:
-            for run in _runs(batch, "block", "is_probe"):
-                if run["block"][0].as_py() != current:
-                    current, held = run["block"][0].as_py(), []
-                if not run["is_probe"][0].as_py():
-                    held.append(run)
-                    continue
-                for start in range(0, len(run), _PROBES_PER_CALL):
-                    yield from meet(pa.Table.from_batches(held), run.slice(start, _PROBES_PER_CALL))
-
-    both = members.withColumn("is_probe", F.lit(False)).unionByName(
-        probes.withColumn("is_probe", F.lit(True)), allowMissingColumns=True
+    def meet_all(block: pa.Table, visitors: pa.Table) -> pa.Table:
+        starts = range(0, len(visitors), _PROBES_PER_CALL)
+        results = [meet(block, visitors.slice(start, _PROBES_PER_CALL)) for start in starts]
+        return pa.concat_tables(results or [pa.table({})])
+
+    probes = materialize(probes.withColumn("copy", F.xxhash64(F.monotonically_increasing_id())))
+    needed = F.ceil(F.count("*") / sizes.visit_rows).alias("copies")
+    loads = Dimension(probes.groupBy("block").agg(needed), ["block"])
+    dealt = loads.attach(probes, ["copy"], "inner").withColumn("copy", F.pmod("copy", "copies"))
+    copied = loads.attach(members, ["block"], "inner").withColumn(
+        "copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
     )
-    return both.repartition("block").sortWithinPartitions("block", "is_probe").mapInArrow(scan, schema)
+    # Both sides stem from the same points. Naming the columns anew lets Spark tell them apart.
+    hosts, guests = (side.toDF(*side.columns).groupBy("block", "copy") for side in (copied, dealt))
+    return hosts.cogroup(guests).applyInArrow(meet_all, schema)
 
 
 def _route(probes: DataFrame, boxes: DataFrame, sizes: Sizes) -> DataFrame:
@@ -173,7 +179,7 @@ def _route(probes: DataFrame, boxes: DataFrame, sizes: Sizes) -> DataFrame:
 
     @F.arrow_udf("array<bigint>")
     def blocks_in_reach(asking: pa.Array) -> pa.Array:
-        return Boxes(*shared.value).in_reach_of(pa.RecordBatch.from_struct_array(asking))
+        return Boxes(*shared.value).in_reach_of(pa.Table.from_struct_array(asking))
 
     asking = F.struct("vector", "reach", "skip_from", "skip_to")
     return probes.withColumn("block", F.explode(blocks_in_reach(asking)))
@@ -193,22 +199,14 @@ def _route_through_groups(probes: DataFrame, boxes: DataFrame, sizes: Sizes) ->
     at_groups = _route(probes, bounding_boxes(corners).join(tags, "block"), sizes)
     columns = probes.columns
 
-    def descend(group: pa.Table, asking: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def descend(group: pa.Table, asking: pa.Table) -> pa.Table:
         inside = Boxes.of(group.drop_columns("block").rename_columns({"child": "block"}))
-        yield asking.select(columns).append_column("block", inside.in_reach_of(asking))
+        return asking.select(columns).append_column("block", inside.in_reach_of(asking))
 
-    found = visit(children.drop("position"), at_groups, descend, _plus(probes, block="array<bigint>"))
+    found = visit(children, at_groups, descend, _plus(probes, block="array<bigint>"), sizes)
     return found.withColumn("block", F.explode("block"))
 
 
-def _runs(batch: pa.RecordBatch, *columns: str) -> Iterator[pa.RecordBatch]:
-    """Cut a sorted batch wherever one of the columns changes."""
-    values = [batch[name].to_numpy(zero_copy_only=False) for name in columns]
-    changes = np.flatnonzero(np.any([column[1:] != column[:-1] for column in values], axis=0)) + 1
-    for start, stop in pairwise([0, *changes, len(batch)]):
-        yield batch.slice(start, stop - start)
-
-
 def _plus(frame: DataFrame, **kinds: str) -> StructType:
     added = {name: F.lit(None).cast(kind) for name, kind in kinds.items()}
     return frame.withColumns(added).schema.toNullable()

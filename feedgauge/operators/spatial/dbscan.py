@@ -93,9 +93,9 @@ def nearest_cluster(
     placed = points.withColumn("best", F.lit(_NO_CLUSTER))
     schema = placed.select(*keys, F.col("best").alias("found")).schema.toNullable()
 
-    def reached(piece: pa.Table, probes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def reached(piece: pa.Table, probes: pa.Table) -> pa.Table:
         touching = _touching(piece, probes).select(keys)
-        yield touching.append_column("found", pa.repeat(piece["cluster"][0], len(touching)))
+        return touching.append_column("found", pa.repeat(piece["cluster"][0], len(touching)))
 
     for pieces in _growing_samples(core.select("id", "vector", "block", "cluster"), sizes):
         placed = materialize(placed)
@@ -103,7 +103,7 @@ def nearest_cluster(
             placed, *keys, reach=F.lit(float(eps)), skip=(F.col("best"), F.lit(_NO_CLUSTER))
         )
         routed = blocks.route(probes, blocks.bounding_boxes(pieces, "cluster"), "cluster", sizes)
-        found = blocks.visit(pieces.drop("id"), routed, reached, schema)
+        found = blocks.visit(pieces.drop("id"), routed, reached, schema, sizes)
         lowest = found.groupBy(*keys).agg(F.min("found").alias("found"))
         placed = placed.join(lowest, keys, "left").withColumn("best", F.least("best", "found"))
         placed = placed.drop("found")
@@ -139,9 +139,9 @@ def _flag_core(
             for layer, eps in enumerate(radii)
         )
 
-    def count_in_other_block(block: pa.Table, probes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def count_in_other_block(block: pa.Table, probes: pa.Table) -> pa.Table:
         near = _pairs_in_reach(block, probes) @ block["weight"].to_numpy()
-        yield pa.record_batch({"node": probes["node"], "farther": near}).filter(near > 0)
+        return pa.table({"node": probes["node"], "farther": near}).filter(near > 0)
 
     schema = f"{_POINT}, weight bigint, near bigint"
     nodes = materialize(blocks.cut_into_blocks(points, count, count_in_own_block, schema, sizes))
@@ -153,7 +153,7 @@ def _flag_core(
     )
     routed = blocks.route(undecided, blocks.bounding_boxes(nodes), "block", sizes)
     members = nodes.select("block", "vector", "weight")
-    counts = blocks.visit(members, routed, count_in_other_block, "node bigint, farther bigint")
+    counts = blocks.visit(members, routed, count_in_other_block, "node long, farther long", sizes)
     totals = counts.groupBy("node").agg(F.sum("farther").alias("farther"))
     is_core = F.col("near") + F.coalesce("farther", F.lit(0)) >= min_samples
     return nodes.join(totals, "node", "left").select(
@@ -189,10 +189,9 @@ def _contacts(
     A node that is not core has no label yet and goes by the name of its own block.
     """
 
-    def touch(piece: pa.Table, probes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def touch(piece: pa.Table, probes: pa.Table) -> pa.Table:
         columns = ["label", "is_core", "block"]
-        touching = pa.table(_touching(piece, probes).select(columns))
-        return iter(touching.group_by(columns, use_threads=False).aggregate([]).to_batches())
+        return _touching(piece, probes).group_by(columns, use_threads=False).aggregate([])
 
     label = F.coalesce("label", "block")
     probes = blocks.as_probes(
@@ -204,7 +203,7 @@ def _contacts(
     )
     routed = blocks.route(probes, boxes.join(labels, "block"), "label", sizes)
     schema = "label bigint, is_core boolean, block bigint"
-    return blocks.visit(core.select("block", "vector"), routed, touch, schema)
+    return blocks.visit(core.select("block", "vector"), routed, touch, schema, sizes)
 
 
 def _merge(labels: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -236,10 +235,10 @@ def _growing_samples(core: DataFrame, sizes: Sizes) -> Iterator[DataFrame]:
     yield core
 
 
-def _pairs_in_reach(block: pa.Table, probes: pa.RecordBatch) -> np.ndarray:
+def _pairs_in_reach(block: pa.Table, probes: pa.Table) -> np.ndarray:
     """All probes of a block belong to one clustering, so they share their reach."""
     return within(to_matrix(probes["vector"]), to_matrix(block["vector"]), probes["reach"][0].as_py())
 
 
-def _touching(block: pa.Table, probes: pa.RecordBatch) -> pa.RecordBatch:
+def _touching(block: pa.Table, probes: pa.Table) -> pa.Table:
     return probes.filter(_pairs_in_reach(block, probes).any(axis=1))

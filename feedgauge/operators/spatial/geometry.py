@@ -67,7 +67,7 @@ class Boxes(NamedTuple):
         labels = {name: ordered[name].to_numpy() for name in ("block", "tag_from", "tag_to")}
         return cls(**corners, **labels)
 
-    def in_reach_of(self, probes: pa.RecordBatch) -> pa.ListArray:
+    def in_reach_of(self, probes: pa.Table) -> pa.ListArray:
         """List for each probe the blocks that it reaches and does not skip."""
         rows, blocks = [np.empty(0, int)], [np.empty(0, np.int64)]
         for start in range(0, len(probes), _PROBES_PER_SEARCH):
@@ -79,7 +79,7 @@ class Boxes(NamedTuple):
         offsets = np.searchsorted(rows[order], np.arange(len(probes) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, blocks[order])
 
-    def _search(self, probes: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    def _search(self, probes: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
         """Rule out the boxes that no probe can want, then halve the rest until one is left."""
         vectors, limit = to_matrix(probes["vector"]), probes["reach"].to_numpy() ** 2 * (1 + ROUNDING)
         skip_from, skip_to = probes["skip_from"].to_numpy(), probes["skip_to"].to_numpy()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -58,10 +56,10 @@ def neighbor_lists(
             }
         )
 
-    def search_other_block(block: pa.Table, probes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def search_other_block(block: pa.Table, probes: pa.Table) -> pa.Table:
         chosen, distances = nearest(to_matrix(probes["vector"]), to_matrix(block["vector"]), k)
         rows, places = np.nonzero(distances < probes["bound"].to_numpy()[:, None])
-        yield pa.record_batch(
+        return pa.table(
             {
                 "id": probes["id"].take(rows),
                 "neighbor_id": block["id"].to_numpy()[chosen[rows, places]],
@@ -86,6 +84,7 @@ def neighbor_lists(
         routed,
         search_other_block,
         "id bigint, neighbor_id bigint, distance double",
+        sizes,
     )
     neighbor = ["distance", "neighbor_id"]
     improved = (

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.numbers import constants
 from feedgauge.operators.spatial.arrays import to_matrix
 
 
@@ -36,5 +37,5 @@ def principal_coordinates(points: DataFrame, dimensions: int) -> DataFrame:
 
 def _along(axis: np.ndarray) -> Column:
     oriented = axis * np.sign(axis[np.abs(axis).argmax()])
-    products = F.zip_with("vector", F.lit(oriented), lambda value, weight: value * weight)
+    products = F.zip_with("vector", constants(oriented), lambda value, weight: value * weight)
     return F.reduce(products, F.lit(0.0), lambda total, product: total + product)

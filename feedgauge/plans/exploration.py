@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.aggregates import pearson, varies
 from feedgauge.operators import histograms
-from feedgauge.operators.ordering import rank_rows, top_k
+from feedgauge.operators.ordering import rank_rows
+from feedgauge.runtime import with_few_tasks
 
 _WHISKER_REACH = 1.5
 _PERCENTILE_ACCURACY = 10_000
@@ -23,7 +24,8 @@ def theme_counts(posts: DataFrame) -> DataFrame:
 
 def preview(posts: DataFrame, rows: int = 5) -> DataFrame:
     """Give the first posts by id, with their ``position``."""
-    return top_k(posts, [], ["id"], rows, "position").select("position", *posts.columns)
+    first = with_few_tasks(posts).orderBy("id").limit(rows)
+    return rank_rows(first, ["id"], "position").select("position", *posts.columns)
 
 
 def reach_correlations(prepared: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def estimate_theme_thresholds(
     """Estimate percentiles of shares and engagement per theme, to a ten-thousandth in rank."""
     fractions = [percent / 100 for percent in percents]
     measures = {"shares": "shares", "engagement": "engagement_total"}
-    sketched = prepared.groupBy("theme").agg(
+    sketched = with_few_tasks(prepared).groupBy("theme").agg(
         F.count("*").alias("n_posts"),
         *(
             F.percentile_approx(column, fractions, _PERCENTILE_ACCURACY).alias(measure)

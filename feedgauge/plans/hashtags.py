@@ -16,7 +16,7 @@ from feedgauge.operators.cooccurrence import frequent_pairs
 from feedgauge.operators.joins import lookup
 from feedgauge.operators.ordering import top_k
 from feedgauge.plans.transform import engagement
-from feedgauge.runtime import materialize
+from feedgauge.runtime import materialize, with_few_tasks
 
 MIN_SHARED_POSTS = 3
 MIN_OVERLAP = Fraction(1, 10)
@@ -90,7 +90,7 @@ def estimate_hashtag_authors(posts: DataFrame) -> DataFrame:
     The overall figure merges the monthly sketches, so the posts are read and shuffled once.
     """
     month = F.coalesce(F.date_format(F.to_date("date"), "yyyy-MM"), F.lit("undated"))
-    uses = posts.where(is_known(F.col("author_link"))).select(
+    uses = with_few_tasks(posts).where(is_known(F.col("author_link"))).select(
         month.alias("month"), F.xxhash64("author_link").alias("author"), "text"
     )
     monthly = (

@@ -8,17 +8,17 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.aggregates import true_share, varies
+from feedgauge.functions.aggregates import true_share
 from feedgauge.functions.text import WORD, fingerprint
 from feedgauge.operators.joins import lookup
+from feedgauge.operators.regression import area_under_curve
 from feedgauge.plans.transform import add_time_of_day, has_analysed_theme, merged_theme
-from feedgauge.runtime import materialize, spread
+from feedgauge.runtime import materialize, spread, with_few_tasks
 from feedgauge.settings import UNCAPPED, AnalysisRules
 from feedgauge.sources.tables import save_table
 
@@ -83,7 +83,7 @@ def run_theme_classifier(
         NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_theme", labels=labels.labels),
     ]
-    model = Pipeline(stages=stages).fit(labels.transform(training))
+    model = Pipeline(stages=stages).fit(labels.transform(with_few_tasks(training)))
     model.write().overwrite().save(f"{output}/model")
 
     predicted = predict_themes(spread(examples), f"{output}/model").drop("text")
@@ -126,18 +126,14 @@ def _virality_signals() -> dict[str, Column]:
 
 
 def _virality_quality(held_out: DataFrame) -> DataFrame:
-    def area_under_curve(ranking: str) -> Column:
-        pairs = held_out.select(F.col(ranking).cast("double"), F.col("is_viral").cast("double"))
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol=ranking, labelCol="is_viral")
-        return F.when(varies("is_viral"), evaluator.evaluate(pairs))
-
+    # Rounding bounds the number of different scores, and moves an area by next to nothing.
+    by_score = area_under_curve(held_out, "is_viral", F.round("score", 5))
+    by_followers = area_under_curve(held_out, "is_viral", F.round(F.asinh("followers"), 3))
     return held_out.agg(
         F.count("*").alias("n_held_out"),
         true_share("is_viral").alias("viral_rate"),
         F.avg("score").alias("mean_score"),
-        area_under_curve("score").alias("auc"),
-        area_under_curve("followers").alias("auc_followers_only"),
-    )
+    ).withColumns({"auc": by_score.scalar(), "auc_followers_only": by_followers.scalar()})
 
 
 def _terms() -> Column:

@@ -12,6 +12,7 @@ from feedgauge.functions.numbers import zero_if_null
 from feedgauge.functions.text import hashtags, text_length
 from feedgauge.operators.ordering import top_k
 from feedgauge.operators.quantiles import nearest_rank_quantiles
+from feedgauge.runtime import with_few_tasks
 from feedgauge.schemas import COUNTERS, ENRICHED_POSTS, REACTIONS
 from feedgauge.settings import CAPPED, HIGH_ENGAGEMENT, LOW_ENGAGEMENT, AnalysisRules
 from feedgauge.sources.tables import save_table
@@ -63,7 +64,7 @@ def cap_dominant_theme(posts: DataFrame, rules: AnalysisRules) -> DataFrame:
     if rules.cap is None:
         return posts
     is_dominant = F.col("theme") == rules.capped_theme
-    draws = posts.where(is_dominant).select(_draw(rules.seed).alias("draw"))
+    draws = with_few_tasks(posts).where(is_dominant).select(_draw(rules.seed).alias("draw"))
     highest = draws.orderBy("draw").limit(rules.cap).agg(F.max("draw")).first()[0]
     return posts.where(~is_dominant | (_draw(rules.seed) <= F.lit(highest)))
 
@@ -74,7 +75,7 @@ def balance_themes(posts: DataFrame, rules: AnalysisRules = CAPPED) -> DataFrame
         raise ValueError("balancing themes needs a cap")
     themed = clean_themes(posts, rules).select("id", "theme")
     sizes = themed.groupBy("theme").agg(F.count("*").alias("theme_posts"))
-    drawn = top_k(themed, ["theme"], [_draw(rules.seed), "id"], rules.cap)
+    drawn = top_k(with_few_tasks(themed), ["theme"], [_draw(rules.seed), "id"], rules.cap)
     return drawn.join(sizes, "theme").select("id", "theme", "theme_posts")
 
 

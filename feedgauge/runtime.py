@@ -70,6 +70,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
+def with_few_tasks(scan: DataFrame) -> DataFrame:
+    """Let each task read many splits, ahead of a sketch or top-k whose parts one task merges."""
+    return scan.coalesce(task_count(scan))
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from feedgauge.operators.ordering import number_rows
-from feedgauge.runtime import materialize, run_concurrently
+from feedgauge.operators.ordering import sort_into_slices, with_number
+from feedgauge.runtime import run_concurrently
 from feedgauge.schemas import RUN_FILE, THEME_FILE
 from feedgauge.sources import folders
 from feedgauge.sources.csv_files import csv_writer, read_csv
@@ -36,14 +36,17 @@ class BatchExports:
 
     def write_csv(self, posts: DataFrame) -> None:
         """Write both CSV layouts of posts that are distinct in ``batch`` and ``row_pos``."""
-        placed = posts.select(_run().alias("run"), _search().alias("search"), "row_pos", *RUN_FILE.names)
+        folders_of = (_run().alias("run"), _search().alias("search"))
+        placed = posts.select(*folders_of, "row_pos", *RUN_FILE.names)
         # Sorted slices give few files per folder, and still split a very large batch.
-        indexed = materialize(number_rows(placed, ["run", "search"], ["row_pos"], "row_index"))
-        self._empty_vanished_themes(indexed)
-
-        in_runs = indexed.sortWithinPartitions("run", "row_pos").select("run", *RUN_FILE.names)
-        in_themes = indexed.sortWithinPartitions("run", "search", "row_index").select(
-            "run", "search", *THEME_FILE.names
+        sliced = sort_into_slices(placed, ["run", "search"], ["row_pos"])
+        self._empty_vanished_themes(sliced)
+
+        in_runs = sliced.sortWithinPartitions("run", "row_pos").select("run", *RUN_FILE.names)
+        in_themes = (
+            with_number(sliced, ["run", "search"], "row_index")
+            .sortWithinPartitions("run", "search", "row_index")
+            .select("run", "search", *THEME_FILE.names)
         )
         writers = {
             "runs": _by_batch(csv_writer(in_runs)),
@@ -64,22 +67,22 @@ class BatchExports:
     def write_parquet(self, posts: DataFrame) -> None:
         """Save posts with all their columns."""
         placed = posts.withColumn("run", _run()).hint("rebalance", "run")
-        _by_batch(placed.write.mode("overwrite")).parquet(f"{self.path}/parquet")
+        _by_batch(placed.write).parquet(f"{self.path}/parquet")
 
     def _theme_rows(self) -> DataFrame:
         schema = _with_folders(THEME_FILE, "run", "search")
         return read_csv(self.spark, f"{self.path}/themes", schema)
 
-    def _empty_vanished_themes(self, indexed: DataFrame) -> None:
+    def _empty_vanished_themes(self, placed: DataFrame) -> None:
         """Leave only a header for the themes that a rewritten batch no longer has."""
         if not folders.find(self.spark, self.path, "themes"):
             return
-        wanted = indexed.select("run", "search").distinct()
+        wanted = placed.select("run", "search").distinct()
         written = self._theme_rows().join(wanted.select("run").distinct(), "run", "left_semi")
         vanished = written.select("run", "search").distinct().join(wanted, ["run", "search"], "left_anti")
-        nothing = indexed.select(*THEME_FILE.names).limit(0)
+        header_only = csv_writer(written.select(*THEME_FILE.names).limit(0)).mode("overwrite")
         for run, search in vanished.toLocalIterator():
-            csv_writer(nothing).save(f"{self.path}/themes/run={run}/search={search}")
+            header_only.save(f"{self.path}/themes/run={run}/search={search}")
 
 
 def _run() -> Column:
@@ -105,7 +108,8 @@ def _search() -> Column:
 
 
 def _by_batch(writer: DataFrameWriter, *below: str) -> DataFrameWriter:
-    return writer.option("partitionOverwriteMode", "dynamic").partitionBy("run", *below)
+    replacing = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return replacing.partitionBy("run", *below)
 
 
 def _with_folders(schema: StructType, *names: str) -> StructType:

@@ -42,8 +42,7 @@ class CommitLog:
         begun = folders.find(self.spark, self.path, "commit=*")
         numbers = (int(name.removeprefix("commit=").partition("-")[0]) for name in begun)
         name = f"commit={max(numbers, default=0) + 1:08d}{suffix}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("errorifexists").parquet(f"{self.path}/{name}")
+        rows.write.options(**folders.MARK_SUCCESS).mode("errorifexists").parquet(f"{self.path}/{name}")
         return name
 
 

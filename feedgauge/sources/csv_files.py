@@ -25,8 +25,8 @@ _ESCAPES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
 
 
 def csv_writer(frame: DataFrame) -> DataFrameWriter:
-    """Start a write with a header that replaces the earlier output and loses no character."""
-    return frame.write.format("csv").options(**_FILES).mode("overwrite")
+    """Start a write with a header that loses no character."""
+    return frame.write.format("csv").options(**_FILES)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Listing folders on any file system that Spark can read."""
+"""Listing and replacing folders on any file system that Spark can read."""
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -15,3 +17,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     depth = pattern.count("/") + 1
     paths = (status.getPath().toString() for status in file_system.globStatus(glob) or [])
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+
+def replace(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
+    """Save in place of an earlier Spark output, whether that was finished or not.
+
+    A folder with other content is refused, so that a mistyped path costs no data.
+    """
+    if not find(spark, folder, "{_SUCCESS,_temporary}") and find(spark, folder, "*"):
+        raise FileExistsError(f"{folder} holds files that are not the output of a Spark job")
+    writer.options(**MARK_SUCCESS, partitionOverwriteMode="static").mode("overwrite").save(folder)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedgauge.schemas import INPUT_TABLES
+from feedgauge.sources import folders
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -20,5 +21,5 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def save_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a table in place of the earlier one, and return it as read back."""
-    frame.write.mode("overwrite").parquet(path)
+    folders.replace(frame.sparkSession, frame.write.format("parquet"), path)
     return read_parquet(frame.sparkSession, path, frame.schema)

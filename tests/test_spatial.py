@@ -11,7 +11,7 @@ from feedgauge.operators.spatial.neighbors import nearest_others
 from tests import brute_force
 from tests.support import frame, in_order, rows_of
 
-SMALL_BLOCKS = Sizes(block_rows=16, region_rows=100, first_sample=20, sample_growth=8)
+SMALL_BLOCKS = Sizes(block_rows=16, region_rows=100, visit_rows=2, first_sample=8, sample_growth=8)
 NESTED_BOXES = Sizes(block_rows=16, region_rows=100, broadcast_boxes=8)
 every_layout = pytest.mark.parametrize(
     "sizes", [DEFAULT_SIZES, SMALL_BLOCKS, NESTED_BOXES], ids=["one block", "small blocks", "nested"]
@@ -61,6 +61,13 @@ def test_nearest_neighbors_are_exact(spark, as_on_a_cluster, cloud, sizes):
     np.testing.assert_allclose(found, np.sort(pairwise, axis=1)[:, 1:5].ravel(), rtol=1e-12)
 
 
+def test_neighbors_closer_than_rounding_are_told_apart(spark):
+    vectors = np.array([[900.0, 1.0], *([1.0, i * 1e-11] for i in (0, 9, 4, 0, 30, 1, 17))])
+    found = [row[-1] for row in rows_of(nearest_others(points_of(spark, vectors), 2))]
+    exact = np.sort(brute_force.distances(vectors, vectors), axis=1)[:, 1:3].ravel()
+    np.testing.assert_allclose(found, exact, rtol=1e-12)
+
+
 def test_slack_bounds_the_error(spark, cloud):
     near = nearest_others(points_of(spark, cloud), 4, slack=2.0, sizes=SMALL_BLOCKS)
     found = np.array([row[-1] for row in rows_of(near)])
