@@ -60,6 +60,18 @@ def assign_segments(raw_posts: DataFrame, model: str, output: str) -> None:
     save_table(segment_model.assign_segments(raw_posts, model), output)
 
 
+def score_virality(posts: DataFrame, model: str, output: str) -> None:
+    """Write each post's or draft's chance of going viral under a saved model."""
+    themed = posts.withColumn("theme", transform.merged_theme(CAPPED))
+    scored = models.score_virality(transform.add_features(themed), model)
+    save_table(scored.select("id", "score"), output)
+
+
+def predict_themes(posts: DataFrame, model: str, output: str) -> None:
+    """Write the theme that a saved model reads from each post's text."""
+    save_table(models.predict_themes(posts, model).select("id", "predicted_theme"), output)
+
+
 def alert_on_viral_posts(
     raw_posts: DataFrame, posts: DataFrame, output: str, checkpoint: str
 ) -> None:
@@ -87,7 +99,9 @@ BATCH_JOBS: dict[str, Callable] = {
     "fit-segments": segment_model.run_segment_fit,
     "assign-segments": assign_segments,
     "learn-virality": models.run_virality_model,
+    "score-virality": score_virality,
     "learn-themes": models.run_theme_classifier,
+    "predict-themes": predict_themes,
 }
 STREAMING_JOBS: dict[str, Callable] = {
     "stream-posts": ingestion.run_post_ingestion,
@@ -125,9 +139,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in (BATCH_JOBS | STREAMING_JOBS).items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in inspect.signature(job).parameters.values():
             _add_options(command, parameter)
+        if name in STREAMING_JOBS:
+            command.add_argument("--files-per-batch", type=int, help="portion size for a backlog")
 
     query = commands.add_parser("query", help="Run a query over a folder of input tables.")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
@@ -161,7 +178,9 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             command.add_argument(flag, type=type(default), default=default)
 
 
-def _argument(spark: SparkSession, options: argparse.Namespace, name: str, streamed: bool) -> object:
+def _argument(
+    spark: SparkSession, options: argparse.Namespace, name: str, streamed: bool
+) -> object:
     match name:
         case "spark":
             return spark
@@ -177,15 +196,20 @@ def _argument(spark: SparkSession, options: argparse.Namespace, name: str, strea
         case "density":
             return Density(options.eps, options.min_samples)
         case "database":
-            given = {key: os.environ.get(variable) for key, variable in CREDENTIAL_VARIABLES.items()}
-            credentials = {key: value for key, value in given.items() if value is not None}
+            credentials = {
+                option: os.environ[variable]
+                for option, variable in CREDENTIAL_VARIABLES.items()
+                if variable in os.environ
+            }
             return SqlTable(options.jdbc_url, options.jdbc_table, credentials)
         case "history":
             return History(spark, options.history)
         case "files":
             return read_whole_files(spark, options.files)
+        case _ if streamed:
+            landing = getattr(options, name)
+            return read_landing(spark, landing, _TABLES[name], options.files_per_batch)
         case _ if name in _TABLES:
-            read = read_landing if streamed else read_parquet
-            return read(spark, getattr(options, name), _TABLES[name])
+            return read_parquet(spark, getattr(options, name), _TABLES[name])
         case _:
             return getattr(options, name)

@@ -56,6 +56,11 @@ def time_of_day(hour: Column) -> Column:
     return F.coalesce(*named, F.when(hour.isNotNull(), EVENING))
 
 
+def has_known_hour(moment: Column) -> Column:
+    """Whether a time is more than the noon that stands in for an age of a day or longer."""
+    return ~moment.cast("string").endswith(" 12:00:00")
+
+
 def publication_time(age_label: Column, captured_at: Column) -> Column:
     """Count an age label such as ``3 h`` back from the time its page was captured.
 

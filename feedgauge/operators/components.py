@@ -7,10 +7,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.operators.joins import lookup
+from feedgauge.operators.joins import Dimension, lookup
 from feedgauge.runtime import materialize
 
 EDGES_PER_TASK = 1_000_000
@@ -33,28 +33,38 @@ def _components(edges: DataFrame, edges_per_task: int, step: int) -> DataFrame:
         schema = edges.withColumnRenamed("other", "component").schema
         return edges.coalesce(1).mapInArrow(_label_small_graph, schema)
 
+    proxies = materialize(_choose_proxies(edges, step))
+    merged = _components(_contract(edges, proxies), edges_per_task, step + 1)
+    grouped = lookup(proxies, merged.toDF("proxy", "group"), ["proxy"], spread_by=["node"])
+    grouped = materialize(grouped.select("node", F.coalesce("group", "proxy").alias("group")))
+    names = grouped.groupBy("group").agg(F.min("node").alias("component"))
+    return lookup(grouped, names, ["group"], spread_by=["node"]).select("node", "component")
+
+
+def _choose_proxies(edges: DataFrame, step: int) -> DataFrame:
+    def drawn(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("proxy"))
+
+    winner = F.min(F.least(drawn("node"), drawn("other")))
     both_ways = edges.union(edges.select("other", "node"))
-    drawn = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("to")) for end in edges.columns]
-    proxies = materialize(both_ways.groupBy("node").agg(F.min(F.least(*drawn))["to"].alias("proxy")))
+    return both_ways.groupBy("node").agg(winner["proxy"].alias("proxy"))
 
-    half = lookup(edges, proxies, ["node"], spread_by=["other"]).select("other", "proxy")
-    half = half.toDF("node", "other").distinct()
-    contracted = (
-        lookup(half, proxies, ["node"], spread_by=["other"])
+
+def _contract(edges: DataFrame, proxies: DataFrame) -> DataFrame:
+    """Replace both ends of each edge by their proxies, and drop the loops and repeats."""
+    proxy_of = Dimension(proxies, ["node"])
+    turned = proxy_of.attach(edges, spread_by=["other"]).select("other", "proxy").distinct()
+    ends = ("proxy", "other")
+    return (
+        proxy_of.attach(turned.toDF("node", "other"), spread_by=["other"])
         .where(F.col("proxy") != F.col("other"))
-        .select(F.least("proxy", "other").alias("node"), F.greatest("proxy", "other").alias("other"))
+        .select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
         .distinct()
     )
 
-    merged = _components(contracted, edges_per_task, step + 1).toDF("proxy", "group")
-    grouped = lookup(proxies, merged, ["proxy"], spread_by=["node"])
-    grouped = materialize(grouped.select("node", F.coalesce("group", "proxy").alias("group")))
-    names = grouped.groupBy("group").agg(F.min("node").alias("component"))
-    return lookup(grouped, names, ["group"], spread_by=["node"]).select("node", "component")
-
 
 def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook roots onto their least neighbour and shorten the paths, until no edge joins two trees."""
+    """Hook roots onto their least neighbour and shorten paths until no edge joins two trees."""
     received = list(batches)
     if not received:
         return

@@ -33,7 +33,7 @@ class Dimension:
         self._is_small = _size_in_bytes(self._rows) <= int(limit)
 
     def attach(self, facts: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
-        """Join ``facts`` to it. The columns ``spread_by`` should tell the facts of one key apart."""
+        """Join ``facts`` to it. The columns ``spread_by`` should tell one key's facts apart."""
         if self._is_small:
             return facts.join(F.broadcast(self._rows), self._keys, how)
         return _salted_join(facts, self._rows, self._keys, spread_by, how)

@@ -111,7 +111,8 @@ def _table_shifts(parts: DataFrame) -> Column:
     shifts, before = {}, 0
     for index, rows, first in sorted(parts.collect()):
         shifts[index], before = before - first, before + rows
-    return constants([shifts.get(index, 0) for index in range(max(shifts, default=0) + 1)], "bigint")
+    slices = range(max(shifts, default=0) + 1)
+    return constants((shifts.get(index, 0) for index in slices), "bigint")
 
 
 def _join_carry(sliced: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:

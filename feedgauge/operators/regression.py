@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -49,18 +49,25 @@ def least_squares(frame: DataFrame, outcome: str, terms: Sequence[str]) -> DataF
     return moments.mapInArrow(solve, schema)
 
 
-def area_under_curve(frame: DataFrame, flag: str, score: Column) -> DataFrame:
-    """Give the chance that a flagged row outscores another row; null if either kind is absent.
+def areas_under_curve(frame: DataFrame, flag: str, scores: Mapping[str, Column]) -> DataFrame:
+    """Give in one row, for each named score, the chance that a flagged row outscores another.
 
-    Rows are counted per score, so there must be only a bounded number of different scores.
+    An area is null if either kind of row is absent. Rows are counted per score, so each score
+    must have only a bounded number of different values.
     """
-    counts = frame.groupBy(score.alias("score")).agg(
-        F.count_if(flag).cast("double").alias("flagged"),
-        F.count_if(~F.col(flag)).cast("double").alias("others"),
+    counts = (
+        frame.withColumns(dict(scores))
+        .unpivot(flag, list(scores), "name", "level")
+        .groupBy("name", "level")
+        .agg(
+            F.count_if(flag).cast("double").alias("flagged"),
+            F.count_if(~F.col(flag)).cast("double").alias("others"),
+        )
     )
-    beaten = F.sum("others").over(Window.orderBy("score")) - F.col("others") / 2
+    beaten = F.sum("others").over(Window.partitionBy("name").orderBy("level")) - F.col("others") / 2
+    area = F.try_divide(F.sum("wins"), F.sum("flagged") * F.sum("others"))
     wins = counts.withColumn("wins", F.col("flagged") * beaten)
-    return wins.agg(F.try_divide(F.sum("wins"), F.sum("flagged") * F.sum("others")).alias("auc"))
+    return wins.groupBy().pivot("name", list(scores)).agg(area)
 
 
 def _solve(summary: dict) -> tuple[list[float], float | None] | None:

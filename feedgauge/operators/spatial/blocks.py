@@ -93,10 +93,12 @@ def cut_into_blocks(
 
     keyed = points.withColumn("curve", F.arrow_udf(curve_keys, "binary")("vector"))
     numbered = number_rows(keyed, [], ["curve", "id"], "position").drop("curve")
-    regions = max(math.ceil(count / sizes.region_rows), min(_MIN_REGIONS, count // sizes.block_rows))
-    placed = numbered.withColumn("region", (F.col("position") / max(count, 1) * regions).cast("int"))
+    for_parallelism = min(_MIN_REGIONS, count // sizes.block_rows)
+    regions = max(math.ceil(count / sizes.region_rows), for_parallelism, 1)
+    region = (F.col("position") / max(count, 1) * regions).cast("int")
     # Regions are dealt out in turn; hashing so few keys would load the tasks unevenly.
-    dealt = placed.repartitionById(max(min(regions, task_count(points)), 1), F.col("region"))
+    tasks = min(regions, task_count(points))
+    dealt = numbered.withColumn("region", region).repartitionById(tasks, F.col("region"))
     return dealt.groupBy("region").applyInArrow(cut, schema)
 
 
@@ -115,9 +117,11 @@ def bounding_boxes(members: DataFrame, *least: str) -> DataFrame:
             )
 
     def outermost(corner: str, pick: Callable[..., Column]) -> Column:
+        def merge(one: Column, other: Column) -> Column:
+            return F.zip_with(one, other, lambda x, y: pick(x, y))
+
         corners = F.collect_list(corner)
-        merged = F.reduce(corners, corners[0], lambda a, b: F.zip_with(a, b, lambda x, y: pick(x, y)))
-        return merged.alias(corner)
+        return F.reduce(corners, corners[0], merge).alias(corner)
 
     schema = _plus(members.select("block", *least), low="array<double>", high="array<double>")
     parts = members.select("block", *least, "vector").mapInArrow(partial_boxes, schema)

@@ -83,7 +83,7 @@ def dbscan(
 def nearest_cluster(
     points: DataFrame, core: DataFrame, eps: float, sizes: Sizes = DEFAULT_SIZES
 ) -> DataFrame:
-    """Give new points the lowest ``cluster`` among the ``core`` points within ``eps``, or ``NOISE``.
+    """Give new points the lowest ``cluster`` of the ``core`` points within ``eps``, or ``NOISE``.
 
     ``core`` holds the core rows of one ``dbscan`` result. The columns of ``points`` other than
     ``vector`` identify a point. Samples of the core points are tried first; once a point has a
@@ -237,7 +237,8 @@ def _growing_samples(core: DataFrame, sizes: Sizes) -> Iterator[DataFrame]:
 
 def _pairs_in_reach(block: pa.Table, probes: pa.Table) -> np.ndarray:
     """All probes of a block belong to one clustering, so they share their reach."""
-    return within(to_matrix(probes["vector"]), to_matrix(block["vector"]), probes["reach"][0].as_py())
+    reach = probes["reach"][0].as_py()
+    return within(to_matrix(probes["vector"]), to_matrix(block["vector"]), reach)
 
 
 def _touching(block: pa.Table, probes: pa.Table) -> pa.Table:

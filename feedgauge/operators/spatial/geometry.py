@@ -81,11 +81,13 @@ class Boxes(NamedTuple):
 
     def _search(self, probes: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
         """Rule out the boxes that no probe can want, then halve the rest until one is left."""
-        vectors, limit = to_matrix(probes["vector"]), probes["reach"].to_numpy() ** 2 * (1 + ROUNDING)
+        vectors = to_matrix(probes["vector"])
+        limit = probes["reach"].to_numpy() ** 2 * (1 + ROUNDING)
         skip_from, skip_to = probes["skip_from"].to_numpy(), probes["skip_to"].to_numpy()
 
         wanted = np.flatnonzero((self.tag_from < skip_from.max()) | (self.tag_to > skip_to.min()))
-        gaps = np.maximum(self.low[wanted] - vectors.max(axis=0), vectors.min(axis=0) - self.high[wanted])
+        lowest, highest = vectors.min(axis=0), vectors.max(axis=0)
+        gaps = np.maximum(self.low[wanted] - highest, lowest - self.high[wanted])
         near = wanted[squared_norms(gaps.clip(min=0)) <= limit.max()]
 
         pending = [(near, np.arange(len(probes)))] if len(near) else []

@@ -29,7 +29,8 @@ _PLACED = "id bigint, block bigint, x double, y double, room double, centroid ar
 
 def neighbor_map(points: DataFrame, sizes: Sizes = MAP_SIZES) -> DataFrame:
     """Give every point's ``id`` and its place ``dim1``, ``dim2`` in the unit disc."""
-    return _lay_out(points.select("id", "vector"), sizes).toDF("id", "dim1", "dim2", "room").drop("room")
+    placed = _lay_out(points.select("id", "vector"), sizes)
+    return placed.select("id", F.col("x").alias("dim1"), F.col("y").alias("dim2"))
 
 
 def _lay_out(points: DataFrame, sizes: Sizes) -> DataFrame:

@@ -22,7 +22,9 @@ def theme_file_posts(files: DataFrame) -> DataFrame:
     """Read per-theme files, with the theme and the capture minute that each file's name gives."""
     name = F.col("file_name")
     time = F.when(name.rlike(_THEME_FILE_NAME), F.regexp_replace(name, _THEME_FILE_NAME, _ITS_TIME))
-    theme = F.when(F.col("captured_minute").isNotNull(), F.regexp_extract(name, _THEME_FILE_NAME, 1))
+    theme = F.when(
+        F.col("captured_minute").isNotNull(), F.regexp_extract(name, _THEME_FILE_NAME, 1)
+    )
     named = files.withColumn("captured_minute", to_timestamp(time)).select(
         "file_id", theme.alias("file_theme"), "captured_minute", "content"
     )

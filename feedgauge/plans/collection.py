@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.numbers import zero_if_null
 from feedgauge.operators.ordering import number_rows, top_k
 from feedgauge.plans.extraction import POST_KEY, extract_containers
 from feedgauge.plans.followers import attach_followers
@@ -81,9 +80,10 @@ def coverage(
         )
     )
     expected = feed_pages.select("batch").distinct().withColumn("theme", F.explode(F.lit(themes)))
-    counts = [zero_if_null(F.col(name)).alias(name) for name in ("n_pages", "empty_pages", "n_posts")]
+    counts = ["n_pages", "empty_pages", "n_posts"]
     return (
         expected.join(searched, ["batch", "theme"], "full")
+        .fillna(0, counts)
         .select("batch", "theme", F.col("theme").isin(themes).alias("configured"), *counts)
         .withColumn("shortfall", F.greatest(quota - F.col("n_posts"), F.lit(0)))
     )

@@ -42,7 +42,8 @@ def run_label_changes(
 ) -> DataFrame:
     """Write the stored posts that enter or leave a cohort, and count the posts of each change."""
     statuses = relabel(stored, arriving, quantile)
-    change, thresholds = ["cohort", "status_before", "status_after"], ["old_threshold", "new_threshold"]
+    change = ["cohort", "status_before", "status_after"]
+    thresholds = ["old_threshold", "new_threshold"]
     moved = F.col("id").isNotNull() & (F.col("status_before") != F.col("status_after"))
     save_table(statuses.where(moved).select("id", *change), output)
     counts = statuses.groupBy(*change, *thresholds).agg(F.count("*").alias("n_posts"))

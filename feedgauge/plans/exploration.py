@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.aggregates import pearson, varies
 from feedgauge.operators import histograms
+from feedgauge.operators.joins import lookup
 from feedgauge.operators.ordering import rank_rows
-from feedgauge.runtime import with_few_tasks
+from feedgauge.runtime import materialize, with_few_tasks
 
+_BOX_SPLITS = ["engagement_category", "is_viral"]
+_BOX = ("split_by", "label")
 _WHISKER_REACH = 1.5
 _PERCENTILE_ACCURACY = 10_000
 
@@ -51,18 +54,15 @@ def likes_trend(posts: DataFrame) -> DataFrame:
 
 def length_box_stats(enriched: DataFrame) -> DataFrame:
     """Give quartiles, whiskers and outlier counts of text length, by category and by virality."""
-    splits, keys = ["engagement_category", "is_viral"], ["split_by", "label"]
-    labelled = enriched.select("text_length", *(F.col(split).cast("string") for split in splits))
-    lengths = histograms.histogram(labelled.unpivot("text_length", splits, *keys), keys, "text_length")
-
+    lengths = histograms.histogram(_boxed_posts(enriched), _BOX, "text_length")
     quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-    box = Window.partitionBy(*keys)
+    box = Window.partitionBy(*_BOX)
     boxed = lengths.withColumns(
         {name: histograms.interpolated(fraction, over=box) for name, fraction in quartiles.items()}
     )
     length, reach = F.col("value"), _WHISKER_REACH * (F.col("q3") - F.col("q1"))
     is_inside = length.between(F.col("q1") - reach, F.col("q3") + reach)
-    return boxed.groupBy(*keys).agg(
+    return boxed.groupBy(*_BOX).agg(
         histograms.count().alias("count"),
         *(F.max(name).alias(name) for name in quartiles),
         F.min(F.when(is_inside, length)).alias("whisker_low"),
@@ -71,6 +71,15 @@ def length_box_stats(enriched: DataFrame) -> DataFrame:
     )
 
 
+def length_outliers(enriched: DataFrame) -> DataFrame:
+    """List the posts that lie beyond the whiskers of each box of ``length_box_stats``."""
+    lengths = materialize(enriched.select("id", "text_length", *_BOX_SPLITS))
+    whiskers = length_box_stats(lengths).select(*_BOX, "whisker_low", "whisker_high")
+    compared = lookup(_boxed_posts(lengths), whiskers, _BOX, spread_by=["id"])
+    is_inside = F.col("text_length").between(F.col("whisker_low"), F.col("whisker_high"))
+    return compared.where(~is_inside).select(*_BOX, "id", "text_length")
+
+
 def estimate_theme_thresholds(
     prepared: DataFrame, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
@@ -90,3 +99,8 @@ def estimate_theme_thresholds(
         .select("*", by_percent.alias("percent", "estimate"))
         .select("theme", "measure", "percent", "n_posts", "estimate")
     )
+
+
+def _boxed_posts(enriched: DataFrame) -> DataFrame:
+    labelled = enriched.withColumn("is_viral", F.col("is_viral").cast("string"))
+    return labelled.unpivot(["id", "text_length"], _BOX_SPLITS, *_BOX)

@@ -67,7 +67,9 @@ def authors_to_visit(raw_posts: DataFrame, profile_pages: DataFrame) -> DataFram
             F.max("captured_at").alias("last_seen_at"),
         )
     )
-    visited = profile_pages.groupBy("author_link").agg(F.max("captured_at").alias("last_profile_at"))
+    visited = profile_pages.groupBy("author_link").agg(
+        F.max("captured_at").alias("last_profile_at")
+    )
     return seen.join(visited, "author_link", "left")
 
 

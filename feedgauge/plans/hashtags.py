@@ -29,7 +29,7 @@ _SKETCH_MERGERS = 256
 
 
 def hashtag_occurrences(posts: DataFrame) -> DataFrame:
-    """Give one row per occurrence: the post's ``id``, ``tag_pos`` and the lower-cased ``hashtag``."""
+    """Give one row per occurrence: ``id``, ``tag_pos`` and the lower-cased ``hashtag``."""
     found = posts.select("id", F.posexplode(hashtags(F.col("text"))).alias("tag_pos", "hashtag"))
     return found.withColumn("hashtag", F.lower("hashtag"))
 
@@ -61,7 +61,7 @@ def hashtag_lift(enriched: DataFrame) -> DataFrame:
 
 
 def hashtag_pairs(posts: DataFrame, min_shared: int = MIN_SHARED_POSTS) -> DataFrame:
-    """Give the pairs of hashtags that share posts, with their overlap and those posts' engagement."""
+    """Give the pairs of hashtags that share posts, with their overlap and engagement."""
     return _pairs(posts, min_shared).select(
         F.col("first").alias("hashtag_a"),
         F.col("second").alias("hashtag_b"),

@@ -32,9 +32,8 @@ def cohort_comparison(enriched: DataFrame, listed: int = 3) -> DataFrame:
     """Set the two cohorts side by side, with their ``listed`` commonest themes and hashtags."""
     in_both = (F.col("is_viral") & has_high_engagement()).alias("in_both")
     # Three aggregations follow, and the texts should be read only once for them.
-    members = materialize(
-        by_cohort(enriched).select("cohort", "theme", "text_length", "followers", "hashtags", in_both)
-    )
+    columns = ["cohort", "theme", "text_length", "followers", "hashtags", in_both]
+    members = materialize(by_cohort(enriched).select(*columns))
     figures = members.groupBy("cohort").agg(
         F.count("*").alias("n_posts"),
         F.count_if("in_both").alias("n_in_both"),
@@ -96,10 +95,8 @@ def author_performance(enriched: DataFrame) -> DataFrame:
 def audience_length_grid(enriched: DataFrame) -> DataFrame:
     """Give virality and engagement per band of audience size and of text length."""
     length = F.col("text_length")
-    bands = {
-        "follower_band": power_of_ten_below(F.col("followers")),
-        "length_band": F.least(length - length % _LENGTH_BAND, F.lit(_LAST_LENGTH_BAND)).cast("int"),
-    }
+    length_band = F.least(length - length % _LENGTH_BAND, F.lit(_LAST_LENGTH_BAND)).cast("int")
+    bands = {"follower_band": power_of_ten_below(F.col("followers")), "length_band": length_band}
     viral = F.count_if("is_viral").alias("viral")
     return (
         histograms.histogram(enriched.withColumns(bands), list(bands), "engagement_total", viral)
@@ -147,7 +144,8 @@ def engagement_regression(prepared: DataFrame) -> DataFrame:
     }
     dated = prepared.where(F.col("date").isNotNull())
     observations = dated.withColumns(terms | {"outcome": log_count("engagement_total")})
-    return least_squares(observations, "outcome", list(terms)).withColumnRenamed("n_rows", "n_posts")
+    fit = least_squares(observations, "outcome", list(terms))
+    return fit.withColumnRenamed("n_rows", "n_posts")
 
 
 def _performance(posts: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

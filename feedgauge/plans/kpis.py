@@ -51,7 +51,8 @@ def hashtag_impact(enriched: DataFrame, shown: int = HASHTAG_COUNTS_SHOWN) -> Da
         for measure in measures
         for statistic in ("mean", "median")
     ]
-    return statistics.groupBy("nbr_hashtags").agg(*side_by_side).orderBy("nbr_hashtags").limit(shown)
+    impact = statistics.groupBy("nbr_hashtags").agg(*side_by_side)
+    return impact.orderBy("nbr_hashtags").limit(shown)
 
 
 def top_hashtags(enriched: DataFrame, k: int = TOP_HASHTAGS) -> DataFrame:

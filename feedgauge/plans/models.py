@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.aggregates import true_share
 from feedgauge.functions.text import WORD, fingerprint
 from feedgauge.operators.joins import lookup
-from feedgauge.operators.regression import area_under_curve
+from feedgauge.operators.regression import areas_under_curve
 from feedgauge.plans.transform import add_time_of_day, has_analysed_theme, merged_theme
 from feedgauge.runtime import materialize, spread, with_few_tasks
 from feedgauge.settings import UNCAPPED, AnalysisRules
@@ -24,6 +24,8 @@ from feedgauge.sources.tables import save_table
 
 HOLD_OUT_ONE_IN = 5
 
+# What is known of a post before it is published.
+_DRAFT = ("theme", "followers", "text_length", "nbr_hashtags", "day_of_week", "time_of_day")
 _VIRALITY_SLOTS = 2**12
 _VOCABULARY_SLOTS = 2**16
 _MANY_HASHTAGS = 10
@@ -37,12 +39,11 @@ def score_virality(posts: DataFrame, model_path: str) -> DataFrame:
 
 def run_virality_model(enriched: DataFrame, output: str) -> DataFrame:
     """Fit a logistic regression on what is known before publishing, and score every post."""
-    known_before = ["theme", "followers", "text_length", "nbr_hashtags", "day_of_week", "time_of_day"]
-    examples = materialize(
-        add_time_of_day(enriched).select("id", "is_viral", *known_before, _is_held_out().alias("held_out"), _text_key())
-    )
+    split = (_is_held_out().alias("held_out"), _text_key())
+    examples = materialize(add_time_of_day(enriched).select("id", "is_viral", *_DRAFT, *split))
     signals = _virality_signals()
-    training = _training_rows(examples).withColumns(signals | {"label": F.col("is_viral").cast("double")})
+    label = {"label": F.col("is_viral").cast("double")}
+    training = _training_rows(examples).withColumns(signals | label)
     stages = [
         FeatureHasher(inputCols=list(signals), outputCol="features", numFeatures=_VIRALITY_SLOTS),
         LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5),
@@ -127,13 +128,14 @@ def _virality_signals() -> dict[str, Column]:
 
 def _virality_quality(held_out: DataFrame) -> DataFrame:
     # Rounding bounds the number of different scores, and moves an area by next to nothing.
-    by_score = area_under_curve(held_out, "is_viral", F.round("score", 5))
-    by_followers = area_under_curve(held_out, "is_viral", F.round(F.asinh("followers"), 3))
-    return held_out.agg(
+    rankings = {"auc": F.round("score", 3), "auc_followers_only": F.round(F.asinh("followers"), 2)}
+    rates = F.struct(
         F.count("*").alias("n_held_out"),
         true_share("is_viral").alias("viral_rate"),
         F.avg("score").alias("mean_score"),
-    ).withColumns({"auc": by_score.scalar(), "auc_followers_only": by_followers.scalar()})
+    )
+    areas = areas_under_curve(held_out, "is_viral", rankings)
+    return areas.withColumn("rates", held_out.agg(rates).scalar()).select("rates.*", *rankings)
 
 
 def _terms() -> Column:

@@ -85,17 +85,7 @@ def recycled_post_gain(posts: DataFrame, days: tuple[int, int] = REPOST_DAYS) ->
     Only the latest post of a day can be an original, so originals are sought among one row per
     day, however often an author repeats a wording.
     """
-    link, text = F.col("author_link"), F.col("text")
-    dated = _identifiable(posts).where(F.col("date").isNotNull())
-    worded = spread(dated.select("id", "date", *_IDENTITY, engagement().alias("engagement")))
-    family = F.when(F.col("wording") != "", fingerprint(link, F.col("wording")))
-    publications = materialize(
-        worded.withColumn("wording", wording(text))
-        .groupBy(family.alias("family"), fingerprint(link, text))
-        .agg(F.max("id").alias("id"), *(F.max_by(name, "id").alias(name) for name in ("date", "engagement")))
-        .select("family", "id", "date", "engagement", F.unix_date(F.to_date("date")).alias("day"))
-    ).where(F.col("family").isNotNull())
-
+    publications = materialize(_publications(posts)).where(F.col("family").isNotNull())
     latest_of_day = publications.groupBy("family", "day").agg(
         F.max(F.struct("date", "id", "day", "engagement")).alias("latest")
     )
@@ -120,6 +110,21 @@ def _identifiable(posts: DataFrame) -> DataFrame:
     return posts.where(is_identifiable(F.col("author_link"), F.col("text")))
 
 
+def _publications(posts: DataFrame) -> DataFrame:
+    """Give each post's last dated capture, and the ``family`` of its author and wording."""
+    link, text = F.col("author_link"), F.col("text")
+    dated = _identifiable(posts).where(F.col("date").isNotNull())
+    captures = spread(dated.select("id", "date", *_IDENTITY, engagement().alias("engagement")))
+    family = F.when(F.col("wording") != "", fingerprint(link, F.col("wording")))
+    of_last_capture = [F.max_by(name, "id").alias(name) for name in ("id", "date", "engagement")]
+    return (
+        captures.withColumn("wording", wording(text))
+        .groupBy(family.alias("family"), fingerprint(link, text))
+        .agg(*of_last_capture)
+        .select("family", "id", "date", "engagement", F.unix_date(F.to_date("date")).alias("day"))
+    )
+
+
 def _latest_state(rows: DataFrame) -> DataFrame:
     """Stored rows have no capture time, so they rank below every capture and then by their id."""
     latest = F.max(F.struct(*_CAPTURE_ORDER, "stored_id", *_UPDATED_FIELDS))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.operators.encoding import Encoder, Feature
@@ -15,6 +15,7 @@ from feedgauge.plans.loading import DELIVERY_KEY, type_posts
 from feedgauge.plans.segmentation import FEATURES, FeatureSpace, cluster_points
 from feedgauge.schemas import CORE_POSTS
 from feedgauge.settings import CAPPED, DEFAULT_DENSITY, AnalysisRules, Density
+from feedgauge.sources import folders
 from feedgauge.sources.tables import read_parquet, save_table
 
 
@@ -26,16 +27,17 @@ def run_segment_fit(
     thresholds = transform.fit_thresholds(prepared, rules.quantile)
     space = FeatureSpace.of(transform.flag_cohorts(prepared, thresholds))
     core = cluster_points(space, density).where("is_core")
-    save_table(core.select(*CORE_POSTS.names), f"{model}/core_posts")
-
     parameters = {
         "rules": asdict(rules),
         "density": asdict(density),
         "thresholds": thresholds._asdict(),
         "features": [feature._asdict() for feature in space.encoder.features],
     }
-    document = posts.sparkSession.range(1, numPartitions=1).select(F.lit(json.dumps(parameters)))
-    document.write.mode("overwrite").text(f"{model}/parameters")
+
+    # The parameters are withdrawn first, so a stop never leaves them beside another fit's posts.
+    _save_parameters(posts.sparkSession, model, {})
+    save_table(core.select(*CORE_POSTS.names), f"{model}/core_posts")
+    _save_parameters(posts.sparkSession, model, parameters)
 
 
 def assign_segments(raw_posts: DataFrame, model: str) -> DataFrame:
@@ -46,12 +48,20 @@ def assign_segments(raw_posts: DataFrame, model: str) -> DataFrame:
     """
     spark = raw_posts.sparkSession
     parameters = json.loads(spark.read.text(f"{model}/parameters").first().value)
+    if not parameters:
+        raise ValueError(f"the segmentation in {model} was not saved to the end; fit it again")
     rules = AnalysisRules(**parameters["rules"])
     thresholds = transform.Thresholds(**parameters["thresholds"])
     encoder = Encoder(tuple(Feature(**feature) for feature in parameters["features"]))
 
     prepared = transform.add_features(transform.clean_themes(type_posts(raw_posts), rules))
-    inputs = transform.flag_cohorts(prepared, thresholds).select(*DELIVERY_KEY, *FEATURES).distinct()
+    flagged = transform.flag_cohorts(prepared, thresholds)
+    inputs = flagged.select(*DELIVERY_KEY, *FEATURES).distinct()
     core = read_parquet(spark, f"{model}/core_posts", CORE_POSTS)
     eps = Density(**parameters["density"]).eps
     return nearest_cluster(encoder.points(inputs, *DELIVERY_KEY), core, eps)
+
+
+def _save_parameters(spark: SparkSession, model: str, parameters: dict) -> None:
+    document = spark.range(1, numPartitions=1).select(F.lit(json.dumps(parameters)))
+    folders.replace(spark, document.write.format("text"), f"{model}/parameters")

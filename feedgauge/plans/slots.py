@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.aggregates import commonest, joined_in_order
+from feedgauge.functions.dates import has_known_hour
 from feedgauge.operators.ordering import number_rows
 from feedgauge.plans.cohorts import VIRAL
 from feedgauge.plans.kpis import SLOT, in_slots, slot_timing
@@ -39,6 +40,11 @@ def best_slots(enriched: DataFrame, cohort: str = VIRAL) -> DataFrame:
     return slots.select(*SLOT, rank, "mean_engagement_total", "mean_shares", "main_theme")
 
 
+def known_hour_slot_timing(enriched: DataFrame) -> DataFrame:
+    """Give the timing KPI without the posts whose hour is a stand-in, which crowd the afternoon."""
+    return slot_timing(enriched.where(has_known_hour(F.col("date"))))
+
+
 def weekday_share(enriched: DataFrame, cohort: str = VIRAL) -> DataFrame:
     """Add up each weekday's slot means of engagement, and give its share of the week's sum."""
     days = (

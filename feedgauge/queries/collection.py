@@ -49,7 +49,7 @@ def extract_followers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_followers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored post with its author's latest follower count beside the one it was stored with."""
+    """Every stored post with its author's latest follower count beside the stored one."""
     posts = stored_posts(spark, data_dir).select("id", "author_link", "followers")
     posts = posts.withColumnRenamed("followers", "stored_followers")
     return followers.attach_followers(posts, _profiles(spark, data_dir), ["id"])

@@ -30,7 +30,8 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, distinct count and commonest value of every collected string column."""
-    summary = profiling.describe_categories(read_input(spark, data_dir, "raw_posts"), LOAD_FILE.names)
+    raw_posts = read_input(spark, data_dir, "raw_posts")
+    summary = profiling.describe_categories(raw_posts, LOAD_FILE.names)
     return summary.withColumnRenamed("feature", "column_name")
 
 
@@ -59,6 +60,11 @@ def length_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.length_box_stats(enriched_posts(spark, data_dir))
 
 
+def length_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unusually long or short posts that those box plots draw as single points."""
+    return exploration.length_outliers(enriched_posts(spark, data_dir))
+
+
 def followers_likes_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend line of likes against followers among high-engagement posts."""
     return exploration.likes_trend(enriched_posts(spark, data_dir).where(has_high_engagement()))

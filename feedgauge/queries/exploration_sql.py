@@ -63,14 +63,18 @@ SELECT {_pearson("nbr_hashtags", "engagement_total")} AS corr_nbr_hashtags_engag
        {_pearson("followers", "engagement_total")} AS corr_nbr_followers_engagement_total
 FROM prepared"""
 
-LENGTH_BOX_STATS = f"""{ALL_POSTS},
+_BOXED = f"""{ALL_POSTS},
 boxed AS (
-    SELECT feature AS split_by, value AS label, text_length,
+    SELECT feature AS split_by, value AS label, id, text_length,
            quantile_cont(text_length, 0.25) OVER box AS q1,
            quantile_cont(text_length, 0.75) OVER box AS q3,
            text_length NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS is_outlier
-    FROM {long_form("enriched", "engagement_category is_viral", "VARCHAR", "text_length,")}
-    WINDOW box AS (PARTITION BY feature, value))
+    FROM {long_form("enriched", "engagement_category is_viral", "VARCHAR", "id, text_length,")}
+    WINDOW box AS (PARTITION BY feature, value))"""
+
+LENGTH_OUTLIERS = f"{_BOXED} SELECT split_by, label, id, text_length FROM boxed WHERE is_outlier"
+
+LENGTH_BOX_STATS = f"""{_BOXED}
 SELECT split_by, label, count(*) AS count, q1, median(text_length) AS median, q3,
        min(text_length) FILTER (NOT is_outlier) AS whisker_low,
        max(text_length) FILTER (NOT is_outlier) AS whisker_high,

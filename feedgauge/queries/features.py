@@ -45,7 +45,9 @@ def cohort_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def viral_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top decile of posts by shares."""
     viral = enriched_posts(spark, data_dir).where("is_viral")
-    return viral.select("id", "author_link", "date", "theme", "shares", "followers", "engagement_total")
+    return viral.select(
+        "id", "author_link", "date", "theme", "shares", "followers", "engagement_total"
+    )
 
 
 def high_engagement_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def as_count(column: str) -> str:
 
 def as_time(column: str) -> str:
     """A string as a timestamp, or null."""
-    form = rf"regexp_full_match({column}, '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?')"
+    pattern = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?"
+    form = f"regexp_full_match({column}, '{pattern}')"
     return f"CASE WHEN {form} THEN TRY_CAST({column} AS TIMESTAMP) END"
 
 

@@ -46,6 +46,11 @@ def slot_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.slot_timing(enriched_posts(spark, data_dir))
 
 
+def known_hour_slot_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each cohort does best, judged only by posts captured soon enough to know their hour."""
+    return slots.known_hour_slot_timing(enriched_posts(spark, data_dir))
+
+
 def best_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posting slots of viral posts, ranked by mean engagement."""
     return slots.best_slots(enriched_posts(spark, data_dir))

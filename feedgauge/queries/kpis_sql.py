@@ -42,9 +42,15 @@ TOP_HASHTAGS = ALL_POSTS + _HASHTAGS
 COHORT_THEMES = ALL_POSTS + _THEMES
 SLOT_TIMING = ALL_POSTS + _TIMING
 
+KNOWN_HOUR_SLOT_TIMING = f"""{ALL_POSTS}
+SELECT cohort, day_of_week, time_of_day, count(*) AS count,
+       avg(engagement_total) AS mean_engagement_total, avg(shares) AS mean_shares
+FROM members WHERE date::TIME <> TIME '12:00:00' GROUP BY ALL"""
+
 BEST_SLOTS = f"""{ALL_POSTS}
 SELECT day_of_week, time_of_day,
-       row_number() OVER (ORDER BY mean_engagement_total DESC, day_of_week, time_of_day)::INT AS rank,
+       row_number() OVER (ORDER BY mean_engagement_total DESC, day_of_week, time_of_day)::INT
+           AS rank,
        mean_engagement_total, mean_shares,
        (SELECT theme FROM enriched e
         WHERE is_viral AND e.day_of_week = s.day_of_week AND e.time_of_day = s.time_of_day

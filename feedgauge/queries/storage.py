@@ -46,7 +46,8 @@ def load_csv_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the semicolon-separated files into an empty history, and return the rows appended."""
     output = scratch_folder(spark, "file-load")
     history = History(spark, f"{output}/history")
-    appended = loading.run_file_load(files_in(spark, data_dir, "loads"), history, f"{output}/rejects")
+    files = files_in(spark, data_dir, "loads")
+    appended = loading.run_file_load(files, history, f"{output}/rejects")
     return appended.select("file_id", *POST_FIELDS, "followers")
 
 

@@ -15,7 +15,8 @@ checked AS (
            ({is_number("likes")} AND {is_number("comments")} AND {is_number("shares")}
             AND {is_number("followers")}) IS NOT TRUE AS bad_number,
            NOT missing_link AND NOT missing_text AND row_number() OVER (
-               PARTITION BY author_link, text ORDER BY captured_at, batch, row_pos) > 1 AS duplicates
+               PARTITION BY author_link, text ORDER BY captured_at, batch, row_pos
+           ) > 1 AS duplicates
     FROM present)"""
 
 _RULES = (

@@ -22,7 +22,7 @@ def stream_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the collected posts on top of the stored ones, and return every refreshed KPI figure."""
+    """Stream the collected posts on top of the stored ones, and return every KPI figure."""
     output, checkpoint = _folders(spark, "refresh")
     history = History(spark, f"{output}/history")
     history.start_from(stored_posts(spark, data_dir))

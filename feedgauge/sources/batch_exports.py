@@ -52,7 +52,9 @@ class BatchExports:
             "runs": _by_batch(csv_writer(in_runs)),
             "themes": _by_batch(csv_writer(in_themes), "search"),
         }
-        run_concurrently(self.spark, lambda name: writers[name].save(f"{self.path}/{name}"), writers)
+        run_concurrently(
+            self.spark, lambda name: writers[name].save(f"{self.path}/{name}"), writers
+        )
 
     def read_runs(self) -> DataFrame:
         """Read the per-batch CSV output, with each row's ``batch``."""
@@ -79,7 +81,7 @@ class BatchExports:
             return
         wanted = placed.select("run", "search").distinct()
         written = self._theme_rows().join(wanted.select("run").distinct(), "run", "left_semi")
-        vanished = written.select("run", "search").distinct().join(wanted, ["run", "search"], "left_anti")
+        vanished = written.select("run", "search").distinct().subtract(wanted)
         header_only = csv_writer(written.select(*THEME_FILE.names).limit(0)).mode("overwrite")
         for run, search in vanished.toLocalIterator():
             header_only.save(f"{self.path}/themes/run={run}/search={search}")

@@ -42,7 +42,8 @@ class CommitLog:
         begun = folders.find(self.spark, self.path, "commit=*")
         numbers = (int(name.removeprefix("commit=").partition("-")[0]) for name in begun)
         name = f"commit={max(numbers, default=0) + 1:08d}{suffix}"
-        rows.write.options(**folders.MARK_SUCCESS).mode("errorifexists").parquet(f"{self.path}/{name}")
+        writer = rows.write.options(**folders.MARK_SUCCESS).mode("errorifexists")
+        writer.parquet(f"{self.path}/{name}")
         return name
 
 

@@ -32,7 +32,9 @@ _CONTAINERS = (
     "array<struct<body: string, age: string, likes: string, labels: array<string>, "
     "has_author: boolean, author: string, author_link: string>>"
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _MARKUP_START = re.compile(r"<[a-zA-Z!/?]")
 
 
@@ -62,7 +64,8 @@ def _lift(
             yield batch.drop_columns("html").append_column(name, pa.array(values, arrow_type))
 
     # A page that never mentions the class is not worth sending to Python.
-    relevant = F.when(F.col("html").contains(selector[1]), F.col("html")).otherwise("")
+    _, token = selector
+    relevant = F.when(F.col("html").contains(token), F.make_valid_utf8("html")).otherwise("")
     return spread(pages).withColumn("html", relevant).mapInArrow(lift, schema)
 
 

@@ -19,7 +19,7 @@ from feedgauge.plans.loading import DELIVERY_KEY, type_posts
 from feedgauge.plans.transform import clean_themes, engagement
 from feedgauge.settings import UNCAPPED, AnalysisRules
 from feedgauge.sources.commits import CommitLog, MergedTable
-from feedgauge.streaming.runner import for_each_batch
+from feedgauge.streaming.runner import drop_repeats, for_each_batch
 
 WINDOW_DAYS = 7
 
@@ -28,12 +28,10 @@ def run_theme_activity(
     raw_posts: DataFrame, output: str, checkpoint: str, rules: AnalysisRules = UNCAPPED
 ) -> DataFrame:
     """Keep posts, engagement and shares per publication day and theme, and return the table."""
-    posts = clean_themes(type_posts(raw_posts), rules).select(
-        *DELIVERY_KEY, F.to_date("date").alias("day"), "theme", "shares", engagement().alias("total")
-    )
+    day, total = F.to_date("date").alias("day"), engagement().alias("total")
+    posts = clean_themes(type_posts(raw_posts), rules).where(F.col("date").isNotNull())
     totals = (
-        posts.where(F.col("day").isNotNull())
-        .dropDuplicates(list(DELIVERY_KEY))
+        drop_repeats(posts.select(*DELIVERY_KEY, day, "theme", "shares", total), DELIVERY_KEY)
         .groupBy("day", "theme")
         .agg(
             F.count("*").alias("n_posts"),
@@ -49,10 +47,11 @@ def run_hashtag_windows(raw_posts: DataFrame, output: str, checkpoint: str) -> D
     # The texts are reduced to their hashtags before the rows are shuffled to drop repeats.
     posts = raw_posts.select(
         *DELIVERY_KEY, F.to_date("captured_at").alias("day"), hashtags(F.col("text")).alias("tags")
-    ).dropDuplicates(list(DELIVERY_KEY))
+    )
     starts = F.array(*(F.date_sub("day", days) for days in range(WINDOW_DAYS)))
     counts = (
-        posts.select("day", F.explode("tags").alias("hashtag"))
+        drop_repeats(posts, DELIVERY_KEY)
+        .select("day", F.explode("tags").alias("hashtag"))
         .withColumn("hashtag", F.lower("hashtag"))
         .withColumn("window_start", F.explode(starts))
         .groupBy("window_start", "hashtag")
@@ -74,7 +73,9 @@ def trending_hashtags(window_counts: DataFrame, k: int = TOP_HASHTAGS) -> DataFr
     return compared.select("window_start", "hashtag", "rank", "len", previous)
 
 
-def _keep_current(totals: DataFrame, keys: Sequence[str], output: str, checkpoint: str) -> DataFrame:
+def _keep_current(
+    totals: DataFrame, keys: Sequence[str], output: str, checkpoint: str
+) -> DataFrame:
     """Merge a streaming aggregate into a table in which the total of the latest batch wins."""
     measures = [column for column in totals.columns if column not in keys]
 

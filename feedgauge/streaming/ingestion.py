@@ -14,7 +14,7 @@ from feedgauge.schemas import REACTIONS
 from feedgauge.settings import UNCAPPED, AnalysisRules
 from feedgauge.sources.history import History
 from feedgauge.sources.tables import read_parquet
-from feedgauge.streaming.runner import catch_up, for_each_batch
+from feedgauge.streaming.runner import catch_up, drop_repeats, for_each_batch
 
 
 def run_post_ingestion(raw_posts: DataFrame, history: History, checkpoint: str) -> None:
@@ -52,7 +52,7 @@ def run_page_extraction(feed_pages: DataFrame, output: str, checkpoint: str) ->
 
     The state holds one id per page. Repeats are dropped before parsing, which is the costly step.
     """
-    posts = read_containers(feed_pages.dropDuplicates(["page_id"])).where("is_post")
+    posts = read_containers(drop_repeats(feed_pages, ["page_id"])).where("is_post")
     counters = (to_count(F.col(name)).alias(name) for name in REACTIONS)
     typed = posts.select(*POST_KEY, "theme", "author", "author_link", "text", "date", *counters)
     catch_up(typed.writeStream.format("parquet").option("path", output), checkpoint)

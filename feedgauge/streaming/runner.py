@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,16 @@ def read_landing(
     return reader.parquet(path)
 
 
+def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the first row of each non-null key over the stream's whole life.
+
+    Spark's stateful step reduces nothing before its shuffle, so all copies of a row would meet in
+    one task. The copies that lie near each other are therefore dropped on the way there.
+    """
+    is_first = F.pandas_udf(lambda batch: ~batch.duplicated(), "boolean").asNondeterministic()
+    return stream.where(is_first(F.struct(*keys))).dropDuplicates(list(keys))
+
+
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived, then stop. A failed batch raises."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -33,5 +44,5 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str
 ) -> None:
-    """Hand each batch's new and changed rows to ``handle``, which must bear seeing a batch twice."""
+    """Hand each batch's new and changed rows to ``handle``, which may get a batch twice."""
     catch_up(stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint)

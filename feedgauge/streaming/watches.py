@@ -23,7 +23,9 @@ _FOLLOWERS = "author_link string, captured_at timestamp_ntz, followers bigint"
 def run_follower_upsert(profile_pages: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Keep each author's latest readable follower count, and return the table."""
     table = MergedTable(CommitLog(profile_pages.sparkSession, output, _FOLLOWERS), latest_captures)
-    for_each_batch(profile_pages, lambda pages, _: table.merge(readable_captures(pages)), checkpoint)
+    for_each_batch(
+        profile_pages, lambda pages, _: table.merge(readable_captures(pages)), checkpoint
+    )
     return table.read()
 
 

@@ -5,7 +5,16 @@ from datetime import datetime, timedelta
 
 from tests.support import feed_page, post_markup, profile_page, write_tables
 
-THEMES = ["IA", "DataScience", "Innovation", "finance", "finance ", "é,\"x\"|y", "", "hackathonsport"]
+THEMES = [
+    "IA",
+    "DataScience",
+    "Innovation",
+    "finance",
+    "finance ",
+    'é,"x"|y',
+    "",
+    "hackathonsport",
+]
 LINKS = ["ada", "Ada", "ada?x=1", "bo b", "cy", "", " ", "N/A", None]
 PIECES = [
     *("bon", "Bon", "mal", "été", "neutre", "a_b", "霧", "🙂", "", "N/A", "\n", "\r\n", "\t"),
@@ -17,7 +26,8 @@ NUMBERS = [
     *("1,234", "1.2K", "5d", "NaN", "Infinity", "1e30", "", "N/A", None),
 ]
 DATES = [
-    *("2026-03-29 02:30:00", "2026-03-01 12:00:00.25", "2025-12-31 23:59:59", "2026-03-02 06:00:00"),
+    *("2026-03-29 02:30:00", "2026-03-01 12:00:00.25"),
+    *("2025-12-31 23:59:59", "2026-03-02 06:00:00"),
     *("2026-02-30 10:00:00", "2026-03-01 24:00:00", "2026-03-01", " 2026-03-01 12:00:00"),
     *("2026-03-01 12:00:00.1234567", "2026", "3 j ", " N/A ", "", None),
 ]
@@ -74,7 +84,9 @@ def write_awkward_tables(folder):
     def shown_post():
         labels = [f"{draw.randrange(9)} commentaires", f"{draw.randrange(9)} shares"]
         link = often("ada", LINKS[:-1])
-        return post_markup(draw.choice(texts), draw.choice(AGES), draw.choice(NUMBERS[:-1]), labels, link=link)
+        return post_markup(
+            draw.choice(texts), draw.choice(AGES), draw.choice(NUMBERS[:-1]), labels, link=link
+        )
 
     pages = [
         feed_page(

@@ -43,7 +43,7 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    """Tables full of nulls, ties, repeats and unusual strings, with one key in a third of the rows."""
+    """Tables full of nulls, ties, repeats, unusual strings and hot keys."""
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 

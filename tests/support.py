@@ -51,12 +51,14 @@ def raw_post(batch, row_pos, **fields):
     """A collected post."""
     origin = {"batch": batch, "row_pos": row_pos, "captured_at": NOW, "theme": "finance"}
     plain = {"author": "Ada", "author_link": "ada", "text": f"{batch} {row_pos}", "date": str(NOW)}
-    return origin | plain | {"likes": "1", "comments": "2", "shares": "3", "followers": "4"} | fields
+    counters = {"likes": "1", "comments": "2", "shares": "3", "followers": "4"}
+    return origin | plain | counters | fields
 
 
 def feed_page(page_id, html, **fields):
     """A captured search page."""
-    return {"page_id": page_id, "batch": "b1", "theme": "IA", "captured_at": NOW, "html": html} | fields
+    plain = {"batch": "b1", "theme": "IA", "captured_at": NOW}
+    return {"page_id": page_id, "html": html} | plain | fields
 
 
 def post_markup(text="hello", age="3 h", likes="1", labels=(), author="Ada", link="ada"):

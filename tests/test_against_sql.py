@@ -7,11 +7,13 @@ import pytest
 from feedgauge.queries.catalog import all_queries
 from tests.support import assert_same_rows, rows_of, run_sql
 
-STATEMENTS = {
-    name: statement
-    for name, query in all_queries().items()
-    if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
-}
+
+def statement_of(query):
+    beside_it = importlib.import_module(f"{query.__module__}_sql")
+    return getattr(beside_it, query.__name__.upper(), None)
+
+
+STATEMENTS = {name: sql for name, query in all_queries().items() if (sql := statement_of(query))}
 
 
 def compare(spark, data_dir, name):

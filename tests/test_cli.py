@@ -17,7 +17,9 @@ def run(spark, small_dir, tmp_path):
 
     def run_command(command):
         words = shlex.split(command)
-        cli.main([word.replace("IN/", f"{small_dir}/").replace("OUT/", f"{tmp_path}/") for word in words])
+        cli.main(
+            [word.replace("IN/", f"{small_dir}/").replace("OUT/", f"{tmp_path}/") for word in words]
+        )
 
     return run_command
 
@@ -46,7 +48,9 @@ def test_the_stages_one_by_one_equal_the_daily_run(spark, run, tmp_path):
     )
 
     for other in ("daily", "streamed"):
-        assert_same_rows(figures(spark, tmp_path / other / "kpis"), figures(spark, tmp_path / "kpis"))
+        assert_same_rows(
+            figures(spark, tmp_path / other / "kpis"), figures(spark, tmp_path / "kpis")
+        )
     assert len(list(tmp_path.glob("csv/*"))) == 12
     assert set(rows_of(spark.read.parquet(f"{tmp_path}/segments/clustered"), "cluster")) == {(0,)}
 
@@ -59,6 +63,17 @@ def test_posts_go_through_a_database(spark, run, small_dir, tmp_path):
     assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/snapshot")), expected)
 
 
+def test_saved_models_are_applied_to_other_posts(spark, run, small_dir, tmp_path):
+    run("transform --posts IN/posts.parquet --output OUT/enriched")
+    run("learn-virality --enriched OUT/enriched --output OUT/virality")
+    run("learn-themes --posts IN/posts.parquet --output OUT/themes")
+    run("score-virality --posts IN/posts.parquet --model OUT/virality/model --output OUT/scores")
+    run("predict-themes --posts IN/posts.parquet --model OUT/themes/model --output OUT/labels")
+    for output in ("scores", "labels"):
+        complete = spark.read.parquet(f"{tmp_path}/{output}").dropna()
+        assert complete.count() == len(read_rows(small_dir, "posts"))
+
+
 def test_a_query_is_shown_or_saved(spark, run, tmp_path, capsys):
     run("query post_counts --tables IN/")
     assert "nbre_viraux" in capsys.readouterr().out

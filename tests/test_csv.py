@@ -47,7 +47,9 @@ def records_in(data_dir, folder, delimiter):
     st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
 )
 def test_files_are_read_as_they_were_written(spark, records, delimiter, ending, quoting):
-    body = as_csv([list("abc"), *records], delimiter=delimiter, lineterminator=ending, quoting=quoting)
+    body = as_csv(
+        [list("abc"), *records], delimiter=delimiter, lineterminator=ending, quoting=quoting
+    )
     files = frame(spark, [("\N{BYTE ORDER MARK}" + body,)], "content string")
     parsed = parse_files(files, StructType.fromDDL("a string, b string, c string"), delimiter)
     assert parsed.count() == len(records)
@@ -56,7 +58,9 @@ def test_files_are_read_as_they_were_written(spark, records, delimiter, ending,
 
 
 def test_every_short_string_is_read_exactly(spark):
-    values = ["".join(letters) for size in (1, 2, 3) for letters in product(CHARACTERS, repeat=size)]
+    values = [
+        "".join(letters) for size in (1, 2, 3) for letters in product(CHARACTERS, repeat=size)
+    ]
     files = frame(spark, [(as_csv([("a", "b"), *zip(values, values)]),)], "content string")
     parsed = parse_files(files, StructType.fromDDL("a string, b string"))
     assert rows_of(parsed, "record_pos", "a", "b") == [(i, v, v) for i, v in enumerate(values)]
@@ -78,7 +82,9 @@ def test_theme_files_of_the_sample(spark, sample_dir):
 
 
 def test_run_files_of_the_sample(spark, sample_dir):
-    expected = [(file["file_id"], *fields) for file, _, fields in records_in(sample_dir, "runs", ",")]
+    expected = [
+        (file["file_id"], *fields) for file, _, fields in records_in(sample_dir, "runs", ",")
+    ]
     enriched = storage.enrich_run_files(spark, sample_dir)
     assert_same_rows(rows_of(enriched.drop("followers")), expected)
     assert 0 < enriched.where("followers > 0").count() < len(expected)
@@ -104,7 +110,9 @@ def test_load_files_of_the_sample(spark, sample_dir):
 )
 def test_theme_file_names_and_indexes(spark, name, index, expected):
     content = as_csv([["", *POST_FIELDS], [index, *POST_FIELDS], ["too", "short"]])
-    posts = batch_files.theme_file_posts(frame(spark, [(1, "themes", name, content)], "batch_files"))
+    posts = batch_files.theme_file_posts(
+        frame(spark, [(1, "themes", name, content)], "batch_files")
+    )
     assert rows_of(posts, "file_theme", "captured_minute", "row_index") == [expected]
 
 
@@ -125,7 +133,9 @@ def test_written_batches_come_back_unchanged(spark, tmp_path_factory, values, ba
     exports = BatchExports(spark, str(tmp_path_factory.mktemp("exports")))
     exports.write_csv(frame(spark, posts, "raw_posts"))
     for written in (exports.read_runs(), exports.read_themes()):
-        assert_same_rows(rows_of(written, "batch", *columns), [(batch, *nulled(row)) for row in values])
+        assert_same_rows(
+            rows_of(written, "batch", *columns), [(batch, *nulled(row)) for row in values]
+        )
 
 
 def test_written_files_have_a_header_and_a_leading_index(spark, tmp_path):
@@ -135,12 +145,18 @@ def test_written_files_have_a_header_and_a_leading_index(spark, tmp_path):
     with file.open(newline="") as content:
         header, *records = csv.reader(content)
     assert header == ["row_index", *POST_FIELDS]
-    assert [(record[0], record[3]) for record in records] == [("0", 'say "hi"\n'), ("1", 'say "hi"\n')]
+    assert [(record[0], record[3]) for record in records] == [
+        ("0", 'say "hi"\n'),
+        ("1", 'say "hi"\n'),
+    ]
 
 
 def test_rewriting_a_batch_replaces_all_of_it_and_nothing_else(spark, tmp_path):
     def write(*placed):
-        posts = [raw_post(batch, i, theme=theme, text=text) for i, (batch, theme, text) in enumerate(placed)]
+        posts = [
+            raw_post(batch, i, theme=theme, text=text)
+            for i, (batch, theme, text) in enumerate(placed)
+        ]
         exports.write_csv(frame(spark, posts, "raw_posts"))
 
     exports = BatchExports(spark, str(tmp_path))

@@ -26,7 +26,9 @@ def area_under_curve(scores, is_positive):
 
 
 def test_estimated_thresholds_are_close_in_rank(spark, data_dir):
-    statement = f"{ALL_POSTS} SELECT theme, list(shares), list(engagement_total) FROM prepared GROUP BY 1"
+    statement = (
+        f"{ALL_POSTS} SELECT theme, list(shares), list(engagement_total) FROM prepared GROUP BY 1"
+    )
     exact = {
         (theme, measure): np.array(values)
         for theme, *lists in run_sql(data_dir, statement)[1]
@@ -47,7 +49,9 @@ def test_few_authors_are_counted_exactly(spark, data_dir):
         FROM (SELECT *, unnest([coalesce(strftime(date, '%Y-%m'), 'undated'), 'all']) AS period
               FROM ({EXPLODE_HASHTAGS}) JOIN posts USING (id) WHERE author_link <> 'N/A')
         GROUP BY ALL"""
-    assert_same_rows(rows_of(approx_hashtag_authors(spark, data_dir)), run_sql(data_dir, statement)[1])
+    assert_same_rows(
+        rows_of(approx_hashtag_authors(spark, data_dir)), run_sql(data_dir, statement)[1]
+    )
 
 
 def test_many_authors_are_estimated_alike_however_often_they_post(spark):
@@ -57,7 +61,9 @@ def test_many_authors_are_estimated_alike_however_often_they_post(spark):
         "make_timestamp_ntz(2026, id % 2 + 1, 1, 0, 0, 0) AS date",
     )
     once = rows_of(hashtags.estimate_hashtag_authors(posts.coalesce(1)), "period", "authors")
-    assert dict(once) == pytest.approx({"2026-01": 30_000, "2026-02": 30_000, "all": 60_000}, rel=0.05)
+    assert dict(once) == pytest.approx(
+        {"2026-01": 30_000, "2026-02": 30_000, "all": 60_000}, rel=0.05
+    )
     twice = hashtags.estimate_hashtag_authors(posts.union(posts).repartition(5))
     assert rows_of(twice, "period", "authors") == once
 
@@ -111,18 +117,25 @@ def test_the_virality_model_ranks_held_out_posts(spark, sample_dir, tmp_path):
 
 def test_virality_scores_ignore_what_happened_after_publishing(spark, tmp_path):
     posts = [post(i, shares=i, likes=i * i) for i in range(40)]
-    scored = models.run_virality_model(transform.enrich(frame(spark, posts, "posts")), str(tmp_path))
+    scored = models.run_virality_model(
+        transform.enrich(frame(spark, posts, "posts")), str(tmp_path)
+    )
     assert scored.select("score").distinct().count() == 1
 
 
 def test_the_theme_model_labels_held_out_posts(spark, sample_dir, tmp_path):
-    predicted = models.run_theme_classifier(stored_posts(spark, sample_dir), str(tmp_path))
-    assert predicted.where("predicted_theme IS NOT NULL").count() == stored_posts(spark, sample_dir).count()
+    posts = stored_posts(spark, sample_dir)
+    predicted = models.run_theme_classifier(posts, str(tmp_path))
+    assert predicted.where("predicted_theme IS NOT NULL").count() == posts.count()
 
-    themes, guesses = map(np.array, zip(*rows_of(predicted.where("held_out"), "theme", "predicted_theme")))
+    themes, guesses = map(
+        np.array, zip(*rows_of(predicted.where("held_out"), "theme", "predicted_theme"))
+    )
     quality = spark.read.parquet(f"{tmp_path}/quality").first()
     assert quality.accuracy == pytest.approx((themes == guesses).mean())
-    assert quality.accuracy_of_commonest == pytest.approx(max(Counter(themes).values()) / len(themes))
+    assert quality.accuracy_of_commonest == pytest.approx(
+        max(Counter(themes).values()) / len(themes)
+    )
     assert 1 - quality.accuracy <= (1 - quality.accuracy_of_commonest) / 2
 
 
@@ -137,5 +150,9 @@ def test_the_theme_model_learns_nothing_from_held_out_texts(spark, tmp_path):
     ]
     predicted = models.run_theme_classifier(frame(spark, posts, "posts"), str(tmp_path))
     *with_text, empty = rows_of(predicted.where(F.col("id") > 2))
-    assert with_text == [(3, "leaked", False, "finance"), (5, "leaked", True, "finance"), (10, None, False, "sport")]
+    assert with_text == [
+        (3, "leaked", False, "finance"),
+        (5, "leaked", True, "finance"),
+        (10, None, False, "sport"),
+    ]
     assert empty[:3] == (15, None, False) and empty[3] in ("sport", "finance")

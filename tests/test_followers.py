@@ -18,7 +18,9 @@ def data_dir(request, as_on_a_cluster):
 
 def count_on(page):
     """The sample pages' captions hold no other span, so patterns can stand in for a parser."""
-    caption = re.search(r'<span class="pvs-entity__caption-wrapper".*?>(.*?)</span>', page or "", re.S)
+    caption = re.search(
+        r'<span class="pvs-entity__caption-wrapper".*?>(.*?)</span>', page or "", re.S
+    )
     text = html.unescape(re.sub("<.*?>", "", caption[1])) if caption else ""
     text = re.sub("[\N{NO-BREAK SPACE}\N{NARROW NO-BREAK SPACE}]", "", text)
     number = re.search(r"\d[\d ,]*(?<=\d)(?=\s*(abonné|follower))", text)
@@ -39,7 +41,9 @@ def timelines(captures):
 
 
 def test_every_capture_is_read(spark, data_dir):
-    expected = [(link, at, count or 0, count is not None) for link, at, count in captures_in(data_dir)]
+    expected = [
+        (link, at, count or 0, count is not None) for link, at, count in captures_in(data_dir)
+    ]
     assert_same_rows(rows_of(collection.extract_followers(spark, data_dir)), expected)
 
 
@@ -55,9 +59,13 @@ def test_every_post_gets_the_latest_count(spark, data_dir):
 def test_periods_follow_each_other(spark, data_dir):
     expected = []
     for link, timeline in timelines(captures_in(data_dir)).items():
-        starts, counts = zip(*(next(run) for _, run in groupby(timeline.items(), lambda row: row[1])))
+        starts, counts = zip(
+            *(next(run) for _, run in groupby(timeline.items(), lambda row: row[1]))
+        )
         changes = [None, *(after - before for before, after in zip(counts, counts[1:]))]
-        expected += [(link, *period) for period in zip(starts, [*starts[1:], None], counts, changes)]
+        expected += [
+            (link, *period) for period in zip(starts, [*starts[1:], None], counts, changes)
+        ]
     assert_same_rows(rows_of(collection.follower_history(spark, data_dir)), expected)
 
 

@@ -27,15 +27,37 @@ def check(spark, expression, cases, kind="string"):
 def test_counters_are_truncated_and_junk_is_zero(spark):
     numeric = {"152": 152, " 7 ": 7, "1.9": 1, "-1.9": -1, "1e3": 1000, "+8": 8, "5.": 5, "007": 7}
     shifted = {"15e-1": 1, ".5e1": 5, "0.00012E+5": 12, "0." + "9" * 40: 0, "0" * 30 + "4": 4}
-    extreme = {str(2**63 - 1): 2**63 - 1, f"{-(2**63)}.9": -(2**63), str(2**63): 0, "1e99999999999": 0}
-    junk = ["1,234", "1 234", "1.2K", "5d", "NaN", "inf", "0x1F", "7\n", "\t7", ".", "-", "1e", "", None]
+    extreme = {
+        str(2**63 - 1): 2**63 - 1,
+        f"{-(2**63)}.9": -(2**63),
+        str(2**63): 0,
+        "1e99999999999": 0,
+    }
+    junk = [
+        "1,234",
+        "1 234",
+        "1.2K",
+        "5d",
+        "NaN",
+        "inf",
+        "0x1F",
+        "7\n",
+        "\t7",
+        ".",
+        "-",
+        "1e",
+        "",
+        None,
+    ]
     check(spark, numbers.to_count, numeric | shifted | extreme | dict.fromkeys(junk, 0))
 
 
 @few_examples
 @given(
     st.lists(
-        st.from_regex(r" ?[+-]?([0-9]{1,21}\.?[0-9]{0,9}|\.[0-9]+)([eE][+-]?[0-9]{1,2})?", fullmatch=True),
+        st.from_regex(
+            r" ?[+-]?([0-9]{1,21}\.?[0-9]{0,9}|\.[0-9]+)([eE][+-]?[0-9]{1,2})?", fullmatch=True
+        ),
         min_size=30,
     )
 )
@@ -54,7 +76,14 @@ def test_follower_captions(spark):
         "1.234 followers": 234,
         "500 relations · 12 followers, 99 followers": 12,
     }
-    unreadable = ["10K followers", "500 Followers", "5, followers", "9" * 20 + " followers", "", None]
+    unreadable = [
+        "10K followers",
+        "500 Followers",
+        "5, followers",
+        "9" * 20 + " followers",
+        "",
+        None,
+    ]
     check(spark, numbers.follower_count, found | dict.fromkeys(unreadable))
 
 
@@ -69,8 +98,20 @@ def test_only_real_timestamps_parse(spark):
         "2024-02-29 23:59:59.5": datetime(2024, 2, 29, 23, 59, 59, 500_000),
         "0001-01-01 00:00:00": datetime.min,
     }
-    impossible = ["2026-02-29 00:00:00", "2026-01-01 24:00:00", "2026-01-01 00:00:60", "0000-01-01 00:00:00"]
-    malformed = ["2026", "2026-01-01", "2026-01-01T00:00:00", "2026-01-01 00:00:00\n", "Publié ", None]
+    impossible = [
+        "2026-02-29 00:00:00",
+        "2026-01-01 24:00:00",
+        "2026-01-01 00:00:60",
+        "0000-01-01 00:00:00",
+    ]
+    malformed = [
+        "2026",
+        "2026-01-01",
+        "2026-01-01T00:00:00",
+        "2026-01-01 00:00:00\n",
+        "Publié ",
+        None,
+    ]
     check(spark, dates.to_timestamp, real | dict.fromkeys(impossible + malformed))
 
 
@@ -105,7 +146,9 @@ def test_times_of_day(spark):
         "Fin de journée": (17, 19),
         None: (None,),
     }
-    check(spark, dates.time_of_day, {h: name for name, hours in names.items() for h in hours}, "int")
+    check(
+        spark, dates.time_of_day, {h: name for name, hours in names.items() for h in hours}, "int"
+    )
 
 
 def test_the_week_starts_on_monday(spark):
@@ -136,5 +179,7 @@ def test_wording_ignores_hashtags_case_and_punctuation(spark):
 
 
 def test_fingerprints_keep_strings_apart(spark):
-    pairs = frame(spark, [("a:1", "b"), ("a", "1:b"), ("a:1:b", ""), ("a", "1:b")], "x string, y string")
+    pairs = frame(
+        spark, [("a:1", "b"), ("a", "1:b"), ("a:1:b", ""), ("a", "1:b")], "x string, y string"
+    )
     assert pairs.select(text.fingerprint(F.col("x"), F.col("y"))).distinct().count() == 3

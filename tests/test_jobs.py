@@ -7,7 +7,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from feedgauge.plans import collection, daily, kpi_tables, loading, recaptures, transform, validation
+from feedgauge.plans import (
+    collection,
+    daily,
+    kpi_tables,
+    loading,
+    recaptures,
+    transform,
+    validation,
+)
 from feedgauge.queries import features, kpis, kpis_sql, storage
 from feedgauge.queries.collection import collect_posts
 from feedgauge.queries.inputs_sql import ALL_POSTS, TYPED_RAW_POSTS
@@ -63,7 +71,9 @@ WORKED_KPIS = {
     "engagement_timing": [(3, "Soir", 322.0)],
     "engagement_shares_timing": [(3, "Soir", 2.0)],
 }
-UNLINKED_POST = '<div class="feed-shared-update-v2"><a class="update-components-actor__meta-link"></div>'
+UNLINKED_POST = (
+    '<div class="feed-shared-update-v2"><a class="update-components-actor__meta-link"></div>'
+)
 
 
 @pytest.fixture
@@ -122,7 +132,11 @@ def test_collection_replaces_only_its_own_batches(spark, tmp_path):
 
 
 def test_coverage_lists_missed_empty_and_unlisted_themes(spark):
-    pages = [*[feed_page(1, UNLINKED_POST)] * 2, feed_page(2, None), feed_page(3, shown(*"abcd"), theme="ia")]
+    pages = [
+        *[feed_page(1, UNLINKED_POST)] * 2,
+        feed_page(2, None),
+        feed_page(3, shown(*"abcd"), theme="ia"),
+    ]
     feed_pages, _, themes = collection_inputs(spark, pages)
     rows = rows_of(collection.coverage(feed_pages, themes))
     assert len(rows) == 31
@@ -141,7 +155,10 @@ def test_validation_writes_each_offending_row_with_its_rules(spark, tmp_path):
         *[("a", "1", "duplicates")] * 2,
         ("b", "1K", "missing_theme,bad_number"),
     ]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/report"), "batch", "n_rows") == [("a", 4), ("b", 1)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/report"), "batch", "n_rows") == [
+        ("a", 4),
+        ("b", 1),
+    ]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -221,11 +238,22 @@ def test_merging_captures_again_or_out_of_order_changes_nothing(spark, tmp_path)
         ]
 
 
+def test_a_folder_of_other_files_is_not_replaced(worked_posts, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        transform.run_transform(worked_posts, str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_the_rules_decide_what_is_kept_and_flagged(spark):
-    posts = [post(i, theme="a" if i < 20 else "b", shares=i) for i in range(25)] + [post(30, theme="c")]
+    posts = [post(i, theme="a" if i < 20 else "b", shares=i) for i in range(25)]
+    posts.append(post(30, theme="c"))
     rules = AnalysisRules({"a": "big"}, ("c",), capped_theme="big", cap=4, seed=1, quantile=0.5)
     enriched = transform.enrich(frame(spark, posts, "posts"), rules)
-    assert rows_of(enriched.groupBy("theme", "is_viral").count()) == [("b", True, 5), ("big", False, 4)]
+    assert rows_of(enriched.groupBy("theme", "is_viral").count()) == [
+        ("b", True, 5),
+        ("big", False, 4),
+    ]
 
 
 def test_without_any_shares_every_post_is_viral(spark):
@@ -243,7 +271,9 @@ def test_balancing_draws_equally_from_every_theme(spark, sample_dir):
 def test_the_draw_depends_on_the_seed_and_not_on_the_layout(spark):
     posts = spark.range(5000).withColumn("theme", F.lit("IA"))
     drawn = rows_of(transform.balance_themes(posts))
-    assert drawn == rows_of(transform.balance_themes(posts.repartition(3).sortWithinPartitions(-F.col("id"))))
+    assert drawn == rows_of(
+        transform.balance_themes(posts.repartition(3).sortWithinPartitions(-F.col("id")))
+    )
     assert drawn != rows_of(transform.balance_themes(posts, AnalysisRules(seed=7)))
     assert 2200 < sum(row[0] for row in drawn) / len(drawn) < 2800
 
@@ -263,7 +293,10 @@ def test_exports_follow_the_saved_tables(spark, worked_posts, tmp_path):
         kpi_tables.run_kpis(transform.enrich(posts), f"{tmp_path}/kpis")
         kpi_tables.run_csv_export(spark, f"{tmp_path}/kpis", f"{tmp_path}/csv")
         documents = kpi_tables.run_json_export(spark, f"{tmp_path}/kpis", f"{tmp_path}/json")
-        return {(kpi, item): (fields, json.loads(text)) for kpi, item, fields, text in rows_of(documents)}
+        return {
+            (kpi, item): (fields, json.loads(text))
+            for kpi, item, fields, text in rows_of(documents)
+        }
 
     documents = publish(worked_posts)
     assert len(documents) == sum(map(len, WORKED_KPIS.values()))
@@ -297,17 +330,24 @@ def test_the_daily_kpis_cover_old_and_new_posts(spark, request, tables, tmp_path
     stored = read_rows(data_dir, "posts")
     collected = loading.type_posts(collect_posts(spark, data_dir)).orderBy("page_id", "post_pos")
     numbered = enumerate(collected.toArrow().to_pylist(), max(row["id"] for row in stored) + 1)
-    whole_history = write_tables(tmp_path, posts=stored + [row | {"id": key} for key, row in numbered])
+    whole_history = write_tables(
+        tmp_path, posts=stored + [row | {"id": key} for key, row in numbered]
+    )
     _, expected = run_sql(whole_history, kpis_sql.KPI_SUITE)
     assert_same_rows(rows_of(kpis.daily_refresh(spark, data_dir)), expected)
 
 
-def test_the_daily_run_can_be_stopped_at_any_stage(spark, worked_posts, history, tmp_path, monkeypatch):
+def test_the_daily_run_can_be_stopped_at_any_stage(
+    spark, worked_posts, history, tmp_path, monkeypatch
+):
     def stop(*arguments):
         raise InterruptedError
 
     history.start_from(worked_posts)
-    pages = [feed_page(2, shown("last"), batch="a"), feed_page(1, shown("first", "next"), batch="b")]
+    pages = [
+        feed_page(2, shown("last"), batch="a"),
+        feed_page(1, shown("first", "next"), batch="b"),
+    ]
     arguments = (*collection_inputs(spark, pages), history, str(tmp_path))
     for stage in ("run_validation", "run_snapshot", "run_transform", "run_kpis"):
         with monkeypatch.context() as patched, pytest.raises(InterruptedError):
@@ -318,5 +358,9 @@ def test_the_daily_run_can_be_stopped_at_any_stage(spark, worked_posts, history,
     tables = daily.run_daily_refresh(*arguments)
     assert rows_of(tables["nbre_posts"], "nbre_postes") == [(10,)]
     snapshot = read_parquet(spark, f"{tmp_path}/snapshot", POSTS)
-    assert rows_of(snapshot.where("id > 9"), "id", "text") == [(10, "first"), (11, "next"), (12, "last")]
+    assert rows_of(snapshot.where("id > 9"), "id", "text") == [
+        (10, "first"),
+        (11, "next"),
+        (12, "last"),
+    ]
     assert spark.read.parquet(f"{tmp_path}/validation/report").count() == 2

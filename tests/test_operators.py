@@ -40,7 +40,8 @@ def largest_partition_share(result):
 
 @pytest.mark.parametrize(("count", "expected"), [(0, None), (1, 1), (6, 6), (7, 6), (10, 9)])
 def test_the_top_decile_starts_at_the_nearest_rank(spark, count, expected):
-    assert nearest_rank_quantiles(spark.range(1, count + 1), ["id"], [0.9]) == {("id", 0.9): expected}
+    found = nearest_rank_quantiles(spark.range(1, count + 1), ["id"], [0.9])
+    assert found == {("id", 0.9): expected}
 
 
 @hypothesis_settings(max_examples=15, deadline=None, database=None)
@@ -126,7 +127,9 @@ def test_an_as_of_join_takes_the_latest_state_so_far(spark, as_on_a_cluster, hot
     )
 
     def latest(key, at):
-        known = [state[1:] for state in states if state[0] == key and at is not None and state[1] <= at]
+        known = [
+            state[1:] for state in states if state[0] == key and at is not None and state[1] <= at
+        ]
         return max(known, default=(None, None))
 
     assert rows_of(joined) == [(i, key, at, *latest(key, at)) for i, key, at in events]
@@ -171,7 +174,9 @@ def test_numeric_summaries_agree_with_numpy(spark):
     rows = [("many", int(value)) for value in values] + [("one", 3), ("one", None), ("none", None)]
     summary = profiling.describe_numbers(frame(spark, rows, "key string, x bigint"), ["x"], ["key"])
     spread = (values - 10**12).std(ddof=1)
-    many = (500, values.mean(), spread, values.min(), *np.percentile(values, [25, 50, 75]), values.max())
+    many = (
+        500, values.mean(), spread, values.min(), *np.percentile(values, [25, 50, 75]), values.max()
+    )
     expected = [
         ("many", "x", *many),
         ("one", "x", 1, 3.0, None, 3, 3.0, 3.0, 3.0, 3),

@@ -1,9 +1,10 @@
-"""Reading posts and follower counts out of stored pages. All markup is made up, some of it broken."""
+"""Reading stored pages. All markup is made up for the tests, and some is broken on purpose."""
 
 from datetime import datetime, timedelta
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from feedgauge.plans import extraction, followers
 from tests.support import NOW, feed_page, frame, post, post_markup, profile_page, rows_of
@@ -18,7 +19,10 @@ def extract(spark, pages, *columns):
     """The given columns of the posts of each page, in page order."""
     table = frame(spark, [feed_page(i, html) for i, html in enumerate(pages)] * 2, "feed_pages")
     rows = rows_of(extraction.extract_posts(table), "page_id", "post_pos", *columns)
-    return [[row[2:] if len(columns) > 1 else row[2] for row in rows if row[0] == i] for i in range(len(pages))]
+    found = [[] for _ in pages]
+    for page, _, *values in rows:
+        found[page].append(tuple(values) if len(values) > 1 else values[0])
+    return found
 
 
 def check(spark, cases, *columns):
@@ -32,12 +36,23 @@ def day(number):
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.tuples(*[st.text("ab <>&\"'é\n#;=/-!🙂").map(str.strip)] * 4), min_size=5))
 def test_rendered_posts_come_back_unchanged(spark, posts):
-    page = "".join(post_markup(text, "3 h", likes, (), author, link) for text, likes, author, link in posts)
+    page = "".join(
+        post_markup(text, "3 h", likes, (), author, link) for text, likes, author, link in posts
+    )
     assert extract(spark, [page], "text", "likes", "author", "author_link") == [posts]
 
 
 def test_absent_fields_get_defaults(spark):
-    columns = ["author", "author_link", "text", "age_label", "date_text", "likes", "comments", "shares"]
+    columns = [
+        "author",
+        "author_link",
+        "text",
+        "age_label",
+        "date_text",
+        "likes",
+        "comments",
+        "shares",
+    ]
     check(spark, {POST: [("N/A", None, "N/A", "N/A", "N/A", "0", "0", "0")]}, *columns)
 
 
@@ -46,7 +61,8 @@ def test_only_real_containers_count(spark):
         None: [],
         "": [],
         f"<!-- {POST}</div> --><script>var x = '{POST}';</script>": [],
-        '<div class="feed-shared-update-v2__description"></div><p class="feed-shared-update-v2">': [],
+        '<div class="feed-shared-update-v2__description">': [],
+        '<p class="feed-shared-update-v2">': [],
         f"<DIV title='a > b' CLASS='x\nfeed-shared-update-v2'>{BODY}upper</SPAN></DIV>": ["upper"],
         f"{POST}{BODY}outer</span>{POST}{BODY}inner</span></div></div>": ["outer", "inner"],
         f"{POST}{POST}{BODY}inner</span></div></div>": ["inner", "inner"],
@@ -56,7 +72,9 @@ def test_only_real_containers_count(spark):
 
 def test_text_loses_its_markup(spark):
     cases = {
-        f"{POST}{BODY}&nbsp; a<br>b<!-- c --><img src=x/><b>&eacute;&lt;</b>&#8239;\n</span>!": ["abé<"],
+        f"{POST}{BODY}&nbsp; a<br>b<!-- c --><img src=x/><b>&eacute;&lt;</b>&#8239;\n</span>!": [
+            "abé<"
+        ],
         f"{POST}{BODY}a<script>b</script></i></br>c</span>": ["ac"],
         f"{POST}{BODY}</span>{BODY}second</span>": [""],
     }
@@ -76,10 +94,20 @@ def test_broken_pages_give_what_they_have(spark):
     check(spark, cases, "text")
 
 
+def test_bytes_that_are_no_text_stop_nothing(spark):
+    pages = frame(spark, [feed_page(1, f"{POST}{BODY}a")], "feed_pages")
+    damaged = pages.withColumn("html", F.expr("concat(html, string(x'FF'))"))
+    assert rows_of(extraction.extract_posts(damaged), "text") == [("a\N{REPLACEMENT CHARACTER}",)]
+
+
 def test_the_author_is_the_innermost_name(spark):
     cases = {
-        f'{POST}{ANCHOR} href="a?b&amp;c">x<span dir="ltr">y<span aria-hidden="true">z': [("z", "a?b&c")],
-        f'{POST}{ANCHOR} href="a">x<span dir="ltr">y</span><span aria-hidden="true">z': [("y", "a")],
+        f'{POST}{ANCHOR} href="a?b&amp;c">x<span dir="ltr">y<span aria-hidden="true">z': [
+            ("z", "a?b&c"),
+        ],
+        f'{POST}{ANCHOR} href="a">x<span dir="ltr">y</span><span aria-hidden="true">z': [
+            ("y", "a"),
+        ],
         f'{POST}{ANCHOR} href>x<span aria-hidden="true">z': [("xz", "")],
     }
     check(spark, cases, "author", "author_link")
@@ -112,16 +140,27 @@ def test_unreadable_ages_pass_through(spark):
 
 def test_only_the_first_caption_counts(spark):
     second = '</span><span class="pvs-entity__caption-wrapper">7 followers'
-    captions = ["<!---->1&#8239;200&nbsp;abonn&eacute;s", f"<b>5</b> followers{second}", f"2 ans{second}", None]
-    pages = frame(spark, [profile_page(str(i), NOW, text) for i, text in enumerate(captions)], "profile_pages")
+    captions = [
+        "<!---->1&#8239;200&nbsp;abonn&eacute;s",
+        f"<b>5</b> followers{second}",
+        f"2 ans{second}",
+        None,
+    ]
+    pages = frame(
+        spark, [profile_page(str(i), NOW, text) for i, text in enumerate(captions)], "profile_pages"
+    )
     found = rows_of(followers.extract_followers(pages), "author_link", "followers", "found")
     assert found == [("0", 1200, True), ("1", 5, True), ("2", 0, False), ("3", 0, False)]
 
 
 def test_posts_get_the_latest_capture_even_if_it_failed(spark):
     captures = [("a", 1, 90), ("a", 2, 5), ("a", 2, 7), ("b", 1, 9), ("b", 2, None), ("N/A", 1, 3)]
-    pages = [profile_page(link, day(at), count and f"{count} followers") for link, at, count in captures]
-    posts = frame(spark, list(enumerate(["a", "b", "A", "N/A", None])), "id int, author_link string")
+    pages = [
+        profile_page(link, day(at), count and f"{count} followers") for link, at, count in captures
+    ]
+    posts = frame(
+        spark, list(enumerate(["a", "b", "A", "N/A", None])), "id int, author_link string"
+    )
     enriched = followers.attach_followers(posts, frame(spark, pages * 2, "profile_pages"), ["id"])
     assert rows_of(enriched, "id", "followers", "profile_at") == [
         (0, 7, day(2)),
@@ -142,7 +181,10 @@ def test_a_count_that_returns_starts_a_new_period(spark, as_on_a_cluster):
 
 def test_a_post_sees_no_later_capture(spark):
     pages = [profile_page("ada", day(at), f"{count} followers") for at, count in [(1, 4), (3, 0)]]
-    posts = [post(i, date=date, likes=2, shares=None) for i, date in enumerate([*map(day, range(4)), None])]
+    posts = [
+        post(i, date=date, likes=2, shares=None)
+        for i, date in enumerate([*map(day, range(4)), None])
+    ]
     found = followers.followers_at_publication(
         frame(spark, posts, "posts"), frame(spark, pages, "profile_pages")
     )

@@ -5,7 +5,13 @@ import pytest
 
 from feedgauge.plans.segment_model import assign_segments, run_segment_fit
 from feedgauge.queries import segments, segments_sql
-from feedgauge.queries.inputs_sql import ANALYSED, CAPPED_POSTS, DELIVERED_POSTS, MERGED_THEME, featured
+from feedgauge.queries.inputs_sql import (
+    ANALYSED,
+    CAPPED_POSTS,
+    DELIVERED_POSTS,
+    MERGED_THEME,
+    featured,
+)
 from feedgauge.settings import Density
 from tests import brute_force
 from tests.support import frame, post, raw_post, rows_of, run_sql, settings
@@ -15,7 +21,9 @@ class Space:
     """The sample posts' features as SQL computes them, in id order."""
 
     def __init__(self, data_dir):
-        ids, names, values, scores = zip(*sorted(run_sql(data_dir, segments_sql.STANDARDIZE_FEATURES)[1]))
+        ids, names, values, scores = zip(
+            *sorted(run_sql(data_dir, segments_sql.STANDARDIZE_FEATURES)[1])
+        )
         self.ids, self.names = np.unique(ids), sorted(set(names))
         self.values = np.reshape(values, (len(self.ids), -1))
         self.vectors = np.reshape(scores, self.values.shape)
@@ -107,7 +115,9 @@ def test_the_neighbor_map_keeps_more_neighbors_than_a_projection(spark, sample_d
 
 
 def test_new_posts_join_the_lowest_cluster_in_reach(spark, sample_dir, space):
-    merged = f"(SELECT 0 AS id, * REPLACE ({MERGED_THEME} AS theme) FROM {DELIVERED_POSTS} WHERE {ANALYSED})"
+    merged = f"""(
+        SELECT 0 AS id, * REPLACE ({MERGED_THEME} AS theme)
+        FROM {DELIVERED_POSTS} WHERE {ANALYSED})"""
     columns, rows = run_sql(
         sample_dir,
         f"""{CAPPED_POSTS}

@@ -14,7 +14,9 @@ from tests.support import frame, in_order, rows_of
 SMALL_BLOCKS = Sizes(block_rows=16, region_rows=100, visit_rows=2, first_sample=8, sample_growth=8)
 NESTED_BOXES = Sizes(block_rows=16, region_rows=100, broadcast_boxes=8)
 every_layout = pytest.mark.parametrize(
-    "sizes", [DEFAULT_SIZES, SMALL_BLOCKS, NESTED_BOXES], ids=["one block", "small blocks", "nested"]
+    "sizes",
+    [DEFAULT_SIZES, SMALL_BLOCKS, NESTED_BOXES],
+    ids=["one block", "small blocks", "nested"],
 )
 
 
@@ -123,7 +125,9 @@ def test_new_points_take_the_lowest_cluster_in_reach(spark, cloud, sizes):
 def test_the_map_keeps_blobs_apart_through_several_levels(spark):
     draw = np.random.default_rng(7)
     blob = np.repeat(np.arange(4), 100)
-    vectors = np.vstack([draw.normal(0, 0.3, (400, 6)) + 8 * np.eye(6)[blob], np.full((50, 6), 9.0)])
+    vectors = np.vstack(
+        [draw.normal(0, 0.3, (400, 6)) + 8 * np.eye(6)[blob], np.full((50, 6), 9.0)]
+    )
     blob = np.append(blob, [4] * 50)
     places = np.array(rows_of(neighbor_map(points_of(spark, vectors), Sizes(block_rows=16))))[:, 1:]
     assert len(places) == len(vectors) and (np.hypot(*places.T) <= 1).all()

@@ -114,9 +114,14 @@ def latest_counts(spark, data_dir):
     return list({row[0]: row for row in rows_of(captures)}.values())
 
 
-def test_older_captures_overwrite_nothing(spark, awkward_dir, sample_dir, deliver):
-    assert deliver("profile_pages", watches.run_follower_upsert) == latest_counts(spark, awkward_dir)
-    assert rows_of(streams.stream_follower_upsert(spark, sample_dir)) == latest_counts(spark, sample_dir)
+def test_older_captures_overwrite_nothing(spark, awkward_dir, deliver):
+    streamed = deliver("profile_pages", watches.run_follower_upsert)
+    assert streamed == latest_counts(spark, awkward_dir)
+
+
+def test_streamed_followers_of_the_sample(spark, sample_dir):
+    streamed = rows_of(streams.stream_follower_upsert(spark, sample_dir))
+    assert streamed == latest_counts(spark, sample_dir)
 
 
 def typed_posts(spark, data_dir):
@@ -125,7 +130,13 @@ def typed_posts(spark, data_dir):
     return rows_of(loading.type_posts(posts.withColumn("date", F.col("date_text"))), *columns)
 
 
-def test_each_page_gives_its_posts_once(spark, awkward_dir, sample_dir, deliver):
+def test_each_page_gives_its_posts_once(spark, awkward_dir, deliver):
     streamed = deliver("feed_pages", ingestion.run_page_extraction, writes_commits=False)
     assert streamed == typed_posts(spark, awkward_dir)
-    assert rows_of(streams.stream_extract_posts(spark, sample_dir)) == typed_posts(spark, sample_dir)
+
+
+def test_streamed_pages_of_a_table_in_several_files(spark, sample_dir, tmp_path):
+    pages = read_input(spark, sample_dir, "feed_pages")
+    pages.repartition(3).write.parquet(f"{tmp_path}/feed_pages.parquet")
+    streamed = rows_of(streams.stream_extract_posts(spark, str(tmp_path)))
+    assert streamed == typed_posts(spark, sample_dir)
