@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-# Relative error that squared distances taken from a matrix product stay well below.
-ROUNDING = 1e-9
+# A squared distance taken from a matrix product errs by less than this share of the squared
+# lengths that went into it.
+ROUNDING = 1e-11
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -39,8 +40,9 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def within(left: np.ndarray, right: np.ndarray, radius: float) -> np.ndarray:
     """Which pairs of rows are at most ``radius`` apart. Close calls are measured directly."""
     squared = squared_distances(left, right)
-    inside = squared <= radius**2 * (1 + ROUNDING)
-    doubtful = inside & (squared > radius**2 * (1 - ROUNDING))
+    margin = _rounding_margins(left, right, radius**2).max()
+    inside = squared <= radius**2 + margin
+    doubtful = inside & (squared > radius**2 - margin)
     if doubtful.any():
         rows, columns = np.nonzero(doubtful)
         inside[rows, columns] = np.sqrt(squared_norms(left[rows] - right[columns])) <= radius
@@ -60,12 +62,14 @@ def nearest(
     k = min(k, len(right) - same_rows)
     order = np.argpartition(squared, min(k, len(right) - 1), axis=1)
     chosen = order[:, :k].copy()
-    exact = squared_norms(left[:, None, :] - right[chosen])
+    exact = np.empty(chosen.shape)
+    for place in range(k):
+        exact[:, place] = squared_norms(left - right[chosen[:, place]])
 
     # Where the runner-up is within rounding of the farthest choice, measure all the close calls.
     if 0 < k < len(right):
         farthest = exact.max(axis=1)
-        limit = farthest + ROUNDING * (farthest + squared_norms(left - right.mean(axis=0)))
+        limit = farthest + _rounding_margins(left, right, farthest)
         runner_up = squared[np.arange(len(left)), order[:, k]]
         for row in np.flatnonzero((runner_up <= limit) & (farthest > 0)):
             close = np.flatnonzero(squared[row] <= limit[row])
@@ -73,3 +77,10 @@ def nearest(
             best = measured.argsort(kind="stable")[:k]
             chosen[row], exact[row] = close[best], measured[best]
     return chosen, np.sqrt(exact)
+
+
+def _rounding_margins(
+    left: np.ndarray, right: np.ndarray, around: np.ndarray | float
+) -> np.ndarray:
+    """For each left row, how far ``squared_distances`` can be off near the value ``around``."""
+    return ROUNDING * (around + squared_norms(left - right.mean(axis=0)))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ from feedgauge.operators.spatial.arrays import to_lists, to_matrix
 from feedgauge.operators.spatial.geometry import Boxes, curve_keys, leaves
 from feedgauge.runtime import materialize, task_count
 
+# With vectors of this length, the default sizes come to a region of 32 MiB and 16 MiB of boxes.
+_SHORT_VECTOR = 64
 _MIN_REGIONS = 8
 _PROBES_PER_CALL = 1024
 # A pass over a sample is worth its fixed cost if there are this many times more points.
@@ -56,6 +58,16 @@ class Sizes:
     first_sample: int = 4096
     sample_growth: int = 256
 
+    def for_dimensions(self, dimensions: int) -> Sizes:
+        """Hold fewer points and boxes at a time if their vectors are long."""
+        factor = math.ceil(dimensions / _SHORT_VECTOR)
+        return replace(
+            self,
+            region_rows=math.ceil(self.region_rows / factor),
+            visit_rows=math.ceil(self.visit_rows / factor),
+            broadcast_boxes=math.ceil(self.broadcast_boxes / factor),
+        )
+
     def sample_shares(self, count: int) -> Iterator[float]:
         """Yield the growing shares of ``count`` points to try before trying them all."""
         size = self.first_sample

@@ -19,17 +19,17 @@ from feedgauge.operators.spatial.arrays import squared_distances, squared_norms,
 from feedgauge.operators.spatial.blocks import DEFAULT_SIZES, Sizes, cut_into_blocks
 from feedgauge.runtime import materialize
 
-MAP_SIZES = replace(DEFAULT_SIZES, block_rows=256)
-
+_MAX_BLOCK_ROWS = 256
 _PERPLEXITY = 15
 _ITERATIONS = 250
 _EXAGGERATED_ITERATIONS = 50
 _PLACED = "id bigint, block bigint, x double, y double, room double, centroid array<double>"
 
 
-def neighbor_map(points: DataFrame, sizes: Sizes = MAP_SIZES) -> DataFrame:
+def neighbor_map(points: DataFrame, sizes: Sizes = DEFAULT_SIZES) -> DataFrame:
     """Give every point's ``id`` and its place ``dim1``, ``dim2`` in the unit disc."""
-    placed = _lay_out(points.select("id", "vector"), sizes)
+    small_blocks = replace(sizes, block_rows=min(sizes.block_rows, _MAX_BLOCK_ROWS))
+    placed = _lay_out(points.select("id", "vector"), small_blocks)
     return placed.select("id", F.col("x").alias("dim1"), F.col("y").alias("dim2"))
 
 

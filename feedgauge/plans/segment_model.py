@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.operators.encoding import Encoder, Feature
+from feedgauge.operators.spatial.blocks import DEFAULT_SIZES
 from feedgauge.operators.spatial.dbscan import nearest_cluster
 from feedgauge.plans import transform
 from feedgauge.plans.loading import DELIVERY_KEY, type_posts
@@ -59,7 +60,8 @@ def assign_segments(raw_posts: DataFrame, model: str) -> DataFrame:
     inputs = flagged.select(*DELIVERY_KEY, *FEATURES).distinct()
     core = read_parquet(spark, f"{model}/core_posts", CORE_POSTS)
     eps = Density(**parameters["density"]).eps
-    return nearest_cluster(encoder.points(inputs, *DELIVERY_KEY), core, eps)
+    sizes = DEFAULT_SIZES.for_dimensions(len(encoder.features))
+    return nearest_cluster(encoder.points(inputs, *DELIVERY_KEY), core, eps, sizes)
 
 
 def _save_parameters(spark: SparkSession, model: str, parameters: dict) -> None:

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from feedgauge.operators.encoding import Encoder
 from feedgauge.operators.joins import lookup
 from feedgauge.operators.ordering import number_rows, rank_rows
+from feedgauge.operators.spatial.blocks import DEFAULT_SIZES, Sizes
 from feedgauge.operators.spatial.dbscan import NOISE, dbscan
+from feedgauge.operators.spatial.layout import neighbor_map
 from feedgauge.operators.spatial.neighbors import nearest_others, neighbor_lists
+from feedgauge.operators.spatial.projection import principal_coordinates
 from feedgauge.plans.transform import add_time_of_day
 from feedgauge.runtime import materialize
 from feedgauge.settings import DEFAULT_DENSITY, Density
@@ -38,6 +41,7 @@ ONE_HOT = ("theme", "day_of_week", "time_of_day", "engagement_category")
 
 NEIGHBORS = 4
 SWEPT_RADII = (3.0, 3.5, 4.0, 4.5, 5.0)
+_MAX_PROPOSED_SAMPLES = 100
 
 
 @dataclass(frozen=True)
@@ -59,6 +63,11 @@ class FeatureSpace:
         """The number of coordinates of a point."""
         return len(self.encoder.features)
 
+    @property
+    def sizes(self) -> Sizes:
+        """How many such points a task can hold."""
+        return DEFAULT_SIZES.for_dimensions(self.dimensions)
+
     def points(self) -> DataFrame:
         """Give each post's ``id`` and scaled ``vector``."""
         return self.encoder.points(self.inputs, "id")
@@ -66,7 +75,7 @@ class FeatureSpace:
 
 def cluster_points(space: FeatureSpace, density: Density = DEFAULT_DENSITY) -> DataFrame:
     """Give each post's ``id`` with its ``cluster`` and whether it ``is_core``."""
-    return dbscan(space.points(), [density.eps], density.min_samples)
+    return dbscan(space.points(), [density.eps], density.min_samples, space.sizes)
 
 
 def segment(space: FeatureSpace, density: Density = DEFAULT_DENSITY) -> DataFrame:
@@ -109,7 +118,7 @@ def blurred_segments(
         posts.groupBy("cell", *FEATURES).agg(F.min("id").alias("id"), F.count("*").alias("weight"))
     )
     points = space.encoder.points(cells, "id", "weight")
-    labelled = with_clusters(cells, dbscan(points, [density.eps], density.min_samples))
+    labelled = with_clusters(cells, dbscan(points, [density.eps], density.min_samples, space.sizes))
     placed = lookup(posts, labelled.select("cell", "cluster"), ["cell"], spread_by=["id"])
     return placed.select("id", "cluster")
 
@@ -126,6 +135,17 @@ def members_of(clustered: DataFrame, cluster: int = NOISE) -> DataFrame:
     return clustered.where(F.col("cluster") == cluster).drop("cluster")
 
 
+def projected_clusters(space: FeatureSpace, density: Density = DEFAULT_DENSITY) -> DataFrame:
+    """Give each post's place on the two principal axes, and its ``cluster``."""
+    places = principal_coordinates(space.points(), space.dimensions)
+    return with_clusters(places, cluster_points(space, density))
+
+
+def mapped_clusters(space: FeatureSpace, density: Density = DEFAULT_DENSITY) -> DataFrame:
+    """Give each post's place on a map that keeps neighbours together, and its ``cluster``."""
+    return with_clusters(neighbor_map(space.points(), space.sizes), cluster_points(space, density))
+
+
 def density_sweep(
     space: FeatureSpace,
     radii: Sequence[float] = SWEPT_RADII,
@@ -134,7 +154,7 @@ def density_sweep(
     """Count core, border and noise posts and the clusters for each of several radii."""
     is_core, is_noise = F.col("is_core"), F.col("cluster") == NOISE
     counts = (
-        dbscan(space.points(), radii, min_samples)
+        dbscan(space.points(), radii, min_samples, space.sizes)
         .groupBy("eps")
         .agg(
             F.count_if(is_core).alias("n_core"),
@@ -153,19 +173,19 @@ def neighborhoods(space: FeatureSpace, others: int = NEIGHBORS) -> DataFrame:
     itself = space.inputs.select(
         "id", F.lit(1).alias("rank"), F.col("id").alias("neighbor_id"), F.lit(0.0).alias("distance")
     )
-    nearest = nearest_others(space.points(), others)
+    nearest = nearest_others(space.points(), others, sizes=space.sizes)
     return itself.unionByName(nearest.withColumn("rank", F.col("rank") + 1))
 
 
 def similar_posts(space: FeatureSpace, others: int = NEIGHBORS, slack: float = 2.0) -> DataFrame:
     """List ``others`` posts near each post, none more than ``slack`` times too far for its rank."""
-    return nearest_others(space.points(), others, slack)
+    return nearest_others(space.points(), others, slack, space.sizes)
 
 
 def k_distance_curve(space: FeatureSpace, k: int = NEIGHBORS) -> DataFrame:
     """Sort the posts by the distance to their k-th nearest other post."""
     kth = F.get("neighbors", k - 1)["distance"].alias("distance")
-    distances = materialize(neighbor_lists(space.points(), k).select("id", kth))
+    distances = materialize(neighbor_lists(space.points(), k, sizes=space.sizes).select("id", kth))
     curve = number_rows(distances.dropna(), [], ["distance", "id"], "position")
     return curve.select("position", "id", "distance")
 
@@ -173,12 +193,13 @@ def k_distance_curve(space: FeatureSpace, k: int = NEIGHBORS) -> DataFrame:
 def propose_density(space: FeatureSpace) -> DataFrame:
     """Propose ``eps`` and ``min_samples``, and tell the share of posts they would make core.
 
-    ``min_samples`` is one more than the number of dimensions. ``eps`` is the knee of the matching
-    k-distance curve, where it lies farthest below its chord (Satopää et al., 2011). The chord ends
-    at the 99th percentile, so that a few extreme posts do not decide. With fewer posts than
-    ``min_samples``, or if nearly all posts coincide, ``eps`` is null.
+    ``min_samples`` is one more than the number of dimensions, but at most 100. ``eps`` is the knee
+    of the matching k-distance curve, where it lies farthest below its chord (Satopää et al., 2011).
+    The chord ends at the 99th percentile, so that a few extreme posts do not decide. With fewer
+    posts than ``min_samples``, or if nearly all posts coincide, ``eps`` is null.
     """
-    curve = materialize(k_distance_curve(space, space.dimensions))
+    min_samples = min(space.dimensions + 1, _MAX_PROPOSED_SAMPLES)
+    curve = k_distance_curve(space, min_samples - 1)
     count = curve.count()
     position, distance = F.col("position"), F.col("distance")
     bulk = curve.where((position <= 0.99 * count) & (distance > 0))
@@ -189,7 +210,7 @@ def propose_density(space: FeatureSpace) -> DataFrame:
     eps = F.lit(knee).cast("double")
     return curve.agg(
         eps.alias("eps"),
-        F.lit(space.dimensions + 1).alias("min_samples"),
+        F.lit(min_samples).alias("min_samples"),
         F.lit(space.dimensions).alias("n_features"),
         F.lit(space.inputs.count()).cast("bigint").alias("n_posts"),
         F.avg((distance <= eps).cast("int")).alias("core_share"),

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.operators import profiling
-from feedgauge.operators.spatial.layout import neighbor_map
-from feedgauge.operators.spatial.projection import principal_coordinates
 from feedgauge.plans import segment_model, segmentation, transform
 from feedgauge.plans.segmentation import LABELS, MEASURES, FeatureSpace
 from feedgauge.queries.inputs import stored_posts
@@ -81,16 +79,12 @@ def cluster_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post on the two principal axes, with its cluster."""
-    space = _space(spark, data_dir)
-    places = principal_coordinates(space.points(), space.dimensions)
-    return segmentation.with_clusters(places, segmentation.cluster_points(space))
+    return segmentation.projected_clusters(_space(spark, data_dir))
 
 
 def cluster_neighbor_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post on a non-linear map that keeps neighbours together, with its cluster."""
-    space = _space(spark, data_dir)
-    places = neighbor_map(space.points())
-    return segmentation.with_clusters(places, segmentation.cluster_points(space))
+    return segmentation.mapped_clusters(_space(spark, data_dir))
 
 
 def assign_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,12 @@ _PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_-]{0,63}\z"
 _NO_THEME = "_none"
 _NO_BATCH = "~"
 
+# On a mounted disk Hadoop would put a hidden checksum file beside each of the many small files.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 @dataclass(frozen=True)
 class BatchExports:
@@ -48,13 +54,11 @@ class BatchExports:
             .sortWithinPartitions("run", "search", "row_index")
             .select("run", "search", *THEME_FILE.names)
         )
-        writers = {
-            "runs": _by_batch(csv_writer(in_runs)),
-            "themes": _by_batch(csv_writer(in_themes), "search"),
-        }
-        run_concurrently(
-            self.spark, lambda name: writers[name].save(f"{self.path}/{name}"), writers
-        )
+        outputs = [
+            (csv_writer(in_runs).partitionBy("run"), "runs"),
+            (csv_writer(in_themes).partitionBy("run", "search"), "themes"),
+        ]
+        run_concurrently(self.spark, lambda output: self._replace_batches(*output), outputs)
 
     def read_runs(self) -> DataFrame:
         """Read the per-batch CSV output, with each row's ``batch``."""
@@ -69,7 +73,13 @@ class BatchExports:
     def write_parquet(self, posts: DataFrame) -> None:
         """Save posts with all their columns."""
         placed = posts.withColumn("run", _run()).hint("rebalance", "run")
-        _by_batch(placed.write).parquet(f"{self.path}/parquet")
+        self._replace_batches(placed.write.format("parquet").partitionBy("run"), "parquet")
+
+    def _replace_batches(self, writer: DataFrameWriter, name: str) -> None:
+        # An overwrite swaps the folders one by one, which a first write can do without.
+        mode = "overwrite" if folders.find(self.spark, self.path, name) else "append"
+        writer = writer.mode(mode).options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
+        writer.save(f"{self.path}/{name}")
 
     def _theme_rows(self) -> DataFrame:
         schema = _with_folders(THEME_FILE, "run", "search")
@@ -109,10 +119,5 @@ def _search() -> Column:
     )
 
 
-def _by_batch(writer: DataFrameWriter, *below: str) -> DataFrameWriter:
-    replacing = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return replacing.partitionBy("run", *below)
-
-
 def _with_folders(schema: StructType, *names: str) -> StructType:
     return StructType([*schema, *(StructField(name, StringType()) for name in names)])

@@ -1,6 +1,7 @@
 """Builders and comparisons that the tests share. All names, links and texts are made up."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from html import escape
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedgauge.operators.joins import BROADCAST_SETTING
+from feedgauge.queries.catalog import all_queries
 from feedgauge.schemas import INPUT_TABLES
 
 NOW = datetime(2025, 4, 25, 13, 4)
@@ -115,6 +117,17 @@ def rows_of(result, *columns):
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def run_side_by_side(spark, data_dir, names):
+    """Run queries at the same time, and return a finished future of each one's columns and rows."""
+
+    def run(name):
+        result = all_queries()[name](spark, data_dir)
+        return result.columns, rows_of(result)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def in_order(rows):
     """Sort rows, nulls first, leaving floats to decide last."""
 

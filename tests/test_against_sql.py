@@ -5,7 +5,7 @@ import importlib
 import pytest
 
 from feedgauge.queries.catalog import all_queries
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import CLUSTER_SETTINGS, assert_same_rows, run_side_by_side, run_sql, settings
 
 
 def statement_of(query):
@@ -16,19 +16,30 @@ def statement_of(query):
 STATEMENTS = {name: sql for name, query in all_queries().items() if (sql := statement_of(query))}
 
 
-def compare(spark, data_dir, name):
-    result = all_queries()[name](spark, data_dir)
-    columns, expected = run_sql(data_dir, STATEMENTS[name])
-    assert result.columns == columns
+@pytest.fixture(scope="module")
+def on_sample(spark, sample_dir):
+    return run_side_by_side(spark, sample_dir, STATEMENTS)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(spark, awkward_dir):
+    with settings(spark, CLUSTER_SETTINGS):
+        return run_side_by_side(spark, awkward_dir, STATEMENTS)
+
+
+def compare(outcome, data_dir, name):
+    columns, rows = outcome.result()
+    expected_columns, expected = run_sql(data_dir, STATEMENTS[name])
+    assert columns == expected_columns
     assert expected
-    assert_same_rows(rows_of(result), expected)
+    assert_same_rows(rows, expected)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    compare(spark, sample_dir, name)
+def test_on_the_sample_tables(on_sample, sample_dir, name):
+    compare(on_sample[name], sample_dir, name)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, as_on_a_cluster, name):
-    compare(spark, awkward_dir, name)
+def test_on_awkward_tables_without_broadcasts(on_awkward, awkward_dir, name):
+    compare(on_awkward[name], awkward_dir, name)

@@ -95,7 +95,7 @@ def test_load_files_of_the_sample(spark, sample_dir):
     whole = frame(spark, [row for _, _, row in records if len(row) == 9], LOAD_FILE)
     loaded = storage.load_csv_posts(spark, sample_dir)
     assert rows_of(loaded.drop("file_id")) == rows_of(loading.type_posts(whole))
-    rejected = [(file_id, at) for file_id, at, row in records if len(row) != 9]
+    rejected = sorted((file_id, at) for file_id, at, row in records if len(row) != 9)
     assert rejected
     assert rows_of(storage.rejected_csv_records(spark, sample_dir).drop("record")) == rejected
 

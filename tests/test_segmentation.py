@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from feedgauge.operators.spatial.blocks import DEFAULT_SIZES
+from feedgauge.plans import segmentation, transform
 from feedgauge.plans.segment_model import assign_segments, run_segment_fit
 from feedgauge.queries import segments, segments_sql
 from feedgauge.queries.inputs_sql import (
@@ -138,6 +140,14 @@ def test_new_posts_join_the_lowest_cluster_in_reach(spark, sample_dir, space):
     assert rows_of(segments.assign_new_posts(spark, sample_dir), "cluster") == expected
 
 
+def test_many_themes_make_smaller_portions_and_the_same_clusters(spark):
+    posts = [post(i, theme=f"theme {i % 150}") for i in range(600)]
+    wide = segmentation.FeatureSpace.of(transform.enrich(frame(spark, posts, "posts")))
+    assert wide.sizes.region_rows < DEFAULT_SIZES.region_rows
+    clustered = segmentation.segment(wide, Density(1.0, 4))
+    assert rows_of(clustered, "id", "cluster") == [(i, i % 150) for i in range(600)]
+
+
 def test_a_saved_segmentation_applies_its_own_parameters(spark, tmp_path):
     posts = [post(i, theme="sport" if i < 5 else "IA") for i in range(10)]
     run_segment_fit(frame(spark, posts, "posts"), str(tmp_path), density=Density(0.5, 5))

@@ -97,8 +97,10 @@ def test_clusters_are_exact_for_every_radius(spark, as_on_a_cluster, cloud, size
 
 
 def test_points_exactly_a_radius_apart_are_neighbors(spark):
-    vectors = [[1e6, 0.1], [1e6 + 4.5, 0.1], [1e6 + 9.000001, 0.1], [0.3, 0.7]]
-    assert clusters_of(spark, vectors, 4.5, 2) == [0, 0, -1, -1]
+    far_apart = np.random.default_rng(8).uniform(-1e7, 1e7, 20)
+    vectors = [[x, y] for y in far_apart for x in (0, 4.5, 9.000001)]
+    expected = [cluster for pair in range(20) for cluster in (pair, pair, -1)]
+    assert clusters_of(spark, vectors, 4.5, 2) == expected
 
 
 def test_a_border_point_joins_the_lower_cluster_and_links_none(spark):
