@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -203,11 +203,7 @@ def _route(probes: DataFrame, boxes: DataFrame, sizes: Sizes) -> DataFrame:
 
 def _route_through_groups(probes: DataFrame, boxes: DataFrame, sizes: Sizes) -> DataFrame:
     """Route to groups of boxes first and from there to the boxes, as in a packed R-tree."""
-    numbered = materialize(number_rows(boxes, [], ["tag_from", "block"], "position"))
-    group_size = min(math.ceil(numbered.count() / sizes.broadcast_boxes), sizes.block_rows)
-    children = numbered.withColumnRenamed("block", "child").withColumn(
-        "block", F.floor(F.col("position") / max(group_size, 2))
-    )
+    children = materialize(_group_boxes(materialize(boxes), sizes))
     corners = children.select("block", F.explode(F.array("low", "high")).alias("vector"))
     tags = children.groupBy("block").agg(
         F.min("tag_from").alias("tag_from"), F.max("tag_to").alias("tag_to")
@@ -223,6 +219,20 @@ def _route_through_groups(probes: DataFrame, boxes: DataFrame, sizes: Sizes) ->
     return found.withColumn("block", F.explode("block"))
 
 
+def _group_boxes(boxes: DataFrame, sizes: Sizes) -> DataFrame:
+    """Make each box the ``child`` of a ``block`` of consecutive boxes.
+
+    A group with several tags can be skipped by no probe, so tags are kept apart as long as that
+    still leaves clearly fewer groups than boxes.
+    """
+    count, tags = boxes.agg(F.count("*"), F.count_distinct("tag_from")).first()
+    keys = ["tag_from"] if 2 * tags <= count else []
+    group_size = max(min(math.ceil(count / sizes.broadcast_boxes), sizes.block_rows), 2)
+    group = Window.partitionBy(*keys, F.floor(F.col("position") / group_size))
+    numbered = number_rows(boxes.withColumnRenamed("block", "child"), keys, ["child"], "position")
+    return numbered.withColumn("block", F.min("child").over(group)).drop("position")
+
+
 def _plus(frame: DataFrame, **kinds: str) -> StructType:
     added = {name: F.lit(None).cast(kind) for name, kind in kinds.items()}
     return frame.withColumns(added).schema.toNullable()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,23 +17,34 @@ def filter_totals(prepared: DataFrame) -> DataFrame:
     """Give posts, authors and mean engagement for every subset of the filters.
 
     ``grouped_by`` names the subset, which tells a filter that is not set from an undated post.
-    Posts are summed per author and cell before the cube multiplies the rows by eight.
+    A ``cube`` with a distinct count would shuffle every author eight times. Here each author's
+    cells, of which there are few, are brought together first and multiplied where they are.
     """
     link = F.col("author_link")
-    cells = prepared.groupBy(*FILTERS, F.when(is_known(link), link).alias("author")).agg(
+    cells = prepared.groupBy(F.when(is_known(link), link).alias("author"), *FILTERS).agg(
         F.count("*").alias("posts"),
         F.sum("engagement_total").alias("engagement"),
         F.sum("shares").alias("shares"),
     )
-    subset = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in FILTERS))
-    totals = cells.cube(*FILTERS).agg(
-        subset.alias("grouped_by"),
-        F.sum("posts").alias("n_posts"),
-        F.count_distinct("author").alias("n_authors"),
-        (F.sum("engagement") / F.sum("posts")).alias("mean_engagement"),
-        (F.sum("shares") / F.sum("posts")).alias("mean_shares"),
+    sizes = range(len(FILTERS) + 1)
+    subsets = [",".join(subset) for size in sizes for subset in combinations(FILTERS, size)]
+    set_filters = [
+        F.when(F.find_in_set(F.lit(name), "grouped_by") > 0, F.col(name)).alias(name)
+        for name in FILTERS
+    ]
+    return (
+        cells.repartition("author")
+        .withColumn("grouped_by", F.explode(F.lit(subsets)))
+        .groupBy("author", "grouped_by", *set_filters)
+        .agg(*(F.sum(name).alias(name) for name in ("posts", "engagement", "shares")))
+        .groupBy("grouped_by", *FILTERS)
+        .agg(
+            F.sum("posts").alias("n_posts"),
+            F.count("author").alias("n_authors"),
+            (F.sum("engagement") / F.sum("posts")).alias("mean_engagement"),
+            (F.sum("shares") / F.sum("posts")).alias("mean_shares"),
+        )
     )
-    return totals.select("grouped_by", *totals.drop("grouped_by").columns)
 
 
 def run_dashboard_totals(prepared: DataFrame, output: str) -> DataFrame:
