@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.operators.joins import Dimension, lookup
-from feedgauge.runtime import materialize
+from feedgauge.runtime import materialize, materialize_step
 
 EDGES_PER_TASK = 1_000_000
 
@@ -24,19 +24,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     removes a constant share of the nodes, however long the chains are. Once at most
     ``edges_per_task`` edges remain, one task finishes them.
     """
-    return _components(edges.toDF("node", "other"), edges_per_task, step=0)
+    return _components(materialize(edges.toDF("node", "other")), edges_per_task, step=0)
 
 
 def _components(edges: DataFrame, edges_per_task: int, step: int) -> DataFrame:
-    edges = materialize(edges)
     if edges.count() <= edges_per_task:
         schema = edges.withColumnRenamed("other", "component").schema
         return edges.coalesce(1).mapInArrow(_label_small_graph, schema)
 
     proxies = materialize(_choose_proxies(edges, step))
-    merged = _components(_contract(edges, proxies), edges_per_task, step + 1)
+    merged = _components(materialize_step(_contract(edges, proxies)), edges_per_task, step + 1)
     grouped = lookup(proxies, merged.toDF("proxy", "group"), ["proxy"], spread_by=["node"])
-    grouped = materialize(grouped.select("node", F.coalesce("group", "proxy").alias("group")))
+    grouped = materialize_step(grouped.select("node", F.coalesce("group", "proxy").alias("group")))
     names = grouped.groupBy("group").agg(F.min("node").alias("component"))
     return lookup(grouped, names, ["group"], spread_by=["node"]).select("node", "component")
 

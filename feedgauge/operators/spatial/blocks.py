@@ -25,7 +25,7 @@ from feedgauge.operators.joins import Dimension
 from feedgauge.operators.ordering import number_rows
 from feedgauge.operators.spatial.arrays import to_lists, to_matrix
 from feedgauge.operators.spatial.geometry import Boxes, curve_keys, leaves
-from feedgauge.runtime import materialize, task_count
+from feedgauge.runtime import materialize, materialize_step, task_count
 
 # With vectors of this length, the default sizes come to a region of 32 MiB and 16 MiB of boxes.
 _SHORT_VECTOR = 64
@@ -203,7 +203,7 @@ def _route(probes: DataFrame, boxes: DataFrame, sizes: Sizes) -> DataFrame:
 
 def _route_through_groups(probes: DataFrame, boxes: DataFrame, sizes: Sizes) -> DataFrame:
     """Route to groups of boxes first and from there to the boxes, as in a packed R-tree."""
-    children = materialize(_group_boxes(materialize(boxes), sizes))
+    children = materialize_step(_group_boxes(materialize(boxes), sizes))
     corners = children.select("block", F.explode(F.array("low", "high")).alias("vector"))
     tags = children.groupBy("block").agg(
         F.min("tag_from").alias("tag_from"), F.max("tag_to").alias("tag_to")
@@ -216,7 +216,7 @@ def _route_through_groups(probes: DataFrame, boxes: DataFrame, sizes: Sizes) ->
         return asking.select(columns).append_column("block", inside.in_reach_of(asking))
 
     found = visit(children, at_groups, descend, _plus(probes, block="array<bigint>"), sizes)
-    return found.withColumn("block", F.explode("block"))
+    return materialize_step(found).withColumn("block", F.explode("block"))
 
 
 def _group_boxes(boxes: DataFrame, sizes: Sizes) -> DataFrame:

@@ -26,7 +26,7 @@ from feedgauge.operators.ordering import number_rows
 from feedgauge.operators.spatial import blocks
 from feedgauge.operators.spatial.arrays import to_lists, to_matrix, within
 from feedgauge.operators.spatial.blocks import DEFAULT_SIZES, Sizes
-from feedgauge.runtime import materialize
+from feedgauge.runtime import materialize, materialize_step
 
 NOISE = -1
 _NO_CLUSTER = 2**31 - 1
@@ -59,9 +59,9 @@ def dbscan(
     labels = boxes.select("block", F.col("block").alias("label"))
     for share in sizes.sample_shares(count):
         sample = core.where(blocks.in_sample("id", share))
-        labels = _merge(labels, _contacts(sample, core, boxes, labels, sizes))
+        labels = materialize_step(_merge(labels, _contacts(sample, core, boxes, labels, sizes)))
     contacts = materialize(_contacts(nodes, core, boxes, labels, sizes))
-    labels = _merge(labels, contacts.where("is_core"))
+    labels = materialize(_merge(labels, contacts.where("is_core")))
 
     clusters = _number_clusters(boxes, labels)
     borders = (
@@ -98,7 +98,7 @@ def nearest_cluster(
         return touching.append_column("found", pa.repeat(piece["cluster"][0], len(touching)))
 
     for pieces in _growing_samples(core.select("id", "vector", "block", "cluster"), sizes):
-        placed = materialize(placed)
+        placed = materialize_step(placed)
         probes = blocks.as_probes(
             placed, *keys, reach=F.lit(float(eps)), skip=(F.col("best"), F.lit(_NO_CLUSTER))
         )
@@ -208,7 +208,7 @@ def _contacts(
 
 def _merge(labels: DataFrame, contacts: DataFrame) -> DataFrame:
     edges = labels.unionByName(contacts.select("block", "label"))
-    return materialize(connected_components(edges).toDF("block", "label"))
+    return connected_components(edges).toDF("block", "label")
 
 
 def _number_clusters(boxes: DataFrame, labels: DataFrame) -> DataFrame:

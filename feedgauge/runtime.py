@@ -52,6 +52,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_step(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, for what one step of a loop hands to the next.
+
+    A checkpoint inherits its plan's size estimate. Joins multiply estimates, so after a few steps
+    they have millions of digits and planning stalls. A written table has its true size.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "step")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def task_count(frame: DataFrame) -> int:
     """Return how many tasks the session is set up to divide a shuffle between."""
     spark = frame.sparkSession

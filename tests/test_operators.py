@@ -145,6 +145,12 @@ def test_components_of_long_chains_and_a_hub(spark, edges_per_task):
     assert rows_of(found) == sorted(expected)
 
 
+def test_many_contraction_steps_do_not_stall_planning(spark):
+    chain = spark.range(5000).selectExpr("id", "id + 1")
+    found = connected_components(chain, edges_per_task=2)
+    assert rows_of(found.groupBy("component").count()) == [(0, 5001)]
+
+
 def test_a_graph_without_edges_has_no_components(spark):
     assert rows_of(connected_components(frame(spark, [], "a bigint, b bigint"))) == []
 

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from feedgauge.operators.spatial import blocks
 from feedgauge.operators.spatial.blocks import DEFAULT_SIZES, Sizes, cut_into_blocks
 from feedgauge.operators.spatial.dbscan import dbscan, nearest_cluster
 from feedgauge.operators.spatial.layout import neighbor_map
@@ -96,6 +97,19 @@ def test_clusters_are_exact_for_every_radius(spark, as_on_a_cluster, cloud, size
     assert rows_of(found, "eps", "id", "is_core", "cluster") == in_order(expected)
 
 
+def test_a_dense_cluster_costs_few_probes_per_point(spark, monkeypatch):
+    visit, probes_sent = blocks.visit, []
+
+    def counting_visit(members, probes, *others):
+        probes_sent.append(probes.count())
+        return visit(members, probes, *others)
+
+    monkeypatch.setattr(blocks, "visit", counting_visit)
+    vectors = np.random.default_rng(9).uniform(0, 1, (20_000, 3))
+    assert set(clusters_of(spark, vectors, 2.0, 8, Sizes(block_rows=64, first_sample=32))) == {0}
+    assert sum(probes_sent) < 2 * len(vectors)
+
+
 def test_points_exactly_a_radius_apart_are_neighbors(spark):
     far_apart = np.random.default_rng(8).uniform(-1e7, 1e7, 20)
     vectors = [[x, y] for y in far_apart for x in (0, 4.5, 9.000001)]
