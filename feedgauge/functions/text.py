@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from feedgauge.settings import UNKNOWN
 
 # Java's \w and \s know only ASCII, so the Unicode classes are spelled out.
-WORD = r"[\p{L}\p{N}_]+"
+WORD = r"[\p{L}\p{N}_]++"
 HASHTAG = f"#{WORD}"
-_LETTERS_AND_NUMBERS = r"[\p{L}\p{N}]+"
 _TOKEN = r"\P{IsWhite_Space}+"
 
+# What lies between two words of a wording. Most gaps are one space already and are passed over.
+_GAP = rf"(?! ?[a-zA-Z])(?:{HASHTAG}|[^\p{{L}}\p{{N}}])++"
+
 
 def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
@@ -41,8 +43,7 @@ def text_length(text: Column) -> Column:
 
 def wording(text: Column) -> Column:
     """A text without hashtags, punctuation and case, which is what a repost keeps."""
-    untagged = F.regexp_replace(text, HASHTAG, "")
-    return F.lower(F.array_join(_matches(untagged, _LETTERS_AND_NUMBERS), " "))
+    return F.lower(F.trim(F.regexp_replace(text, _GAP, " ")))
 
 
 def first_token(text: Column) -> Column:

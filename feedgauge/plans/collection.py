@@ -12,7 +12,7 @@ from feedgauge.runtime import materialize
 from feedgauge.schemas import POST_FIELDS, RAW_POSTS
 from feedgauge.settings import POSTS_PER_RUN
 from feedgauge.sources.batch_exports import BatchExports
-from feedgauge.sources.pages import with_post_containers
+from feedgauge.sources.pages import with_container_count
 
 _MAX_CONFIGURED_THEMES = 10_000
 
@@ -68,15 +68,14 @@ def coverage(
     """Count pages and posts per run and theme, listing the configured themes it missed too."""
     themes = configured_themes(search_themes)
     quota = posts_per_run // len(themes)
-    pages = with_post_containers(feed_pages.select("page_id", "batch", "theme", "html"))
     searched = (
-        pages.select("page_id", "batch", "theme", F.size("containers").alias("posts"))
+        with_container_count(feed_pages.select("page_id", "batch", "theme", "html"))
         .distinct()
         .groupBy("batch", "theme")
         .agg(
             F.count("*").alias("n_pages"),
-            F.count_if(F.col("posts") == 0).alias("empty_pages"),
-            F.sum("posts").alias("n_posts"),
+            F.count_if(F.col("n_containers") == 0).alias("empty_pages"),
+            F.sum("n_containers").alias("n_posts"),
         )
     )
     expected = feed_pages.select("batch").distinct().withColumn("theme", F.explode(F.lit(themes)))

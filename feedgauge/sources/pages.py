@@ -6,11 +6,7 @@ defaults, dates and numbers are left to column expressions.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
-from contextlib import suppress
-from html.parser import HTMLParser
-from xml.etree.ElementTree import Element, TreeBuilder
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,24 +14,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from feedgauge.runtime import spread
-
-# Where the pages keep each field, as a tag and a class token.
-POST = ("div", "feed-shared-update-v2")
-BODY = ("span", "break-words")
-AGE = ("span", "update-components-actor__sub-description")
-LIKES = ("span", "social-details-social-counts__reactions-count")
-COUNT_BUTTON = ("button", "social-details-social-counts__btn")
-AUTHOR = ("a", "update-components-actor__meta-link")
-CAPTION = ("span", "pvs-entity__caption-wrapper")
-
+from feedgauge.sources.markup import Page, read_pages
+
+# Where the pages keep each field, as CSS selectors.
+POST = "div.feed-shared-update-v2"
+BODY = "span.break-words"
+AGE = "span.update-components-actor__sub-description"
+LIKES = "span.social-details-social-counts__reactions-count"
+COUNT_BUTTON = "button.social-details-social-counts__btn"
+AUTHOR = "a.update-components-actor__meta-link"
+NAME = "span[dir=ltr]"
+VISIBLE_NAME = "span[aria-hidden=true]"
+CAPTION = "span.pvs-entity__caption-wrapper"
+
+_SELECTORS = (POST, BODY, AGE, LIKES, COUNT_BUTTON, AUTHOR, NAME, VISIBLE_NAME, CAPTION)
 _CONTAINERS = (
     "array<struct<body: string, age: string, likes: string, labels: array<string>, "
     "has_author: boolean, author: string, author_link: string>>"
 )
-_VOID_TAGS = frozenset(
-    "area base br col embed hr img input link meta param source track wbr".split()
-)
-_MARKUP_START = re.compile(r"<[a-zA-Z!/?]")
 
 
 def with_post_containers(pages: DataFrame) -> DataFrame:
@@ -43,113 +39,61 @@ def with_post_containers(pages: DataFrame) -> DataFrame:
     return _lift(pages, POST, _read_containers, "containers", _CONTAINERS)
 
 
+def with_container_count(pages: DataFrame) -> DataFrame:
+    """Replace ``html`` by ``n_containers``, without reading what the posts show."""
+    return _lift(pages, POST, lambda page: len(page.select(POST)), "n_containers", "bigint")
+
+
 def with_first_caption(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``caption``: the text of the profile's first caption, if it has one."""
-    return _lift(pages, CAPTION, lambda page: _text(_first(page, CAPTION)), "caption", "string")
+    return _lift(pages, CAPTION, lambda page: _first_text(page, CAPTION), "caption", "string")
 
 
 def _lift(
-    pages: DataFrame,
-    selector: tuple[str, str],
-    read: Callable[[Element], object],
-    name: str,
-    kind: str,
+    pages: DataFrame, selector: str, read: Callable[[Page], object], name: str, kind: str
 ) -> DataFrame:
     schema = pages.drop("html").withColumn(name, F.lit(None).cast(kind)).schema
     arrow_type = to_arrow_type(schema[name].dataType)
 
     def lift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [read(_parse(html.as_py())) for html in batch["html"]]
+            documents = (html.as_py() for html in batch["html"])
+            values = [read(page) for page in read_pages(documents, _SELECTORS)]
             yield batch.drop_columns("html").append_column(name, pa.array(values, arrow_type))
 
     # A page that never mentions the class is not worth sending to Python.
-    _, token = selector
+    _, token = selector.split(".")
     relevant = F.when(F.col("html").contains(token), F.make_valid_utf8("html")).otherwise("")
     return spread(pages).withColumn("html", relevant).mapInArrow(lift, schema)
 
 
-def _read_containers(page: Element) -> list[dict]:
+def _read_containers(page: Page) -> list[dict]:
     containers = []
-    for post in _select(page, POST):
-        anchor = _first(post, AUTHOR)
-        on_buttons = {child for button in _select(post, COUNT_BUTTON) for child in button}
+    for post in page.select(POST):
+        buttons = page.select(COUNT_BUTTON, post)
+        labels = sorted(label for button in buttons for label in page.children(button, "span"))
+        anchors = page.select(AUTHOR, post)
         containers.append(
             {
-                "body": _text(_first(post, BODY)),
-                "age": _text(_first(post, AGE)),
-                "likes": _text(_first(post, LIKES)),
-                "labels": [_text(span) for span in post.iter("span") if span in on_buttons],
-                "has_author": anchor is not None,
-                "author": None if anchor is None else _text(_name_holder(anchor)),
-                "author_link": None if anchor is None else anchor.get("href"),
+                "body": _first_text(page, BODY, post),
+                "age": _first_text(page, AGE, post),
+                "likes": _first_text(page, LIKES, post),
+                "labels": [page.text(label) for label in labels],
+                "has_author": bool(anchors),
+                "author": page.text(_name_holder(page, anchors[0])) if anchors else None,
+                "author_link": page.tags[anchors[0]].href if anchors else None,
             }
         )
     return containers
 
 
-def _name_holder(anchor: Element) -> Element:
+def _name_holder(page: Page, anchor: int) -> int:
     """Descend towards the author's name as far as the markup goes."""
-    holder = anchor
-    for step in (".//span[@dir='ltr']", ".//span[@aria-hidden='true']"):
-        inner = holder.find(step)
-        if inner is None:
-            break
-        holder = inner
-    return holder
-
-
-def _select(root: Element, selector: tuple[str, str]) -> Iterator[Element]:
-    tag, token = selector
-    return (element for element in root.iter(tag) if token in element.get("class", "").split())
-
-
-def _first(root: Element, selector: tuple[str, str]) -> Element | None:
-    return next(_select(root, selector), None)
-
-
-def _text(element: Element | None) -> str | None:
-    return None if element is None else "".join(element.itertext()).strip()
-
-
-def _parse(html: str) -> Element:
-    """Build a page's tree. Of a page that the parser gives up on, the part before is kept."""
-    parser = _TreeParser()
-    with suppress(AssertionError, ValueError):
-        parser.feed(html)
-        # A tag or comment that the page's end cuts off is not text.
-        if not _MARKUP_START.match(parser.rawdata):
-            parser.close()
-    return parser.finish()
-
-
-class _TreeParser(HTMLParser):
-    """Feeds tags to a tree builder. Unclosed elements end with their parent or with the page."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self._tree = TreeBuilder()
-        self._open: list[str] = []
-        self.handle_starttag("#page", [])
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in _VOID_TAGS:
-            self._tree.start(tag, {name: value or "" for name, value in attrs})
-            self._open.append(tag)
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in reversed(self._open):
-            while self._tree.end(self._open.pop()).tag != tag:
-                pass
-
-    def handle_data(self, data: str) -> None:
-        if self._open[-1] not in self.CDATA_CONTENT_ELEMENTS:
-            self._tree.data(data)
+    outer = page.select(NAME, anchor)
+    inner = outer and page.select(VISIBLE_NAME, outer[0])
+    return (inner or outer or [anchor])[0]
 
-    def parse_marked_section(self, start: int, report: bool = True) -> int:
-        """Skip ``<![...>`` as browsers do, where the base class would give up on the page."""
-        return self.parse_bogus_comment(start, report)
 
-    def finish(self) -> Element:
-        self.handle_endtag("#page")
-        return self._tree.close()
+def _first_text(page: Page, selector: str, inside: int | None = None) -> str | None:
+    found = page.select(selector, inside)
+    return page.text(found[0]) if found else None
