@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.operators.joins import Dimension, lookup
-from feedgauge.runtime import materialize, materialize_step
+from feedgauge.runtime import materialize, materialize_table
 
 EDGES_PER_TASK = 1_000_000
 
@@ -33,9 +33,9 @@ def _components(edges: DataFrame, edges_per_task: int, step: int) -> DataFrame:
         return edges.coalesce(1).mapInArrow(_label_small_graph, schema)
 
     proxies = materialize(_choose_proxies(edges, step))
-    merged = _components(materialize_step(_contract(edges, proxies)), edges_per_task, step + 1)
+    merged = _components(materialize_table(_contract(edges, proxies)), edges_per_task, step + 1)
     grouped = lookup(proxies, merged.toDF("proxy", "group"), ["proxy"], spread_by=["node"])
-    grouped = materialize_step(grouped.select("node", F.coalesce("group", "proxy").alias("group")))
+    grouped = materialize_table(grouped.select("node", F.coalesce("group", "proxy").alias("group")))
     names = grouped.groupBy("group").agg(F.min("node").alias("component"))
     return lookup(grouped, names, ["group"], spread_by=["node"]).select("node", "component")
 

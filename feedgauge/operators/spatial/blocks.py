@@ -17,6 +17,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,7 +26,7 @@ from feedgauge.operators.joins import Dimension
 from feedgauge.operators.ordering import number_rows
 from feedgauge.operators.spatial.arrays import to_lists, to_matrix
 from feedgauge.operators.spatial.geometry import Boxes, curve_keys, leaves
-from feedgauge.runtime import materialize, materialize_step, task_count
+from feedgauge.runtime import materialize, materialize_table, task_count
 
 # With vectors of this length, the default sizes come to a region of 32 MiB and 16 MiB of boxes.
 _SHORT_VECTOR = 64
@@ -192,18 +193,20 @@ def _route(probes: DataFrame, boxes: DataFrame, sizes: Sizes) -> DataFrame:
         return _route_through_groups(probes, boxes, sizes)
     # A broadcast value cannot carry its class along, so it is a plain tuple of arrays.
     shared = probes.sparkSession.sparkContext.broadcast(tuple(Boxes.of(few)))
+    first_tag, last_tag = pc.min(few["tag_from"]).as_py(), pc.max(few["tag_to"]).as_py()
+    wants_any = (F.col("skip_from") > first_tag) | (F.col("skip_to") < last_tag)
 
     @F.arrow_udf("array<bigint>")
     def blocks_in_reach(asking: pa.Array) -> pa.Array:
         return Boxes(*shared.value).in_reach_of(pa.Table.from_struct_array(asking))
 
     asking = F.struct("vector", "reach", "skip_from", "skip_to")
-    return probes.withColumn("block", F.explode(blocks_in_reach(asking)))
+    return probes.where(wants_any).withColumn("block", F.explode(blocks_in_reach(asking)))
 
 
 def _route_through_groups(probes: DataFrame, boxes: DataFrame, sizes: Sizes) -> DataFrame:
     """Route to groups of boxes first and from there to the boxes, as in a packed R-tree."""
-    children = materialize_step(_group_boxes(materialize(boxes), sizes))
+    children = materialize_table(_group_boxes(materialize(boxes), sizes))
     corners = children.select("block", F.explode(F.array("low", "high")).alias("vector"))
     tags = children.groupBy("block").agg(
         F.min("tag_from").alias("tag_from"), F.max("tag_to").alias("tag_to")
@@ -216,7 +219,7 @@ def _route_through_groups(probes: DataFrame, boxes: DataFrame, sizes: Sizes) ->
         return asking.select(columns).append_column("block", inside.in_reach_of(asking))
 
     found = visit(children, at_groups, descend, _plus(probes, block="array<bigint>"), sizes)
-    return materialize_step(found).withColumn("block", F.explode("block"))
+    return materialize_table(found).withColumn("block", F.explode("block"))
 
 
 def _group_boxes(boxes: DataFrame, sizes: Sizes) -> DataFrame:

@@ -17,7 +17,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.operators.components import connected_components
@@ -26,10 +26,11 @@ from feedgauge.operators.ordering import number_rows
 from feedgauge.operators.spatial import blocks
 from feedgauge.operators.spatial.arrays import to_lists, to_matrix, within
 from feedgauge.operators.spatial.blocks import DEFAULT_SIZES, Sizes
-from feedgauge.runtime import materialize, materialize_step
+from feedgauge.runtime import materialize, materialize_table
 
 NOISE = -1
 _NO_CLUSTER = 2**31 - 1
+_HIGHEST_LABEL = 2**63 - 1
 _POINT = "id bigint, node bigint, eps double, vector array<double>, block bigint"
 
 
@@ -52,18 +53,12 @@ def dbscan(
     points = points.select("id", "vector", weight.cast("bigint").alias("weight"))
     count = points.count()
 
-    nodes = materialize(_split_into_pieces(_flag_core(points, count, radii, min_samples, sizes)))
-    core = nodes.where("is_core")
-    boxes = materialize(blocks.bounding_boxes(core, "eps", "id"))
+    counted = _count_in_own_block(points, count, radii, sizes)
+    farther = _count_in_other_blocks(counted, min_samples, sizes)
+    nodes = materialize(_split_into_pieces(counted, farther, min_samples))
+    pieces, contacts = _connect_pieces(nodes, count, sizes)
 
-    labels = boxes.select("block", F.col("block").alias("label"))
-    for share in sizes.sample_shares(count):
-        sample = core.where(blocks.in_sample("id", share))
-        labels = materialize_step(_merge(labels, _contacts(sample, core, boxes, labels, sizes)))
-    contacts = materialize(_contacts(nodes, core, boxes, labels, sizes))
-    labels = materialize(_merge(labels, contacts.where("is_core")))
-
-    clusters = _number_clusters(boxes, labels)
+    clusters = _number_clusters(pieces)
     borders = (
         contacts.where(~F.col("is_core"))
         .join(clusters, "block")
@@ -98,7 +93,7 @@ def nearest_cluster(
         return touching.append_column("found", pa.repeat(piece["cluster"][0], len(touching)))
 
     for pieces in _growing_samples(core.select("id", "vector", "block", "cluster"), sizes):
-        placed = materialize_step(placed)
+        placed = materialize_table(placed)
         probes = blocks.as_probes(
             placed, *keys, reach=F.lit(float(eps)), skip=(F.col("best"), F.lit(_NO_CLUSTER))
         )
@@ -112,17 +107,17 @@ def nearest_cluster(
     return placed.select(*keys, cluster.alias("cluster"))
 
 
-def _flag_core(
-    points: DataFrame, count: int, radii: Sequence[float], min_samples: int, sizes: Sizes
+def _count_in_own_block(
+    points: DataFrame, count: int, radii: Sequence[float], sizes: Sizes
 ) -> DataFrame:
-    """Make one *node* per point and radius, and tell whether it ``is_core``.
+    """Make one *node* per point and radius, with the weight that lies ``near`` it in its block.
 
     An extra coordinate sets the radii out of each other's reach, so that all the clusterings
     share the same Spark jobs.
     """
     spacing = 2 * max(radii)
 
-    def count_in_own_block(block: pa.Table, start: int) -> pa.Table:
+    def count_neighbors(block: pa.Table, start: int) -> pa.Table:
         vectors, size = to_matrix(block["vector"]), len(block)
         return pa.concat_tables(
             pa.table(
@@ -133,90 +128,120 @@ def _flag_core(
                     "vector": to_lists(np.column_stack([vectors, np.full(size, layer * spacing)])),
                     "block": np.full(size, layer * count + start),
                     "weight": block["weight"],
-                    "near": within(vectors, vectors, eps) @ block["weight"].to_numpy(),
+                    "near": _weigh(within(vectors, vectors, eps), block),
                 }
             )
             for layer, eps in enumerate(radii)
         )
 
-    def count_in_other_block(block: pa.Table, probes: pa.Table) -> pa.Table:
-        near = _pairs_in_reach(block, probes) @ block["weight"].to_numpy()
-        return pa.table({"node": probes["node"], "farther": near}).filter(near > 0)
-
     schema = f"{_POINT}, weight bigint, near bigint"
-    nodes = materialize(blocks.cut_into_blocks(points, count, count_in_own_block, schema, sizes))
+    return materialize(blocks.cut_into_blocks(points, count, count_neighbors, schema, sizes))
+
+
+def _count_in_other_blocks(nodes: DataFrame, min_samples: int, sizes: Sizes) -> DataFrame:
+    """Give the weight that lies ``farther`` off for the nodes that are not yet known to be core."""
+
+    def count_neighbors(block: pa.Table, probes: pa.Table) -> pa.Table:
+        found = _weigh(_pairs_in_reach(block, probes), block)
+        counts = pa.table({"block": probes["home"], "node": probes["node"], "farther": found})
+        return counts.filter(found > 0)
+
+    home = F.col("block")
     undecided = blocks.as_probes(
         nodes.where(F.col("near") < min_samples),
         "node",
+        home.alias("home"),
         reach=F.col("eps"),
-        skip=(F.col("block"), F.col("block")),
+        skip=(home, home),
     )
     routed = blocks.route(undecided, blocks.bounding_boxes(nodes), "block", sizes)
     members = nodes.select("block", "vector", "weight")
-    counts = blocks.visit(members, routed, count_in_other_block, "node long, farther long", sizes)
-    totals = counts.groupBy("node").agg(F.sum("farther").alias("farther"))
-    is_core = F.col("near") + F.coalesce("farther", F.lit(0)) >= min_samples
-    return nodes.join(totals, "node", "left").select(
-        "id", "node", "eps", "vector", "block", is_core.alias("is_core")
-    )
+    schema = "block bigint, node bigint, farther bigint"
+    counts = blocks.visit(members, routed, count_neighbors, schema, sizes)
+    return counts.groupBy("block", "node").agg(F.sum("farther").alias("farther"))
 
 
-def _split_into_pieces(nodes: DataFrame) -> DataFrame:
-    """Make every piece a block, named after its first node. Other nodes are a block each."""
+def _split_into_pieces(nodes: DataFrame, farther: DataFrame, min_samples: int) -> DataFrame:
+    """Tell whether each node ``is_core``, and make every piece a block, named after its first node.
+
+    The other nodes are a block each.
+    """
 
-    def split(block: pa.Table) -> pa.Table:
+    def split(block: pa.Table, found: pa.Table) -> pa.Table:
         block = block.sort_by("node")
-        vectors = to_matrix(block["vector"])
-        adjacent = within(vectors, vectors, block["eps"][0].as_py())
-        names = block["node"].to_numpy().copy()
-        unvisited = block["is_core"].to_numpy().copy()
-        while unvisited.any():
-            frontier = np.array([unvisited.argmax()])
-            name = names[frontier[0]]
-            while len(frontier):
-                names[frontier], unvisited[frontier] = name, False
-                frontier = np.flatnonzero(adjacent[frontier].any(axis=0) & unvisited)
-        return block.set_column(block.schema.get_field_index("block"), "block", pa.array(names))
+        vectors, eps = to_matrix(block["vector"]), block["eps"][0].as_py()
+        names, near = (block[column].to_numpy().copy() for column in ("node", "near"))
+        near[names.searchsorted(found["node"].to_numpy())] += found["farther"].to_numpy()
+        is_core = near >= min_samples
+
+        unvisited = np.flatnonzero(is_core)
+        while len(unvisited):
+            name, frontier, unvisited = names[unvisited[0]], unvisited[:1], unvisited[1:]
+            while len(frontier) and len(unvisited):
+                is_reached = within(vectors[frontier], vectors[unvisited], eps).any(axis=0)
+                frontier, unvisited = unvisited[is_reached], unvisited[~is_reached]
+                names[frontier] = name
+        kept = {column: block[column] for column in ("id", "node", "eps", "vector")}
+        return pa.table(kept | {"block": names, "is_core": is_core})
+
+    # The work is heavy for its bytes, so Spark must not merge the tasks as it would by size.
+    tasks = max(nodes.rdd.getNumPartitions(), 1)
+    members, counts = (
+        side.toDF(*side.columns).repartition(tasks, "block").groupBy("block")
+        for side in (nodes, farther)
+    )
+    return members.cogroup(counts).applyInArrow(split, f"{_POINT}, is_core boolean")
+
 
-    return nodes.groupBy("block").applyInArrow(split, f"{_POINT}, is_core boolean")
+def _connect_pieces(nodes: DataFrame, count: int, sizes: Sizes) -> tuple[DataFrame, DataFrame]:
+    """Return the pieces with the ``label`` of their cluster, and the contacts of the full pass."""
+    block, label, core = F.col("block"), F.col("label"), nodes.where("is_core")
+    pieces = materialize(blocks.bounding_boxes(core, "eps", "id").withColumn("label", block))
+    labelled = nodes.withColumn("label", block)
+    for share in sizes.sample_shares(count):
+        sample = labelled.where(F.col("is_core") & blocks.in_sample("id", share))
+        pieces = materialize_table(_merge(pieces, _contacts(sample, label, core, pieces, sizes)))
+        labelled = lookup(nodes, pieces.select(block, label), ["block"], spread_by=["node"])
+        labelled = labelled.withColumn("label", F.coalesce(label, block))
+
+    # Now that all core points look, a contact need be found only from the higher label's side.
+    last_skipped = F.when(F.col("is_core"), _HIGHEST_LABEL).otherwise(label)
+    contacts = materialize(_contacts(labelled, last_skipped, core, pieces, sizes))
+    return materialize(_merge(pieces.drop("low", "high"), contacts.where("is_core"))), contacts
 
 
 def _contacts(
-    nodes: DataFrame, core: DataFrame, boxes: DataFrame, labels: DataFrame, sizes: Sizes
+    nodes: DataFrame, last_skipped: Column, core: DataFrame, pieces: DataFrame, sizes: Sizes
 ) -> DataFrame:
-    """Pair the ``label`` of each node with every ``block`` of another label that it touches.
+    """Pair each node's ``label`` with the ``block`` of every piece that it touches.
 
-    A node that is not core has no label yet and goes by the name of its own block.
+    A node skips the pieces from its own label up to ``last_skipped``. One that is not core goes
+    by the name of its own block.
     """
 
     def touch(piece: pa.Table, probes: pa.Table) -> pa.Table:
         columns = ["label", "is_core", "block"]
         return _touching(piece, probes).group_by(columns, use_threads=False).aggregate([])
 
-    label = F.coalesce("label", "block")
-    probes = blocks.as_probes(
-        lookup(nodes, labels, ["block"], spread_by=["node"]),
-        label.alias("label"),
-        "is_core",
-        reach=F.col("eps"),
-        skip=(label, label),
-    )
-    routed = blocks.route(probes, boxes.join(labels, "block"), "label", sizes)
+    skip = (F.col("label"), last_skipped)
+    probes = blocks.as_probes(nodes, "label", "is_core", reach=F.col("eps"), skip=skip)
+    routed = blocks.route(probes, pieces, "label", sizes)
     schema = "label bigint, is_core boolean, block bigint"
     return blocks.visit(core.select("block", "vector"), routed, touch, schema, sizes)
 
 
-def _merge(labels: DataFrame, contacts: DataFrame) -> DataFrame:
-    edges = labels.unionByName(contacts.select("block", "label"))
-    return connected_components(edges).toDF("block", "label")
+def _merge(pieces: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Give the pieces that are in contact, directly or not, the least of their labels."""
+    edges = pieces.select("block", "label").union(contacts.select("block", "label"))
+    return pieces.drop("label").join(connected_components(edges).toDF("block", "label"), "block")
 
 
-def _number_clusters(boxes: DataFrame, labels: DataFrame) -> DataFrame:
+def _number_clusters(pieces: DataFrame) -> DataFrame:
     """Give the ``cluster`` number of each piece."""
-    founders = boxes.join(labels, "block").groupBy("eps", "label").agg(F.min("id").alias("id"))
+    founders = pieces.groupBy("eps", "label").agg(F.min("id").alias("id"))
     numbers = number_rows(founders, ["eps"], ["id"], "cluster")
     numbers = numbers.select("label", F.col("cluster").cast("int"))
-    return lookup(labels, numbers, ["label"], spread_by=["block"]).select("block", "cluster")
+    return lookup(pieces, numbers, ["label"], spread_by=["block"]).select("block", "cluster")
 
 
 def _growing_samples(core: DataFrame, sizes: Sizes) -> Iterator[DataFrame]:
@@ -241,5 +266,9 @@ def _pairs_in_reach(block: pa.Table, probes: pa.Table) -> np.ndarray:
     return within(to_matrix(probes["vector"]), to_matrix(block["vector"]), reach)
 
 
+def _weigh(in_reach: np.ndarray, block: pa.Table) -> np.ndarray:
+    return np.einsum("ij,j->i", in_reach, block["weight"].to_numpy())
+
+
 def _touching(block: pa.Table, probes: pa.Table) -> pa.Table:
     return probes.filter(_pairs_in_reach(block, probes).any(axis=1))

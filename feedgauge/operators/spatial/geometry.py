@@ -14,6 +14,7 @@ from feedgauge.operators.spatial.arrays import ROUNDING, squared_norms, to_matri
 # scales give less compact blocks but the same results.
 _CURVE_STEPS = 256
 _PROBES_PER_SEARCH = 1024
+_PAIRS_TESTED_AT_ONCE = 512
 
 
 def curve_keys(vectors: pa.Array) -> pa.Array:
@@ -28,7 +29,8 @@ def leaves(vectors: np.ndarray, leaf_rows: int) -> Iterator[np.ndarray]:
     """Yield the rows of each leaf of a k-d tree.
 
     A node is cut at the mean of the coordinate that moves points farthest from the other side.
-    That prefers indicator coordinates, whose gap keeps most probes out of the other side.
+    That prefers indicator coordinates, whose gap keeps most probes out of the other side. About
+    a leaf's worth of the node's points is enough to choose the cut.
     """
     pending = [np.arange(len(vectors))]
     while pending:
@@ -36,17 +38,20 @@ def leaves(vectors: np.ndarray, leaf_rows: int) -> Iterator[np.ndarray]:
         if len(rows) <= leaf_rows:
             yield rows
             continue
-        offsets = vectors[rows]
-        offsets -= offsets.mean(axis=0)
+        stride = len(rows) // leaf_rows
+        sample = vectors[rows[::stride]]
+        centre = sample.mean(axis=0)
+        offsets = sample - centre
         above = offsets > 0
         gap = np.where(above, offsets, np.inf).min(0) - np.where(above, -np.inf, offsets).max(0)
         deviation, upper_rows = np.abs(offsets).mean(axis=0), above.sum(axis=0)
-        is_balanced = np.minimum(upper_rows, len(rows) - upper_rows) > leaf_rows // 8
+        is_balanced = np.minimum(upper_rows, len(sample) - upper_rows) * stride > leaf_rows // 8
         if is_balanced.any():
-            upper = above[:, np.where(is_balanced, deviation + gap, -1).argmax()]
+            axis = np.where(is_balanced, deviation + gap, -1).argmax()
+            upper = vectors[rows, axis] > centre[axis]
             pending += [rows[upper], rows[~upper]]
         else:
-            ordered = rows[np.argsort(offsets[:, deviation.argmax()], kind="stable")]
+            ordered = rows[np.argsort(vectors[rows, deviation.argmax()], kind="stable")]
             pending += [ordered[len(rows) // 2 :], ordered[: len(rows) // 2]]
 
 
@@ -69,36 +74,48 @@ class Boxes(NamedTuple):
 
     def in_reach_of(self, probes: pa.Table) -> pa.ListArray:
         """List for each probe the blocks that it reaches and does not skip."""
-        rows, blocks = [np.empty(0, int)], [np.empty(0, np.int64)]
+        rows, boxes = [np.empty(0, int)], [np.empty(0, int)]
         for start in range(0, len(probes), _PROBES_PER_SEARCH):
-            for block, reaching in self._search(probes.slice(start, _PROBES_PER_SEARCH)):
+            for reaching, reached in self._search(probes.slice(start, _PROBES_PER_SEARCH)):
                 rows.append(start + reaching)
-                blocks.append(np.full(len(reaching), block))
-        rows, blocks = np.concatenate(rows), np.concatenate(blocks)
+                boxes.append(reached)
+        rows, boxes = np.concatenate(rows), np.concatenate(boxes)
         order = np.argsort(rows, kind="stable")
         offsets = np.searchsorted(rows[order], np.arange(len(probes) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, blocks[order])
+        return pa.ListArray.from_arrays(offsets, self.block[boxes[order]])
 
-    def _search(self, probes: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-        """Rule out the boxes that no probe can want, then halve the rest until one is left."""
+    def _search(self, probes: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield matching probes and boxes: halve the probes, and rule out boxes for each half.
+
+        Consecutive probes lie close together, so a run of them has few boxes in its reach.
+        """
         vectors = to_matrix(probes["vector"])
         limit = probes["reach"].to_numpy() ** 2 * (1 + ROUNDING)
         skip_from, skip_to = probes["skip_from"].to_numpy(), probes["skip_to"].to_numpy()
 
-        wanted = np.flatnonzero((self.tag_from < skip_from.max()) | (self.tag_to > skip_to.min()))
-        lowest, highest = vectors.min(axis=0), vectors.max(axis=0)
-        gaps = np.maximum(self.low[wanted] - highest, lowest - self.high[wanted])
-        near = wanted[squared_norms(gaps.clip(min=0)) <= limit.max()]
-
-        pending = [(near, np.arange(len(probes)))] if len(near) else []
+        pending = [(0, len(probes), np.arange(len(self.block)))]
         while pending:
-            boxes, rows = pending.pop()
-            first, last = self.tag_from[boxes].min(), self.tag_to[boxes].max()
-            rows = rows[(first < skip_from[rows]) | (last > skip_to[rows])]
-            places = vectors[rows]
-            closest = places.clip(self.low[boxes].min(axis=0), self.high[boxes].max(axis=0))
-            rows = rows[squared_norms(places - closest) <= limit[rows]]
-            if len(rows) and len(boxes) == 1:
-                yield self.block[boxes[0]], rows
-            elif len(rows):
-                pending += [(boxes[len(boxes) // 2 :], rows), (boxes[: len(boxes) // 2], rows)]
+            start, stop, boxes = pending.pop()
+            run, middle = slice(start, stop), (start + stop) // 2
+            if middle == start or (stop - start) * len(boxes) <= _PAIRS_TESTED_AT_ONCE:
+                each = (part[run, None] for part in (vectors, vectors, limit, skip_from, skip_to))
+                rows, columns = np.nonzero(self._are_wanted(boxes, *each))
+                yield start + rows, boxes[columns]
+            else:
+                corners = vectors[run].min(axis=0), vectors[run].max(axis=0)
+                skipped_by_all = skip_from[run].max(), skip_to[run].min()
+                boxes = boxes[self._are_wanted(boxes, *corners, limit[run].max(), *skipped_by_all)]
+                pending += [(middle, stop, boxes), (start, middle, boxes)]
+
+    def _are_wanted(
+        self,
+        boxes: np.ndarray,
+        low: np.ndarray,
+        high: np.ndarray,
+        squared_reach: np.ndarray,
+        skip_from: np.ndarray,
+        skip_to: np.ndarray,
+    ) -> np.ndarray:
+        gaps = np.maximum(self.low[boxes] - high, low - self.high[boxes])
+        is_skipped = (skip_from <= self.tag_from[boxes]) & (self.tag_to[boxes] <= skip_to)
+        return ~is_skipped & (squared_norms(np.maximum(gaps, 0, out=gaps)) <= squared_reach)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from feedgauge.operators.spatial.layout import neighbor_map
 from feedgauge.operators.spatial.neighbors import nearest_others, neighbor_lists
 from feedgauge.operators.spatial.projection import principal_coordinates
 from feedgauge.plans.transform import add_time_of_day
-from feedgauge.runtime import materialize
+from feedgauge.runtime import materialize, run_concurrently
 from feedgauge.settings import DEFAULT_DENSITY, Density
 from feedgauge.sources.tables import save_table
 
@@ -137,13 +137,12 @@ def members_of(clustered: DataFrame, cluster: int = NOISE) -> DataFrame:
 
 def projected_clusters(space: FeatureSpace, density: Density = DEFAULT_DENSITY) -> DataFrame:
     """Give each post's place on the two principal axes, and its ``cluster``."""
-    places = principal_coordinates(space.points(), space.dimensions)
-    return with_clusters(places, cluster_points(space, density))
+    return _drawn(space, density, lambda: principal_coordinates(space.points(), space.dimensions))
 
 
 def mapped_clusters(space: FeatureSpace, density: Density = DEFAULT_DENSITY) -> DataFrame:
     """Give each post's place on a map that keeps neighbours together, and its ``cluster``."""
-    return with_clusters(neighbor_map(space.points(), space.sizes), cluster_points(space, density))
+    return _drawn(space, density, lambda: neighbor_map(space.points(), space.sizes))
 
 
 def density_sweep(
@@ -215,3 +214,9 @@ def propose_density(space: FeatureSpace) -> DataFrame:
         F.lit(space.inputs.count()).cast("bigint").alias("n_posts"),
         F.avg((distance <= eps).cast("int")).alias("core_share"),
     )
+
+
+def _drawn(space: FeatureSpace, density: Density, draw: Callable[[], DataFrame]) -> DataFrame:
+    """Draw and cluster the posts side by side, since neither needs the other."""
+    jobs = (draw, lambda: cluster_points(space, density))
+    return with_clusters(*run_concurrently(space.inputs.sparkSession, lambda job: job(), jobs))

@@ -52,15 +52,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_step(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, for what one step of a loop hands to the next.
+def materialize_table(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, of which a reader scans only what it needs.
 
-    A checkpoint inherits its plan's size estimate. Joins multiply estimates, so after a few steps
-    they have millions of digits and planning stalls. A written table has its true size.
+    Loops need this too. A checkpoint inherits its plan's size estimate and joins multiply those,
+    so after a few steps they have millions of digits and planning stalls. A table has a true size.
+
+    The table is written to a new folder of its own, which goes when the application ends.
     """
     spark = frame.sparkSession
-    path = scratch_folder(spark, "step")
-    frame.write.parquet(path)
+    path = scratch_folder(spark, "table")
+    frame.write.mode("errorifexists").parquet(path)
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(frame.schema).parquet(path)
 
 
