@@ -2,11 +2,8 @@
 
 Spark's ``median`` and ``percentile`` keep a group's values in the memory of one task. Here rows
 are counted per group and value before they are shuffled, and ranks are running sums over those
-counts. What one task sorts thus depends on the range of the measure and not on the size of the
-group, which suits integer counters and lengths. For a column with a value per row, such as an
-id, use ``quantiles``.
-
-``ranked`` prepares the counts; the other functions are aggregates over its rows.
+counts. ``histogram``, ``wide_histogram`` and ``ranked`` prepare the counts; the other functions
+are aggregates over their rows.
 """
 
 from __future__ import annotations
@@ -18,20 +15,42 @@ from pyspark.sql import functions as F
 
 
 def histogram(frame: DataFrame, keys: Sequence[str], measure: str, *extra: Column) -> DataFrame:
-    """Count rows per group and value, with any ``extra`` aggregates, and rank the counts."""
-    grouped = frame.groupBy(*keys, F.col(measure).alias("value"))
-    return ranked(grouped.agg(F.count(measure).alias("rows"), *extra), keys)
+    """Count rows per group and value, with any ``extra`` aggregates, and rank the counts.
+
+    One task sorts a group's different values. That suits numbers of words or of reactions: to
+    have a million different ones, a group needs half a trillion words or reactions.
+    """
+    return ranked(_counts(frame, keys, measure, *extra), keys)
+
+
+def wide_histogram(frame: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+    """Like ``histogram``, for an integer measure that may differ in every row.
+
+    Counts are ranked within bands of neighbouring values, and the bands among each other. On
+    either level a task sorts at most about twice the square root of the largest value.
+    """
+    number = F.col("value").cast("double")
+    root = F.floor(F.signum(number) * F.sqrt(F.abs(number)))
+    # As a struct, a band matches itself even if a key or the value is null.
+    counts = _counts(frame, keys, measure).withColumn("band", F.struct(*keys, root.alias("root")))
+    bands = counts.groupBy(*keys, "band").agg(
+        F.sum("rows").alias("rows"),
+        F.try_divide(F.sum(number * F.col("rows")), F.sum("rows")).alias("value"),
+    )
+    before = (F.col("rows_so_far") - F.col("rows")).alias("rows_before")
+    starts = ranked(bands, keys, order="band").select("band", before, "group_rows", "group_mean")
+    so_far = F.col("rows_before") + F.sum("rows").over(_up_to_here(["band"], "value"))
+    return counts.join(starts, "band").withColumn("rows_so_far", so_far).drop("band", "rows_before")
 
 
-def ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def ranked(counts: DataFrame, keys: Sequence[str], order: str = "value") -> DataFrame:
     """Add the running and the total count to one row of ``value`` and ``rows`` per group."""
     group = Window.partitionBy(*keys)
-    so_far = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = F.sum("rows").over(group)
     weighted = F.sum(F.col("value").cast("double") * F.col("rows")).over(group)
     return counts.withColumns(
         {
-            "rows_so_far": F.sum("rows").over(so_far),
+            "rows_so_far": F.sum("rows").over(_up_to_here(keys, order)),
             "group_rows": total,
             "group_mean": F.try_divide(weighted, total),
         }
@@ -75,6 +94,16 @@ def nearest_rank(fraction: float, over: WindowSpec | None = None) -> Column:
     return _value_at(F.floor(_position(fraction) + 0.5), over)
 
 
+def _counts(frame: DataFrame, keys: Sequence[str], measure: str, *extra: Column) -> DataFrame:
+    grouped = frame.groupBy(*keys, F.col(measure).alias("value"))
+    return grouped.agg(F.count(measure).alias("rows"), *extra)
+
+
+def _up_to_here(keys: Sequence[str], order: str) -> WindowSpec:
+    ordered = Window.partitionBy(*keys).orderBy(order)
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _position(fraction: float) -> Column:
     return (F.col("group_rows") - 1) * float(fraction)
 

@@ -30,11 +30,11 @@ class Dimension:
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._rows, self._keys = materialize(rows), list(keys)
         limit = rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-        self._is_small = _size_in_bytes(self._rows) <= int(limit)
+        self.is_small = _size_in_bytes(self._rows) <= int(limit)
 
     def attach(self, facts: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """Join ``facts`` to it. The columns ``spread_by`` should tell one key's facts apart."""
-        if self._is_small:
+        if self.is_small:
             return facts.join(F.broadcast(self._rows), self._keys, how)
         return _salted_join(facts, self._rows, self._keys, spread_by, how)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.numbers import constants
-from feedgauge.runtime import materialize
+from feedgauge.runtime import materialize, with_few_tasks
 
 _SLICE = "_slice"
 _PLACE = "_place"
@@ -28,10 +28,13 @@ def sort_into_slices(frame: DataFrame, keys: Sequence[str], order: Order) -> Dat
 
     Rows that tie in ``keys`` and ``order`` share a slice, so the order should be nearly unique.
     """
-    ranged = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    places = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    return sort_within_slices(frame.repartitionByRange(*keys, *order), keys, order)
+
+
+def sort_within_slices(ranged: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Like ``sort_into_slices``, where each group already ascends from partition to partition."""
     # Range bounds are sampled anew for each evaluation, so the slices have to be fixed.
-    return materialize(ranged.withColumns(places))
+    return materialize(_with_places(ranged.sortWithinPartitions(*keys, *order)))
 
 
 def with_previous(sliced: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
@@ -63,6 +66,11 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Order, name: str)
     return with_number(sort_into_slices(frame, keys, order), keys, name)
 
 
+def number_as_they_lie(frame: DataFrame, name: str) -> DataFrame:
+    """Number a table's rows from 0 without gaps and without a shuffle, where any order will do."""
+    return with_number(materialize(_with_places(with_few_tasks(frame))), [], name)
+
+
 def rank_rows(frame: DataFrame, order: Order, name: str = "rank") -> DataFrame:
     """Number the rows of a report from 1."""
     numbered = number_rows(frame, [], order, name)
@@ -84,6 +92,11 @@ def top_k(
     return kept.withColumn(name, (F.col(name) + 1).cast("int"))
 
 
+def _with_places(frame: DataFrame) -> DataFrame:
+    places = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    return frame.withColumns(places)
+
+
 def _with_adjacent(
     sliced: DataFrame, keys: Sequence[str], name: str, value: Column, direction: int
 ) -> DataFrame:

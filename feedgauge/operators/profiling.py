@@ -27,7 +27,7 @@ def describe_numbers(
 ) -> DataFrame:
     """Give count, mean, deviation, extremes and exact quartiles per group and integer counter."""
     group = [*keys, "feature"]
-    counts = histograms.histogram(_long_form(frame, features, keys, "bigint"), group, "value")
+    counts = histograms.wide_histogram(_long_form(frame, features, keys, "bigint"), group, "value")
     summary = counts.groupBy(*group).agg(
         histograms.count().alias("count"),
         histograms.mean().alias("mean"),

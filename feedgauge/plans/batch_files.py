@@ -41,8 +41,9 @@ def run_file_posts(files: DataFrame, profile_pages: DataFrame) -> DataFrame:
 
 
 def load_file_records(files: DataFrame) -> DataFrame:
-    """Read semicolon-separated files with followers, keeping the malformed records too."""
-    return parse_files(files.select("file_id", "content"), LOAD_FILE, separator=";")
+    """Read semicolon-separated files with followers; a malformed ``record`` is kept as written."""
+    records = parse_files(files.select("file_id", "content"), LOAD_FILE, separator=";")
+    return records.withColumn("record", F.when(~F.col("is_well_formed"), F.col("record")))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedgauge.operators.ordering import number_rows, top_k
 from feedgauge.plans.extraction import POST_KEY, extract_containers
 from feedgauge.plans.followers import attach_followers
-from feedgauge.runtime import materialize
+from feedgauge.runtime import materialize, run_concurrently
 from feedgauge.schemas import POST_FIELDS, RAW_POSTS
 from feedgauge.settings import POSTS_PER_RUN
 from feedgauge.sources.batch_exports import BatchExports
@@ -36,7 +36,9 @@ def collect_posts(
     The result has the columns of raw posts, and the ``page_id`` and ``post_pos`` of each.
     """
     quota = posts_per_run // len(configured_themes(search_themes))
-    first_shown = top_k(extract_containers(feed_pages), ["batch", "theme"], POST_KEY, quota)
+    # No page can give more than the quota, so its later posts need not be shuffled.
+    leading = extract_containers(feed_pages).where(F.col("post_pos") < quota)
+    first_shown = top_k(leading, ["batch", "theme"], POST_KEY, quota)
     posts = (
         first_shown.where("is_post")
         .withColumn("date", F.col("date_text"))
@@ -57,8 +59,8 @@ def run_collection(
     """Collect the pages' batches, write their CSV and Parquet outputs and return their posts."""
     posts = materialize(collect_posts(feed_pages, profile_pages, search_themes, posts_per_run))
     exports = BatchExports(posts.sparkSession, output)
-    exports.write_csv(posts)
-    exports.write_parquet(posts)
+    writers = (exports.write_csv, exports.write_parquet)
+    run_concurrently(posts.sparkSession, lambda write: write(posts), writers)
     return posts
 
 

@@ -26,9 +26,13 @@ def theme_counts(posts: DataFrame) -> DataFrame:
 
 
 def preview(posts: DataFrame, rows: int = 5) -> DataFrame:
-    """Give the first posts by id, with their ``position``."""
-    first = with_few_tasks(posts).orderBy("id").limit(rows)
-    return rank_rows(first, ["id"], "position").select("position", *posts.columns)
+    """Give the first posts by id, with their ``position``.
+
+    The ids are found first, so texts are read only from the parts of the table that hold them.
+    """
+    first = [row.id for row in with_few_tasks(posts.select("id")).orderBy("id").take(rows)]
+    position = F.array_position(F.lit(first).cast("array<bigint>"), F.col("id")).cast("int")
+    return posts.where(F.col("id").isin(first)).select(position.alias("position"), "*")
 
 
 def reach_correlations(prepared: DataFrame) -> DataFrame:

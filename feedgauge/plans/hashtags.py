@@ -16,8 +16,9 @@ from feedgauge.operators.cooccurrence import frequent_pairs
 from feedgauge.operators.joins import lookup
 from feedgauge.operators.ordering import top_k
 from feedgauge.plans.transform import engagement
-from feedgauge.runtime import materialize, with_few_tasks
+from feedgauge.runtime import materialize, materialize_table, with_few_tasks
 
+DISTINCTIVE_HASHTAGS = 5
 MIN_SHARED_POSTS = 3
 MIN_OVERLAP = Fraction(1, 10)
 HEAVY_SHARE = 0.002
@@ -60,6 +61,25 @@ def hashtag_lift(enriched: DataFrame) -> DataFrame:
     )
 
 
+def distinctive_hashtags(enriched: DataFrame, key: str, k: int = DISTINCTIVE_HASHTAGS) -> DataFrame:
+    """Rank the ``k`` hashtags that most set each group of posts apart from the posts in general.
+
+    Hashtags rank by how many more of the group's posts use them than chance would have it, which
+    unlike their ``lift`` does not favour rare ones. ``key`` must not be null.
+    """
+    posts = materialize_table(enriched.select(key, "hashtags"))
+    tagged = posts.select(key, F.explode(distinct_hashtags(F.col("hashtags"))).alias("hashtag"))
+    uses = materialize(tagged.groupBy(key, "hashtag").agg(F.count("*").alias("n_posts")))
+    rates = uses.groupBy("hashtag").agg((F.sum("n_posts") / posts.count()).alias("rate"))
+    rated = lookup(uses, rates, ["hashtag"], spread_by=[key])
+    compared = lookup(rated, posts.groupBy(key).count(), [key], spread_by=["hashtag"])
+
+    found, expected = F.col("n_posts"), F.col("rate") * F.col("count")
+    lift = found / F.col("count") / F.col("rate")
+    ranked = top_k(compared.where(lift > 1), [key], [expected - found, "hashtag"], k)
+    return ranked.select(key, "hashtag", "rank", "n_posts", lift.alias("lift"))
+
+
 def hashtag_pairs(posts: DataFrame, min_shared: int = MIN_SHARED_POSTS) -> DataFrame:
     """Give the pairs of hashtags that share posts, with their overlap and engagement."""
     return _pairs(posts, min_shared).select(

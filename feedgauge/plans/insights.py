@@ -16,7 +16,7 @@ from feedgauge.operators.ordering import number_rows, top_k
 from feedgauge.operators.regression import least_squares
 from feedgauge.plans.cohorts import by_cohort, has_high_engagement
 from feedgauge.plans.hashtags import commonest_hashtags
-from feedgauge.plans.kpis import SLOT
+from feedgauge.plans.kpis import SLOT, in_slots, slot_means
 from feedgauge.plans.sentiment import score_sentiment, tone
 from feedgauge.runtime import materialize
 
@@ -40,10 +40,15 @@ def cohort_comparison(enriched: DataFrame, listed: int = 3) -> DataFrame:
         F.avg("text_length").alias("mean_text_length"),
         F.avg("followers").alias("mean_followers"),
     )
-    theme_sizes = members.groupBy("cohort", "theme").count()
-    themes = top_k(theme_sizes, ["cohort"], [F.desc("count"), "theme"], listed)
-    tags = commonest_hashtags(members, ["cohort"], listed)
-    return _with_list(_with_list(figures, themes, "cohort", "theme"), tags, "cohort", "hashtag")
+    return _with_themes_and_hashtags(figures, members, ["cohort"], listed)
+
+
+def slot_playbook(enriched: DataFrame, listed: int = 3) -> DataFrame:
+    """Give the timing KPI with the ``listed`` commonest themes and hashtags of each slot."""
+    keys = ["cohort", *SLOT]
+    columns = [*keys, "theme", "engagement_total", "shares", "hashtags"]
+    members = materialize(in_slots(enriched).select(*columns))
+    return _with_themes_and_hashtags(slot_means(members), members, keys, listed)
 
 
 def theme_playbook(enriched: DataFrame, listed: int = 5) -> DataFrame:
@@ -64,7 +69,7 @@ def theme_playbook(enriched: DataFrame, listed: int = 5) -> DataFrame:
     timed = lengths.join(
         best.toDF("theme", "best_day", "best_time", "best_mean_engagement"), "theme", "left"
     )
-    return _with_list(timed, commonest_hashtags(successes, ["theme"], listed), "theme", "hashtag")
+    return _with_list(timed, commonest_hashtags(successes, ["theme"], listed), ["theme"], "hashtag")
 
 
 def author_performance(enriched: DataFrame) -> DataFrame:
@@ -156,8 +161,16 @@ def _performance(posts: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def _with_list(report: DataFrame, ranked: DataFrame, key: str, item: str) -> DataFrame:
-    """Add the ranked items of each key as one string, named like ``top_themes``."""
+def _with_themes_and_hashtags(
+    report: DataFrame, posts: DataFrame, keys: list[str], listed: int
+) -> DataFrame:
+    themes = top_k(posts.groupBy(*keys, "theme").count(), keys, [F.desc("count"), "theme"], listed)
+    tags = commonest_hashtags(posts, keys, listed)
+    return _with_list(_with_list(report, themes, keys, "theme"), tags, keys, "hashtag")
+
+
+def _with_list(report: DataFrame, ranked: DataFrame, keys: list[str], item: str) -> DataFrame:
+    """Add the ranked items of each group as one string, named like ``top_themes``."""
     name = f"top_{item}s"
-    lists = ranked.groupBy(key).agg(joined_in_order(item, "rank").alias(name))
-    return report.join(lists, key, "left").fillna({name: ""})
+    lists = ranked.groupBy(*keys).agg(joined_in_order(item, "rank").alias(name))
+    return report.join(lists, keys, "left").fillna({name: ""})

@@ -1,11 +1,11 @@
 """The KPIs: which themes, hashtags, lengths and posting times do best.
 
-Every function takes enriched posts.
+They are computed from enriched posts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.operators import histograms
@@ -63,17 +63,14 @@ def top_hashtags(enriched: DataFrame, k: int = TOP_HASHTAGS) -> DataFrame:
 def cohort_themes(enriched: DataFrame) -> DataFrame:
     """Give each theme's count and share in each cohort."""
     counts = by_cohort(enriched).groupBy("cohort", "theme").count()
-    cohort_size = F.sum("count").over(Window.partitionBy("cohort"))
-    return counts.withColumn("share", F.col("count") / cohort_size)
+    both_sizes = F.broadcast(counts.groupBy("cohort").agg(F.sum("count").alias("size")))
+    share = (F.col("count") / F.col("size")).alias("share")
+    return counts.join(both_sizes, "cohort").select(*counts.columns, share)
 
 
 def slot_timing(enriched: DataFrame) -> DataFrame:
     """Give count, mean engagement and mean shares per cohort, weekday and time of day."""
-    return (
-        in_slots(enriched)
-        .groupBy("cohort", *SLOT)
-        .agg(F.count("*").alias("count"), _mean("engagement_total"), _mean("shares"))
-    )
+    return slot_means(in_slots(enriched))
 
 
 def in_slots(enriched: DataFrame) -> DataFrame:
@@ -81,6 +78,12 @@ def in_slots(enriched: DataFrame) -> DataFrame:
     return add_time_of_day(by_cohort(enriched)).where(F.col("day_of_week").isNotNull())
 
 
+def slot_means(members: DataFrame) -> DataFrame:
+    """Reduce the rows of ``in_slots`` to the timing KPI."""
+    slots = members.groupBy("cohort", *SLOT)
+    return slots.agg(F.count("*").alias("count"), _mean("engagement_total"), _mean("shares"))
+
+
 def _mean(measure: str) -> Column:
     return F.avg(measure).alias(f"mean_{measure}")
 

@@ -18,7 +18,7 @@ from feedgauge.functions.text import WORD, fingerprint
 from feedgauge.operators.joins import lookup
 from feedgauge.operators.regression import areas_under_curve
 from feedgauge.plans.transform import add_time_of_day, has_analysed_theme, merged_theme
-from feedgauge.runtime import materialize, spread, with_few_tasks
+from feedgauge.runtime import materialize, materialize_table, spread, with_few_tasks
 from feedgauge.settings import UNCAPPED, AnalysisRules
 from feedgauge.sources.tables import save_table
 
@@ -27,9 +27,13 @@ HOLD_OUT_ONE_IN = 5
 # What is known of a post before it is published.
 _DRAFT = ("theme", "followers", "text_length", "nbr_hashtags", "day_of_week", "time_of_day")
 _VIRALITY_SLOTS = 2**12
-_VOCABULARY_SLOTS = 2**16
 _MANY_HASHTAGS = 10
 
+# The theme model has a weight per theme and vocabulary slot, and every task gets a copy of it.
+_VOCABULARY_SLOTS = 2**16
+_MAX_THEME_WEIGHTS = 2**23
+_MAX_THEMES = 2**13
+
 
 def score_virality(posts: DataFrame, model_path: str) -> DataFrame:
     """Add the ``score`` of a saved virality model to prepared posts, which may be drafts."""
@@ -74,20 +78,22 @@ def run_theme_classifier(
     """
     theme = F.when(has_analysed_theme(rules), merged_theme(rules))
     held_out = theme.isNotNull() & _is_held_out()
-    examples = posts.select("id", theme.alias("theme"), held_out.alias("held_out"), "text")
-    labelled = examples.where(F.col("theme").isNotNull()).select("*", _text_key())
-    training = _training_rows(spread(labelled)).withColumn("terms", _terms())
+    texts = posts.select("id", theme.alias("theme"), held_out.alias("held_out"), "text")
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_vocabulary_slots(texts))
+    # Splitting and hashing the texts is most of the work, so training and predicting share it.
+    hashed = hasher.transform(spread(texts).select("*", _text_key(), _terms().alias("terms")))
+    examples = materialize_table(hashed.drop("text", "terms"))
+    training = _training_rows(examples.where(F.col("theme").isNotNull()))
 
     labels = StringIndexer(inputCol="theme", outputCol="label").fit(training)
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=_VOCABULARY_SLOTS),
-        NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_theme", labels=labels.labels),
-    ]
-    model = Pipeline(stages=stages).fit(labels.transform(with_few_tasks(training)))
+    bayes = NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol="")
+    names = IndexToString(inputCol="prediction", outputCol="predicted_theme", labels=labels.labels)
+    model = PipelineModel([hasher, bayes.fit(labels.transform(with_few_tasks(training))), names])
     model.write().overwrite().save(f"{output}/model")
 
-    predicted = predict_themes(spread(examples), f"{output}/model").drop("text")
+    _, *after_hashing = PipelineModel.load(f"{output}/model").stages
+    predicted = PipelineModel(after_hashing).transform(examples)
+    predicted = predicted.select("id", "theme", "held_out", "predicted_theme")
     predicted = save_table(predicted, f"{output}/predictions")
     save_table(_theme_quality(predicted.where("held_out")), f"{output}/quality")
     return predicted
@@ -138,6 +144,14 @@ def _virality_quality(held_out: DataFrame) -> DataFrame:
     return areas.withColumn("rates", held_out.agg(rates).scalar()).select("rates.*", *rankings)
 
 
+def _vocabulary_slots(examples: DataFrame) -> int:
+    """Let more words share a slot where there are so many themes that the model would be large."""
+    themes = examples.agg(F.count_distinct("theme")).first()[0]
+    if themes > _MAX_THEMES:
+        raise ValueError(f"there are {themes} themes, and at most {_MAX_THEMES} can be learned")
+    return min(_VOCABULARY_SLOTS, _MAX_THEME_WEIGHTS // max(themes, 1))
+
+
 def _terms() -> Column:
     """Words and hashtags in upper case, which unlike lower case makes ``ß`` and ``SS`` alike."""
     return F.regexp_extract_all(F.upper("text"), F.lit(f"#?{WORD}"), 0)

@@ -31,7 +31,7 @@ _CURRENT_POSTS = (
 
 def current_posts_table(spark: SparkSession, path: str) -> MergedTable:
     """Open the table that holds each post's latest counters."""
-    return MergedTable(CommitLog(spark, path, _CURRENT_POSTS), _latest_state)
+    return MergedTable(CommitLog(spark, path, _CURRENT_POSTS), _IDENTITY, _latest_state)
 
 
 def run_upsert(stored_posts: DataFrame, raw_posts: DataFrame, output: str) -> DataFrame:
@@ -58,6 +58,20 @@ def run_upsert(stored_posts: DataFrame, raw_posts: DataFrame, output: str) -> Da
     return table.read().select(*_IDENTITY, "stored_id", *_UPDATED_FIELDS, action.alias("action"))
 
 
+def without_repeats(posts: DataFrame) -> DataFrame:
+    """Keep each post's last capture, and every row by which no post can be recognised."""
+    post = fingerprint(*map(F.col, _IDENTITY)).alias("post")
+    captures = materialize(_identifiable(posts).select("id", post))
+    repeated = (
+        captures.groupBy("post")
+        .agg(F.max("id").alias("last_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    compared = lookup(captures, repeated, ["post"], spread_by=["id"], how="inner")
+    superseded = compared.where(F.col("id") < F.col("last_id")).select("id")
+    return lookup(posts, superseded, ["id"], spread_by=["id"], how="left_anti")
+
+
 def engagement_growth(posts: DataFrame) -> DataFrame:
     """Measure how the counters of each repeated post moved from its first to its last capture."""
     gains = [

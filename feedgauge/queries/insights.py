@@ -20,6 +20,11 @@ def theme_playbook(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.theme_playbook(enriched_posts(spark, data_dir))
 
 
+def slot_playbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each posting slot: how well each cohort does there, with which themes and hashtags."""
+    return insights.slot_playbook(enriched_posts(spark, data_dir))
+
+
 def author_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All authors, ranked by the engagement of their posts."""
     return insights.author_performance(enriched_posts(spark, data_dir))

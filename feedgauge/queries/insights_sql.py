@@ -38,6 +38,26 @@ FROM successes LEFT JOIN best USING (theme)
 LEFT JOIN {_commonest("lower(unnest(tags))", "theme", "successes", 5)} USING (theme)
 GROUP BY ALL"""
 
+SLOT_PLAYBOOK = f"""{ALL_POSTS},
+items AS (
+    SELECT cohort, day_of_week, time_of_day, 'theme' AS kind, theme AS item FROM members
+    UNION ALL
+    SELECT cohort, day_of_week, time_of_day, 'hashtag', lower(unnest(tags)) FROM members),
+lists AS (
+    SELECT cohort, day_of_week, time_of_day,
+           list(item ORDER BY n DESC, item) FILTER (kind = 'theme') AS themes,
+           list(item ORDER BY n DESC, item) FILTER (kind = 'hashtag') AS tags
+    FROM (SELECT cohort, day_of_week, time_of_day, kind, item, count(*) AS n
+          FROM items GROUP BY ALL)
+    GROUP BY ALL),
+means AS (
+    SELECT cohort, day_of_week, time_of_day, count(*) AS count,
+           avg(engagement_total) AS mean_engagement_total, avg(shares) AS mean_shares
+    FROM members GROUP BY ALL)
+SELECT means.*, array_to_string(themes[:3], ', ') AS top_themes,
+       coalesce(array_to_string(tags[:3], ', '), '') AS top_hashtags
+FROM means JOIN lists USING (cohort, day_of_week, time_of_day)"""
+
 AUTHOR_PERFORMANCE = f"""{ALL_POSTS}
 SELECT author_link, count(*) AS n_posts, count(*) FILTER (is_viral) AS n_viral,
        sum(engagement_total)::BIGINT AS total_engagement,

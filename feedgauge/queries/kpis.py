@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.plans import daily, dashboard, kpi_tables, kpis, slots
+from feedgauge.plans import daily, dashboard, kpi_tables, kpis, recaptures, slots, transform
 from feedgauge.queries.features import transform_posts
 from feedgauge.queries.inputs import collection_inputs, enriched_posts, prepared_posts, stored_posts
 from feedgauge.runtime import scratch_folder
@@ -83,6 +83,14 @@ def kpi_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_tables.as_measurements(tables)
 
 
+def kpis_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of ``kpi_suite`` with each post counted once, however often it was captured."""
+    output = scratch_folder(spark, "kpis-without-repeats")
+    posts = recaptures.without_repeats(stored_posts(spark, data_dir))
+    enriched = transform.run_transform(posts, f"{output}/enriched")
+    return kpi_tables.as_measurements(kpi_tables.run_kpis(enriched, f"{output}/kpis"))
+
+
 def kpi_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the saved KPI tables as CSV, and return every figure that the files hold."""
     saved, output = _saved_kpis(spark, data_dir), scratch_folder(spark, "kpi-csv")

@@ -1,6 +1,12 @@
 """The results of ``kpis``, in DuckDB's SQL."""
 
-from feedgauge.queries.inputs_sql import ALL_POSTS, CAPPED_POSTS, DELIVERED_POSTS, enrichment
+from feedgauge.queries.inputs_sql import (
+    ALL_POSTS,
+    CAPPED_POSTS,
+    DELIVERED_POSTS,
+    IDENTIFIABLE,
+    enrichment,
+)
 
 _COUNTS = """
 SELECT count(*) AS nbre_postes, count(*) FILTER (engagement_category = 'Fort') AS nbre_fort,
@@ -122,5 +128,10 @@ _ALL_FIGURES = "\nUNION ALL ".join(
 KPI_SUITE = f"{CAPPED_POSTS} {_ALL_FIGURES}"
 KPI_CSV_EXPORT = KPI_SUITE
 
+_LAST_CAPTURES = f"""(
+    FROM posts
+    QUALIFY ({IDENTIFIABLE}) IS NOT TRUE OR id = max(id) OVER (PARTITION BY author_link, text))"""
+KPIS_WITHOUT_REPEATS = f"{enrichment(_LAST_CAPTURES, cap=220)} {_ALL_FIGURES}"
+
 _WHOLE_HISTORY = f"(SELECT * FROM posts UNION ALL BY NAME SELECT * FROM {DELIVERED_POSTS})"
 KPI_SUITE_AFTER_LOADING = f"{enrichment(_WHOLE_HISTORY)} {_ALL_FIGURES}"

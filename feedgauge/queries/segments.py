@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.operators import profiling
-from feedgauge.plans import segment_model, segmentation, transform
+from feedgauge.plans import hashtags, segment_model, segmentation, transform
 from feedgauge.plans.segmentation import LABELS, MEASURES, FeatureSpace
 from feedgauge.queries.inputs import stored_posts
 from feedgauge.runtime import scratch_folder
@@ -77,6 +77,14 @@ def cluster_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe_categories(clustered, LABELS, keys=["cluster"])
 
 
+def segment_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five hashtags that most set each segment apart, from which it can be given a name."""
+    enriched = transform.enrich(stored_posts(spark, data_dir))
+    clustered = segmentation.cluster_points(FeatureSpace.of(enriched))
+    posts = segmentation.with_clusters(enriched.select("id", "hashtags"), clustered)
+    return hashtags.distinctive_hashtags(posts, "cluster")
+
+
 def cluster_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post on the two principal axes, with its cluster."""
     return segmentation.projected_clusters(_space(spark, data_dir))

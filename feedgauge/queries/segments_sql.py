@@ -60,3 +60,16 @@ FROM clustered WHERE cluster = -1"""
 
 CLUSTER_NUMERIC_PROFILE = _CLUSTERED + numeric_summary("clustered", keys="cluster,")
 CLUSTER_CATEGORY_PROFILE = _CLUSTERED + category_summary("clustered", keys="cluster,")
+
+SEGMENT_HASHTAGS = f"""{_CLUSTERED},
+tagged AS (SELECT DISTINCT id, cluster, lower(unnest(tags)) AS hashtag FROM clustered),
+uses AS (
+    SELECT cluster, hashtag, count(*) AS n_posts,
+           sum(count(*)) OVER (PARTITION BY hashtag) / (SELECT count(*) FROM clustered) AS rate
+    FROM tagged GROUP BY cluster, hashtag)
+SELECT cluster, hashtag,
+       row_number() OVER (PARTITION BY cluster ORDER BY rate * size - n_posts, hashtag)::INT
+           AS rank,
+       n_posts, n_posts / size / rate AS lift
+FROM uses JOIN (SELECT cluster, count(*) AS size FROM clustered GROUP BY ALL) USING (cluster)
+WHERE lift > 1 QUALIFY rank <= 5"""

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from feedgauge.operators.ordering import sort_into_slices, with_number
-from feedgauge.runtime import run_concurrently
+from feedgauge.operators.ordering import sort_within_slices, with_number
+from feedgauge.runtime import materialize, run_concurrently, task_count
 from feedgauge.schemas import RUN_FILE, THEME_FILE
 from feedgauge.sources import folders
 from feedgauge.sources.csv_files import csv_writer, read_csv
@@ -21,6 +21,9 @@ _PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_-]{0,63}\z"
 _NO_THEME = "_none"
 _NO_BATCH = "~"
 
+# Only a batch of more rows than this is shared between tasks, and so between files.
+_UNSPLIT_ROWS = 2_000
+
 # On a mounted disk Hadoop would put a hidden checksum file beside each of the many small files.
 _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -44,8 +47,10 @@ class BatchExports:
         """Write both CSV layouts of posts that are distinct in ``batch`` and ``row_pos``."""
         folders_of = (_run().alias("run"), _search().alias("search"))
         placed = posts.select(*folders_of, "row_pos", *RUN_FILE.names)
-        # Sorted slices give few files per folder, and still split a very large batch.
-        sliced = sort_into_slices(placed, ["run", "search"], ["row_pos"])
+        # Opening the many small files is the main cost, so the tasks are not merged by size.
+        part = F.floor(F.col("row_pos") / _UNSPLIT_ROWS)
+        ranged = placed.repartitionByRange(task_count(posts), "run", part)
+        sliced = sort_within_slices(ranged, ["run", "search"], ["row_pos"])
         self._empty_vanished_themes(sliced)
 
         in_runs = sliced.sortWithinPartitions("run", "row_pos").select("run", *RUN_FILE.names)
@@ -92,9 +97,9 @@ class BatchExports:
         wanted = placed.select("run", "search").distinct()
         written = self._theme_rows().join(wanted.select("run").distinct(), "run", "left_semi")
         vanished = written.select("run", "search").distinct().subtract(wanted)
-        header_only = csv_writer(written.select(*THEME_FILE.names).limit(0)).mode("overwrite")
-        for run, search in vanished.toLocalIterator():
-            header_only.save(f"{self.path}/themes/run={run}/search={search}")
+        # The CSV writer opens no folder without a row, so the header goes in as a line of text.
+        headers = materialize(vanished).withColumn("header", F.lit(",".join(THEME_FILE.names)))
+        self._replace_batches(headers.write.format("text").partitionBy("run", "search"), "themes")
 
 
 def _run() -> Column:

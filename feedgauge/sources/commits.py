@@ -8,12 +8,14 @@ one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedgauge.operators.joins import Dimension
 from feedgauge.sources import folders
 
 _FULL = "-full"
@@ -49,7 +51,7 @@ class CommitLog:
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table with one row per key, updated by writing only the rows that change.
+    """A table with one row per value of ``keys``, updated by writing only the rows that change.
 
     ``combine`` reduces rows to one per key. It must not depend on their order and must be
     unmoved by repeats, as a minimum or maximum is; merging the same changes twice is then
@@ -58,6 +60,7 @@ class MergedTable:
     """
 
     log: CommitLog
+    keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
     compact_after: int = 16
 
@@ -68,16 +71,26 @@ class MergedTable:
     def read(self) -> DataFrame:
         """Return the current rows."""
         live = self._live_commits()
-        rows = self.log.read(live)
-        return self.combine(rows) if len(live) > 1 else rows
+        base = self.log.read(live[:1])
+        return self._updated(base, self.log.read(live[1:])) if len(live) > 1 else base
 
     def merge(self, changes: DataFrame) -> None:
         """Insert new keys and update known ones."""
-        live = self._live_commits()
-        if len(live) < self.compact_after:
-            self.log.add(self.combine(changes))
-        else:
-            self.log.add(self.combine(self.log.read(live).unionByName(changes)), _FULL)
+        self.log.add(self.combine(changes))
+        if len(self._live_commits()) > self.compact_after:
+            self.log.add(self.read(), _FULL)
+
+    def _updated(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """Unless there are very many changes, shuffle only the rows that they may touch."""
+        key = F.xxhash64(*self.keys).alias("_key")
+        changed = Dimension(changes.select(key).distinct(), ["_key"])
+        if not changed.is_small:
+            return self.combine(base.unionByName(changes)).select(*base.columns)
+        untouched, touched = (
+            changed.attach(base.select("*", key), ["_key"], how).drop("_key")
+            for how in ("left_anti", "left_semi")
+        )
+        return untouched.unionByName(self.combine(touched.unionByName(changes)))
 
     def _live_commits(self) -> list[str]:
         commits = self.log.commits()

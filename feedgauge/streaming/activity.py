@@ -86,6 +86,7 @@ def _keep_current(
         newest = (F.max_by(name, "epoch").alias(name) for name in (*measures, "epoch"))
         return rows.groupBy(*keys).agg(*newest)
 
-    table = MergedTable(CommitLog(totals.sparkSession, output, stamped(totals, 0).schema), latest)
+    log = CommitLog(totals.sparkSession, output, stamped(totals, 0).schema)
+    table = MergedTable(log, keys, latest)
     for_each_batch(totals, lambda rows, epoch: table.merge(stamped(rows, epoch)), checkpoint)
     return table.read().drop("epoch")

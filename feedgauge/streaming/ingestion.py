@@ -25,7 +25,7 @@ def run_post_ingestion(raw_posts: DataFrame, history: History, checkpoint: str)
     """
 
     def store(arrived: DataFrame, _: int) -> None:
-        history.append(delivered_once(arrived), unit=DELIVERY_KEY, order=DELIVERY_KEY)
+        history.append(delivered_once(arrived), unit=DELIVERY_KEY)
 
     for_each_batch(raw_posts, store, checkpoint)
 

@@ -22,7 +22,8 @@ _FOLLOWERS = "author_link string, captured_at timestamp_ntz, followers bigint"
 
 def run_follower_upsert(profile_pages: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Keep each author's latest readable follower count, and return the table."""
-    table = MergedTable(CommitLog(profile_pages.sparkSession, output, _FOLLOWERS), latest_captures)
+    log = CommitLog(profile_pages.sparkSession, output, _FOLLOWERS)
+    table = MergedTable(log, ["author_link"], latest_captures)
     for_each_batch(
         profile_pages, lambda pages, _: table.merge(readable_captures(pages)), checkpoint
     )
@@ -54,7 +55,8 @@ def run_viral_alerts(
         )
         .where(reaches("peak_shares", threshold))
     )
-    table = MergedTable(CommitLog(raw_posts.sparkSession, output, sightings.schema), _one_per_post)
+    log = CommitLog(raw_posts.sparkSession, output, sightings.schema)
+    table = MergedTable(log, ["author_link", "text"], _one_per_post)
     for_each_batch(sightings, lambda rows, _: table.merge(rows), checkpoint)
     return table.read()
 

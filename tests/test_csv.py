@@ -151,6 +151,15 @@ def test_written_files_have_a_header_and_a_leading_index(spark, tmp_path):
     ]
 
 
+def test_a_large_batch_is_split_and_its_index_runs_on(spark, tmp_path):
+    posts = [raw_post("b", i, text=str(i), theme="abc"[i % 3]) for i in reversed(range(9000))]
+    exports = BatchExports(spark, str(tmp_path))
+    exports.write_csv(frame(spark, posts, "raw_posts"))
+    assert len(list(tmp_path.glob("themes/run=b/search=a/*.csv"))) > 3
+    expected = [(str(i), i // 3) for i in range(9000)]
+    assert_same_rows(rows_of(exports.read_themes(), "text", "row_index"), expected)
+
+
 def test_rewriting_a_batch_replaces_all_of_it_and_nothing_else(spark, tmp_path):
     def write(*placed):
         posts = [

@@ -156,3 +156,9 @@ def test_the_theme_model_learns_nothing_from_held_out_texts(spark, tmp_path):
         (10, None, False, "sport"),
     ]
     assert empty[:3] == (15, None, False) and empty[3] in ("sport", "finance")
+
+
+def test_the_theme_model_refuses_a_theme_per_post(spark, tmp_path):
+    posts = spark.range(10_000).selectExpr("id", "string(id) AS theme", "'' AS text")
+    with pytest.raises(ValueError, match="10000 themes"):
+        models.run_theme_classifier(posts, str(tmp_path))

@@ -178,6 +178,17 @@ def test_wording_ignores_hashtags_case_and_punctuation(spark):
     check(spark, text.wording, {"Hello, #x_y WORLD_2!": "hello world 2", "#only #tags": ""})
 
 
+@few_examples
+@given(st.lists(st.text("#aZé霧²_ ,\n🙂\N{COMBINING ACUTE ACCENT}"), min_size=30))
+def test_wording_agrees_with_python(spark, texts):
+    runs = (re.findall(r"[^\W_]+", re.sub(r"#\w+", "", body)) for body in texts)
+    assert evaluate(spark, text.wording, texts) == [" ".join(words).lower() for words in runs]
+
+
+def test_a_very_long_gap_in_a_wording_is_one_space(spark):
+    assert evaluate(spark, text.wording, ["a" + " #tag 🙂," * 100_000 + "b"]) == ["a b"]
+
+
 def test_fingerprints_keep_strings_apart(spark):
     pairs = frame(
         spark, [("a:1", "b"), ("a", "1:b"), ("a:1:b", ""), ("a", "1:b")], "x string, y string"

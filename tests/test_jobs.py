@@ -26,6 +26,7 @@ from feedgauge.sources.database import in_process_table
 from feedgauge.sources.history import History
 from feedgauge.sources.tables import read_parquet
 from tests.support import (
+    CLUSTER_SETTINGS,
     NOW,
     assert_same_rows,
     feed_page,
@@ -37,6 +38,7 @@ from tests.support import (
     read_rows,
     rows_of,
     run_sql,
+    settings,
     write_tables,
 )
 
@@ -213,10 +215,14 @@ def test_a_database_append_that_was_repeated_is_read_once(spark):
         assert rows_of(table.read(spark)) == rows_of(posts)
 
 
+def highest_per_key(rows):
+    return rows.groupBy("key").agg(F.max("value").alias("value"))
+
+
 def test_a_merged_table_survives_a_stopped_merge_and_compacts(spark, tmp_path):
     schema = "key int, value int"
     log = CommitLog(spark, str(tmp_path), schema)
-    table = MergedTable(log, lambda rows: rows.groupBy("key").agg(F.max("value").alias("value")), 2)
+    table = MergedTable(log, ["key"], highest_per_key, compact_after=2)
     for key, value in [(1, 5), (2, 1), (1, 3), (2, 4)]:
         table.merge(frame(spark, [(key, value)], schema))
     stopping = spark.range(1).selectExpr("1 AS key", "int(raise_error('stopped')) AS value")
@@ -226,6 +232,22 @@ def test_a_merged_table_survives_a_stopped_merge_and_compacts(spark, tmp_path):
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
 
 
+@pytest.mark.parametrize(("changes", "rows_combined"), [({}, 5), (CLUSTER_SETTINGS, 1004)])
+def test_few_changes_leave_the_other_rows_unshuffled(spark, tmp_path, changes, rows_combined):
+    schema, sizes = "key int, value int", []
+
+    def combine(rows):
+        sizes.append(rows.count())
+        return highest_per_key(rows)
+
+    table = MergedTable(CommitLog(spark, str(tmp_path), schema), ["key"], combine)
+    table.merge(frame(spark, [(key, 1) for key in (None, *range(1000))], schema))
+    table.merge(frame(spark, [(None, 2), (0, 0), (-1, 3)], schema))
+    with settings(spark, changes):
+        assert rows_of(table.read()) == [(None, 2), (-1, 3), *((key, 1) for key in range(1000))]
+    assert sizes[-1] == rows_combined
+
+
 def test_merging_captures_again_or_out_of_order_changes_nothing(spark, tmp_path):
     stored = frame(spark, [post(1, text="x", likes=9), post(2, text="y", likes=None)], "posts")
     newer = raw_post("a", 0, text="x", likes="2", theme=None)

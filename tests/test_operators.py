@@ -13,7 +13,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedgauge.operators import ordering, profiling
+from feedgauge.operators import histograms, ordering, profiling
 from feedgauge.operators.components import connected_components
 from feedgauge.operators.cooccurrence import frequent_pairs
 from feedgauge.operators.encoding import MAX_LEVELS, Encoder
@@ -71,6 +71,13 @@ def test_rows_are_numbered_across_slices(spark, as_on_a_cluster, hot_rows):
     assert_same_rows(rows_of(numbered), expected)
 
 
+def test_rows_in_uneven_splits_are_numbered_without_gaps(spark):
+    table = spark.range(0, 3000, numPartitions=30).where("id < 1000 OR id % 700 = 0")
+    ids, numbers = zip(*rows_of(ordering.number_as_they_lie(table, "number")))
+    assert ids == (*range(1000), 1400, 2100, 2800)
+    assert sorted(numbers) == list(range(len(ids)))
+
+
 def test_a_hot_key_is_cut_into_slices(spark, as_on_a_cluster, hot_rows):
     table = frame(spark, hot_rows, "key string, position int, value int")
     assert largest_partition_share(ordering.sort_into_slices(table, ["key"], ["position"])) < 0.25
@@ -191,6 +198,13 @@ def test_numeric_summaries_agree_with_numpy(spark):
     assert_same_rows(rows_of(summary), expected)
 
 
+def test_a_value_per_row_is_ranked_by_many_tasks(spark, as_on_a_cluster):
+    table = spark.range(-20_000, 20_000).withColumn("key", F.lit(None).cast("int"))
+    counts = histograms.wide_histogram(table, ["key"], "id")
+    assert rows_of(counts, "value", "rows_so_far") == [(i - 20_000, i + 1) for i in range(40_000)]
+    assert largest_partition_share(counts.where("rows_so_far > 0")) < 0.25
+
+
 def test_category_summaries_break_ties_by_code_point(spark):
     rows = [("a", None), ("B", None), ("a", None), ("B", None), *[(None, None)] * 3]
     summary = profiling.describe_categories(frame(spark, rows, "x string, y string"), ["x", "y"])

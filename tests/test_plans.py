@@ -48,11 +48,23 @@ def test_only_the_needed_columns_are_read(spark, small_dir, plan_of, name, neede
     assert columns_read(plan_of(QUERIES[name](spark, small_dir))) == needed
 
 
+@pytest.mark.parametrize("name", ["describe_numeric", "cohort_themes"])
+def test_counts_that_are_used_twice_are_taken_once(spark, small_dir, plan_of, name):
+    result = QUERIES[name](spark, small_dir)
+    result.collect()
+    executed, _, _ = plan_of(result).partition("== Initial Plan ==")
+    assert executed.count("Scan parquet") == 1
+
+
 def test_the_theme_filter_reaches_the_scan(spark, small_dir, plan_of):
     pushed = re.search(r"PushedFilters: (.*)", plan_of(QUERIES["viral_posts"](spark, small_dir)))[1]
     assert "EqualTo(theme,hackathonsport)" in pushed
 
 
+def test_the_preview_asks_the_scan_for_its_ids(spark, small_dir, plan_of):
+    assert "PushedFilters: [In(id" in plan_of(QUERIES["ordered_preview"](spark, small_dir))
+
+
 def test_top_hashtags_are_trimmed_before_their_last_shuffle(spark, small_dir, plan_of):
     assert re.search(
         r"row_number\(\), 15, Partial", plan_of(QUERIES["top_hashtags"](spark, small_dir))
