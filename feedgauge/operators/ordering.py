@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.numbers import constants
-from feedgauge.runtime import materialize, with_few_tasks
+from feedgauge.runtime import materialize, materialize_table, with_few_tasks
 
 _SLICE = "_slice"
 _PLACE = "_place"
@@ -55,7 +55,8 @@ def with_number(sliced: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     if keys:
         through = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(_SLICE))
         shifts = parts.withColumn(_CARRY, through - F.col("_rows") - F.col("_first"))
-        shifted = _join_carry(sliced, shifts, keys)
+        # Once it knows their true size, Spark can join few shifts without shuffling the rows.
+        shifted = _join_carry(sliced, materialize_table(shifts), keys)
     else:
         shifted = sliced.withColumn(_CARRY, _table_shifts(parts)[F.col(_SLICE)])
     return shifted.withColumn(name, F.col(_PLACE) + F.col(_CARRY)).drop(_SLICE, _PLACE, _CARRY)

@@ -77,13 +77,18 @@ def _embed(vectors: np.ndarray) -> np.ndarray:
     affinity = _affinities(vectors).astype(np.float32)
     directions, lengths, _ = np.linalg.svd(vectors - vectors.mean(axis=0), full_matrices=False)
     places = (directions[:, :2] * lengths[:2] / lengths[0]).astype(np.float32)
-    step = np.zeros_like(places)
+    step, ones = np.zeros_like(places), np.ones(count, np.float32)
     for iteration in range(_ITERATIONS):
         exaggeration = 4 if iteration < _EXAGGERATED_ITERATIONS else 1
-        x, y = places.T
-        closeness = 1 / (1 + np.square(x[:, None] - x) + np.square(y[:, None] - y))
-        pull = (exaggeration * affinity - closeness / (closeness.sum() - count)) * closeness
-        gradient = pull.sum(axis=1, keepdims=True) * places - pull @ places
+        # One matrix product gives 1 plus the squared distance of every pair.
+        norms = squared_norms(places)
+        extended = np.column_stack([places, ones, norms])
+        closeness = np.reciprocal(np.column_stack([-2 * places, norms + 1, ones]) @ extended.T)
+        pull = closeness * (-1 / (exaggeration * (ones @ closeness @ ones - count)))
+        pull += affinity
+        pull *= closeness
+        sums = pull @ extended
+        gradient = exaggeration * (sums[:, [2]] * places - sums[:, :2])
         step = 0.8 * step - count / exaggeration * gradient
         places = places + step
     return (places - places.mean(axis=0)).astype(np.float64)
