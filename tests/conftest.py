@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
+        # One test takes the shuffle files away more often than Spark would put up with.
+        "spark.stage.maxConsecutiveAttempts": "12",
         # A zone with daylight saving shows up any time that is passed through the zone.
         "spark.sql.session.timeZone": "Europe/Paris",
     }
