@@ -18,14 +18,18 @@ _SHARE_LABEL = "republication|share"
 _AGE_SEPARATOR = "•"
 
 
-def read_containers(pages: DataFrame) -> DataFrame:
-    """Give one row per post container of every page row, with all that it shows.
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Reduce each page row's markup to the raw fields of its post containers."""
+    return with_post_containers(pages.select("page_id", "batch", "theme", "captured_at", "html"))
+
+
+def read_containers(parsed: DataFrame) -> DataFrame:
+    """Give one row per post container of every parsed page, with all that it shows.
 
     ``is_post`` is false for a container whose author has no link to follow. Such a container is
     not collected, but it keeps its place in ``post_pos``.
     """
-    found = with_post_containers(pages.select("page_id", "batch", "theme", "captured_at", "html"))
-    rows = found.select("*", F.posexplode("containers").alias("post_pos", "raw"))
+    rows = parsed.select("*", F.posexplode("containers").alias("post_pos", "raw"))
     raw = F.col("raw")
     labels = F.transform(raw["labels"], lambda label: F.lower(label))
     about_comments = F.filter(labels, lambda label: label.rlike(_COMMENT_LABEL))
@@ -53,11 +57,11 @@ def read_containers(pages: DataFrame) -> DataFrame:
 
 
 def extract_containers(pages: DataFrame) -> DataFrame:
-    """Like ``read_containers``, but a page that was delivered twice counts once.
+    """Parse pages and read their containers; a page that was delivered twice counts once.
 
     Repeats are dropped after parsing, so that the posts are shuffled and not the much larger pages.
     """
-    return read_containers(pages).dropDuplicates(list(POST_KEY))
+    return read_containers(parse_pages(pages)).dropDuplicates(list(POST_KEY))
 
 
 def extract_posts(pages: DataFrame) -> DataFrame:

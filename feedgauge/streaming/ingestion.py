@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.numbers import to_count
-from feedgauge.plans.extraction import POST_KEY, read_containers
+from feedgauge.plans.extraction import POST_KEY, parse_pages, read_containers
 from feedgauge.plans.kpi_tables import Tables, run_kpis
 from feedgauge.plans.loading import DELIVERY_KEY, delivered_once
 from feedgauge.plans.transform import run_transform
@@ -50,9 +50,9 @@ def run_incremental_refresh(
 def run_page_extraction(feed_pages: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Append the typed posts of each arriving page to a table, and return the table.
 
-    The state holds one id per page. Repeats are dropped before parsing, which is the costly step.
+    The state holds one id per page. Pages are parsed first, so that no markup is shuffled.
     """
-    posts = read_containers(drop_repeats(feed_pages, ["page_id"])).where("is_post")
+    posts = read_containers(drop_repeats(parse_pages(feed_pages), ["page_id"])).where("is_post")
     counters = (to_count(F.col(name)).alias(name) for name in REACTIONS)
     typed = posts.select(*POST_KEY, "theme", "author", "author_link", "text", "date", *counters)
     catch_up(typed.writeStream.format("parquet").option("path", output), checkpoint)
