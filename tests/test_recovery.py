@@ -1,6 +1,7 @@
 """Results stay the same when the shuffle files of a running job are lost, as with an executor."""
 
 from concurrent.futures import ThreadPoolExecutor, wait
+from types import SimpleNamespace
 
 import pytest
 
@@ -19,28 +20,41 @@ AT_RISK = (
     "stream_ingest_posts",
     "stream_theme_activity",
 )
-SECONDS_BETWEEN_LOSSES = 4
+LATER_LOSSES = 8
+
+
+def has_retried_stage(tracker, job_ids):
+    jobs = filter(None, map(tracker.getJobInfo, job_ids))
+    stages = filter(None, (tracker.getStageInfo(key) for job in jobs for key in job.stageIds))
+    return any(stage.currentAttemptId > 0 for stage in stages)
 
 
 @pytest.fixture(scope="module")
 def despite_losses(spark, sample_dir):
+    """Lose the files in quick succession until that fails a running stage, then now and again."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker = spark.sparkContext.statusTracker()
+    earlier_jobs = set(tracker.getJobIdsForGroup())
+
+    def lose_files_after(seconds):
+        wait([running], seconds)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
     with settings(spark, CLUSTER_SETTINGS), ThreadPoolExecutor(1) as pool:
-        running = pool.submit(run_side_by_side, spark, sample_dir, AT_RISK)
-        for _ in range(10):
-            if wait([running], SECONDS_BETWEEN_LOSSES).not_done:
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        return running.result()
+        running, retried = pool.submit(run_side_by_side, spark, sample_dir, AT_RISK), False
+        while not (retried or running.done()):
+            lose_files_after(0.2)
+            retried = has_retried_stage(tracker, set(tracker.getJobIdsForGroup()) - earlier_jobs)
+        for _ in range(LATER_LOSSES):
+            lose_files_after(2)
+        return SimpleNamespace(outcomes=running.result(), retried=retried)
 
 
 @pytest.mark.parametrize("name", AT_RISK)
 def test_lost_shuffle_files_change_no_result(despite_losses, sample_dir, name):
-    _, rows = despite_losses[name].result()
+    _, rows = despite_losses.outcomes[name].result()
     assert_same_rows(rows, run_sql(sample_dir, STATEMENTS[name])[1])
 
 
-def test_the_losses_made_stages_run_again(spark, despite_losses):
-    tracker = spark.sparkContext.statusTracker()
-    jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup()))
-    stages = filter(None, (tracker.getStageInfo(key) for job in jobs for key in job.stageIds))
-    assert any(stage.currentAttemptId > 0 for stage in stages)
+def test_the_losses_made_stages_run_again(despite_losses):
+    assert despite_losses.retried
