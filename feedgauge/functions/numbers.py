@@ -58,4 +58,5 @@ def power_of_ten_below(value: Column) -> Column:
 
 def constants(numbers: Iterable[float], kind: str = "double") -> Column:
     """A constant array, passed as one string because a call per element would be slow."""
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")
+    listed = ",".join(map(str, numbers))
+    return (F.split(F.lit(listed), ",") if listed else F.array()).cast(f"array<{kind}>")

@@ -27,6 +27,20 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return _components(materialize(edges.toDF("node", "other")), edges_per_task, step=0)
 
 
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: each node's least connected node, given ``root`` so far and more edges.
+
+    Roots are hooked onto their least neighbour and paths shortened until no edge joins two trees.
+    """
+    root, left, right = root.copy(), root[left], root[right]
+    while (left != right).any():
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root[root] != root).any():
+            root = root[root]
+        left, right = root[left], root[right]
+    return root
+
+
 def _components(edges: DataFrame, edges_per_task: int, step: int) -> DataFrame:
     if edges.count() <= edges_per_task:
         schema = edges.withColumnRenamed("other", "component").schema
@@ -63,17 +77,11 @@ def _contract(edges: DataFrame, proxies: DataFrame) -> DataFrame:
 
 
 def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook roots onto their least neighbour and shorten paths until no edge joins two trees."""
     received = list(batches)
     if not received:
         return
     ends = pa.Table.from_batches(received).columns
     nodes = pc.unique(pa.chunked_array(ends[0].chunks + ends[1].chunks)).sort()
     left, right = (pc.index_in(end, nodes).to_numpy() for end in ends)
-    root = np.arange(len(nodes))
-    while (left != right).any():
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while (root[root] != root).any():
-            root = root[root]
-        left, right = root[left], root[right]
+    root = merge_roots(np.arange(len(nodes)), left, right)
     yield pa.record_batch({"node": nodes, "component": nodes.take(root)})

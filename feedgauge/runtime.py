@@ -52,7 +52,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_table(frame: DataFrame) -> DataFrame:
+def materialize_table(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, of which a reader scans only what it needs.
 
     Loops need this too. A checkpoint inherits its plan's size estimate and joins multiply those,
@@ -62,7 +62,7 @@ def materialize_table(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, "table")
-    frame.write.mode("errorifexists").parquet(path)
+    frame.write.mode("errorifexists").parquet(path, compression=compression)
     written = spark._jvm.org.apache.hadoop.fs.Path(path)
     written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(frame.schema).parquet(path)
