@@ -92,6 +92,8 @@ def cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[spaces[_BEGINS_NO_SPACE[later[spaces]]]] = True
     is_cut[before_stops[_IS_ALPHANUMERIC[content[before_stops]]] + 1] = True
+    # The last byte of a text has been judged by the first of the next, which is no part of it.
+    is_cut[bounds - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return ragged.to_binary(content, cuts), np.searchsorted(cuts, bounds)
