@@ -34,11 +34,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from feedgauge.llm import files, ragged
+from feedgauge.llm import ragged
 from feedgauge.llm.chunks import ChunkEncoder, as_strings
 from feedgauge.llm.rans import FrequencyTable
 from feedgauge.llm.tasks import portions, share
 from feedgauge.runtime import materialize_table, task_count
+from feedgauge.sources import files
 
 BLOCK_TOKENS = 1 << 21
 

@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedgauge.llm import files
 from feedgauge.llm.zstd_frames import Frame, read_frames, write_frames
 from feedgauge.operators.joins import lookup
 from feedgauge.runtime import materialize_table
+from feedgauge.sources import files
 
 MIN_REVISIT_BYTES = 100
 MAX_RECORD_BYTES = 1 << 30
