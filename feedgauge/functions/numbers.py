@@ -12,6 +12,9 @@ _DECIMAL = r"\A *+([+-]?)(?=\.?[0-9])([0-9]*+)(?:\.([0-9]*+))?(?:[eE]([+-]?[0-9]
 _SMALL_INTEGER = r"\A[0-9]{1,18}\z"
 _BIGINT_DIGITS = 19
 
+# A type in which no sum of counters overflows.
+WIDE = "decimal(38, 0)"
+
 # A number in groups, followed by the French or the English word for follower.
 _FOLLOWER_CAPTION = r"([0-9](?:[0-9 ,]*[0-9])?)\p{IsWhite_Space}*(?:abonné|follower)"
 _NO_BREAK_SPACES = "\N{NARROW NO-BREAK SPACE}\N{NO-BREAK SPACE}"
@@ -44,6 +47,12 @@ def zero_if_null(counter: Column) -> Column:
     return F.coalesce(counter, F.lit(0))
 
 
+def saturated(total: Column) -> Column:
+    """A wide total as a counter. One beyond the range of ``bigint`` stays at that end of it."""
+    end = F.when(total > 0, 2**63 - 1).when(total < 0, -(2**63))
+    return F.coalesce(total.try_cast("bigint"), end)
+
+
 def follower_count(caption: Column) -> Column:
     """The count in a caption such as ``1,234 followers``; null if it states none."""
     number = F.regexp_extract(F.translate(caption, _NO_BREAK_SPACES, ""), _FOLLOWER_CAPTION, 1)

@@ -23,8 +23,8 @@ def filter_totals(prepared: DataFrame) -> DataFrame:
     link = F.col("author_link")
     cells = prepared.groupBy(F.when(is_known(link), link).alias("author"), *FILTERS).agg(
         F.count("*").alias("posts"),
-        F.sum("engagement_total").alias("engagement"),
-        F.sum("shares").alias("shares"),
+        F.sum(F.col("engagement_total").cast("double")).alias("engagement"),
+        F.sum(F.col("shares").cast("double")).alias("shares"),
     )
     sizes = range(len(FILTERS) + 1)
     subsets = [",".join(subset) for size in sizes for subset in combinations(FILTERS, size)]

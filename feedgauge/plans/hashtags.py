@@ -158,4 +158,5 @@ def estimate_heavy_hashtags(posts: DataFrame, heavy_share: float = HEAVY_SHARE)
 
 def _pairs(posts: DataFrame, min_shared: int, min_overlap: Fraction = Fraction(0)) -> DataFrame:
     tags = distinct_hashtags(F.col("text")).alias("items")
-    return frequent_pairs(posts.select(tags, engagement().alias("value")), min_shared, min_overlap)
+    value = engagement().cast("double").alias("value")
+    return frequent_pairs(posts.select(tags, value), min_shared, min_overlap)

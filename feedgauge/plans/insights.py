@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.aggregates import joined_in_order, true_share
-from feedgauge.functions.numbers import power_of_ten_below
+from feedgauge.functions.numbers import WIDE, power_of_ten_below, saturated
 from feedgauge.functions.text import distinct_hashtags, is_known
 from feedgauge.operators import histograms
 from feedgauge.operators.joins import lookup
@@ -86,7 +86,7 @@ def author_performance(enriched: DataFrame) -> DataFrame:
     authors = by_engagement.groupBy("author_link").agg(
         histograms.count().alias("n_posts"),
         F.sum("viral").alias("n_viral"),
-        F.sum(F.col("value") * F.col("rows")).alias("total_engagement"),
+        saturated(F.sum(F.col("value").cast(WIDE) * F.col("rows"))).alias("total_engagement"),
         histograms.median().alias("median_engagement"),
         F.max_by("first_id", "value").alias("best_post_id"),
         F.max_by("followers", "last_id").alias("followers"),
@@ -97,11 +97,15 @@ def author_performance(enriched: DataFrame) -> DataFrame:
     return ranked.select(*authors.columns, "rank")
 
 
+def length_band() -> Column:
+    """A post's length rounded down to a multiple of 50, with one band for all from 300 on."""
+    length = F.col("text_length")
+    return F.least(length - length % _LENGTH_BAND, F.lit(_LAST_LENGTH_BAND)).cast("int")
+
+
 def audience_length_grid(enriched: DataFrame) -> DataFrame:
     """Give virality and engagement per band of audience size and of text length."""
-    length = F.col("text_length")
-    length_band = F.least(length - length % _LENGTH_BAND, F.lit(_LAST_LENGTH_BAND)).cast("int")
-    bands = {"follower_band": power_of_ten_below(F.col("followers")), "length_band": length_band}
+    bands = {"follower_band": power_of_ten_below(F.col("followers")), "length_band": length_band()}
     viral = F.count_if("is_viral").alias("viral")
     return (
         histograms.histogram(enriched.withColumns(bands), list(bands), "engagement_total", viral)

@@ -13,7 +13,7 @@ from feedgauge.functions.text import fingerprint, is_identifiable, wording
 from feedgauge.operators.joins import lookup
 from feedgauge.plans.loading import type_posts
 from feedgauge.plans.transform import engagement, fill_counters
-from feedgauge.runtime import materialize, spread
+from feedgauge.runtime import materialize, materialize_table, spread
 from feedgauge.schemas import REACTIONS
 from feedgauge.sources.commits import CommitLog, MergedTable
 
@@ -69,7 +69,7 @@ def without_repeats(posts: DataFrame) -> DataFrame:
     )
     compared = lookup(captures, repeated, ["post"], spread_by=["id"], how="inner")
     superseded = compared.where(F.col("id") < F.col("last_id")).select("id")
-    return lookup(posts, superseded, ["id"], spread_by=["id"], how="left_anti")
+    return posts.join(materialize_table(superseded), "id", "left_anti")
 
 
 def engagement_growth(posts: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ def best_slots(enriched: DataFrame, cohort: str = VIRAL) -> DataFrame:
         .groupBy(*_COHORT_SLOT, "theme")
         .agg(
             F.count("*").alias("posts"),
-            F.sum("engagement_total").alias("engagement"),
-            F.sum("shares").alias("shares"),
+            F.sum(F.col("engagement_total").cast("double")).alias("engagement"),
+            F.sum(F.col("shares").cast("double")).alias("shares"),
         )
     )
     slots = by_theme.groupBy(*_COHORT_SLOT).agg(

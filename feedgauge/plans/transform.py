@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import day_of_week, time_of_day
-from feedgauge.functions.numbers import zero_if_null
+from feedgauge.functions.numbers import WIDE, saturated, zero_if_null
 from feedgauge.functions.text import hashtags, text_length
 from feedgauge.operators.ordering import top_k
 from feedgauge.operators.quantiles import nearest_rank_quantiles
 from feedgauge.runtime import with_few_tasks
 from feedgauge.schemas import COUNTERS, ENRICHED_POSTS, REACTIONS
-from feedgauge.settings import CAPPED, HIGH_ENGAGEMENT, LOW_ENGAGEMENT, AnalysisRules
+from feedgauge.settings import CAPPED, HIGH_ENGAGEMENT, LOW_ENGAGEMENT, UNCAPPED, AnalysisRules
 from feedgauge.sources.tables import save_table
 
 
@@ -29,9 +29,10 @@ class Thresholds(NamedTuple):
 
 
 def engagement() -> Column:
-    """The sum of a post's likes, comments and shares, with unknown ones as 0."""
+    """The sum of a post's likes, comments and shares, with unknown ones as 0. It saturates."""
     likes, comments, shares = (zero_if_null(F.col(name)) for name in REACTIONS)
-    return likes + comments + shares
+    beyond_range = saturated(likes.cast(WIDE) + comments + shares)
+    return F.coalesce(F.try_add(F.try_add(likes, comments), shares), beyond_range, F.lit(0))
 
 
 def has_analysed_theme(rules: AnalysisRules) -> Column:
@@ -127,7 +128,7 @@ def reaches(measure: str, threshold: int | None) -> Column:
     return F.lit(False) if threshold is None else F.col(measure) >= threshold
 
 
-def enrich(posts: DataFrame, rules: AnalysisRules = CAPPED) -> DataFrame:
+def enrich(posts: DataFrame, rules: AnalysisRules = UNCAPPED) -> DataFrame:
     """Prepare the posts and flag them by their own thresholds.
 
     The thresholds enter the plan as constants, so a filter on a cohort costs no join.
@@ -136,7 +137,7 @@ def enrich(posts: DataFrame, rules: AnalysisRules = CAPPED) -> DataFrame:
     return flag_cohorts(prepared, fit_thresholds(prepared, rules.quantile))
 
 
-def run_transform(posts: DataFrame, output: str, rules: AnalysisRules = CAPPED) -> DataFrame:
+def run_transform(posts: DataFrame, output: str, rules: AnalysisRules = UNCAPPED) -> DataFrame:
     """Write the enriched table in place of the earlier one, and return it."""
     return save_table(enrich(posts, rules).select(*ENRICHED_POSTS.names), output)
 

@@ -8,13 +8,14 @@ from feedgauge.plans import cohorts, drift, sentiment, transform
 from feedgauge.plans.loading import delivered_once
 from feedgauge.queries.inputs import enriched_posts, prepared_posts, stored_posts
 from feedgauge.runtime import scratch_folder
-from feedgauge.settings import UNCAPPED
+from feedgauge.settings import CAPPED, UNCAPPED
 from feedgauge.sources.tables import read_input
 
 
 def transform_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the transformation job: clean, cap the dominant theme, derive features, flag and save."""
-    return transform.run_transform(stored_posts(spark, data_dir), scratch_folder(spark, "enriched"))
+    output = scratch_folder(spark, "enriched")
+    return transform.run_transform(stored_posts(spark, data_dir), output, CAPPED)
 
 
 def post_features(spark: SparkSession, data_dir: str) -> DataFrame:

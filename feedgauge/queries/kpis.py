@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedgauge.plans import daily, dashboard, kpi_tables, kpis, recaptures, slots, transform
 from feedgauge.queries.features import transform_posts
 from feedgauge.queries.inputs import collection_inputs, enriched_posts, prepared_posts, stored_posts
-from feedgauge.runtime import scratch_folder
+from feedgauge.runtime import materialize_table, scratch_folder
+from feedgauge.settings import CAPPED
 from feedgauge.sources.history import History
 
 
@@ -84,9 +85,9 @@ def kpi_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpis_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every figure of ``kpi_suite`` with each post counted once, however often it was captured."""
+    """Every KPI figure over all posts, each counted once however often it was captured."""
     output = scratch_folder(spark, "kpis-without-repeats")
-    posts = recaptures.without_repeats(stored_posts(spark, data_dir))
+    posts = materialize_table(recaptures.without_repeats(stored_posts(spark, data_dir)))
     enriched = transform.run_transform(posts, f"{output}/enriched")
     return kpi_tables.as_measurements(kpi_tables.run_kpis(enriched, f"{output}/kpis"))
 
@@ -108,7 +109,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "daily")
     history = History(spark, f"{output}/history")
     history.start_from(stored_posts(spark, data_dir))
-    tables = daily.run_daily_refresh(*collection_inputs(spark, data_dir), history, output)
+    tables = daily.run_daily_refresh(*collection_inputs(spark, data_dir), history, output, CAPPED)
     return kpi_tables.as_measurements(tables)
 
 

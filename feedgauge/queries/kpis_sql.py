@@ -131,7 +131,7 @@ KPI_CSV_EXPORT = KPI_SUITE
 _LAST_CAPTURES = f"""(
     FROM posts
     QUALIFY ({IDENTIFIABLE}) IS NOT TRUE OR id = max(id) OVER (PARTITION BY author_link, text))"""
-KPIS_WITHOUT_REPEATS = f"{enrichment(_LAST_CAPTURES, cap=220)} {_ALL_FIGURES}"
+KPIS_WITHOUT_REPEATS = f"{enrichment(_LAST_CAPTURES)} {_ALL_FIGURES}"
 
 _WHOLE_HISTORY = f"(SELECT * FROM posts UNION ALL BY NAME SELECT * FROM {DELIVERED_POSTS})"
 KPI_SUITE_AFTER_LOADING = f"{enrichment(_WHOLE_HISTORY)} {_ALL_FIGURES}"

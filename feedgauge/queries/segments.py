@@ -9,6 +9,7 @@ from feedgauge.plans import hashtags, segment_model, segmentation, transform
 from feedgauge.plans.segmentation import LABELS, MEASURES, FeatureSpace
 from feedgauge.queries.inputs import stored_posts
 from feedgauge.runtime import scratch_folder
+from feedgauge.settings import CAPPED
 from feedgauge.sources.tables import read_input
 
 
@@ -45,7 +46,7 @@ def density_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the segmentation job: save every post with its features and its cluster."""
-    enriched = transform.enrich(stored_posts(spark, data_dir))
+    enriched = transform.enrich(stored_posts(spark, data_dir), CAPPED)
     return segmentation.run_segmentation(enriched, scratch_folder(spark, "segments"))
 
 
@@ -79,7 +80,7 @@ def cluster_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five hashtags that most set each segment apart, from which it can be given a name."""
-    enriched = transform.enrich(stored_posts(spark, data_dir))
+    enriched = transform.enrich(stored_posts(spark, data_dir), CAPPED)
     clustered = segmentation.cluster_points(FeatureSpace.of(enriched))
     posts = segmentation.with_clusters(enriched.select("id", "hashtags"), clustered)
     return hashtags.distinctive_hashtags(posts, "cluster")
@@ -98,9 +99,9 @@ def cluster_neighbor_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a segmentation of the stored posts, and place the collected posts in it."""
     saved = scratch_folder(spark, "segment-model")
-    segment_model.run_segment_fit(stored_posts(spark, data_dir), saved)
+    segment_model.run_segment_fit(stored_posts(spark, data_dir), saved, CAPPED)
     return segment_model.assign_segments(read_input(spark, data_dir, "raw_posts"), saved)
 
 
 def _space(spark: SparkSession, data_dir: str) -> FeatureSpace:
-    return FeatureSpace.of(transform.enrich(stored_posts(spark, data_dir)))
+    return FeatureSpace.of(transform.enrich(stored_posts(spark, data_dir), CAPPED))

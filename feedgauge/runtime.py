@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _CONCURRENT_JOBS = 12
+_BYTES_PER_LONG_TASK = 4 << 30
+_MAX_PARTITIONS = 2**31 - 1
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -87,8 +89,12 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def with_few_tasks(scan: DataFrame) -> DataFrame:
-    """Let each task read many splits, ahead of a sketch or top-k whose parts one task merges."""
-    return scan.coalesce(task_count(scan))
+    """Let each task read many splits, ahead of a sketch or top-k whose parts one task merges.
+
+    A task gets a few gigabytes at most, so that a retry or a straggler costs little.
+    """
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan.coalesce(min(max(task_count(scan), size // _BYTES_PER_LONG_TASK), _MAX_PARTITIONS))
 
 
 def run_concurrently(

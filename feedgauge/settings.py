@@ -40,7 +40,7 @@ class AnalysisRules:
     theme_aliases: Mapping[str, str] = field(default_factory=THEME_ALIASES.copy)
     excluded_themes: tuple[str, ...] = ("hackathonsport",)
     capped_theme: str = "IA"
-    cap: int | None = 220
+    cap: int | None = None
     seed: int = 42
     quantile: float = 0.9
 
@@ -59,6 +59,6 @@ class Density:
     min_samples: int = 28
 
 
-CAPPED = AnalysisRules()
-UNCAPPED = AnalysisRules(cap=None)
+UNCAPPED = AnalysisRules()
+CAPPED = AnalysisRules(cap=220)
 DEFAULT_DENSITY = Density()
