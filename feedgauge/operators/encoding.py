@@ -1,107 +1,144 @@
-"""Rows as points: one-hot encoding and z-scores."""
+"""Rows as points: one-hot encoding and z-scores, for categories with any number of levels."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedgauge.functions.aggregates import varies
 from feedgauge.functions.numbers import constants
+from feedgauge.operators.joins import lookup
+from feedgauge.operators.ordering import number_rows
+from feedgauge.operators.spatial.metric import CODE_STEP, Metric
 
-# Every level is a coordinate of every point, so a column such as a name must not slip in.
-MAX_LEVELS = 2_000
+# So many levels enter a plan as constants. More stay a table and are joined, to the same effect.
+FEW_LEVELS = 128
 
 
-class Feature(NamedTuple):
-    """One coordinate: a column's value or, given a ``level``, whether the column has it."""
+class Scale(NamedTuple):
+    """A numeric column with its mean and population deviation."""
 
     column: str
-    level: str | None
     mean: float
     deviation: float
 
-    @property
-    def name(self) -> str:
-        """The column's name, followed by the level if there is one."""
-        return self.column if self.level is None else f"{self.column}_{self.level}"
-
-    def value(self) -> Column:
-        """The unscaled coordinate. A null or unseen level sets none of its column's indicators."""
-        column = F.col(self.column)
-        chosen = column if self.level is None else column.cast("string").eqNullSafe(self.level)
-        return chosen.cast("bigint")
+    def z(self) -> Column:
+        """The column's z-score; 0 if it was constant when it was fitted."""
+        value = F.col(self.column).cast("bigint")
+        return (value - self.mean) / self.deviation if self.deviation else F.lit(0.0)
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """The features of a table, with their means and population deviations.
+    """What standardises a table of ``n_rows``, by population deviations.
 
     MLlib's scaler divides by the sample deviation, which would shift every distance against a
     fixed clustering radius.
+
+    Attributes:
+        scales: Those of the numeric columns.
+        first_levels: Each category's first level in code-point order, which has no indicator.
+        levels: The ``column``, ``level``, number of ``rows`` and ``code`` (from 1) of each level.
     """
 
-    features: tuple[Feature, ...]
+    n_rows: int
+    scales: tuple[Scale, ...]
+    first_levels: dict[str, str | None]
+    levels: DataFrame
 
     @classmethod
     def fit(cls, frame: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> Encoder:
-        """Fit to non-null integer or boolean ``numbers``, and to ``categories`` that may be null.
-
-        A category gives one indicator per level, except its first in code-point order.
-        """
-        integers = frame.select(*(F.col(name).cast("bigint") for name in numbers))
-        moments = [
-            F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in numbers
-        ]
-        count, *fitted = integers.agg(F.count("*"), *moments).first()
-        scaled = [
-            Feature(name, None, mean or 0.0, deviation or 0.0)
+        """Fit to non-null integer or boolean ``numbers``, and to ``categories`` that may be null."""
+        kinds = dict.fromkeys(numbers, "bigint") | dict.fromkeys(categories, "string")
+        typed = frame.select(*(F.col(name).cast(kind) for name, kind in kinds.items()))
+        moments = (F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in numbers)
+        n_rows, fitted, firsts = typed.agg(
+            F.count("*"), F.array(*moments), F.array(*map(F.min, categories))
+        ).first()
+        scales = tuple(
+            Scale(name, mean or 0.0, deviation or 0.0)
             for name, (mean, deviation) in zip(numbers, fitted)
-        ]
+        )
+        return cls(n_rows, scales, dict(zip(categories, firsts)), _count_levels(typed, categories))
+
+    @property
+    def metric(self) -> Metric:
+        """How the vectors of ``points`` are to be measured."""
+        return Metric(len(self.first_levels))
 
-        levels = _count_levels(frame, categories)
-        indicators = [
-            Feature(name, level, rows / count, math.sqrt(rows * (count - rows)) / count)
-            for name in categories
-            for level, rows in levels[name][1:]
-        ]
-        # Indicators come first, so that points of one category end up in the same blocks.
-        return cls((*indicators, *scaled))
+    @property
+    def dimensions(self) -> int:
+        """The number of numeric and indicator features."""
+        return len(self.scales) + self._indicators().count()
 
     def points(self, frame: DataFrame, *keys: str) -> DataFrame:
-        """Give each row's ``keys`` and its z-scores as a ``vector``."""
-        vector = F.transform(self._values(), lambda value, index: self._z(value, index))
+        """Give each row's ``keys`` and a ``vector`` with the distances of its z-scores.
+
+        A null or unseen level lies where the first one does, at 0 on all the axes of its category.
+        """
+        codes, lengths = [], []
+        for name, first in self.first_levels.items():
+            frame = self._with_level(frame.withColumn(name, F.col(name).cast("string")), name, keys)
+            has_axis = (F.col(name) != F.lit(first)) & F.col(f"{name}_code").isNotNull()
+            length = 1 / self._deviation(F.col(f"{name}_rows"))
+            codes.append(F.when(has_axis, F.col(f"{name}_code") * float(CODE_STEP)).otherwise(0.0))
+            lengths.append(F.when(has_axis, length).otherwise(0.0))
+        vector = F.array(*codes, *lengths, *(scale.z() for scale in self.scales))
         return frame.select(*keys, vector.alias("vector"))
 
     def cells(self, frame: DataFrame, *keys: str) -> DataFrame:
         """Give one row per input row and ``feature``, with its ``value`` and its ``z`` score."""
-        cells = frame.select(*keys, F.posexplode(self._values()).alias("index", "value"))
-        index, value = F.col("index"), F.col("value")
-        name = F.lit([feature.name for feature in self.features])[index]
-        return cells.select(*keys, name.alias("feature"), value, self._z(value, index).alias("z"))
-
-    def _values(self) -> Column:
-        return F.array(*(feature.value() for feature in self.features))
-
-    def _z(self, value: Column, index: Column) -> Column:
-        """Scale the value of a feature; one that was constant when it was fitted gives 0."""
-        mean = constants(feature.mean for feature in self.features)[index]
-        deviation = constants(feature.deviation for feature in self.features)[index]
-        return F.when(deviation > 0, (value - mean) / deviation).otherwise(0.0)
-
-
-def _count_levels(frame: DataFrame, categories: Sequence[str]) -> dict[str, list[tuple[str, int]]]:
-    """Give the ascending non-null levels of each column, with their numbers of rows."""
-    texts = frame.select(*(F.col(name).cast("string") for name in categories))
+        numeric = [(F.lit(s.column), F.col(s.column).cast("bigint"), s.z()) for s in self.scales]
+        stacked = F.stack(F.lit(len(numeric)), *(part for parts in numeric for part in parts))
+        numbers = frame.select(*keys, stacked.alias("feature", "value", "z"))
+
+        every_code = F.explode(F.sequence(F.lit(0), F.lit(self.levels.count())))
+        asked = frame.select(*keys, *self.first_levels, every_code.alias("code"))
+        own_level = self._by_category({name: F.col(name).cast("string") for name in self.first_levels})
+        value = own_level.eqNullSafe(F.col("level")).cast("bigint")
+        z = (value - F.col("rows") / self.n_rows) / self._deviation(F.col("rows"))
+        indicators = lookup(asked, self._indicators(), ["code"], spread_by=keys, how="inner")
+        return numbers.union(indicators.select(*keys, F.concat_ws("_", "column", "level"), value, z))
+
+    @cached_property
+    def _listed_levels(self) -> list[Row] | None:
+        listed = self.levels.take(FEW_LEVELS + 1)
+        return listed if len(listed) <= FEW_LEVELS else None
+
+    def _with_level(self, frame: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+        """Add the code and the number of rows of each row's level in one category."""
+        added = {"code": f"{name}_code", "rows": f"{name}_rows"}
+        if self._listed_levels is None:
+            own = self.levels.where(F.col("column") == name).select("level", *added)
+            return lookup(frame, own.toDF(name, *added.values()), [name], spread_by=keys)
+        own = [row for row in self._listed_levels if row.column == name]
+        place = F.array_position(F.lit([row.level for row in own]).cast("array<string>"), frame[name])
+        values = {new: constants((row[old] for row in own), "bigint") for old, new in added.items()}
+        return frame.withColumns({new: F.get(values[new], (place - 1).cast("int")) for new in values})
+
+    def _indicators(self) -> DataFrame:
+        firsts = {name: F.lit(first) for name, first in self.first_levels.items()}
+        return self.levels.where(F.col("level") != self._by_category(firsts))
+
+    def _by_category(self, values: dict[str, Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("column") == name, values[name]) for name in values))
+
+    def _deviation(self, rows: Column) -> Column:
+        return F.sqrt(rows.cast("double") * (self.n_rows - rows)) / self.n_rows
+
+
+def _count_levels(texts: DataFrame, categories: Sequence[str]) -> DataFrame:
     values = texts.unpivot([], list(categories), "column", "level").dropna()
-    found = sorted(values.groupBy("column", "level").count().take(MAX_LEVELS + 1))
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{', '.join(categories)} have more than {MAX_LEVELS} levels to encode")
-    return {
-        name: [(level, rows) for column, level, rows in found if column == name]
-        for name in categories
-    }
+    counts = values.groupBy("column", "level").agg(F.count("*").alias("rows"))
+    few = counts.limit(FEW_LEVELS + 1).toArrow()
+    if len(few) > FEW_LEVELS:
+        numbered = number_rows(counts, [], ["column", "level"], "code")
+        return numbered.withColumn("code", F.col("code") + 1)
+    ordered = few.sort_by([("column", "ascending"), ("level", "ascending")])
+    return texts.sparkSession.createDataFrame(ordered.append_column("code", [np.arange(len(few)) + 1]))

@@ -1,6 +1,6 @@
 """Searching, clustering and drawing points.
 
 A table of points has a unique ``id`` and a ``vector`` of doubles, all of one length. Distances
-are Euclidean. Spark partitions and shuffles the points; NumPy does the arithmetic inside a task,
-on blocks of bounded size.
+are Euclidean, and a ``Metric`` says which coordinates stand for categories. Spark partitions and
+shuffles the points; NumPy does the arithmetic inside a task, on blocks of bounded size.
 """

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,9 @@ from feedgauge.operators.joins import Dimension
 from feedgauge.operators.ordering import number_rows
 from feedgauge.operators.spatial.arrays import to_lists, to_matrix
 from feedgauge.operators.spatial.geometry import Boxes, curve_keys, leaves
+from feedgauge.operators.spatial.metric import PLAIN, Metric
 from feedgauge.runtime import materialize, materialize_table, task_count
 
-# With vectors of this length, the default sizes come to a region of 32 MiB and 16 MiB of boxes.
-_SHORT_VECTOR = 64
 _MIN_REGIONS = 8
 _PROBES_PER_CALL = 1024
 # A pass over a sample is worth its fixed cost if there are this many times more points.
@@ -59,16 +58,6 @@ class Sizes:
     first_sample: int = 4096
     sample_growth: int = 256
 
-    def for_dimensions(self, dimensions: int) -> Sizes:
-        """Hold fewer points and boxes at a time if their vectors are long."""
-        factor = math.ceil(dimensions / _SHORT_VECTOR)
-        return replace(
-            self,
-            region_rows=math.ceil(self.region_rows / factor),
-            visit_rows=math.ceil(self.visit_rows / factor),
-            broadcast_boxes=math.ceil(self.broadcast_boxes / factor),
-        )
-
     def sample_shares(self, count: int) -> Iterator[float]:
         """Yield the growing shares of ``count`` points to try before trying them all."""
         size = self.first_sample
@@ -86,7 +75,12 @@ def in_sample(key: str, share: float) -> Column:
 
 
 def cut_into_blocks(
-    points: DataFrame, count: int, work: BlockWork, schema: str, sizes: Sizes
+    points: DataFrame,
+    count: int,
+    work: BlockWork,
+    schema: str,
+    sizes: Sizes,
+    metric: Metric = PLAIN,
 ) -> DataFrame:
     """Cut ``count`` points into blocks and return what ``work`` makes of each.
 
@@ -104,7 +98,11 @@ def cut_into_blocks(
             start += len(rows)
         return pa.concat_tables(results)
 
-    keyed = points.withColumn("curve", F.arrow_udf(curve_keys, "binary")("vector"))
+    @F.arrow_udf("binary")
+    def place_on_curve(vectors: pa.Array) -> pa.Array:
+        return curve_keys(vectors, metric)
+
+    keyed = points.withColumn("curve", place_on_curve("vector"))
     numbered = number_rows(keyed, [], ["curve", "id"], "position").drop("curve")
     for_parallelism = min(_MIN_REGIONS, count // sizes.block_rows)
     regions = max(math.ceil(count / sizes.region_rows), for_parallelism, 1)
@@ -155,10 +153,10 @@ def as_probes(
     )
 
 
-def route(probes: DataFrame, boxes: DataFrame, tag: str, sizes: Sizes) -> DataFrame:
+def route(probes: DataFrame, boxes: DataFrame, tag: str, sizes: Sizes, metric: Metric) -> DataFrame:
     """Copy each probe to every ``block`` whose box is in its reach and whose ``tag`` it wants."""
     tags = [F.col(tag).cast("bigint").alias(name) for name in ("tag_from", "tag_to")]
-    return _route(probes, boxes.select("block", "low", "high", *tags), sizes)
+    return _route(probes, boxes.select("block", "low", "high", *tags), sizes, metric)
 
 
 def visit(
@@ -187,10 +185,10 @@ def visit(
     return hosts.cogroup(guests).applyInArrow(meet_all, schema)
 
 
-def _route(probes: DataFrame, boxes: DataFrame, sizes: Sizes) -> DataFrame:
+def _route(probes: DataFrame, boxes: DataFrame, sizes: Sizes, metric: Metric) -> DataFrame:
     few = boxes.limit(sizes.broadcast_boxes + 1).toArrow()
     if len(few) > sizes.broadcast_boxes:
-        return _route_through_groups(probes, boxes, sizes)
+        return _route_through_groups(probes, boxes, sizes, metric)
     # A broadcast value cannot carry its class along, so it is a plain tuple of arrays.
     shared = probes.sparkSession.sparkContext.broadcast(tuple(Boxes.of(few)))
     first_tag, last_tag = pc.min(few["tag_from"]).as_py(), pc.max(few["tag_to"]).as_py()
@@ -198,25 +196,27 @@ def _route(probes: DataFrame, boxes: DataFrame, sizes: Sizes) -> DataFrame:
 
     @F.arrow_udf("array<bigint>")
     def blocks_in_reach(asking: pa.Array) -> pa.Array:
-        return Boxes(*shared.value).in_reach_of(pa.Table.from_struct_array(asking))
+        return Boxes(*shared.value).in_reach_of(pa.Table.from_struct_array(asking), metric)
 
     asking = F.struct("vector", "reach", "skip_from", "skip_to")
     return probes.where(wants_any).withColumn("block", F.explode(blocks_in_reach(asking)))
 
 
-def _route_through_groups(probes: DataFrame, boxes: DataFrame, sizes: Sizes) -> DataFrame:
+def _route_through_groups(
+    probes: DataFrame, boxes: DataFrame, sizes: Sizes, metric: Metric
+) -> DataFrame:
     """Route to groups of boxes first and from there to the boxes, as in a packed R-tree."""
     children = materialize_table(_group_boxes(materialize(boxes), sizes))
     corners = children.select("block", F.explode(F.array("low", "high")).alias("vector"))
     tags = children.groupBy("block").agg(
         F.min("tag_from").alias("tag_from"), F.max("tag_to").alias("tag_to")
     )
-    at_groups = _route(probes, bounding_boxes(corners).join(tags, "block"), sizes)
+    at_groups = _route(probes, bounding_boxes(corners).join(tags, "block"), sizes, metric)
     columns = probes.columns
 
     def descend(group: pa.Table, asking: pa.Table) -> pa.Table:
         inside = Boxes.of(group.drop_columns("block").rename_columns({"child": "block"}))
-        return asking.select(columns).append_column("block", inside.in_reach_of(asking))
+        return asking.select(columns).append_column("block", inside.in_reach_of(asking, metric))
 
     found = visit(children, at_groups, descend, _plus(probes, block="array<bigint>"), sizes)
     return materialize_table(found).withColumn("block", F.explode("block"))

@@ -26,6 +26,7 @@ from feedgauge.operators.ordering import number_rows
 from feedgauge.operators.spatial import blocks
 from feedgauge.operators.spatial.arrays import to_lists, to_matrix, within
 from feedgauge.operators.spatial.blocks import DEFAULT_SIZES, Sizes
+from feedgauge.operators.spatial.metric import PLAIN, Metric
 from feedgauge.runtime import materialize, materialize_table
 
 NOISE = -1
@@ -35,7 +36,11 @@ _POINT = "id bigint, node bigint, eps double, vector array<double>, block bigint
 
 
 def dbscan(
-    points: DataFrame, radii: Sequence[float], min_samples: int, sizes: Sizes = DEFAULT_SIZES
+    points: DataFrame,
+    radii: Sequence[float],
+    min_samples: int,
+    sizes: Sizes = DEFAULT_SIZES,
+    metric: Metric = PLAIN,
 ) -> DataFrame:
     """Cluster the points once per radius.
 
@@ -53,10 +58,10 @@ def dbscan(
     points = points.select("id", "vector", weight.cast("bigint").alias("weight"))
     count = points.count()
 
-    counted = _count_in_own_block(points, count, radii, sizes)
-    farther = _count_in_other_blocks(counted, min_samples, sizes)
-    nodes = materialize(_split_into_pieces(counted, farther, min_samples))
-    pieces, contacts = _connect_pieces(nodes, count, sizes)
+    counted = _count_in_own_block(points, count, radii, sizes, metric)
+    farther = _count_in_other_blocks(counted, min_samples, sizes, metric)
+    nodes = materialize(_split_into_pieces(counted, farther, min_samples, metric))
+    pieces, contacts = _connect_pieces(nodes, count, sizes, metric)
 
     clusters = _number_clusters(pieces)
     borders = (
@@ -76,7 +81,11 @@ def dbscan(
 
 
 def nearest_cluster(
-    points: DataFrame, core: DataFrame, eps: float, sizes: Sizes = DEFAULT_SIZES
+    points: DataFrame,
+    core: DataFrame,
+    eps: float,
+    sizes: Sizes = DEFAULT_SIZES,
+    metric: Metric = PLAIN,
 ) -> DataFrame:
     """Give new points the lowest ``cluster`` of the ``core`` points within ``eps``, or ``NOISE``.
 
@@ -89,15 +98,16 @@ def nearest_cluster(
     schema = placed.select(*keys, F.col("best").alias("found")).schema.toNullable()
 
     def reached(piece: pa.Table, probes: pa.Table) -> pa.Table:
-        touching = _touching(piece, probes).select(keys)
+        touching = _touching(piece, probes, metric).select(keys)
         return touching.append_column("found", pa.repeat(piece["cluster"][0], len(touching)))
 
-    for pieces in _growing_samples(core.select("id", "vector", "block", "cluster"), sizes):
+    for pieces in _growing_samples(core.select("id", "vector", "block", "cluster"), sizes, metric):
         placed = materialize_table(placed)
         probes = blocks.as_probes(
             placed, *keys, reach=F.lit(float(eps)), skip=(F.col("best"), F.lit(_NO_CLUSTER))
         )
-        routed = blocks.route(probes, blocks.bounding_boxes(pieces, "cluster"), "cluster", sizes)
+        boxes = blocks.bounding_boxes(pieces, "cluster")
+        routed = blocks.route(probes, boxes, "cluster", sizes, metric)
         found = blocks.visit(pieces.drop("id"), routed, reached, schema, sizes)
         lowest = found.groupBy(*keys).agg(F.min("found").alias("found"))
         placed = placed.join(lowest, keys, "left").withColumn("best", F.least("best", "found"))
@@ -108,7 +118,7 @@ def nearest_cluster(
 
 
 def _count_in_own_block(
-    points: DataFrame, count: int, radii: Sequence[float], sizes: Sizes
+    points: DataFrame, count: int, radii: Sequence[float], sizes: Sizes, metric: Metric
 ) -> DataFrame:
     """Make one *node* per point and radius, with the weight that lies ``near`` it in its block.
 
@@ -119,6 +129,7 @@ def _count_in_own_block(
 
     def count_neighbors(block: pa.Table, start: int) -> pa.Table:
         vectors, size = to_matrix(block["vector"]), len(block)
+        spelled = metric.spelled_out(block, block)
         return pa.concat_tables(
             pa.table(
                 {
@@ -128,21 +139,24 @@ def _count_in_own_block(
                     "vector": to_lists(np.column_stack([vectors, np.full(size, layer * spacing)])),
                     "block": np.full(size, layer * count + start),
                     "weight": block["weight"],
-                    "near": _weigh(within(vectors, vectors, eps), block),
+                    "near": _weigh(within(*spelled, eps), block),
                 }
             )
             for layer, eps in enumerate(radii)
         )
 
     schema = f"{_POINT}, weight bigint, near bigint"
-    return materialize(blocks.cut_into_blocks(points, count, count_neighbors, schema, sizes))
+    nodes = blocks.cut_into_blocks(points, count, count_neighbors, schema, sizes, metric)
+    return materialize(nodes)
 
 
-def _count_in_other_blocks(nodes: DataFrame, min_samples: int, sizes: Sizes) -> DataFrame:
+def _count_in_other_blocks(
+    nodes: DataFrame, min_samples: int, sizes: Sizes, metric: Metric
+) -> DataFrame:
     """Give the weight that lies ``farther`` off for the nodes that are not yet known to be core."""
 
     def count_neighbors(block: pa.Table, probes: pa.Table) -> pa.Table:
-        found = _weigh(_pairs_in_reach(block, probes), block)
+        found = _weigh(_pairs_in_reach(block, probes, metric), block)
         counts = pa.table({"block": probes["home"], "node": probes["node"], "farther": found})
         return counts.filter(found > 0)
 
@@ -154,14 +168,16 @@ def _count_in_other_blocks(nodes: DataFrame, min_samples: int, sizes: Sizes) ->
         reach=F.col("eps"),
         skip=(home, home),
     )
-    routed = blocks.route(undecided, blocks.bounding_boxes(nodes), "block", sizes)
+    routed = blocks.route(undecided, blocks.bounding_boxes(nodes), "block", sizes, metric)
     members = nodes.select("block", "vector", "weight")
     schema = "block bigint, node bigint, farther bigint"
     counts = blocks.visit(members, routed, count_neighbors, schema, sizes)
     return counts.groupBy("block", "node").agg(F.sum("farther").alias("farther"))
 
 
-def _split_into_pieces(nodes: DataFrame, farther: DataFrame, min_samples: int) -> DataFrame:
+def _split_into_pieces(
+    nodes: DataFrame, farther: DataFrame, min_samples: int, metric: Metric
+) -> DataFrame:
     """Tell whether each node ``is_core``, and make every piece a block, named after its first node.
 
     The other nodes are a block each.
@@ -169,7 +185,7 @@ def _split_into_pieces(nodes: DataFrame, farther: DataFrame, min_samples: int) -
 
     def split(block: pa.Table, found: pa.Table) -> pa.Table:
         block = block.sort_by("node")
-        vectors, eps = to_matrix(block["vector"]), block["eps"][0].as_py()
+        (vectors, _), eps = metric.spelled_out(block, block), block["eps"][0].as_py()
         names, near = (block[column].to_numpy().copy() for column in ("node", "near"))
         near[names.searchsorted(found["node"].to_numpy())] += found["farther"].to_numpy()
         is_core = near >= min_samples
@@ -193,25 +209,33 @@ def _split_into_pieces(nodes: DataFrame, farther: DataFrame, min_samples: int) -
     return members.cogroup(counts).applyInArrow(split, f"{_POINT}, is_core boolean")
 
 
-def _connect_pieces(nodes: DataFrame, count: int, sizes: Sizes) -> tuple[DataFrame, DataFrame]:
+def _connect_pieces(
+    nodes: DataFrame, count: int, sizes: Sizes, metric: Metric
+) -> tuple[DataFrame, DataFrame]:
     """Return the pieces with the ``label`` of their cluster, and the contacts of the full pass."""
     block, label, core = F.col("block"), F.col("label"), nodes.where("is_core")
     pieces = materialize(blocks.bounding_boxes(core, "eps", "id").withColumn("label", block))
     labelled = nodes.withColumn("label", block)
     for share in sizes.sample_shares(count):
         sample = labelled.where(F.col("is_core") & blocks.in_sample("id", share))
-        pieces = materialize_table(_merge(pieces, _contacts(sample, label, core, pieces, sizes)))
+        contacts = _contacts(sample, label, core, pieces, sizes, metric)
+        pieces = materialize_table(_merge(pieces, contacts))
         labelled = lookup(nodes, pieces.select(block, label), ["block"], spread_by=["node"])
         labelled = labelled.withColumn("label", F.coalesce(label, block))
 
     # Now that all core points look, a contact need be found only from the higher label's side.
     last_skipped = F.when(F.col("is_core"), _HIGHEST_LABEL).otherwise(label)
-    contacts = materialize(_contacts(labelled, last_skipped, core, pieces, sizes))
+    contacts = materialize(_contacts(labelled, last_skipped, core, pieces, sizes, metric))
     return materialize(_merge(pieces.drop("low", "high"), contacts.where("is_core"))), contacts
 
 
 def _contacts(
-    nodes: DataFrame, last_skipped: Column, core: DataFrame, pieces: DataFrame, sizes: Sizes
+    nodes: DataFrame,
+    last_skipped: Column,
+    core: DataFrame,
+    pieces: DataFrame,
+    sizes: Sizes,
+    metric: Metric,
 ) -> DataFrame:
     """Pair each node's ``label`` with the ``block`` of every piece that it touches.
 
@@ -221,11 +245,11 @@ def _contacts(
 
     def touch(piece: pa.Table, probes: pa.Table) -> pa.Table:
         columns = ["label", "is_core", "block"]
-        return _touching(piece, probes).group_by(columns, use_threads=False).aggregate([])
+        return _touching(piece, probes, metric).group_by(columns, use_threads=False).aggregate([])
 
     skip = (F.col("label"), last_skipped)
     probes = blocks.as_probes(nodes, "label", "is_core", reach=F.col("eps"), skip=skip)
-    routed = blocks.route(probes, pieces, "label", sizes)
+    routed = blocks.route(probes, pieces, "label", sizes, metric)
     schema = "label bigint, is_core boolean, block bigint"
     return blocks.visit(core.select("block", "vector"), routed, touch, schema, sizes)
 
@@ -244,7 +268,7 @@ def _number_clusters(pieces: DataFrame) -> DataFrame:
     return lookup(pieces, numbers, ["label"], spread_by=["block"]).select("block", "cluster")
 
 
-def _growing_samples(core: DataFrame, sizes: Sizes) -> Iterator[DataFrame]:
+def _growing_samples(core: DataFrame, sizes: Sizes, metric: Metric) -> Iterator[DataFrame]:
     """Yield ever larger samples of the core points in blocks of one cluster each, then all."""
 
     def split_by_cluster(block: pa.Table, start: int) -> pa.Table:
@@ -255,20 +279,20 @@ def _growing_samples(core: DataFrame, sizes: Sizes) -> Iterator[DataFrame]:
     for share in sizes.sample_shares(core.count()):
         sample = core.where(blocks.in_sample("id", share)).drop("block")
         yield materialize(
-            blocks.cut_into_blocks(sample, sample.count(), split_by_cluster, schema, sizes)
+            blocks.cut_into_blocks(sample, sample.count(), split_by_cluster, schema, sizes, metric)
         )
     yield core
 
 
-def _pairs_in_reach(block: pa.Table, probes: pa.Table) -> np.ndarray:
+def _pairs_in_reach(block: pa.Table, probes: pa.Table, metric: Metric) -> np.ndarray:
     """All probes of a block belong to one clustering, so they share their reach."""
     reach = probes["reach"][0].as_py()
-    return within(to_matrix(probes["vector"]), to_matrix(block["vector"]), reach)
+    return within(*metric.spelled_out(probes, block), reach)
 
 
 def _weigh(in_reach: np.ndarray, block: pa.Table) -> np.ndarray:
     return np.einsum("ij,j->i", in_reach, block["weight"].to_numpy())
 
 
-def _touching(block: pa.Table, probes: pa.Table) -> pa.Table:
-    return probes.filter(_pairs_in_reach(block, probes).any(axis=1))
+def _touching(block: pa.Table, probes: pa.Table, metric: Metric) -> pa.Table:
+    return probes.filter(_pairs_in_reach(block, probes, metric).any(axis=1))

@@ -8,7 +8,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from feedgauge.operators.spatial.arrays import ROUNDING, squared_norms, to_matrix
+from feedgauge.operators.spatial.arrays import ROUNDING, to_matrix
+from feedgauge.operators.spatial.metric import Metric
 
 # The curve resolves 1/256 over a range of 256, which suits standardised coordinates. Other
 # scales give less compact blocks but the same results.
@@ -17,19 +18,21 @@ _PROBES_PER_SEARCH = 1024
 _PAIRS_TESTED_AT_ONCE = 512
 
 
-def curve_keys(vectors: pa.Array) -> pa.Array:
-    """Z-order keys: the coordinates' bits, interleaved from the most significant down."""
-    steps = np.floor(to_matrix(vectors) * _CURVE_STEPS)
+def curve_keys(vectors: pa.Array, metric: Metric) -> pa.Array:
+    """The codes, and then the Z-order: the other coordinates' bits, interleaved from the top."""
+    codes, _, plain = metric.split(to_matrix(vectors))
+    steps = np.floor(plain * _CURVE_STEPS)
     cells = np.clip(steps + 2**15, 0, 2**16 - 1).astype(np.uint16)
     planes = [np.packbits(cells & (1 << bit) > 0, axis=1) for bit in reversed(range(16))]
-    return pa.array([key.tobytes() for key in np.hstack(planes)], pa.binary())
+    keys = np.hstack([codes.astype(">u8", order="C").view(np.uint8), *planes])
+    return pa.array([key.tobytes() for key in keys], pa.binary())
 
 
 def leaves(vectors: np.ndarray, leaf_rows: int) -> Iterator[np.ndarray]:
     """Yield the rows of each leaf of a k-d tree.
 
     A node is cut at the mean of the coordinate that moves points farthest from the other side.
-    That prefers indicator coordinates, whose gap keeps most probes out of the other side. About
+    That prefers the codes of levels, whose gap keeps most probes out of the other side. About
     a leaf's worth of the node's points is enough to choose the cut.
     """
     pending = [np.arange(len(vectors))]
@@ -72,11 +75,11 @@ class Boxes(NamedTuple):
         labels = {name: ordered[name].to_numpy() for name in ("block", "tag_from", "tag_to")}
         return cls(**corners, **labels)
 
-    def in_reach_of(self, probes: pa.Table) -> pa.ListArray:
+    def in_reach_of(self, probes: pa.Table, metric: Metric) -> pa.ListArray:
         """List for each probe the blocks that it reaches and does not skip."""
         rows, boxes = [np.empty(0, int)], [np.empty(0, int)]
         for start in range(0, len(probes), _PROBES_PER_SEARCH):
-            for reaching, reached in self._search(probes.slice(start, _PROBES_PER_SEARCH)):
+            for reaching, reached in self._search(probes.slice(start, _PROBES_PER_SEARCH), metric):
                 rows.append(start + reaching)
                 boxes.append(reached)
         rows, boxes = np.concatenate(rows), np.concatenate(boxes)
@@ -84,7 +87,7 @@ class Boxes(NamedTuple):
         offsets = np.searchsorted(rows[order], np.arange(len(probes) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, self.block[boxes[order]])
 
-    def _search(self, probes: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _search(self, probes: pa.Table, metric: Metric) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield matching probes and boxes: halve the probes, and rule out boxes for each half.
 
         Consecutive probes lie close together, so a run of them has few boxes in its reach.
@@ -99,16 +102,18 @@ class Boxes(NamedTuple):
             run, middle = slice(start, stop), (start + stop) // 2
             if middle == start or (stop - start) * len(boxes) <= _PAIRS_TESTED_AT_ONCE:
                 each = (part[run, None] for part in (vectors, vectors, limit, skip_from, skip_to))
-                rows, columns = np.nonzero(self._are_wanted(boxes, *each))
+                rows, columns = np.nonzero(self._are_wanted(metric, boxes, *each))
                 yield start + rows, boxes[columns]
             else:
                 corners = vectors[run].min(axis=0), vectors[run].max(axis=0)
                 skipped_by_all = skip_from[run].max(), skip_to[run].min()
-                boxes = boxes[self._are_wanted(boxes, *corners, limit[run].max(), *skipped_by_all)]
+                bounds = (*corners, limit[run].max(), *skipped_by_all)
+                boxes = boxes[self._are_wanted(metric, boxes, *bounds)]
                 pending += [(middle, stop, boxes), (start, middle, boxes)]
 
     def _are_wanted(
         self,
+        metric: Metric,
         boxes: np.ndarray,
         low: np.ndarray,
         high: np.ndarray,
@@ -116,6 +121,6 @@ class Boxes(NamedTuple):
         skip_from: np.ndarray,
         skip_to: np.ndarray,
     ) -> np.ndarray:
-        gaps = np.maximum(self.low[boxes] - high, low - self.high[boxes])
+        gaps = metric.squared_gaps(low, high, self.low[boxes], self.high[boxes])
         is_skipped = (skip_from <= self.tag_from[boxes]) & (self.tag_to[boxes] <= skip_to)
-        return ~is_skipped & (squared_norms(np.maximum(gaps, 0, out=gaps)) <= squared_reach)
+        return ~is_skipped & (gaps <= squared_reach)

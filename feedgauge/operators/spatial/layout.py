@@ -1,111 +1,78 @@
 """A non-linear two-dimensional map that keeps neighbours together.
 
-t-SNE (van der Maaten and Hinton, JMLR 2008) compares all pairs of points, so it is applied to
-one small block of neighbouring points at a time. The blocks' centroids are then mapped in the
-same way, and each block is drawn in the free disc around its centroid, as in hierarchical
-nearest-neighbour embedding (Sarfraz et al., CVPR 2022). The work is linear in the points.
+The points start evenly spaced, in the order of their two principal coordinates. Then, step after
+step, each moves towards its neighbours in the exact neighbour graph of all points. As in t-SNE (van
+der Maaten and Hinton, JMLR 2008) a pull fades with the distance on the map, so groups draw together
+where they are and leave gaps between them. A step is two joins and a sum over the graph's edges.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+import math
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.operators.spatial.arrays import squared_distances, squared_norms, to_matrix
-from feedgauge.operators.spatial.blocks import DEFAULT_SIZES, Sizes, cut_into_blocks
-from feedgauge.runtime import materialize
+from feedgauge.operators.ordering import number_rows
+from feedgauge.operators.spatial.blocks import DEFAULT_SIZES, Sizes
+from feedgauge.operators.spatial.metric import PLAIN, Metric
+from feedgauge.operators.spatial.neighbors import nearest_others
+from feedgauge.operators.spatial.projection import principal_coordinates
+from feedgauge.runtime import materialize_table
 
-_MAX_BLOCK_ROWS = 256
-_PERPLEXITY = 15
-_ITERATIONS = 250
-_EXAGGERATED_ITERATIONS = 50
-_PLACED = "id bigint, block bigint, x double, y double, room double, centroid array<double>"
+NEIGHBORS = 10
+STEPS = 16
 
+# Where only one of two points has the other among its nearest, they pull at each other weakly.
+_ONE_SIDED = 0.1
+# A pull is halved at this many times the spacing of the start.
+_REACH = 3
+_MOMENTUM = 0.5
 
-def neighbor_map(points: DataFrame, sizes: Sizes = DEFAULT_SIZES) -> DataFrame:
-    """Give every point's ``id`` and its place ``dim1``, ``dim2`` in the unit disc."""
-    small_blocks = replace(sizes, block_rows=min(sizes.block_rows, _MAX_BLOCK_ROWS))
-    placed = _lay_out(points.select("id", "vector"), small_blocks)
-    return placed.select("id", F.col("x").alias("dim1"), F.col("y").alias("dim2"))
 
-
-def _lay_out(points: DataFrame, sizes: Sizes) -> DataFrame:
-    """Give every point's ``id``, its place ``x``, ``y`` and the free ``room`` around it."""
+def neighbor_map(
+    points: DataFrame, sizes: Sizes = DEFAULT_SIZES, metric: Metric = PLAIN, steps: int = STEPS
+) -> DataFrame:
+    """Give every point's ``id`` and its place ``dim1``, ``dim2`` on a map about 1 wide, around 0."""
     count = points.count()
-    local = materialize(cut_into_blocks(points, count, _draw_block, _PLACED, sizes))
-    if count <= sizes.block_rows:
-        return local.select("id", "x", "y", "room")
-    centroids = local.where(F.col("centroid").isNotNull()).select("block", "centroid")
-    discs = _lay_out(centroids.toDF("id", "vector"), sizes).toDF("block", "at_x", "at_y", "radius")
-    radius = F.col("radius")
-    return local.join(discs, "block").select(
-        "id",
-        (F.col("at_x") + radius * F.col("x")).alias("x"),
-        (F.col("at_y") + radius * F.col("y")).alias("y"),
-        (radius * F.col("room")).alias("room"),
+    side = math.isqrt(count) + 1
+    places = _evenly_spaced(principal_coordinates(points, metric), side)
+    if count > 1:
+        edges = materialize_table(_edges(nearest_others(points, NEIGHBORS, 1.0, sizes, metric)))
+        for _ in range(steps):
+            places = materialize_table(_moved(places, edges))
+    return places.select("id", F.col("x") / side - 0.5, F.col("y") / side - 0.5).toDF(
+        "id", "dim1", "dim2"
     )
 
 
-def _draw_block(block: pa.Table, name: int) -> pa.Table:
-    """Map one block into the unit disc. Its first row carries its centroid."""
-    vectors = to_matrix(block["vector"])
-    distinct, twins = np.unique(vectors, axis=0, return_inverse=True)
-    places, room = np.zeros((1, 2)), np.ones(1)
-    if len(distinct) > 1:
-        places = _embed(distinct)
-        room = np.sqrt(np.sort(squared_norms(places[:, None] - places), axis=1)[:, 1]) / 2
-    extent = (np.sqrt(squared_norms(places)) + room).max() or 1.0
-    return pa.table(
-        {
-            "id": block["id"],
-            "block": np.full(len(block), name),
-            "x": places[twins, 0] / extent,
-            "y": places[twins, 1] / extent,
-            "room": room[twins] / extent,
-            "centroid": [vectors.mean(axis=0)] + [None] * (len(block) - 1),
-        }
-    )
+def _evenly_spaced(projected: DataFrame, side: int) -> DataFrame:
+    """Fill a square column by column. A column holds the square root of the number of points."""
+    ranked = number_rows(projected, [], ["dim1", "id"], "rank").withColumn("x", F.col("rank") / side)
+    in_column = F.row_number().over(Window.partitionBy(F.floor("x")).orderBy("dim2", "id"))
+    at_rest = {"y": in_column - 0.5, "speed_x": F.lit(0.0), "speed_y": F.lit(0.0)}
+    return ranked.withColumns(at_rest).select("id", "x", *at_rest)
 
 
-def _embed(vectors: np.ndarray) -> np.ndarray:
-    """Run t-SNE from the principal axes, which needs no random numbers."""
-    count = len(vectors)
-    affinity = _affinities(vectors).astype(np.float32)
-    directions, lengths, _ = np.linalg.svd(vectors - vectors.mean(axis=0), full_matrices=False)
-    places = (directions[:, :2] * lengths[:2] / lengths[0]).astype(np.float32)
-    step, ones = np.zeros_like(places), np.ones(count, np.float32)
-    for iteration in range(_ITERATIONS):
-        exaggeration = 4 if iteration < _EXAGGERATED_ITERATIONS else 1
-        # One matrix product gives 1 plus the squared distance of every pair.
-        norms = squared_norms(places)
-        extended = np.column_stack([places, ones, norms])
-        closeness = np.reciprocal(np.column_stack([-2 * places, norms + 1, ones]) @ extended.T)
-        pull = closeness * (-1 / (exaggeration * (ones @ closeness @ ones - count)))
-        pull += affinity
-        pull *= closeness
-        sums = pull @ extended
-        gradient = exaggeration * (sums[:, [2]] * places - sums[:, :2])
-        step = 0.8 * step - count / exaggeration * gradient
-        places = places + step
-    return (places - places.mean(axis=0)).astype(np.float64)
+def _edges(nearest: DataFrame) -> DataFrame:
+    both_ways = F.stack(F.lit(2), "id", "neighbor_id", "neighbor_id", "id").alias("id", "other")
+    strength = F.when(F.count("*") > 1, 1.0).otherwise(_ONE_SIDED).alias("strength")
+    return nearest.select(both_ways).groupBy("id", "other").agg(strength)
 
 
-def _affinities(vectors: np.ndarray) -> np.ndarray:
-    """Joint neighbour probabilities, with each point's bandwidth found by bisection."""
-    squared = squared_distances(vectors, vectors)
-    others = ~np.eye(len(vectors), dtype=bool)
-    excess = np.maximum(squared - squared.min(1, where=others, initial=np.inf, keepdims=True), 0)
-    wanted = np.log(min(_PERPLEXITY, len(vectors) / 2))
-    log_sharpness = np.zeros((len(vectors), 1))
-    for move in 16 / 2 ** np.arange(10):
-        scaled = excess * 2**log_sharpness
-        weights = np.exp(-np.minimum(scaled, 50)) * others
-        total = weights.sum(axis=1, keepdims=True)
-        entropy = np.log(total) + (weights * scaled).sum(axis=1, keepdims=True) / total
-        log_sharpness += np.where(entropy > wanted, move, -move)
-    conditional = weights / total
-    return (conditional + conditional.T) / (2 * len(vectors))
+def _moved(places: DataFrame, edges: DataFrame) -> DataFrame:
+    others = places.select("id", "x", "y").toDF("other", "other_x", "other_y")
+    gaps = {axis: F.col(f"other_{axis}") - F.col(axis) for axis in "xy"}
+    pull = F.col("strength") / (_REACH**2 + gaps["x"] * gaps["x"] + gaps["y"] * gaps["y"])
+    speed_x, speed_y = (
+        _MOMENTUM * F.col(f"speed_{axis}") + F.sum(pull * gap) / F.sum(pull)
+        for axis, gap in gaps.items()
+    )
+    return (
+        edges.join(others, "other")
+        .join(places, "id")
+        .groupBy(*places.columns)
+        .agg(speed_x.alias("step_x"), speed_y.alias("step_y"))
+        .selectExpr("id", "x + step_x", "y + step_y", "step_x", "step_y")
+        .toDF(*places.columns)
+    )

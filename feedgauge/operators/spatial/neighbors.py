@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from feedgauge.operators.ordering import top_k
 from feedgauge.operators.spatial import blocks
-from feedgauge.operators.spatial.arrays import nearest, to_lists, to_matrix
+from feedgauge.operators.spatial.arrays import nearest, to_lists
 from feedgauge.operators.spatial.blocks import DEFAULT_SIZES, Sizes
+from feedgauge.operators.spatial.metric import PLAIN, Metric
 from feedgauge.runtime import materialize
 
 _LOCAL_RESULT = (
@@ -20,17 +21,25 @@ _LOCAL_RESULT = (
 
 
 def nearest_others(
-    points: DataFrame, k: int, slack: float = 1.0, sizes: Sizes = DEFAULT_SIZES
+    points: DataFrame,
+    k: int,
+    slack: float = 1.0,
+    sizes: Sizes = DEFAULT_SIZES,
+    metric: Metric = PLAIN,
 ) -> DataFrame:
     """Give ``neighbor_lists`` as rows of ``id``, ``rank``, ``neighbor_id`` and ``distance``."""
-    lists = neighbor_lists(points, k, slack, sizes)
+    lists = neighbor_lists(points, k, slack, sizes, metric)
     listed = lists.select("id", F.posexplode("neighbors").alias("index", "neighbor"))
     rank = (F.col("index") + 1).alias("rank")
     return listed.select("id", rank, "neighbor.neighbor_id", "neighbor.distance")
 
 
 def neighbor_lists(
-    points: DataFrame, k: int, slack: float = 1.0, sizes: Sizes = DEFAULT_SIZES
+    points: DataFrame,
+    k: int,
+    slack: float = 1.0,
+    sizes: Sizes = DEFAULT_SIZES,
+    metric: Metric = PLAIN,
 ) -> DataFrame:
     """Give each point's ``id`` and its ``k`` nearest other points as ``neighbors``, nearest first.
 
@@ -43,8 +52,7 @@ def neighbor_lists(
         raise ValueError(f"k and slack must be at least 1, not {k} and {slack}")
 
     def search_own_block(block: pa.Table, name: int) -> pa.Table:
-        vectors = to_matrix(block["vector"])
-        chosen, distances = nearest(vectors, vectors, k, same_rows=True)
+        chosen, distances = nearest(*metric.spelled_out(block, block), k, same_rows=True)
         return pa.table(
             {
                 "id": block["id"],
@@ -57,7 +65,7 @@ def neighbor_lists(
         )
 
     def search_other_block(block: pa.Table, probes: pa.Table) -> pa.Table:
-        chosen, distances = nearest(to_matrix(probes["vector"]), to_matrix(block["vector"]), k)
+        chosen, distances = nearest(*metric.spelled_out(probes, block), k)
         rows, places = np.nonzero(distances < probes["bound"].to_numpy()[:, None])
         return pa.table(
             {
@@ -67,9 +75,9 @@ def neighbor_lists(
             }
         )
 
-    points = points.select("id", "vector")
+    points, count = points.select("id", "vector"), points.count()
     members = materialize(
-        blocks.cut_into_blocks(points, points.count(), search_own_block, _LOCAL_RESULT, sizes)
+        blocks.cut_into_blocks(points, count, search_own_block, _LOCAL_RESULT, sizes, metric)
     )
     probes = blocks.as_probes(
         members.where(F.col("bound") > 0),
@@ -78,7 +86,7 @@ def neighbor_lists(
         reach=F.col("bound") / slack,
         skip=(F.col("block"), F.col("block")),
     )
-    routed = blocks.route(probes, blocks.bounding_boxes(members), "block", sizes)
+    routed = blocks.route(probes, blocks.bounding_boxes(members), "block", sizes, metric)
     nearer = blocks.visit(
         members.select("id", "vector", "block"),
         routed,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,31 +11,69 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.numbers import constants
 from feedgauge.operators.spatial.arrays import to_matrix
+from feedgauge.operators.spatial.metric import CODE_STEP, PLAIN, Metric
 
+_KRYLOV_VECTORS = 160
+_LOW_HALF = 2**32 - 1
 
-def principal_coordinates(points: DataFrame, dimensions: int) -> DataFrame:
-    """Project points whose mean is 0 onto their two principal axes: ``id``, ``dim1``, ``dim2``.
 
-    Tasks sum the products of coordinates, and only that square matrix is collected. An axis
-    points the way of its largest component, so that charts do not flip between runs.
+def principal_coordinates(points: DataFrame, metric: Metric = PLAIN) -> DataFrame:
+    """Project points onto their two principal axes: ``id``, ``dim1``, ``dim2``.
+
+    Tasks sum the products of coordinates, and only those sums are collected. A point has one level
+    per category, so they are a few dozen per level and no square matrix. An axis points the way of
+    its largest component, so that charts do not flip between runs.
     """
+    example = points.select(F.size("vector")).first()
+    if not example:
+        return points.select("id", F.lit(0.0).alias("dim1"), F.lit(0.0).alias("dim2"))
+    n_plain = example[0] - 2 * metric.categories
+    rows, columns, sums = _summed_products(points, metric)
+    # Coordinate 0 is a constant 1, whose products are the count and the sums.
+    moments, size = sums / sums[0], rows.max() + 1
+    mean = np.bincount(columns, moments * (rows == 0), size)
+
+    def covariance_times(vector: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, moments * vector[columns], size) - mean * (mean @ vector)
+
+    def along(axis: np.ndarray) -> Column:
+        axis = axis * np.sign(axis[np.abs(axis).argmax()])
+        vector, of_level, n = F.col("vector"), constants(axis[1 + n_plain :]), metric.categories
+        plain = (vector[2 * n + i] * float(axis[1 + i]) for i in range(n_plain))
+        levels = (vector[n + i] * of_level[(vector[i] / CODE_STEP).cast("int")] for i in range(n))
+        return sum([*plain, *levels], F.lit(float(-mean @ axis)))
+
+    first, second = _leading_eigenvectors(covariance_times, size)
+    return points.select("id", along(first).alias("dim1"), along(second).alias("dim2"))
+
+
+def _summed_products(points: DataFrame, metric: Metric) -> tuple[np.ndarray, ...]:
+    """The cells of the scatter matrix of a constant, the plain coordinates and the levels' axes."""
 
     def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((dimensions, dimensions))
         for batch in batches:
-            vectors = to_matrix(batch["vector"])
-            products += vectors.T @ vectors
-        yield pa.record_batch({"cell": np.arange(products.size), "product": products.ravel()})
-
-    partial = points.select("vector").mapInArrow(sum_products, "cell bigint, product double")
-    scatter = np.zeros((dimensions, dimensions))
-    for cell, product in partial.groupBy("cell").sum("product").collect():
-        scatter.flat[cell] = product
-    first, second = np.linalg.eigh(scatter).eigenvectors.T[[-1, -2]]
-    return points.select("id", _along(first).alias("dim1"), _along(second).alias("dim2"))
-
-
-def _along(axis: np.ndarray) -> Column:
-    oriented = axis * np.sign(axis[np.abs(axis).argmax()])
-    products = F.zip_with("vector", constants(oriented), lambda value, weight: value * weight)
-    return F.reduce(products, F.lit(0.0), lambda total, product: total + product)
+            codes, lengths, plain = metric.split(to_matrix(batch["vector"]))
+            values = np.column_stack([np.ones(len(plain)), plain, lengths])
+            fixed = np.tile(np.arange(1 + plain.shape[1]), (len(plain), 1))
+            axes = np.hstack([fixed, fixed.shape[1] + codes.astype(np.int64) // CODE_STEP])
+            cells, products = axes[:, :, None] << 32 | axes[:, None], values[:, :, None] * values[:, None]
+            by_cell = pa.table({"cell": cells.ravel(), "product": products.ravel()}).group_by("cell", False)
+            yield from by_cell.aggregate([("product", "sum")]).to_batches()
+
+    partial = points.select("vector").mapInArrow(sum_products, "cell bigint, product_sum double")
+    summed = partial.groupBy("cell").sum("product_sum").toArrow().sort_by("cell")
+    cells, sums = (column.to_numpy() for column in summed.columns)
+    return cells >> 32, cells & _LOW_HALF, sums
+
+
+def _leading_eigenvectors(times: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """Two of them, by the block Lanczos method. A trace of noise restarts it where it runs dry."""
+    basis = np.random.default_rng(0).normal(0, 1e-10, (min(size, _KRYLOV_VECTORS), size))
+    for step, vector in enumerate(basis):
+        if step >= 2:
+            vector += times(basis[step - 2])
+        for _ in range(2):
+            vector -= basis[:step] @ vector @ basis[:step]
+        vector /= np.linalg.norm(vector)
+    reduced = np.array(list(map(times, basis))) @ basis.T
+    return np.linalg.eigh(reduced).eigenvectors.T[[-1, -2]] @ basis

@@ -8,20 +8,22 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.operators.encoding import Encoder, Feature
-from feedgauge.operators.spatial.blocks import DEFAULT_SIZES
+from feedgauge.operators.encoding import Encoder, Scale
 from feedgauge.operators.spatial.dbscan import nearest_cluster
 from feedgauge.plans import transform
 from feedgauge.plans.loading import DELIVERY_KEY, type_posts
 from feedgauge.plans.segmentation import FEATURES, FeatureSpace, cluster_points
-from feedgauge.schemas import CORE_POSTS
-from feedgauge.settings import CAPPED, DEFAULT_DENSITY, AnalysisRules, Density
+from feedgauge.schemas import CORE_POSTS, LEVELS
+from feedgauge.settings import DEFAULT_DENSITY, UNCAPPED, AnalysisRules, Density
 from feedgauge.sources import folders
 from feedgauge.sources.tables import read_parquet, save_table
 
 
 def run_segment_fit(
-    posts: DataFrame, model: str, rules: AnalysisRules = CAPPED, density: Density = DEFAULT_DENSITY
+    posts: DataFrame,
+    model: str,
+    rules: AnalysisRules = UNCAPPED,
+    density: Density = DEFAULT_DENSITY,
 ) -> None:
     """Segment stored posts, and save their core posts and all that was fitted on the way."""
     prepared = transform.prepare(posts, rules)
@@ -32,12 +34,15 @@ def run_segment_fit(
         "rules": asdict(rules),
         "density": asdict(density),
         "thresholds": thresholds._asdict(),
-        "features": [feature._asdict() for feature in space.encoder.features],
+        "n_rows": space.encoder.n_rows,
+        "scales": [scale._asdict() for scale in space.encoder.scales],
+        "first_levels": space.encoder.first_levels,
     }
 
     # The parameters are withdrawn first, so a stop never leaves them beside another fit's posts.
     _save_parameters(posts.sparkSession, model, {})
     save_table(core.select(*CORE_POSTS.names), f"{model}/core_posts")
+    save_table(space.encoder.levels, f"{model}/levels")
     _save_parameters(posts.sparkSession, model, parameters)
 
 
@@ -53,15 +58,16 @@ def assign_segments(raw_posts: DataFrame, model: str) -> DataFrame:
         raise ValueError(f"the segmentation in {model} was not saved to the end; fit it again")
     rules = AnalysisRules(**parameters["rules"])
     thresholds = transform.Thresholds(**parameters["thresholds"])
-    encoder = Encoder(tuple(Feature(**feature) for feature in parameters["features"]))
+    scales = tuple(Scale(**scale) for scale in parameters["scales"])
+    levels = read_parquet(spark, f"{model}/levels", LEVELS)
+    encoder = Encoder(parameters["n_rows"], scales, parameters["first_levels"], levels)
 
     prepared = transform.add_features(transform.clean_themes(type_posts(raw_posts), rules))
     flagged = transform.flag_cohorts(prepared, thresholds)
     inputs = flagged.select(*DELIVERY_KEY, *FEATURES).distinct()
     core = read_parquet(spark, f"{model}/core_posts", CORE_POSTS)
     eps = Density(**parameters["density"]).eps
-    sizes = DEFAULT_SIZES.for_dimensions(len(encoder.features))
-    return nearest_cluster(encoder.points(inputs, *DELIVERY_KEY), core, eps, sizes)
+    return nearest_cluster(encoder.points(inputs, *DELIVERY_KEY), core, eps, metric=encoder.metric)
 
 
 def _save_parameters(spark: SparkSession, model: str, parameters: dict) -> None:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from feedgauge.operators.encoding import Encoder
 from feedgauge.operators.joins import lookup
 from feedgauge.operators.ordering import number_rows, rank_rows
-from feedgauge.operators.spatial.blocks import DEFAULT_SIZES, Sizes
 from feedgauge.operators.spatial.dbscan import NOISE, dbscan
 from feedgauge.operators.spatial.layout import neighbor_map
+from feedgauge.operators.spatial.metric import Metric
 from feedgauge.operators.spatial.neighbors import nearest_others, neighbor_lists
 from feedgauge.operators.spatial.projection import principal_coordinates
 from feedgauge.plans.transform import add_time_of_day
@@ -41,7 +41,6 @@ ONE_HOT = ("theme", "day_of_week", "time_of_day", "engagement_category")
 
 NEIGHBORS = 4
 SWEPT_RADII = (3.0, 3.5, 4.0, 4.5, 5.0)
-_MAX_PROPOSED_SAMPLES = 100
 
 
 @dataclass(frozen=True)
@@ -59,14 +58,9 @@ class FeatureSpace:
         return cls(inputs, Encoder.fit(inputs, ("is_viral", *MEASURES), ONE_HOT))
 
     @property
-    def dimensions(self) -> int:
-        """The number of coordinates of a point."""
-        return len(self.encoder.features)
-
-    @property
-    def sizes(self) -> Sizes:
-        """How many such points a task can hold."""
-        return DEFAULT_SIZES.for_dimensions(self.dimensions)
+    def metric(self) -> Metric:
+        """How the distances between the points are measured."""
+        return self.encoder.metric
 
     def points(self) -> DataFrame:
         """Give each post's ``id`` and scaled ``vector``."""
@@ -75,7 +69,7 @@ class FeatureSpace:
 
 def cluster_points(space: FeatureSpace, density: Density = DEFAULT_DENSITY) -> DataFrame:
     """Give each post's ``id`` with its ``cluster`` and whether it ``is_core``."""
-    return dbscan(space.points(), [density.eps], density.min_samples, space.sizes)
+    return dbscan(space.points(), [density.eps], density.min_samples, metric=space.metric)
 
 
 def segment(space: FeatureSpace, density: Density = DEFAULT_DENSITY) -> DataFrame:
@@ -107,18 +101,19 @@ def blurred_segments(
     """
     side = blur * density.eps / math.sqrt(len(MEASURES))
     snapped = {}
-    for feature in space.encoder.features:
-        if feature.column in MEASURES:
+    for scale in space.encoder.scales:
+        if scale.column in MEASURES:
             # Rounding an integer down to a multiple of the step moves it by the step less one.
-            step, value = math.floor(side * feature.deviation) + 1, F.col(feature.column)
-            snapped[feature.column] = value - F.pmod(value, F.lit(step))
+            step, value = math.floor(side * scale.deviation) + 1, F.col(scale.column)
+            snapped[scale.column] = value - F.pmod(value, F.lit(step))
     posts = space.inputs.withColumns(snapped).withColumn("cell", F.to_json(F.struct(*FEATURES)))
 
     cells = materialize(
         posts.groupBy("cell", *FEATURES).agg(F.min("id").alias("id"), F.count("*").alias("weight"))
     )
     points = space.encoder.points(cells, "id", "weight")
-    labelled = with_clusters(cells, dbscan(points, [density.eps], density.min_samples, space.sizes))
+    clustered = dbscan(points, [density.eps], density.min_samples, metric=space.metric)
+    labelled = with_clusters(cells, clustered)
     placed = lookup(posts, labelled.select("cell", "cluster"), ["cell"], spread_by=["id"])
     return placed.select("id", "cluster")
 
@@ -137,12 +132,12 @@ def members_of(clustered: DataFrame, cluster: int = NOISE) -> DataFrame:
 
 def projected_clusters(space: FeatureSpace, density: Density = DEFAULT_DENSITY) -> DataFrame:
     """Give each post's place on the two principal axes, and its ``cluster``."""
-    return _drawn(space, density, lambda: principal_coordinates(space.points(), space.dimensions))
+    return _drawn(space, density, lambda: principal_coordinates(space.points(), space.metric))
 
 
 def mapped_clusters(space: FeatureSpace, density: Density = DEFAULT_DENSITY) -> DataFrame:
     """Give each post's place on a map that keeps neighbours together, and its ``cluster``."""
-    return _drawn(space, density, lambda: neighbor_map(space.points(), space.sizes))
+    return _drawn(space, density, lambda: neighbor_map(space.points(), metric=space.metric))
 
 
 def density_sweep(
@@ -153,7 +148,7 @@ def density_sweep(
     """Count core, border and noise posts and the clusters for each of several radii."""
     is_core, is_noise = F.col("is_core"), F.col("cluster") == NOISE
     counts = (
-        dbscan(space.points(), radii, min_samples, space.sizes)
+        dbscan(space.points(), radii, min_samples, metric=space.metric)
         .groupBy("eps")
         .agg(
             F.count_if(is_core).alias("n_core"),
@@ -172,32 +167,33 @@ def neighborhoods(space: FeatureSpace, others: int = NEIGHBORS) -> DataFrame:
     itself = space.inputs.select(
         "id", F.lit(1).alias("rank"), F.col("id").alias("neighbor_id"), F.lit(0.0).alias("distance")
     )
-    nearest = nearest_others(space.points(), others, sizes=space.sizes)
+    nearest = nearest_others(space.points(), others, metric=space.metric)
     return itself.unionByName(nearest.withColumn("rank", F.col("rank") + 1))
 
 
 def similar_posts(space: FeatureSpace, others: int = NEIGHBORS, slack: float = 2.0) -> DataFrame:
     """List ``others`` posts near each post, none more than ``slack`` times too far for its rank."""
-    return nearest_others(space.points(), others, slack, space.sizes)
+    return nearest_others(space.points(), others, slack, metric=space.metric)
 
 
 def k_distance_curve(space: FeatureSpace, k: int = NEIGHBORS) -> DataFrame:
     """Sort the posts by the distance to their k-th nearest other post."""
     kth = F.get("neighbors", k - 1)["distance"].alias("distance")
-    distances = materialize(neighbor_lists(space.points(), k, sizes=space.sizes).select("id", kth))
+    distances = materialize(neighbor_lists(space.points(), k, metric=space.metric).select("id", kth))
     curve = number_rows(distances.dropna(), [], ["distance", "id"], "position")
     return curve.select("position", "id", "distance")
 
 
-def propose_density(space: FeatureSpace) -> DataFrame:
+def propose_density(space: FeatureSpace, min_samples: int | None = None) -> DataFrame:
     """Propose ``eps`` and ``min_samples``, and tell the share of posts they would make core.
 
-    ``min_samples`` is one more than the number of dimensions, but at most 100. ``eps`` is the knee
+    Unless given, ``min_samples`` is one more than the number of dimensions. ``eps`` is the knee
     of the matching k-distance curve, where it lies farthest below its chord (Satopää et al., 2011).
     The chord ends at the 99th percentile, so that a few extreme posts do not decide. With fewer
     posts than ``min_samples``, or if nearly all posts coincide, ``eps`` is null.
     """
-    min_samples = min(space.dimensions + 1, _MAX_PROPOSED_SAMPLES)
+    dimensions = space.encoder.dimensions
+    min_samples = min_samples or dimensions + 1
     curve = k_distance_curve(space, min_samples - 1)
     count = curve.count()
     position, distance = F.col("position"), F.col("distance")
@@ -210,7 +206,7 @@ def propose_density(space: FeatureSpace) -> DataFrame:
     return curve.agg(
         eps.alias("eps"),
         F.lit(min_samples).alias("min_samples"),
-        F.lit(space.dimensions).alias("n_features"),
+        F.lit(dimensions).alias("n_features"),
         F.lit(space.inputs.count()).cast("bigint").alias("n_posts"),
         F.avg((distance <= eps).cast("int")).alias("core_share"),
     )

@@ -53,8 +53,16 @@ POSTS = _schema(
     followers=_LONG,
 )
 
-# The history also records where each post came from: a collection run or a file.
-HISTORY = _schema(*POSTS, batch=_STRING, row_pos=_LONG, captured_at=_TIME, file_id=_LONG)
+# The history also records where each post came from: a collection run and its page, or a file.
+HISTORY = _schema(
+    *POSTS,
+    batch=_STRING,
+    row_pos=_LONG,
+    captured_at=_TIME,
+    page_id=_LONG,
+    post_pos=_INT,
+    file_id=_LONG,
+)
 
 ENRICHED_POSTS = _schema(
     *POSTS,
@@ -69,6 +77,7 @@ ENRICHED_POSTS = _schema(
 )
 
 CORE_POSTS = _schema(id=_LONG, vector=ArrayType(_DOUBLE), block=_LONG, cluster=_INT)
+LEVELS = _schema(column=_STRING, level=_STRING, rows=_LONG, code=_LONG)
 
 INPUT_TABLES = {
     "posts": POSTS,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedgauge.operators import histograms, ordering, profiling
 from feedgauge.operators.components import connected_components
 from feedgauge.operators.cooccurrence import frequent_pairs
-from feedgauge.operators.encoding import MAX_LEVELS, Encoder
+from feedgauge.operators.encoding import FEW_LEVELS, Encoder
 from feedgauge.operators.joins import as_of_join, lookup
 from feedgauge.operators.quantiles import nearest_rank_quantiles
 from feedgauge.operators.regression import least_squares
@@ -239,15 +239,18 @@ def test_least_squares_on_a_constant_outcome(spark):
     assert_same_rows(rows_of(fit), [("id", 0.0, 9, None), ("intercept", 4.0, 9, None)])
 
 
-def test_the_encoder_drops_the_first_level_and_zeroes_constants(spark):
+@pytest.mark.parametrize("few_levels", [FEW_LEVELS, 0], ids=["as constants", "as a table"])
+def test_the_encoder_drops_the_first_level_and_zeroes_constants(spark, monkeypatch, few_levels):
+    monkeypatch.setattr("feedgauge.operators.encoding.FEW_LEVELS", few_levels)
     schema = "id int, flat int, theme string"
     table = frame(spark, [(1, 5, "finance"), (2, 5, "IA"), (3, 5, "finance"), (4, 5, None)], schema)
     encoder = Encoder.fit(table, ["flat"], ["theme"])
-    assert [feature.name for feature in encoder.features] == ["theme_finance", "flat"]
+    assert rows_of(encoder.cells(table.where("id > 2"), "id")) == [
+        (3, "flat", 5, 0),
+        (3, "theme_finance", 1, 1),
+        (4, "flat", 5, 0),
+        (4, "theme_finance", 0, -1),
+    ]
     unseen = frame(spark, [(1, 9, "finance"), (2, 9, "sport"), (3, 9, None)], schema)
-    assert rows_of(encoder.points(unseen, "id")) == [(1, [1, 0]), (2, [-1, 0]), (3, [-1, 0])]
-
-
-def test_the_encoder_refuses_a_column_of_names(spark):
-    with pytest.raises(ValueError, match="levels"):
-        Encoder.fit(spark.range(MAX_LEVELS + 1), ["id"], ["id"])
+    vectors = [vector for _, vector in rows_of(encoder.points(unseen, "id"))]
+    assert vectors == [[6, 2, 0], [0, 0, 0], [0, 0, 0]]

@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from feedgauge.operators.spatial.blocks import DEFAULT_SIZES
 from feedgauge.plans import segmentation, transform
 from feedgauge.plans.segment_model import assign_segments, run_segment_fit
 from feedgauge.queries import segments, segments_sql
@@ -16,7 +15,7 @@ from feedgauge.queries.inputs_sql import (
 )
 from feedgauge.settings import Density
 from tests import brute_force
-from tests.support import frame, post, raw_post, rows_of, run_sql, settings
+from tests.support import assert_same_rows, frame, post, raw_post, rows_of, run_sql, settings
 
 
 class Space:
@@ -118,14 +117,14 @@ def test_the_neighbor_map_keeps_more_neighbors_than_a_projection(spark, sample_d
 
 def test_new_posts_join_the_lowest_cluster_in_reach(spark, sample_dir, space):
     merged = f"""(
-        SELECT 0 AS id, * REPLACE ({MERGED_THEME} AS theme)
+        SELECT (batch, row_pos) AS id, * REPLACE ({MERGED_THEME} AS theme)
         FROM {DELIVERED_POSTS} WHERE {ANALYSED})"""
     columns, rows = run_sql(
         sample_dir,
         f"""{CAPPED_POSTS}
         SELECT *, shares >= min_shares AS is_viral,
                if(engagement_total >= min_engagement, 'Fort', 'Faible') AS engagement_category
-        FROM {featured(merged)}, thresholds ORDER BY ALL""",
+        FROM {featured(merged)}, thresholds""",
     )
 
     def encoded(row):
@@ -136,16 +135,28 @@ def test_new_posts_join_the_lowest_cluster_in_reach(spark, sample_dir, space):
     vectors = (np.array(list(map(encoded, rows))) - space.values.mean(0)) / space.values.std(0)
     is_core, clusters = space.dbscan(4.5)
     in_reach = (brute_force.distances(vectors, space.vectors) <= 4.5) & is_core
-    expected = sorted((min(clusters[row], default=-1),) for row in in_reach)
-    assert rows_of(segments.assign_new_posts(spark, sample_dir), "cluster") == expected
+    expected = [(*row[0], min(clusters[near], default=-1)) for row, near in zip(rows, in_reach)]
+    assert_same_rows(rows_of(segments.assign_new_posts(spark, sample_dir)), expected)
 
 
-def test_many_themes_make_smaller_portions_and_the_same_clusters(spark):
-    posts = [post(i, theme=f"theme {i % 150}") for i in range(600)]
+def test_five_thousand_themes(spark):
+    posts = [post(i, theme=f"theme {i % 5000}") for i in range(10_000)]
     wide = segmentation.FeatureSpace.of(transform.enrich(frame(spark, posts, "posts")))
-    assert wide.sizes.region_rows < DEFAULT_SIZES.region_rows
-    clustered = segmentation.segment(wide, Density(1.0, 4))
-    assert rows_of(clustered, "id", "cluster") == [(i, i % 150) for i in range(600)]
+    assert len(wide.points().first().vector) == 15
+    cells = wide.encoder.cells(wide.inputs.where("id = 7"), "id")
+    assert cells.count() == wide.encoder.dimensions == 7 + 4999
+    assert rows_of(cells.where("z > 0"), "feature") == [("theme_theme 7",)]
+
+    clustered = segmentation.segment(wide, Density(1.0, 2))
+    assert rows_of(clustered, "id", "cluster") == [(i, i % 5000) for i in range(10_000)]
+    nearest = segmentation.neighborhoods(wide, others=1).where("rank = 2")
+    assert rows_of(nearest, "id", "neighbor_id") == [(i, (i + 5000) % 10_000) for i in range(10_000)]
+
+
+def test_the_proposed_neighbourhood_follows_the_dimensions(spark):
+    posts = [post(i, theme=f"theme {i % 150}", followers=i) for i in range(300)]
+    wide = segmentation.FeatureSpace.of(transform.enrich(frame(spark, posts, "posts")))
+    assert segmentation.propose_density(wide).first().min_samples == 7 + 149 + 1
 
 
 def test_a_saved_segmentation_applies_its_own_parameters(spark, tmp_path):

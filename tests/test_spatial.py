@@ -8,7 +8,9 @@ from feedgauge.operators.spatial import blocks
 from feedgauge.operators.spatial.blocks import DEFAULT_SIZES, Sizes, cut_into_blocks
 from feedgauge.operators.spatial.dbscan import dbscan, nearest_cluster
 from feedgauge.operators.spatial.layout import neighbor_map
+from feedgauge.operators.spatial.metric import CODE_STEP, Metric
 from feedgauge.operators.spatial.neighbors import nearest_others
+from feedgauge.operators.spatial.projection import principal_coordinates
 from tests import brute_force
 from tests.support import frame, in_order, rows_of
 
@@ -138,7 +140,7 @@ def test_new_points_take_the_lowest_cluster_in_reach(spark, cloud, sizes):
     assert rows_of(placed) == list(enumerate(min(clusters[row], default=-1) for row in in_reach))
 
 
-def test_the_map_keeps_blobs_apart_through_several_levels(spark):
+def test_the_map_keeps_blobs_apart(spark):
     draw = np.random.default_rng(7)
     blob = np.repeat(np.arange(4), 100)
     vectors = np.vstack(
@@ -149,3 +151,36 @@ def test_the_map_keeps_blobs_apart_through_several_levels(spark):
     assert len(places) == len(vectors) and (np.hypot(*places.T) <= 1).all()
     nearest = np.argsort(brute_force.distances(places, places), axis=1)[:, 1]
     assert (blob[nearest] == blob).mean() > 0.97
+
+
+def test_neighbors_in_different_blocks_stay_close_on_the_map(spark):
+    def members(block, name):
+        return pa.table({"id": block["id"], "block": [name] * len(block)})
+
+    turn, height = np.random.default_rng(3).uniform(0, 4, (2, 500))
+    sheet, sizes = np.column_stack([np.cos(turn), np.sin(turn), height]), Sizes(block_rows=16)
+    points = points_of(spark, sheet)
+    cut = cut_into_blocks(points, len(sheet), members, "id bigint, block bigint", sizes)
+    block, places = (np.array(rows_of(rows))[:, 1:] for rows in (cut, neighbor_map(points, sizes)))
+
+    nearest = np.argsort(brute_force.distances(sheet, sheet), axis=1)[:, 1]
+    ranks_on_map = brute_force.distances(places, places).argsort(axis=1).argsort(axis=1)
+    parted = np.flatnonzero(block[nearest] != block)
+    assert len(parted) > 50 and (ranks_on_map[parted, nearest[parted]] <= 10).mean() > 0.9
+
+
+def test_codes_measure_like_an_axis_for_every_level(spark):
+    draw, metric = np.random.default_rng(4), Metric(categories=2)
+    levels = np.column_stack([draw.zipf(1.3, 400) % 200, draw.integers(200, 203, 400)])
+    lengths, plain = draw.uniform(0, 2, 203)[levels], draw.normal(0, 1, (400, 2))
+    points = points_of(spark, np.hstack([levels * CODE_STEP, lengths, plain]))
+    spelled = np.hstack([(np.eye(203)[levels] * lengths[:, :, None]).sum(axis=1), plain])
+    pairwise = brute_force.distances(spelled, spelled)
+
+    found = [row[-1] for row in rows_of(nearest_others(points, 3, 1.0, NESTED_BOXES, metric))]
+    np.testing.assert_allclose(found, np.sort(pairwise, axis=1)[:, 1:4].ravel(), rtol=1e-12)
+    clusters = rows_of(dbscan(points, [1.0], 5, Sizes(block_rows=16), metric), "id", "cluster")
+    assert clusters == list(enumerate(brute_force.dbscan(pairwise, 1.0, 5)[1]))
+    projected = np.array(rows_of(principal_coordinates(points, metric)))[:, 1:]
+    variances = np.linalg.eigvalsh(np.cov(spelled.T))[[-1, -2]]
+    np.testing.assert_allclose(np.cov(projected.T), np.diag(variances), atol=1e-9)
