@@ -7,20 +7,21 @@ gets a prediction; the quality is measured on those that were held out of traini
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import FeatureHasher, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from feedgauge.functions.aggregates import true_share
+from feedgauge.functions.aggregates import commonest, true_share
 from feedgauge.functions.text import WORD, fingerprint
 from feedgauge.operators.joins import lookup
 from feedgauge.operators.regression import areas_under_curve
 from feedgauge.plans.transform import add_time_of_day, has_analysed_theme, merged_theme
-from feedgauge.runtime import materialize, materialize_table, spread, with_few_tasks
+from feedgauge.runtime import materialize, materialize_table, spread
 from feedgauge.settings import UNCAPPED, AnalysisRules
-from feedgauge.sources.tables import save_table
+from feedgauge.sources.tables import read_parquet, save_table
 
 HOLD_OUT_ONE_IN = 5
 
@@ -29,10 +30,12 @@ _DRAFT = ("theme", "followers", "text_length", "nbr_hashtags", "day_of_week", "t
 _VIRALITY_SLOTS = 2**12
 _MANY_HASHTAGS = 10
 
-# The theme model has a weight per theme and vocabulary slot, and every task gets a copy of it.
-_VOCABULARY_SLOTS = 2**16
-_MAX_THEME_WEIGHTS = 2**23
-_MAX_THEMES = 2**13
+# A weight of 0.2 takes 18% of a term's uses, so no term speaks for more than five themes. Weights
+# are kept in millionths, as integers, whose sums do not depend on their order.
+_TELLING_WEIGHT = 0.2
+_THEME_WEIGHTS = "term string, theme string, weight bigint"
+# Every text has this term, whose weight of 0 for the commonest theme decides if no other does.
+_ANY_TEXT = ""
 
 
 def score_virality(posts: DataFrame, model_path: str) -> DataFrame:
@@ -64,8 +67,7 @@ def run_virality_model(enriched: DataFrame, output: str) -> DataFrame:
 
 def predict_themes(posts: DataFrame, model_path: str) -> DataFrame:
     """Add the ``predicted_theme`` of a saved theme model, which looks only at ``text``."""
-    predicted = PipelineModel.load(model_path).transform(posts.withColumn("terms", _terms()))
-    return predicted.select(*posts.columns, "predicted_theme")
+    return posts.join(_best_themes(posts.select("id", _terms()), model_path), "id")
 
 
 def run_theme_classifier(
@@ -73,27 +75,20 @@ def run_theme_classifier(
 ) -> DataFrame:
     """Learn the themes' words and hashtags, and predict a theme for every post.
 
-    Complement naive Bayes (Rennie et al., ICML 2003) trains in one pass over the texts and,
-    unlike the plain kind, does not favour the largest theme.
+    The model is a table of weights, for any number of terms and themes. They are those of
+    complement naive Bayes (Rennie et al., ICML 2003), which does not favour the largest theme,
+    and are kept where a term tells for a theme. A post gets the theme with the highest sum.
     """
     theme = F.when(has_analysed_theme(rules), merged_theme(rules))
     held_out = theme.isNotNull() & _is_held_out()
     texts = posts.select("id", theme.alias("theme"), held_out.alias("held_out"), "text")
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_vocabulary_slots(texts))
-    # Splitting and hashing the texts is most of the work, so training and predicting share it.
-    hashed = hasher.transform(spread(texts).select("*", _text_key(), _terms().alias("terms")))
-    examples = materialize_table(hashed.drop("text", "terms"))
+    # Splitting the texts is most of the work, so training and predicting share it.
+    examples = materialize_table(spread(texts).select("*", _text_key(), _terms()).drop("text"))
     training = _training_rows(examples.where(F.col("theme").isNotNull()))
+    save_table(_theme_weights(training), f"{output}/model")
 
-    labels = StringIndexer(inputCol="theme", outputCol="label").fit(training)
-    bayes = NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol="")
-    names = IndexToString(inputCol="prediction", outputCol="predicted_theme", labels=labels.labels)
-    model = PipelineModel([hasher, bayes.fit(labels.transform(with_few_tasks(training))), names])
-    model.write().overwrite().save(f"{output}/model")
-
-    _, *after_hashing = PipelineModel.load(f"{output}/model").stages
-    predicted = PipelineModel(after_hashing).transform(examples)
-    predicted = predicted.select("id", "theme", "held_out", "predicted_theme")
+    guesses = _best_themes(examples, f"{output}/model")
+    predicted = examples.select("id", "theme", "held_out").join(guesses, "id")
     predicted = save_table(predicted, f"{output}/predictions")
     save_table(_theme_quality(predicted.where("held_out")), f"{output}/quality")
     return predicted
@@ -144,17 +139,41 @@ def _virality_quality(held_out: DataFrame) -> DataFrame:
     return areas.withColumn("rates", held_out.agg(rates).scalar()).select("rates.*", *rankings)
 
 
-def _vocabulary_slots(examples: DataFrame) -> int:
-    """Let more words share a slot where there are so many themes that the model would be large."""
-    themes = examples.agg(F.count_distinct("theme")).first()[0]
-    if themes > _MAX_THEMES:
-        raise ValueError(f"there are {themes} themes, and at most {_MAX_THEMES} can be learned")
-    return min(_VOCABULARY_SLOTS, _MAX_THEME_WEIGHTS // max(themes, 1))
-
-
 def _terms() -> Column:
     """Words and hashtags in upper case, which unlike lower case makes ``ß`` and ``SS`` alike."""
-    return F.regexp_extract_all(F.upper("text"), F.lit(f"#?{WORD}"), 0)
+    found = F.regexp_extract_all(F.upper(F.ifnull("text", F.lit(""))), F.lit(f"#?{WORD}"), 0)
+    return F.array_union(found, F.array(F.lit(_ANY_TEXT))).alias("terms")
+
+
+def _theme_weights(training: DataFrame) -> DataFrame:
+    """Weigh a term for a theme by how much rarer it is in all other themes than it is overall."""
+    found = training.select(F.explode("terms").alias("term"), "theme")
+    counts = materialize_table(found.groupBy("term", "theme").count())
+    all_uses = counts.agg(F.sum("count")).first()[0]
+    themes = counts.groupBy("theme").agg((F.sum("count") / (all_uses + 1)).alias("usual"))
+    terms = counts.groupBy("term").agg(F.sum("count").alias("uses"))
+
+    usual, share = F.col("usual"), (F.col("count") + F.col("usual")) / (F.col("uses") + 1)
+    weight = F.log1p(-usual) - F.log1p(-share)
+    telling = (
+        lookup(counts.join(terms, "term"), themes, ["theme"], spread_by=["term"])
+        .where((weight >= _TELLING_WEIGHT) & (F.col("term") != _ANY_TEXT))
+        .select("term", "theme", (weight * 1e6).cast("bigint").alias("weight"))
+    )
+    posts = counts.where(F.col("term") == _ANY_TEXT).groupBy("term")
+    return telling.union(posts.agg(commonest("theme", "count"), F.lit(0)))
+
+
+def _best_themes(posts: DataFrame, model_path: str) -> DataFrame:
+    weights = read_parquet(posts.sparkSession, model_path, StructType.fromDDL(_THEME_WEIGHTS))
+    uses = posts.select("id", F.explode("terms").alias("term"))
+    return (
+        lookup(uses, weights, ["term"], spread_by=["id"], how="inner")
+        .groupBy("id", "theme")
+        .agg(F.sum("weight").alias("score"))
+        .groupBy("id")
+        .agg(commonest("theme", "score").alias("predicted_theme"))
+    )
 
 
 def _theme_quality(held_out: DataFrame) -> DataFrame:
