@@ -5,25 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.operators.ordering import number_rows, top_k
+from feedgauge.operators.joins import lookup
+from feedgauge.operators.ordering import number_as_they_lie, number_rows, top_k
 from feedgauge.plans.extraction import POST_KEY, extract_containers
-from feedgauge.plans.followers import attach_followers
-from feedgauge.runtime import materialize, run_concurrently
+from feedgauge.plans.followers import attach_followers, latest_profiles
+from feedgauge.runtime import materialize
 from feedgauge.schemas import POST_FIELDS, RAW_POSTS
 from feedgauge.settings import POSTS_PER_RUN
 from feedgauge.sources.batch_exports import BatchExports
 from feedgauge.sources.pages import with_container_count
 
-_MAX_CONFIGURED_THEMES = 10_000
-
-
-def configured_themes(search_themes: DataFrame) -> list[str]:
-    """Return the search keywords, which are configuration and therefore few."""
-    rows = search_themes.select("theme").take(_MAX_CONFIGURED_THEMES + 1)
-    if not 0 < len(rows) <= _MAX_CONFIGURED_THEMES:
-        raise ValueError(f"between 1 and {_MAX_CONFIGURED_THEMES} themes must be configured")
-    return [row.theme for row in rows]
-
 
 def collect_posts(
     feed_pages: DataFrame,
@@ -35,7 +26,7 @@ def collect_posts(
 
     The result has the columns of raw posts, and the ``page_id`` and ``post_pos`` of each.
     """
-    quota = posts_per_run // len(configured_themes(search_themes))
+    quota = posts_per_run // _count_themes(search_themes)
     # No page can give more than the quota, so its later posts need not be shuffled.
     leading = extract_containers(feed_pages).where(F.col("post_pos") < quota)
     first_shown = top_k(leading, ["batch", "theme"], POST_KEY, quota)
@@ -45,7 +36,7 @@ def collect_posts(
         .select(*POST_KEY, "batch", "captured_at", *POST_FIELDS)
     )
     numbered = number_rows(posts, ["batch"], POST_KEY, "row_pos")
-    enriched = attach_followers(numbered, profile_pages, POST_KEY)
+    enriched = attach_followers(numbered, latest_profiles(profile_pages, numbered), POST_KEY)
     return enriched.select(*POST_KEY, *(F.col(f.name).cast(f.dataType) for f in RAW_POSTS))
 
 
@@ -58,9 +49,7 @@ def run_collection(
 ) -> DataFrame:
     """Collect the pages' batches, write their CSV and Parquet outputs and return their posts."""
     posts = materialize(collect_posts(feed_pages, profile_pages, search_themes, posts_per_run))
-    exports = BatchExports(posts.sparkSession, output)
-    writers = (exports.write_csv, exports.write_parquet)
-    run_concurrently(posts.sparkSession, lambda write: write(posts), writers)
+    BatchExports(posts.sparkSession, output).replace(posts, feed_pages)
     return posts
 
 
@@ -68,8 +57,7 @@ def coverage(
     feed_pages: DataFrame, search_themes: DataFrame, posts_per_run: int = POSTS_PER_RUN
 ) -> DataFrame:
     """Count pages and posts per run and theme, listing the configured themes it missed too."""
-    themes = configured_themes(search_themes)
-    quota = posts_per_run // len(themes)
+    n_themes = _count_themes(search_themes)
     searched = (
         with_container_count(feed_pages.select("page_id", "batch", "theme", "html"))
         .distinct()
@@ -80,11 +68,20 @@ def coverage(
             F.sum("n_containers").alias("n_posts"),
         )
     )
-    expected = feed_pages.select("batch").distinct().withColumn("theme", F.explode(F.lit(themes)))
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(n_themes - 1)))
+    places = feed_pages.select("batch").distinct().withColumn("number", numbers)
+    themes = number_as_they_lie(search_themes.select("theme"), "number")
     counts = ["n_pages", "empty_pages", "n_posts"]
     return (
-        expected.join(searched, ["batch", "theme"], "full")
+        lookup(places, themes, ["number"], spread_by=["batch"])
+        .join(searched, ["batch", "theme"], "full")
         .fillna(0, counts)
-        .select("batch", "theme", F.col("theme").isin(themes).alias("configured"), *counts)
-        .withColumn("shortfall", F.greatest(quota - F.col("n_posts"), F.lit(0)))
+        .select("batch", "theme", F.col("number").isNotNull().alias("configured"), *counts)
+        .withColumn("shortfall", F.greatest(posts_per_run // n_themes - F.col("n_posts"), F.lit(0)))
     )
+
+
+def _count_themes(search_themes: DataFrame) -> int:
+    if count := search_themes.count():
+        return count
+    raise ValueError("at least one theme must be configured")

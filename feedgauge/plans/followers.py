@@ -57,6 +57,14 @@ def attach_followers(
     return joined.select(*posts.columns, followers, "profile_at")
 
 
+def latest_profiles(profile_pages: DataFrame, posts: DataFrame) -> DataFrame:
+    """Keep the last captures of the posts' authors, so that no other profile need be parsed."""
+    moment = ["author_link", "captured_at"]
+    last = profile_pages.groupBy("author_link").agg(F.max("captured_at").alias("captured_at"))
+    wanted = last.join(posts.select("author_link").distinct(), "author_link", "left_semi")
+    return lookup(profile_pages, wanted, moment, spread_by=["html"], how="left_semi")
+
+
 def authors_to_visit(raw_posts: DataFrame, profile_pages: DataFrame) -> DataFrame:
     """List the collected posts' links, with when each was last seen and last captured."""
     seen = (

@@ -16,10 +16,6 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark clears away each checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams remember every delivered row's key, which must not have to fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from feedgauge.functions.names import escape_name, unescape_name
 from feedgauge.operators.ordering import sort_within_slices, with_number
 from feedgauge.runtime import materialize, run_concurrently, task_count
 from feedgauge.schemas import RUN_FILE, THEME_FILE
@@ -19,7 +20,6 @@ from feedgauge.sources.csv_files import csv_writer, read_csv
 
 _PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_-]{0,63}\z"
 _NO_THEME = "_none"
-_NO_BATCH = "~"
 
 # Only a batch of more rows than this is shared between tasks, and so between files.
 _UNSPLIT_ROWS = 2_000
@@ -43,6 +43,14 @@ class BatchExports:
     spark: SparkSession
     path: str
 
+    def replace(self, posts: DataFrame, batches: DataFrame) -> None:
+        """Make ``posts`` all that the three outputs hold of each ``batch`` in ``batches``.
+
+        A batch without posts gets no folder. If it had one, that is left without a row.
+        """
+        self._empty(batches.select("batch").subtract(posts.select("batch")), posts.schema)
+        run_concurrently(self.spark, lambda write: write(posts), [self.write_csv, self.write_parquet])
+
     def write_csv(self, posts: DataFrame) -> None:
         """Write both CSV layouts of posts that are distinct in ``batch`` and ``row_pos``."""
         folders_of = (_run().alias("run"), _search().alias("search"))
@@ -67,7 +75,7 @@ class BatchExports:
 
     def read_runs(self) -> DataFrame:
         """Read the per-batch CSV output, with each row's ``batch``."""
-        rows = read_csv(self.spark, f"{self.path}/runs", _with_folders(RUN_FILE, "run"))
+        rows = read_csv(self.spark, f"{self.path}/runs", with_folders(RUN_FILE, "run"))
         return rows.select(_batch(), *RUN_FILE.names)
 
     def read_themes(self) -> DataFrame:
@@ -81,13 +89,26 @@ class BatchExports:
         self._replace_batches(placed.write.format("parquet").partitionBy("run"), "parquet")
 
     def _replace_batches(self, writer: DataFrameWriter, name: str) -> None:
-        # An overwrite swaps the folders one by one, which a first write can do without.
-        mode = "overwrite" if folders.find(self.spark, self.path, name) else "append"
-        writer = writer.mode(mode).options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
-        writer.save(f"{self.path}/{name}")
+        replace_batches(self.spark, writer, f"{self.path}/{name}")
+
+    def _empty(self, batches: DataFrame, schema: StructType) -> None:
+        written = folders.find(self.spark, self.path, "{runs,themes,parquet}/run=*")
+        if not written:
+            return
+        outputs = self.spark.createDataFrame([name.split("/run=") for name in written], ["name", "run"])
+        stale = materialize(outputs.join(batches.select(_run().alias("run")), "run"))
+        if stale.isEmpty():
+            return
+        runs = stale.where(F.col("name") == "runs").select("run")
+        self._leave_headers(runs, RUN_FILE, "runs")
+        self._empty_vanished_themes(stale.select("run", F.lit("").alias("search")))
+        # Spark opens no folder of a partitioned table without a row, so these go one by one.
+        no_posts = self.spark.read.schema(schema).parquet().write.mode("overwrite")
+        for row in stale.where(F.col("name") == "parquet").toLocalIterator():
+            no_posts.parquet(f"{self.path}/parquet/run={row.run}")
 
     def _theme_rows(self) -> DataFrame:
-        schema = _with_folders(THEME_FILE, "run", "search")
+        schema = with_folders(THEME_FILE, "run", "search")
         return read_csv(self.spark, f"{self.path}/themes", schema)
 
     def _empty_vanished_themes(self, placed: DataFrame) -> None:
@@ -97,21 +118,32 @@ class BatchExports:
         wanted = placed.select("run", "search").distinct()
         written = self._theme_rows().join(wanted.select("run").distinct(), "run", "left_semi")
         vanished = written.select("run", "search").distinct().subtract(wanted)
+        self._leave_headers(materialize(vanished), THEME_FILE, "themes")
+
+    def _leave_headers(self, places: DataFrame, schema: StructType, name: str) -> None:
         # The CSV writer opens no folder without a row, so the header goes in as a line of text.
-        headers = materialize(vanished).withColumn("header", F.lit(",".join(THEME_FILE.names)))
-        self._replace_batches(headers.write.format("text").partitionBy("run", "search"), "themes")
+        headers = places.withColumn("header", F.lit(",".join(schema.names)))
+        self._replace_batches(headers.write.format("text").partitionBy(*places.columns), name)
+
+
+def replace_batches(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """Save a partitioned write in place of the folders that it has rows for, and of no others."""
+    # An overwrite swaps the folders one by one, which a first write can do without.
+    mode = "overwrite" if folders.find(spark, path, "*") else "append"
+    writer.mode(mode).options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES).save(path)
+
+
+def with_folders(schema: StructType, *names: str) -> StructType:
+    """A schema followed by the columns that a table's folders are named after."""
+    return StructType([*schema, *(StructField(name, StringType()) for name in names)])
 
 
 def _run() -> Column:
-    """A batch as a folder name that every file system accepts; ``_batch`` reverses it."""
-    # Spark would escape a star, and has its own use for a name that starts with an underscore.
-    encoded = F.regexp_replace(F.regexp_replace(F.url_encode("batch"), r"\*", "%2A"), r"\A_", "%5F")
-    return F.when(F.col("batch") == "", _NO_BATCH).otherwise(F.translate(encoded, "%", "~"))
+    return escape_name(F.col("batch"))
 
 
 def _batch() -> Column:
-    decoded = F.url_decode(F.translate("run", "~", "%"))
-    return F.when(F.col("run") == _NO_BATCH, "").otherwise(decoded).alias("batch")
+    return unescape_name(F.col("run")).alias("batch")
 
 
 def _search() -> Column:
@@ -122,7 +154,3 @@ def _search() -> Column:
         .when(theme != "", F.concat(F.lit("_"), F.md5(theme)))
         .otherwise(_NO_THEME)
     )
-
-
-def _with_folders(schema: StructType, *names: str) -> StructType:
-    return StructType([*schema, *(StructField(name, StringType()) for name in names)])

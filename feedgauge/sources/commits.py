@@ -2,12 +2,14 @@
 
 Every write goes to a new numbered folder, and readers take only the folders in which Spark has
 left its success marker. A stopped write is thus never seen in part, and it harms nothing that
-was there before. Nothing is renamed or deleted, so object stores do as well as HDFS. A table has
-one writer at a time.
+was there before. A commit named ``-from-N`` takes the place of all earlier ones from N on, which
+are then no longer read and may be expired. Nothing is renamed or deleted, so object stores do as
+well as HDFS. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,7 +20,7 @@ from pyspark.sql.types import StructType
 from feedgauge.operators.joins import Dimension
 from feedgauge.sources import folders
 
-_FULL = "-full"
+_MERGED_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -30,24 +32,51 @@ class CommitLog:
     schema: StructType | str
 
     def commits(self) -> list[str]:
-        """Name the finished commits, oldest first."""
-        markers = folders.find(self.spark, self.path, "commit=*/_SUCCESS")
-        return [marker.removesuffix("/_SUCCESS") for marker in markers]
-
-    def read(self, commits: list[str]) -> DataFrame:
-        """Read some commits; none give an empty table."""
-        paths = [f"{self.path}/{name}" for name in commits]
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def add(self, rows: DataFrame, suffix: str = "") -> str:
-        """Write ``rows`` as the next commit and return its name."""
-        begun = folders.find(self.spark, self.path, "commit=*")
-        numbers = (int(name.removeprefix("commit=").partition("-")[0]) for name in begun)
-        name = f"commit={max(numbers, default=0) + 1:08d}{suffix}"
+        """Name the finished commits that no later one has replaced, oldest first."""
+        live, replaced_from = [], math.inf
+        for name in reversed(self._begun()):
+            first, number = _numbers(name)
+            if number < replaced_from and folders.find(self.spark, self.path, f"{name}/_SUCCESS"):
+                live.append(name)
+                replaced_from = first
+        return live[::-1]
+
+    def read(self, commits: list[str] | None = None) -> DataFrame:
+        """Read some commits, or the whole table. No commits give an empty table."""
+        names = self.commits() if commits is None else commits
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{n}" for n in names))
+
+    def next_number(self) -> int:
+        """Tell the number that the next commit will have."""
+        return max((_numbers(name)[1] for name in self._begun()), default=0) + 1
+
+    def add(self, rows: DataFrame, replacing: Sequence[str] = ()) -> str:
+        """Write ``rows`` as the next commit, perhaps ``replacing`` the last ones, and name it."""
+        suffix = f"-from-{_numbers(replacing[0])[0]:08d}" if replacing else ""
+        name = f"commit={self.next_number():08d}{suffix}"
         writer = rows.write.options(**folders.MARK_SUCCESS).mode("errorifexists")
         writer.parquet(f"{self.path}/{name}")
         return name
 
+    def append(
+        self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Add a commit and return its rows, keeping the folders that a reader opens few.
+
+        Eight commits of like age are merged into one, and eight of those again. So a table of n
+        commits is read from some 7 log8(n) folders, and a row is rewritten log8(n) times. The
+        first commit, which may be a whole imported table, is left as it is.
+        """
+        added = self.add(rows)
+        while len(latest := self.commits()[1:][-_MERGED_AT_ONCE:]) == _MERGED_AT_ONCE:
+            if _span(latest[0]) >= _MERGED_AT_ONCE * _span(latest[-1]):
+                break
+            self.add(merge(self.read(latest)).hint("rebalance"), replacing=latest)
+        return self.read([added])
+
+    def _begun(self) -> list[str]:
+        return folders.find(self.spark, self.path, "commit=*")
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -56,7 +85,7 @@ class MergedTable:
     ``combine`` reduces rows to one per key. It must not depend on their order and must be
     unmoved by repeats, as a minimum or maximum is; merging the same changes twice is then
     harmless. Every ``compact_after`` commits the whole table is written, which keeps reading
-    cheap. Commits before the last whole one are no longer read and may be expired.
+    cheap.
     """
 
     log: CommitLog
@@ -70,15 +99,15 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """Return the current rows."""
-        live = self._live_commits()
+        live = self.log.commits()
         base = self.log.read(live[:1])
         return self._updated(base, self.log.read(live[1:])) if len(live) > 1 else base
 
     def merge(self, changes: DataFrame) -> None:
         """Insert new keys and update known ones."""
         self.log.add(self.combine(changes))
-        if len(self._live_commits()) > self.compact_after:
-            self.log.add(self.read(), _FULL)
+        if len(live := self.log.commits()) > self.compact_after:
+            self.log.add(self.read(), replacing=live)
 
     def _updated(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         """Unless there are very many changes, shuffle only the rows that they may touch."""
@@ -92,7 +121,13 @@ class MergedTable:
         )
         return untouched.unionByName(self.combine(touched.unionByName(changes)))
 
-    def _live_commits(self) -> list[str]:
-        commits = self.log.commits()
-        whole = [index for index, name in enumerate(commits) if name.endswith(_FULL)]
-        return commits[max(whole, default=0) :]
+
+def _numbers(name: str) -> tuple[int, int]:
+    """The number of the first commit that this one stands for, and its own."""
+    number, _, first = name.removeprefix("commit=").partition("-from-")
+    return int(first or number), int(number)
+
+
+def _span(name: str) -> int:
+    first, number = _numbers(name)
+    return number - first + 1

@@ -29,9 +29,9 @@ def csv_writer(frame: DataFrame) -> DataFrameWriter:
     return frame.write.format("csv").options(**_FILES)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Read what ``csv_writer`` wrote. Empty strings come back as null."""
-    return spark.read.schema(schema).options(**_FILES, multiLine="true").csv(path)
+    return spark.read.schema(schema).options(**_FILES, multiLine="true", **options).csv(path)
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:

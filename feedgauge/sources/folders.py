@@ -14,9 +14,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
     file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(glob))
+    if not paths:
+        return []
+    # One string crosses from the JVM, where a call for each path would be slow.
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
     depth = pattern.count("/") + 1
-    paths = (status.getPath().toString() for status in file_system.globStatus(glob) or [])
-    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+    return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\0"))
 
 
 def replace(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:

@@ -1,6 +1,7 @@
 """Jobs over data that keeps arriving in a landing folder.
 
-Each ``run_...`` function takes in what has arrived since its last run and then stops. Progress
-and state live in its ``checkpoint`` folder, from which it resumes after a failure. Posts arrive
-backdated by months, so no job has a watermark and none drops a row for being late.
+Each ``run_...`` function takes in what has arrived since its last run and then stops. Its progress
+lives in its ``checkpoint`` folder, from which it resumes after a failure. Posts arrive backdated by
+months, so no job has a watermark and none drops a row for being late. What a job must remember is
+in its tables, so none keeps stream state.
 """

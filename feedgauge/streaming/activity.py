@@ -1,25 +1,26 @@
 """Running counts of arriving posts, per theme and per hashtag.
 
-Spark's state store remembers the delivered rows and the totals. Each batch hands on the totals
-that it changed, past days included, and these are merged into a result table.
+Each delivered row is entered once in a ledger, with the little that the counts need of it. What the
+ledger has gained is then added up and appended to the totals, past days included. The totals
+record how far they have come, so a stop between the two steps loses and doubles nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.numbers import zero_if_null
+from feedgauge.functions.numbers import WIDE, saturated, zero_if_null
 from feedgauge.functions.text import hashtags
 from feedgauge.operators.ordering import top_k
 from feedgauge.plans.kpis import TOP_HASHTAGS
 from feedgauge.plans.loading import DELIVERY_KEY, type_posts
 from feedgauge.plans.transform import clean_themes, engagement
 from feedgauge.settings import UNCAPPED, AnalysisRules
-from feedgauge.sources.commits import CommitLog, MergedTable
-from feedgauge.streaming.runner import drop_repeats, for_each_batch
+from feedgauge.sources.commits import CommitLog
+from feedgauge.streaming.runner import append_unseen, for_each_batch
 
 WINDOW_DAYS = 7
 
@@ -28,36 +29,31 @@ def run_theme_activity(
     raw_posts: DataFrame, output: str, checkpoint: str, rules: AnalysisRules = UNCAPPED
 ) -> DataFrame:
     """Keep posts, engagement and shares per publication day and theme, and return the table."""
-    day, total = F.to_date("date").alias("day"), engagement().alias("total")
     posts = clean_themes(type_posts(raw_posts), rules).where(F.col("date").isNotNull())
-    totals = (
-        drop_repeats(posts.select(*DELIVERY_KEY, day, "theme", "shares", total), DELIVERY_KEY)
-        .groupBy("day", "theme")
-        .agg(
-            F.count("*").alias("n_posts"),
-            F.sum("total").alias("total_engagement"),
-            F.sum("shares").alias("total_shares"),
-        )
+    entries = posts.select(
+        *DELIVERY_KEY,
+        F.to_date("date").alias("day"),
+        "theme",
+        F.lit(1).alias("n_posts"),
+        engagement().alias("total_engagement"),
+        F.col("shares").alias("total_shares"),
     )
-    return _keep_current(totals, ["day", "theme"], output, checkpoint)
+    return _keep_totals(entries, lambda rows: rows, ["day", "theme"], output, checkpoint)
 
 
 def run_hashtag_windows(raw_posts: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Keep each hashtag's occurrences per sliding week of capture, and return the table."""
-    # The texts are reduced to their hashtags before the rows are shuffled to drop repeats.
-    posts = raw_posts.select(
+
+    def per_window(posts: DataFrame) -> DataFrame:
+        uses = posts.select("day", F.explode("tags").alias("hashtag"))
+        daily = uses.groupBy("day", F.lower("hashtag").alias("hashtag")).count()
+        starts = F.explode(F.array(*(F.date_sub("day", days) for days in range(WINDOW_DAYS))))
+        return daily.select(starts.alias("window_start"), "hashtag", F.col("count").alias("len"))
+
+    entries = raw_posts.select(
         *DELIVERY_KEY, F.to_date("captured_at").alias("day"), hashtags(F.col("text")).alias("tags")
     )
-    starts = F.array(*(F.date_sub("day", days) for days in range(WINDOW_DAYS)))
-    counts = (
-        drop_repeats(posts, DELIVERY_KEY)
-        .select("day", F.explode("tags").alias("hashtag"))
-        .withColumn("hashtag", F.lower("hashtag"))
-        .withColumn("window_start", F.explode(starts))
-        .groupBy("window_start", "hashtag")
-        .agg(F.count("*").alias("len"))
-    )
-    return _keep_current(counts, ["window_start", "hashtag"], output, checkpoint)
+    return _keep_totals(entries, per_window, ["window_start", "hashtag"], output, checkpoint)
 
 
 def trending_hashtags(window_counts: DataFrame, k: int = TOP_HASHTAGS) -> DataFrame:
@@ -73,20 +69,36 @@ def trending_hashtags(window_counts: DataFrame, k: int = TOP_HASHTAGS) -> DataFr
     return compared.select("window_start", "hashtag", "rank", "len", previous)
 
 
-def _keep_current(
-    totals: DataFrame, keys: Sequence[str], output: str, checkpoint: str
+def _keep_totals(
+    entries: DataFrame,
+    amounts: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    output: str,
+    checkpoint: str,
 ) -> DataFrame:
-    """Merge a streaming aggregate into a table in which the total of the latest batch wins."""
-    measures = [column for column in totals.columns if column not in keys]
+    """Keep the sums per ``keys`` of all other columns that ``amounts`` makes of the entries."""
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            *(F.sum(F.col(name).cast(WIDE)).alias(name) for name in measures),
+            F.max("arrival").alias("arrival"),
+        )
+
+    def stamped(rows: DataFrame, arrival: int) -> DataFrame:
+        return rows.withColumn("arrival", F.lit(arrival).cast("bigint"))
 
-    def stamped(rows: DataFrame, epoch: int) -> DataFrame:
-        return rows.withColumn("epoch", F.lit(epoch).cast("bigint"))
+    def gains(entered: DataFrame, arrival: int) -> DataFrame:
+        return summed(stamped(amounts(entered.drop(*DELIVERY_KEY)), arrival))
 
-    def latest(rows: DataFrame) -> DataFrame:
-        newest = (F.max_by(name, "epoch").alias(name) for name in (*measures, "epoch"))
-        return rows.groupBy(*keys).agg(*newest)
+    def take_in(arrived: DataFrame) -> None:
+        append_unseen(ledger, stamped(arrived, ledger.next_number()), DELIVERY_KEY)
+        counted = totals.read(totals.commits()[-1:]).agg(F.max("arrival")).first()[0] or 0
+        pending = ledger.read().where(F.col("arrival") > counted)
+        if not amounts(pending).isEmpty():
+            totals.append(gains(pending, ledger.next_number() - 1), merge=summed)
 
-    log = CommitLog(totals.sparkSession, output, stamped(totals, 0).schema)
-    table = MergedTable(log, keys, latest)
-    for_each_batch(totals, lambda rows, epoch: table.merge(stamped(rows, epoch)), checkpoint)
-    return table.read().drop("epoch")
+    measures = amounts(entries).drop(*DELIVERY_KEY, *keys).columns
+    ledger = CommitLog(entries.sparkSession, f"{output}/ledger", stamped(entries, 0).schema)
+    totals = CommitLog(entries.sparkSession, f"{output}/totals", gains(entries, 0).schema)
+    for_each_batch(entries, take_in, checkpoint)
+    return summed(totals.read()).select(*keys, *(saturated(F.col(n)).alias(n) for n in measures))

@@ -12,19 +12,15 @@ from feedgauge.plans.loading import DELIVERY_KEY, delivered_once
 from feedgauge.plans.transform import run_transform
 from feedgauge.schemas import REACTIONS
 from feedgauge.settings import UNCAPPED, AnalysisRules
+from feedgauge.sources.commits import CommitLog
 from feedgauge.sources.history import History
-from feedgauge.sources.tables import read_parquet
-from feedgauge.streaming.runner import catch_up, drop_repeats, for_each_batch
+from feedgauge.streaming.runner import append_unseen, for_each_batch
 
 
 def run_post_ingestion(raw_posts: DataFrame, history: History, checkpoint: str) -> None:
-    """Type arriving posts and append each delivered row to the history once.
+    """Type arriving posts and append each delivered row to the history once."""
 
-    The history itself tells which rows it holds. That covers rows delivered twice and batches
-    replayed after a failure alike, and needs no stream state that would grow for ever.
-    """
-
-    def store(arrived: DataFrame, _: int) -> None:
+    def store(arrived: DataFrame) -> None:
         history.append(delivered_once(arrived), unit=DELIVERY_KEY)
 
     for_each_batch(raw_posts, store, checkpoint)
@@ -50,10 +46,11 @@ def run_incremental_refresh(
 def run_page_extraction(feed_pages: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Append the typed posts of each arriving page to a table, and return the table.
 
-    The state holds one id per page. Pages are parsed first, so that no markup is shuffled.
+    Repeats are dropped after parsing, so that no markup is shuffled.
     """
-    posts = read_containers(drop_repeats(parse_pages(feed_pages), ["page_id"])).where("is_post")
+    posts = read_containers(parse_pages(feed_pages)).where("is_post")
     counters = (to_count(F.col(name)).alias(name) for name in REACTIONS)
     typed = posts.select(*POST_KEY, "theme", "author", "author_link", "text", "date", *counters)
-    catch_up(typed.writeStream.format("parquet").option("path", output), checkpoint)
-    return read_parquet(feed_pages.sparkSession, output, typed.schema)
+    table = CommitLog(feed_pages.sparkSession, output, typed.schema)
+    for_each_batch(typed, lambda arrived: append_unseen(table, arrived, POST_KEY), checkpoint)
+    return table.read()

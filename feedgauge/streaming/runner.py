@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from feedgauge.operators.arrivals import not_yet_stored
+from feedgauge.sources.commits import CommitLog
+
 
 def read_landing(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
@@ -22,18 +23,14 @@ def read_landing(
     return reader.parquet(path)
 
 
-def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the first row of each non-null key over the stream's whole life.
+def for_each_batch(
+    stream: DataFrame, handle: Callable[[DataFrame], object], checkpoint: str
+) -> None:
+    """Hand everything that has arrived to ``handle`` in batches, then stop.
 
-    Spark's stateful step reduces nothing before its shuffle, so all copies of a row would meet in
-    one task. The copies that lie near each other are therefore dropped on the way there.
+    A failed batch raises, and is handed over again on the next run.
     """
-    is_first = F.pandas_udf(lambda batch: ~batch.duplicated(), "boolean").asNondeterministic()
-    return stream.where(is_first(F.struct(*keys))).dropDuplicates(list(keys))
-
-
-def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything that has arrived, then stop. A failed batch raises."""
+    writer = stream.writeStream.foreachBatch(lambda rows, _: handle(rows))
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -41,8 +38,12 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
         query.stop()
 
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str
-) -> None:
-    """Hand each batch's new and changed rows to ``handle``, which may get a batch twice."""
-    catch_up(stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+def append_unseen(log: CommitLog, arrived: DataFrame, keys: Sequence[str]) -> None:
+    """Append one row for each key that the table lacks.
+
+    The table itself tells which rows it holds. That covers rows delivered twice and batches
+    replayed after a failure alike, and needs no stream state that would grow for ever.
+    """
+    once = arrived.dropDuplicates(list(keys))
+    commits = log.commits()
+    log.append(not_yet_stored(once, log.read(commits), keys) if commits else once)

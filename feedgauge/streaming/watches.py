@@ -24,9 +24,7 @@ def run_follower_upsert(profile_pages: DataFrame, output: str, checkpoint: str)
     """Keep each author's latest readable follower count, and return the table."""
     log = CommitLog(profile_pages.sparkSession, output, _FOLLOWERS)
     table = MergedTable(log, ["author_link"], latest_captures)
-    for_each_batch(
-        profile_pages, lambda pages, _: table.merge(readable_captures(pages)), checkpoint
-    )
+    for_each_batch(profile_pages, lambda pages: table.merge(readable_captures(pages)), checkpoint)
     return table.read()
 
 
@@ -57,7 +55,7 @@ def run_viral_alerts(
     )
     log = CommitLog(raw_posts.sparkSession, output, sightings.schema)
     table = MergedTable(log, ["author_link", "text"], _one_per_post)
-    for_each_batch(sightings, lambda rows, _: table.merge(rows), checkpoint)
+    for_each_batch(sightings, table.merge, checkpoint)
     return table.read()
 
 

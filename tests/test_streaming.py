@@ -10,14 +10,23 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedgauge.plans import extraction, followers, kpi_tables, loading
-from feedgauge.queries import streams, streams_sql
+from feedgauge.queries import features, streams, streams_sql
 from feedgauge.schemas import INPUT_TABLES, RAW_POSTS
 from feedgauge.sources.commits import CommitLog
 from feedgauge.sources.history import History
 from feedgauge.sources.tables import read_input
 from feedgauge.streaming import activity, ingestion, watches
 from feedgauge.streaming.runner import read_landing
-from tests.support import as_arrow, assert_same_rows, read_rows, rows_of, run_sql
+from tests.support import (
+    NOW,
+    as_arrow,
+    assert_same_rows,
+    raw_post,
+    read_rows,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 A_MONTH = 30 * 24 * 3600
 
@@ -26,7 +35,7 @@ A_MONTH = 30 * 24 * 3600
 def deliver(spark, awkward_dir, tmp_path, monkeypatch):
     """Feed a table to a job in shuffled parts over several runs, and return the last result.
 
-    If the job writes commits, one run fails between its write and the saving of its progress.
+    One run fails between its write and the saving of its progress.
     """
     landing, add = tmp_path / "landing", CommitLog.add
     landing.mkdir()
@@ -35,7 +44,7 @@ def deliver(spark, awkward_dir, tmp_path, monkeypatch):
         add(*arguments)
         raise InterruptedError
 
-    def run_in_parts(name, job, writes_commits=True):
+    def run_in_parts(name, job):
         rows, schema = read_rows(awkward_dir, name), INPUT_TABLES[name]
         random.Random(8).shuffle(rows)
 
@@ -52,10 +61,9 @@ def deliver(spark, awkward_dir, tmp_path, monkeypatch):
         run()
         land(1)
         land(2)
-        if writes_commits:
-            with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-                patched.setattr(CommitLog, "add", add_and_fail)
-                run()
+        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+            patched.setattr(CommitLog, "add", add_and_fail)
+            run()
         caught_up = rows_of(run())
         assert_same_rows(rows_of(run()), caught_up)
         return caught_up
@@ -99,6 +107,25 @@ def test_late_posts_correct_past_weeks(awkward_dir, deliver):
     assert_same_rows(deliver("raw_posts", trending), expected)
 
 
+def test_keys_that_differ_after_a_nul_and_counters_that_overflow(spark, tmp_path):
+    posts = [raw_post(batch, 0, likes="9e18", comments="9e18") for batch in ("a\0x", "a\0y")]
+    data_dir = write_tables(tmp_path, raw_posts=posts * 2)
+    totals = rows_of(streams.stream_theme_activity(spark, data_dir))
+    assert totals == [(NOW.date(), "finance", 2, 2**63 - 1, 6)]
+    assert ("nbre_posts", "", "nbre_fort", 2) in rows_of(streams.incremental_refresh(spark, data_dir))
+    changes = features.label_changes_after_load(spark, data_dir)
+    assert rows_of(changes, "new_threshold") == [(3,), (2**63 - 1,)]
+
+
+def test_a_batch_that_is_replayed_after_its_totals_counts_once(spark, tmp_path):
+    landing = write_tables(tmp_path, raw_posts=[raw_post("a", 0)]) + "/raw_*"
+    for checkpoint in ("first", "lost"):
+        stream = read_landing(spark, landing, RAW_POSTS)
+        totals = activity.run_theme_activity(stream, f"{tmp_path}/out", f"{tmp_path}/{checkpoint}")
+        assert rows_of(totals, "n_posts", "total_engagement") == [(1, 6)]
+    assert not list(tmp_path.glob("*/state"))
+
+
 def test_a_post_raises_one_alert(spark, awkward_dir, deliver):
     threshold = watches.viral_threshold(read_input(spark, awkward_dir, "posts"))
 
@@ -131,7 +158,7 @@ def typed_posts(spark, data_dir):
 
 
 def test_each_page_gives_its_posts_once(spark, awkward_dir, deliver):
-    streamed = deliver("feed_pages", ingestion.run_page_extraction, writes_commits=False)
+    streamed = deliver("feed_pages", ingestion.run_page_extraction)
     assert streamed == typed_posts(spark, awkward_dir)
 
 
