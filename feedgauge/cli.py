@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge import schemas
 from feedgauge.plans import (
+    batch_files,
     collection,
     daily,
     followers,
@@ -26,10 +27,10 @@ from feedgauge.plans import (
 )
 from feedgauge.queries.catalog import all_queries
 from feedgauge.session import start_session
-from feedgauge.settings import CAPPED, DEFAULT_DENSITY, AnalysisRules, Density
+from feedgauge.settings import DEFAULT_DENSITY, UNCAPPED, AnalysisRules, Density
 from feedgauge.sources.csv_files import read_whole_files
 from feedgauge.sources.database import SqlTable
-from feedgauge.sources.history import History
+from feedgauge.sources.history import History, SqlHistory
 from feedgauge.sources.tables import read_parquet, save_table
 from feedgauge.streaming import activity, ingestion, watches
 from feedgauge.streaming.runner import read_landing
@@ -41,8 +42,8 @@ _TABLES = schemas.INPUT_TABLES | {"stored_posts": schemas.POSTS, "enriched": sch
 
 
 def store_in_database(posts: DataFrame, database: SqlTable) -> None:
-    """Append posts to a SQL table."""
-    database.append(posts)
+    """Copy posts that already have ids into a history in a SQL table."""
+    SqlHistory(posts.sparkSession, database).start_from(posts)
 
 
 def snapshot_database(spark: SparkSession, database: SqlTable, output: str) -> None:
@@ -62,7 +63,7 @@ def assign_segments(raw_posts: DataFrame, model: str, output: str) -> None:
 
 def score_virality(posts: DataFrame, model: str, output: str) -> None:
     """Write each post's or draft's chance of going viral under a saved model."""
-    themed = posts.withColumn("theme", transform.merged_theme(CAPPED))
+    themed = posts.withColumn("theme", transform.merged_theme(UNCAPPED))
     scored = models.score_virality(transform.add_features(themed), model)
     save_table(scored.select("id", "score"), output)
 
@@ -82,9 +83,11 @@ def alert_on_viral_posts(
 # A job's parameters are its options. A streaming job reads its first one as a landing folder.
 BATCH_JOBS: dict[str, Callable] = {
     "collect": collection.run_collection,
+    "archive": batch_files.run_theme_archive,
     "validate": validation.run_validation,
     "load": loading.run_batch_load,
     "load-files": loading.run_file_load,
+    "load-database": loading.run_database_load,
     "store-in-database": store_in_database,
     "snapshot": snapshot_history,
     "snapshot-database": snapshot_database,
@@ -93,6 +96,7 @@ BATCH_JOBS: dict[str, Callable] = {
     "export-csv": kpi_tables.run_csv_export,
     "export-json": kpi_tables.run_json_export,
     "daily": daily.run_daily_refresh,
+    "daily-database": daily.run_daily_database,
     "upsert": recaptures.run_upsert,
     "follower-history": followers.run_follower_history,
     "segment": segmentation.run_segmentation,
@@ -186,7 +190,7 @@ def _argument(
             return spark
         case "rules":
             return AnalysisRules(
-                theme_aliases=dict(options.alias or CAPPED.theme_aliases),
+                theme_aliases=dict(options.alias or UNCAPPED.theme_aliases),
                 excluded_themes=tuple(options.exclude),
                 capped_theme=options.capped_theme,
                 cap=options.cap,

@@ -1,38 +1,54 @@
 """The three kinds of CSV file that collection leaves behind, read into tables.
 
-Each function takes a table of files with ``file_id``, ``file_name`` and ``content``.
+Each reader takes a table of files with ``file_id``, ``file_name`` and ``content``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import to_timestamp
+from feedgauge.operators.joins import lookup
+from feedgauge.plans.extraction import POST_KEY, extract_posts
 from feedgauge.plans.followers import attach_followers
+from feedgauge.runtime import materialize
 from feedgauge.schemas import LOAD_FILE, POST_FIELDS, RUN_FILE, THEME_FILE
 from feedgauge.sources.csv_files import parse_files
+from feedgauge.sources.theme_archive import ThemeArchive
 
 # <theme>_HH_mm_dd_MM_yyyy.csv
-_THEME_FILE_NAME = r"(?s)\A(.+)_([0-9]{2})_([0-9]{2})_([0-9]{2})_([0-9]{2})_([0-9]{4})\.csv\z"
+_THEME_FILE_NAME = r"(?s)\A(.*)_([0-9]{2})_([0-9]{2})_([0-9]{2})_([0-9]{2})_([0-9]{4})\.csv\z"
 _ITS_TIME = "$6-$5-$4 $2:$3:00"
 
 
 def theme_file_posts(files: DataFrame) -> DataFrame:
     """Read per-theme files, with the theme and the capture minute that each file's name gives."""
-    name = F.col("file_name")
-    time = F.when(name.rlike(_THEME_FILE_NAME), F.regexp_replace(name, _THEME_FILE_NAME, _ITS_TIME))
-    theme = F.when(
-        F.col("captured_minute").isNotNull(), F.regexp_extract(name, _THEME_FILE_NAME, 1)
-    )
-    named = files.withColumn("captured_minute", to_timestamp(time)).select(
-        "file_id", theme.alias("file_theme"), "captured_minute", "content"
-    )
+    theme, minute = _theme_and_minute()
+    fits = (theme != "") & minute.isNotNull()
+    parts = {"file_theme": F.when(fits, theme), "captured_minute": F.when(fits, minute)}
+    named = files.withColumns(parts).select("file_id", *parts, "content")
     records = parse_files(named, THEME_FILE).where("is_well_formed")
     row_index = F.col("row_index").try_cast("bigint")
     return records.select("file_id", "file_theme", "captured_minute", row_index, *POST_FIELDS)
 
 
+def run_theme_archive(feed_pages: DataFrame, output: str) -> DataFrame:
+    """Save all posts of each search as a file named by its theme and last capture minute.
+
+    The pages' batches are replaced and others are left alone. Returns the archive as read back.
+    """
+    # A format for timestamps would pass the time through the session's zone.
+    parts = (part(F.max("captured_at")) for part in (F.hour, F.minute, F.day, F.month, F.year))
+    name = F.format_string("%s_%02d_%02d_%02d_%02d_%04d.csv", "theme", *parts)
+    searches = materialize(feed_pages.groupBy("batch", "theme").agg(name.alias("file_name")))
+    posts = materialize(extract_posts(feed_pages).withColumn("date", F.col("date_text")))
+
+    archive = ThemeArchive(feed_pages.sparkSession, output)
+    archive.write(searches, lookup(posts, searches, ["batch", "theme"], POST_KEY), POST_KEY)
+    return archive.read().select("batch", "file_name", *_theme_and_minute(), *THEME_FILE.names)
+
+
 def run_file_posts(files: DataFrame, profile_pages: DataFrame) -> DataFrame:
     """Read per-run files and add the authors' followers, which makes them ready for loading."""
     records = parse_files(files.select("file_id", "content"), RUN_FILE).where("is_well_formed")
@@ -49,3 +65,10 @@ def load_file_records(files: DataFrame) -> DataFrame:
 def rejected_records(records: DataFrame) -> DataFrame:
     """Keep the records with a wrong number of fields, as they were written."""
     return records.where(~F.col("is_well_formed")).select("file_id", "record_pos", "record")
+
+
+def _theme_and_minute() -> tuple[Column, Column]:
+    name = F.col("file_name")
+    time = F.when(name.rlike(_THEME_FILE_NAME), F.regexp_replace(name, _THEME_FILE_NAME, _ITS_TIME))
+    theme = F.regexp_extract(name, _THEME_FILE_NAME, 1)
+    return theme.alias("file_theme"), to_timestamp(time).alias("captured_minute")

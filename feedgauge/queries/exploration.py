@@ -50,7 +50,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.correlation_matrix(prepared_posts(spark, data_dir), MEASURES)
 
 
-def reach_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether more hashtags and more followers go with more engagement and shares."""
     return exploration.reach_correlations(prepared_posts(spark, data_dir))
 

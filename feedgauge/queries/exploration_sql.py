@@ -56,7 +56,7 @@ CORRELATION_MATRIX = ALL_POSTS + " UNION ALL".join(
     for b in _MEASURES
 )
 
-REACH_CORRELATIONS = f"""{ALL_POSTS}
+DRIVER_CORRELATIONS = f"""{ALL_POSTS}
 SELECT {_pearson("nbr_hashtags", "engagement_total")} AS corr_nbr_hashtags_engagement,
        {_pearson("nbr_hashtags", "shares")} AS corr_nbr_hashtags_shares,
        {_pearson("followers", "shares")} AS corr_nbr_followers_shares,

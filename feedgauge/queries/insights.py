@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.plans import insights, models, recaptures
+from feedgauge.plans import advice, insights, models, recaptures
 from feedgauge.queries.inputs import enriched_posts, prepared_posts, stored_posts
 from feedgauge.runtime import scratch_folder
 from feedgauge.sources.tables import read_input
@@ -46,7 +46,7 @@ def sentiment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.sentiment_impact(enriched_posts(spark, data_dir), lexicon)
 
 
-def engagement_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How audience, length, hashtags and weekend posting jointly bear on engagement."""
     return insights.engagement_regression(prepared_posts(spark, data_dir))
 
@@ -61,6 +61,17 @@ def recycled_post_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return recaptures.recycled_post_gain(stored_posts(spark, data_dir))
 
 
+def backtest_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, whether the choices that did best in earlier posts still do best."""
+    return advice.backtest(prepared_posts(spark, data_dir))
+
+
+def suggest_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five further hashtags for each collected post, from the best posts that resemble it."""
+    raw_posts = read_input(spark, data_dir, "raw_posts")
+    return advice.suggest_hashtags(enriched_posts(spark, data_dir), raw_posts)
+
+
 def virality_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save a model of going viral, and score every post with it."""
     output = scratch_folder(spark, "virality-model")

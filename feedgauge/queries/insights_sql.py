@@ -1,7 +1,7 @@
 """The results of ``insights`` that need no fitted model, in DuckDB's SQL."""
 
 from feedgauge.queries.features_sql import POST_SENTIMENT
-from feedgauge.queries.inputs_sql import ALL_POSTS, ENGAGEMENT, IDENTIFIABLE
+from feedgauge.queries.inputs_sql import ALL_POSTS, ENGAGEMENT, IDENTIFIABLE, MERGED_THEME, TAGS
 
 _PERFORMANCE = """count(*) AS n_posts, avg(is_viral::INT) AS viral_rate,
        avg(engagement_total) AS mean_engagement"""
@@ -108,3 +108,46 @@ SELECT p.id, o.id AS original_id, (p.date::DATE - o.date::DATE)::INT AS days_lat
 FROM publications p JOIN publications o USING (author_link, wording)
 WHERE wording <> '' AND p.date::DATE - o.date::DATE BETWEEN 14 AND 21
 QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY o.date DESC, o.id DESC) = 1"""
+
+BACKTEST_ADVICE = f"""{ALL_POSTS},
+dated AS (SELECT *, date_trunc('month', date)::DATE AS month FROM prepared WHERE date IS NOT NULL),
+choices AS (
+    SELECT id, month, engagement_total, unnest(['theme', 'slot', 'length', 'nbr_hashtags']) AS factor,
+           unnest([theme, day_of_week || '|' || time_of_day,
+                   least(text_length // 50 * 50, 300)::VARCHAR, nbr_hashtags::VARCHAR]) AS choice
+    FROM dated
+    UNION
+    SELECT id, month, engagement_total, 'hashtag', lower(unnest(tags)) FROM dated),
+months AS (
+    SELECT month, avg(engagement_total) AS usual,
+           (SELECT avg(engagement_total) FROM dated e WHERE e.month < d.month) AS past_usual
+    FROM dated d GROUP BY month),
+compared AS (
+    SELECT m.*, factor, choice,
+           count(*) FILTER (c.month < m.month) AS past_posts,
+           avg(engagement_total) FILTER (c.month < m.month) AS past_mean,
+           count(*) FILTER (c.month = m.month) AS n_posts,
+           avg(engagement_total) FILTER (c.month = m.month) AS mean
+    FROM months m JOIN choices c ON c.month <= m.month GROUP BY ALL)
+SELECT month, factor, choice, past_posts, past_mean / nullif(past_usual, 0) AS past_lift,
+       row_number() OVER (PARTITION BY month, factor ORDER BY past_mean DESC, choice) AS past_rank,
+       n_posts, mean / nullif(usual, 0) AS lift
+FROM compared WHERE past_posts > 0 AND n_posts > 0"""
+
+SUGGEST_HASHTAGS = f"""{ALL_POSTS},
+best AS (
+    SELECT theme, list_distinct([lower(tag) FOR tag IN tags]) AS tags
+    FROM enriched WHERE is_viral OR engagement_category = 'Fort'),
+new AS (
+    SELECT batch, row_pos, {MERGED_THEME} AS theme,
+           coalesce([lower(tag) FOR tag IN {TAGS}], []) AS own
+    FROM (SELECT DISTINCT * FROM raw_posts)),
+votes AS (
+    SELECT batch, row_pos, own, unnest(tags) AS hashtag,
+           len(list_intersect(tags, own)) + coalesce(best.theme = new.theme, false)::INT AS weight
+    FROM new, best WHERE weight > 0)
+SELECT batch, row_pos,
+       row_number() OVER (PARTITION BY batch, row_pos ORDER BY sum(weight) DESC, hashtag)::INT AS rank,
+       hashtag, sum(weight)::BIGINT AS score
+FROM votes WHERE NOT list_contains(own, hashtag)
+GROUP BY batch, row_pos, hashtag QUALIFY rank <= 5"""

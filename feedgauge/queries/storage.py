@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.plans import batch_files, loading, recaptures, validation
+from feedgauge.plans import batch_files, daily, loading, recaptures, transform, validation
 from feedgauge.plans.loading import DELIVERY_KEY
 from feedgauge.queries.inputs import files_in, stored_posts
 from feedgauge.runtime import scratch_folder
-from feedgauge.schemas import POST_FIELDS
+from feedgauge.schemas import ENRICHED_POSTS, HISTORY, POST_FIELDS, POSTS
 from feedgauge.sources.batch_exports import BatchExports
 from feedgauge.sources.database import SqlTable, in_process_table
-from feedgauge.sources.history import History
-from feedgauge.sources.tables import read_input
+from feedgauge.sources.history import History, SqlHistory
+from feedgauge.sources.tables import read_input, read_parquet
 
 DATABASE_URL_SETTING = "spark.feedgauge.jdbc.url"
 DATABASE_TABLE_SETTING = "spark.feedgauge.jdbc.table"
@@ -62,13 +62,35 @@ def snapshot_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The database is the one named by ``spark.feedgauge.jdbc.url``, or else one inside this process.
     """
-    url = spark.conf.get(DATABASE_URL_SETTING, None)
-    name = spark.conf.get(DATABASE_TABLE_SETTING, f"posts_{uuid.uuid4().hex[:12]}")
-    with nullcontext(SqlTable(url, name)) if url else in_process_table(spark, name) as table:
+    with _database(spark) as table:
         table.append(stored_posts(spark, data_dir))
         return loading.run_snapshot(table.read(spark), scratch_folder(spark, "snapshot"))
 
 
+def daily_database_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily workflow on a history in the database of ``snapshot_posts``.
+
+    Returns every stored post with its ``origin`` and, if it is analysed, its cohorts.
+    """
+    output = scratch_folder(spark, "daily-database")
+    with _database(spark) as table:
+        SqlHistory(spark, table).start_from(stored_posts(spark, data_dir))
+        daily.run_daily_database(read_input(spark, data_dir, "raw_posts"), table, output)
+
+    snapshot = transform.fill_counters(read_parquet(spark, f"{output}/snapshot", HISTORY))
+    labels = ["is_viral", "engagement_category"]
+    labelled = read_parquet(spark, f"{output}/enriched", ENRICHED_POSTS).select("id", *labels)
+    delivery = F.concat("batch", F.lit("|"), F.col("row_pos").cast("string"))
+    origin = F.coalesce(delivery, F.col("id").cast("string")).alias("origin")
+    return snapshot.join(labelled, "id", "left").select(origin, *POSTS.names, *labels)
+
+
+def archive_theme_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each search's posts as a file named by theme and minute, and return all as read back."""
+    pages = read_input(spark, data_dir, "feed_pages")
+    return batch_files.run_theme_archive(pages, scratch_folder(spark, "theme-archive"))
+
+
 def read_theme_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All per-theme CSV files as one table, with the theme and minute of each file's name."""
     return batch_files.theme_file_posts(files_in(spark, data_dir, "themes"))
@@ -93,3 +115,9 @@ def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the collected captures into one current row per post."""
     raw_posts, output = read_input(spark, data_dir, "raw_posts"), scratch_folder(spark, "current")
     return recaptures.run_upsert(stored_posts(spark, data_dir), raw_posts, output)
+
+
+def _database(spark: SparkSession) -> AbstractContextManager[SqlTable]:
+    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    name = spark.conf.get(DATABASE_TABLE_SETTING, f"posts_{uuid.uuid4().hex[:12]}")
+    return nullcontext(SqlTable(url, name)) if url else in_process_table(spark, name)

@@ -1,6 +1,13 @@
 """The results of ``storage`` that need no CSV parser and are not left open, in DuckDB's SQL."""
 
-from feedgauge.queries.inputs_sql import IDENTIFIABLE, TYPED_RAW_POSTS, as_time, is_number
+from feedgauge.queries.inputs_sql import (
+    DELIVERED_POSTS,
+    IDENTIFIABLE,
+    TYPED_RAW_POSTS,
+    as_time,
+    enrichment,
+    is_number,
+)
 
 _CHECKED = f"""
 WITH present AS (
@@ -39,6 +46,16 @@ SELECT * REPLACE (coalesce(likes, 0) AS likes, coalesce(comments, 0) AS comments
                   coalesce(shares, 0) AS shares, coalesce(followers, 0) AS followers)
 FROM posts"""
 
+_BY_ORIGIN = f"""(
+    SELECT * REPLACE (id::VARCHAR AS id) FROM ({SNAPSHOT_POSTS})
+    UNION ALL
+    SELECT batch || '|' || row_pos, * EXCLUDE (batch, row_pos, captured_at) FROM {DELIVERED_POSTS})"""
+
+# The daily run on a database, without the ids that it is free to choose.
+LABELLED_HISTORY = f"""{enrichment(_BY_ORIGIN)}
+SELECT history.*, is_viral, engagement_category
+FROM {_BY_ORIGIN} history LEFT JOIN enriched USING (id)"""
+
 WRITE_BATCH_FILES = """
 WITH written AS (
     SELECT DISTINCT batch, row_pos, nullif(author, '') AS author,

@@ -10,12 +10,22 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
-from feedgauge.plans import batch_files, loading
+from feedgauge.plans import batch_files, extraction, loading
 from feedgauge.queries import storage
 from feedgauge.schemas import LOAD_FILE, POST_FIELDS
 from feedgauge.sources.batch_exports import BatchExports
 from feedgauge.sources.csv_files import parse_files, read_whole_files
-from tests.support import assert_same_rows, frame, raw_post, read_rows, rows_of
+from feedgauge.sources.tables import read_input
+from tests.support import (
+    NOW,
+    assert_same_rows,
+    feed_page,
+    frame,
+    post_markup,
+    raw_post,
+    read_rows,
+    rows_of,
+)
 
 CHARACTERS = 'a0,;" \\\n\r\t#🙂\0\ufeff\ufffe\uffff'
 FIELDS = st.text(CHARACTERS, max_size=6)
@@ -173,3 +183,35 @@ def test_rewriting_a_batch_replaces_all_of_it_and_nothing_else(spark, tmp_path):
     write(("a/1", "IA", "new"))
     for written in (exports.read_runs(), exports.read_themes()):
         assert rows_of(written, "batch", "text") == [("a/1", "new"), ("b", "kept")]
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_the_archive_holds_every_search_in_page_order(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    pages = sorted(read_rows(data_dir, "feed_pages"), key=lambda page: page["captured_at"])
+    last_captures = {(page["batch"], page["theme"]): page["captured_at"] for page in pages}
+    posts = extraction.extract_posts(read_input(spark, data_dir, "feed_pages"))
+    posts = posts.withColumn("date", posts["date_text"])
+    posts = rows_of(posts, "page_id", "post_pos", "batch", *POST_FIELDS)
+
+    expected = []
+    for (batch, theme), time in last_captures.items():
+        file = batch, f"{theme}_{time:%H_%M_%d_%m_%Y}.csv", theme, time.replace(second=0, microsecond=0)
+        own = [nulled(row[3:]) for row in posts if (row[2], row[-1]) == (batch, theme)]
+        expected += [(*file, i, *row) for i, row in enumerate(own)] or [(*file, *[None] * 9)]
+    assert_same_rows(rows_of(storage.archive_theme_files(spark, data_dir)), expected)
+
+
+def test_archived_files_suit_the_theme_file_reader_and_a_rerun_replaces_its_batches(spark, tmp_path):
+    def archive(*pages):
+        batch_files.run_theme_archive(frame(spark, pages, "feed_pages"), str(tmp_path))
+        return sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*.csv"))
+
+    archive(feed_page(1, None, batch="a", theme=".x/y"), feed_page(2, post_markup("old"), theme="gone"))
+    names = archive(feed_page(3, post_markup('say "hi",\\\n#2')))
+    assert names == ["run=a/~2Ex~2Fy_13_04_25_04_2025.csv", "run=b1/IA_13_04_25_04_2025.csv"]
+    assert (tmp_path / names[0]).read_text() == '""\n'
+    assert (tmp_path / names[1]).read_text().startswith(",author,author_link,")
+    posts = batch_files.theme_file_posts(read_whole_files(spark, str(tmp_path)))
+    columns = "file_theme", "captured_minute", "row_index", "text"
+    assert rows_of(posts, *columns) == [("IA", NOW, 0, 'say "hi",\\\n#2')]

@@ -100,7 +100,7 @@ def test_the_engagement_regression_agrees_with_numpy(spark, data_dir):
     r_squared = 1 - residual / outcome.var() / len(outcome)
     names = ["intercept", "log_followers", "log_length", "nbr_hashtags", "weekend"]
     expected = [(*term, len(outcome), r_squared) for term in zip(names, coefficients)]
-    assert_same_rows(rows_of(insights.engagement_regression(spark, data_dir)), expected)
+    assert_same_rows(rows_of(insights.engagement_drivers(spark, data_dir)), expected)
 
 
 def test_the_virality_model_ranks_held_out_posts(spark, sample_dir, tmp_path):
@@ -158,7 +158,9 @@ def test_the_theme_model_learns_nothing_from_held_out_texts(spark, tmp_path):
     assert empty[:3] == (15, None, False) and empty[3] in ("sport", "finance")
 
 
-def test_the_theme_model_refuses_a_theme_per_post(spark, tmp_path):
-    posts = spark.range(10_000).selectExpr("id", "string(id) AS theme", "'' AS text")
-    with pytest.raises(ValueError, match="10000 themes"):
-        models.run_theme_classifier(posts, str(tmp_path))
+def test_the_theme_model_tells_ten_thousand_themes_apart(spark, as_on_a_cluster, tmp_path):
+    posts = spark.range(20_000).selectExpr(
+        "id", "string(id DIV 2) AS theme", "concat('the post ', id, ' on #t', id DIV 2) AS text"
+    )
+    predicted = models.run_theme_classifier(posts, str(tmp_path))
+    assert predicted.where("predicted_theme = theme").count() == 20_000

@@ -10,20 +10,22 @@ from pyspark.sql import functions as F
 from feedgauge.plans import (
     collection,
     daily,
+    extraction,
     kpi_tables,
     loading,
     recaptures,
     transform,
     validation,
 )
-from feedgauge.queries import features, kpis, kpis_sql, storage
+from feedgauge.queries import features, kpis, kpis_sql, storage, storage_sql
 from feedgauge.queries.collection import collect_posts
 from feedgauge.queries.inputs_sql import ALL_POSTS, TYPED_RAW_POSTS
 from feedgauge.schemas import LOAD_FILE, POSTS, RAW_POSTS
 from feedgauge.settings import AnalysisRules
+from feedgauge.sources.batch_exports import BatchExports
 from feedgauge.sources.commits import CommitLog, MergedTable
 from feedgauge.sources.database import in_process_table
-from feedgauge.sources.history import History
+from feedgauge.sources.history import History, SqlHistory
 from feedgauge.sources.tables import read_parquet
 from tests.support import (
     CLUSTER_SETTINGS,
@@ -132,6 +134,12 @@ def test_collection_replaces_only_its_own_batches(spark, tmp_path):
     for layout in ("runs", "themes"):
         assert sorted(path.name for path in tmp_path.glob(f"{layout}/run=*")) == ["run=a", "run=b"]
 
+    collect(b=None)
+    exports = BatchExports(spark, str(tmp_path))
+    saved = read_parquet(spark, f"{tmp_path}/parquet", RAW_POSTS)
+    for written in (saved, exports.read_runs(), exports.read_themes()):
+        assert rows_of(written, "batch", "text") == [("a", "kept")]
+
 
 def test_coverage_lists_missed_empty_and_unlisted_themes(spark):
     pages = [
@@ -149,6 +157,15 @@ def test_coverage_lists_missed_empty_and_unlisted_themes(spark):
     ]
 
 
+def test_any_number_of_themes_may_be_configured(spark):
+    themes = spark.range(12_000).selectExpr("string(id) AS theme")
+    report = collection.coverage(frame(spark, [feed_page(1, None)], "feed_pages"), themes, 24_000)
+    assert rows_of(report.groupBy("configured", "shortfall").count()) == [
+        (False, 2, 1),
+        (True, 2, 12_000),
+    ]
+
+
 def test_validation_writes_each_offending_row_with_its_rules(spark, tmp_path):
     posts = [*[raw_post("a", 0)] * 3, raw_post("a", 1), raw_post("b", 0, likes="1K", theme=" N/A")]
     validation.run_validation(frame(spark, posts, "raw_posts"), str(tmp_path))
@@ -185,6 +202,23 @@ def test_a_batch_is_loaded_once(spark, history):
     assert stored == [(7, None, None), (8, "a", 1), (9, "a", 1), (10, "b", 1)]
 
 
+def test_late_rows_of_a_known_batch_are_loaded(spark, history):
+    early, late = [raw_post("a", 0)], [raw_post("a", 1)] * 2
+    appended = [
+        rows_of(loading.run_batch_load(frame(spark, rows, "raw_posts"), history), "id", "row_pos")
+        for rows in (early, early + late, early + late)
+    ]
+    assert appended == [[(1, 0)], [(2, 1), (3, 1)], []]
+
+
+def test_two_hundred_appends_leave_few_folders_to_read(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path), "id bigint")
+    for number in range(200):
+        log.append(spark.range(number, number + 1, numPartitions=1))
+    assert len(log.commits()) == 1 + 3 + 0 + 7
+    assert rows_of(log.read()) == [(number,) for number in range(200)]
+
+
 def test_a_load_that_did_not_finish_is_unseen_and_done_again(spark, history, tmp_path):
     posts = frame(spark, [raw_post("a", 0), raw_post("a", 1)], "raw_posts")
     half = loading.type_posts(posts.limit(1)).write
@@ -215,6 +249,36 @@ def test_a_database_append_that_was_repeated_is_read_once(spark):
         assert rows_of(table.read(spark)) == rows_of(posts)
 
 
+def test_different_rows_with_one_id_are_an_error(spark):
+    with in_process_table(spark) as table, pytest.raises(ValueError, match="the id 1"):
+        table.append(frame(spark, [post(1, text="old"), post(1, text="new"), post(2)], "posts"))
+        table.read(spark)
+
+
+def test_the_database_run_labels_old_and_new_posts(spark, awkward_dir):
+    history = storage.daily_database_run(spark, awkward_dir)
+    _, expected = run_sql(awkward_dir, storage_sql.LABELLED_HISTORY)
+    assert_same_rows(rows_of(history.drop("id")), expected)
+    ids, origins = zip(*rows_of(history, "id", "origin"))
+    is_new = ["|" in origin for origin in origins]
+    assert is_new == sorted(is_new) and len(set(ids)) == len(ids)
+
+
+def test_the_database_run_completes_a_batch_that_was_loaded_in_part(spark, worked_posts, tmp_path):
+    rows = [raw_post("a", position) for position in range(3)]
+    with in_process_table(spark, "history") as table:
+        history = SqlHistory(spark, table)
+        for posts in (worked_posts.where("id < 4"), worked_posts):
+            history.start_from(posts)
+        loading.run_database_load(frame(spark, rows[1:2], "raw_posts"), table)
+        arriving = frame(spark, rows * 2, "raw_posts")
+        tables = daily.run_daily_database(arriving, table, str(tmp_path), k=1)
+        assert loading.run_database_load(arriving, table).count() == 0
+        assert rows_of(history.read(), "id") == [(key,) for key in range(1, 13)]
+    assert rows_of(tables["nbre_posts"], "nbre_postes") == [(10,)]
+    assert rows_of(tables["top_viral_hashtags"]) == [("#ai", 3)]
+
+
 def highest_per_key(rows):
     return rows.groupBy("key").agg(F.max("value").alias("value"))
 
@@ -296,7 +360,7 @@ def test_the_draw_depends_on_the_seed_and_not_on_the_layout(spark):
     assert drawn == rows_of(
         transform.balance_themes(posts.repartition(3).sortWithinPartitions(-F.col("id")))
     )
-    assert drawn != rows_of(transform.balance_themes(posts, AnalysisRules(seed=7)))
+    assert drawn != rows_of(transform.balance_themes(posts, AnalysisRules(cap=220, seed=7)))
     assert 2200 < sum(row[0] for row in drawn) / len(drawn) < 2800
 
 
@@ -386,3 +450,22 @@ def test_the_daily_run_can_be_stopped_at_any_stage(
         (12, "last"),
     ]
     assert spark.read.parquet(f"{tmp_path}/validation/report").count() == 2
+
+
+def test_the_daily_run_adds_late_pages_and_parses_no_unchanged_batch(
+    spark, history, tmp_path, monkeypatch
+):
+    parse, parsed = extraction.parse_pages, []
+
+    def noting_pages(pages):
+        parsed.append([key for (key,) in rows_of(pages, "page_id")])
+        return parse(pages)
+
+    monkeypatch.setattr(extraction, "parse_pages", noting_pages)
+    early = [feed_page(5, shown("early"), batch="a"), feed_page(6, None, batch="b")]
+    late = [feed_page(1, shown("late"), batch="a")]
+    for pages in (early, early + late, early + late):
+        tables = daily.run_daily_refresh(*collection_inputs(spark, pages), history, str(tmp_path))
+    assert parsed == [[5, 6], [1, 5]]
+    assert rows_of(history.read(), "id", "text") == [(1, "early"), (2, "late")]
+    assert rows_of(tables["nbre_posts"], "nbre_postes") == [(2,)]
