@@ -6,6 +6,8 @@ All but the last return documents; the last returns ``doc_id``, ``ids`` and ``n_
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from feedgauge.llm.queries import RANK_FILE, tokenizer_path
 from feedgauge.llm.similarity_join import drop_near_duplicates
 from feedgauge.llm.tables import read_table
 from feedgauge.runtime import materialize_table, spread
+from feedgauge.session import start_session
+from feedgauge.sources.tables import save_table
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--tables", required=True, metavar="PATH")
+    parser.add_argument("--output", required=True, metavar="PATH")
+    options = parser.parse_args()
+    save_table(run(start_session(), options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()
