@@ -8,13 +8,14 @@ The package is layered; each layer uses only the ones listed before it.
 * ``plans``: the batch jobs and analyses over posts.
 * ``streaming``: the same work for data that keeps arriving.
 * ``queries``: every job as a function of a session and a folder of input tables.
+* ``llm``: preparing a text corpus for training language models. It is optional.
 """
 
 import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 # Task functions travel with the job, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -29,8 +29,7 @@ def has_retried_stage(tracker, job_ids):
     return any(stage.currentAttemptId > 0 for stage in stages)
 
 
-@pytest.fixture(scope="module")
-def despite_losses(spark, sample_dir):
+def while_losing_files(spark, work):
     """Lose the files in quick succession until that fails a running stage, then now and again."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     tracker = spark.sparkContext.statusTracker()
@@ -41,7 +40,7 @@ def despite_losses(spark, sample_dir):
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
     with settings(spark, CLUSTER_SETTINGS), ThreadPoolExecutor(1) as pool:
-        running, retried = pool.submit(run_side_by_side, spark, sample_dir, AT_RISK), False
+        running, retried = pool.submit(work), False
         while not (retried or running.done()):
             lose_files_after(0.2)
             retried = has_retried_stage(tracker, set(tracker.getJobIdsForGroup()) - earlier_jobs)
@@ -50,6 +49,11 @@ def despite_losses(spark, sample_dir):
         return SimpleNamespace(outcomes=running.result(), retried=retried)
 
 
+@pytest.fixture(scope="module")
+def despite_losses(spark, sample_dir):
+    return while_losing_files(spark, lambda: run_side_by_side(spark, sample_dir, AT_RISK))
+
+
 @pytest.mark.parametrize("name", AT_RISK)
 def test_lost_shuffle_files_change_no_result(despite_losses, sample_dir, name):
     _, rows = despite_losses.outcomes[name].result()
