@@ -54,10 +54,12 @@ class Encoder:
 
     @classmethod
     def fit(cls, frame: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> Encoder:
-        """Fit to non-null integer or boolean ``numbers``, and to ``categories`` that may be null."""
+        """Fit to non-null integer or boolean ``numbers``, and to ``categories`` with nulls."""
         kinds = dict.fromkeys(numbers, "bigint") | dict.fromkeys(categories, "string")
         typed = frame.select(*(F.col(name).cast(kind) for name, kind in kinds.items()))
-        moments = (F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in numbers)
+        moments = (
+            F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in numbers
+        )
         n_rows, fitted, firsts = typed.agg(
             F.count("*"), F.array(*moments), F.array(*map(F.min, categories))
         ).first()
@@ -100,11 +102,15 @@ class Encoder:
 
         every_code = F.explode(F.sequence(F.lit(0), F.lit(self.levels.count())))
         asked = frame.select(*keys, *self.first_levels, every_code.alias("code"))
-        own_level = self._by_category({name: F.col(name).cast("string") for name in self.first_levels})
+        own_level = self._by_category(
+            {name: F.col(name).cast("string") for name in self.first_levels}
+        )
         value = own_level.eqNullSafe(F.col("level")).cast("bigint")
         z = (value - F.col("rows") / self.n_rows) / self._deviation(F.col("rows"))
         indicators = lookup(asked, self._indicators(), ["code"], spread_by=keys, how="inner")
-        return numbers.union(indicators.select(*keys, F.concat_ws("_", "column", "level"), value, z))
+        return numbers.union(
+            indicators.select(*keys, F.concat_ws("_", "column", "level"), value, z)
+        )
 
     @cached_property
     def _listed_levels(self) -> list[Row] | None:
@@ -118,9 +124,13 @@ class Encoder:
             own = self.levels.where(F.col("column") == name).select("level", *added)
             return lookup(frame, own.toDF(name, *added.values()), [name], spread_by=keys)
         own = [row for row in self._listed_levels if row.column == name]
-        place = F.array_position(F.lit([row.level for row in own]).cast("array<string>"), frame[name])
+        place = F.array_position(
+            F.lit([row.level for row in own]).cast("array<string>"), frame[name]
+        )
         values = {new: constants((row[old] for row in own), "bigint") for old, new in added.items()}
-        return frame.withColumns({new: F.get(values[new], (place - 1).cast("int")) for new in values})
+        return frame.withColumns(
+            {new: F.get(values[new], (place - 1).cast("int")) for new in values}
+        )
 
     def _indicators(self) -> DataFrame:
         firsts = {name: F.lit(first) for name, first in self.first_levels.items()}
@@ -141,4 +151,6 @@ def _count_levels(texts: DataFrame, categories: Sequence[str]) -> DataFrame:
         numbered = number_rows(counts, [], ["column", "level"], "code")
         return numbered.withColumn("code", F.col("code") + 1)
     ordered = few.sort_by([("column", "ascending"), ("level", "ascending")])
-    return texts.sparkSession.createDataFrame(ordered.append_column("code", [np.arange(len(few)) + 1]))
+    return texts.sparkSession.createDataFrame(
+        ordered.append_column("code", [np.arange(len(few)) + 1])
+    )

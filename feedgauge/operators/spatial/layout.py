@@ -33,7 +33,7 @@ _MOMENTUM = 0.5
 def neighbor_map(
     points: DataFrame, sizes: Sizes = DEFAULT_SIZES, metric: Metric = PLAIN, steps: int = STEPS
 ) -> DataFrame:
-    """Give every point's ``id`` and its place ``dim1``, ``dim2`` on a map about 1 wide, around 0."""
+    """Give every point's ``id`` and its place ``dim1``, ``dim2``, about -0.5 to 0.5 each."""
     count = points.count()
     side = math.isqrt(count) + 1
     places = _evenly_spaced(principal_coordinates(points, metric), side)
@@ -41,14 +41,13 @@ def neighbor_map(
         edges = materialize_table(_edges(nearest_others(points, NEIGHBORS, 1.0, sizes, metric)))
         for _ in range(steps):
             places = materialize_table(_moved(places, edges))
-    return places.select("id", F.col("x") / side - 0.5, F.col("y") / side - 0.5).toDF(
-        "id", "dim1", "dim2"
-    )
+    first, second = (F.col(axis) / side - 0.5 for axis in "xy")
+    return places.select("id", first.alias("dim1"), second.alias("dim2"))
 
 
 def _evenly_spaced(projected: DataFrame, side: int) -> DataFrame:
     """Fill a square column by column. A column holds the square root of the number of points."""
-    ranked = number_rows(projected, [], ["dim1", "id"], "rank").withColumn("x", F.col("rank") / side)
+    ranked = number_rows(projected, [], ["dim1", "id"], "x").withColumn("x", F.col("x") / side)
     in_column = F.row_number().over(Window.partitionBy(F.floor("x")).orderBy("dim2", "id"))
     at_rest = {"y": in_column - 0.5, "speed_x": F.lit(0.0), "speed_y": F.lit(0.0)}
     return ranked.withColumns(at_rest).select("id", "x", *at_rest)

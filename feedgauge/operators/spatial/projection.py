@@ -56,8 +56,9 @@ def _summed_products(points: DataFrame, metric: Metric) -> tuple[np.ndarray, ...
             values = np.column_stack([np.ones(len(plain)), plain, lengths])
             fixed = np.tile(np.arange(1 + plain.shape[1]), (len(plain), 1))
             axes = np.hstack([fixed, fixed.shape[1] + codes.astype(np.int64) // CODE_STEP])
-            cells, products = axes[:, :, None] << 32 | axes[:, None], values[:, :, None] * values[:, None]
-            by_cell = pa.table({"cell": cells.ravel(), "product": products.ravel()}).group_by("cell", False)
+            cells = (axes[:, :, None] << 32 | axes[:, None]).ravel()
+            products = (values[:, :, None] * values[:, None]).ravel()
+            by_cell = pa.table({"cell": cells, "product": products}).group_by("cell", False)
             yield from by_cell.aggregate([("product", "sum")]).to_batches()
 
     partial = points.select("vector").mapInArrow(sum_products, "cell bigint, product_sum double")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.operators.joins import Dimension, lookup
+from feedgauge.operators.joins import lookup
 from feedgauge.operators.ordering import top_k
 from feedgauge.runtime import materialize_table
 
@@ -26,8 +26,9 @@ def top_sums(
     """Give each ``question`` its ``k`` best ``item``, with their ``score`` and ``rank``.
 
     ``asked`` has distinct rows of ``question`` and ``cue``. ``weights`` has a positive integer
-    ``weight`` for some pairs of ``cue`` and ``item``. An item's score is the sum of its weights over
-    the question's cues; ties go to the lesser item. A question's own cues are not among its items.
+    ``weight`` for some pairs of ``cue`` and ``item``. An item's score is the sum of its weights
+    over the question's cues; ties go to the lesser item. A question's own cues are not among its
+    items.
     """
     weights, asked = materialize_table(weights), materialize_table(asked)
     contenders = asked.select("question", "cue", F.col("cue").alias("item")).limit(0)
@@ -38,14 +39,14 @@ def top_sums(
 
     looked_up = lookup(contenders, weights, ["cue", "item"], spread_by=["question"], how="inner")
     wanted = lookup(weights, asked.select("cue").distinct(), ["cue"], ["item"], how="left_semi")
-    read_whole = _without_own(Dimension(wanted, ["cue"]).attach(asked, ["question"], "inner"), asked)
-    scores = looked_up.unionByName(read_whole).groupBy("question", "item")
+    read_whole = lookup(asked, wanted, ["cue"], spread_by=["question"], how="inner")
+    scores = looked_up.unionByName(_without_own(read_whole, asked)).groupBy("question", "item")
     scores = scores.agg(F.sum("weight").alias("score"))
     return top_k(scores, ["question"], [F.desc("score"), "item"], k)
 
 
 def _contenders(asked: DataFrame, weights: DataFrame, k: int, depth: int) -> DataFrame:
-    """For the questions that ``depth`` items per list settle, the items that may be among the best."""
+    """The items that may be among the best, for the questions that this ``depth`` settles."""
     ranked = top_k(weights, ["cue"], [F.desc("weight"), "item"], depth + 1)
     next_weight = F.max(F.when(F.col("rank") > depth, F.col("weight")).otherwise(0))
     heads = ranked.withColumn("beyond", next_weight.over(Window.partitionBy("cue")))
@@ -66,4 +67,5 @@ def _contenders(asked: DataFrame, weights: DataFrame, k: int, depth: int) -> Dat
 
 
 def _without_own(items: DataFrame, asked: DataFrame) -> DataFrame:
-    return items.join(asked.select("question", F.col("cue").alias("item")), ["question", "item"], "anti")
+    own = asked.select("question", F.col("cue").alias("item"))
+    return items.join(own, own.columns, "left_anti")

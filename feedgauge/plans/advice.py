@@ -50,7 +50,9 @@ def suggest_hashtags(
     posts = raw_posts.select(*DELIVERY_KEY, cues.alias("cues")).distinct()
     posts = materialize_table(posts.withColumn("question", F.unhex(F.sha2(F.to_json("cues"), 256))))
     asked = posts.select("question", F.explode("cues").alias("cue")).distinct()
-    answered = lookup(posts, top_sums(asked, weights, k, depths), ["question"], DELIVERY_KEY, "inner")
+    answered = lookup(
+        posts, top_sums(asked, weights, k, depths), ["question"], DELIVERY_KEY, "inner"
+    )
     return answered.select(*DELIVERY_KEY, "rank", F.col("item").alias("hashtag"), "score")
 
 

@@ -179,7 +179,9 @@ def similar_posts(space: FeatureSpace, others: int = NEIGHBORS, slack: float = 2
 def k_distance_curve(space: FeatureSpace, k: int = NEIGHBORS) -> DataFrame:
     """Sort the posts by the distance to their k-th nearest other post."""
     kth = F.get("neighbors", k - 1)["distance"].alias("distance")
-    distances = materialize(neighbor_lists(space.points(), k, metric=space.metric).select("id", kth))
+    distances = materialize(
+        neighbor_lists(space.points(), k, metric=space.metric).select("id", kth)
+    )
     curve = number_rows(distances.dropna(), [], ["distance", "id"], "position")
     return curve.select("position", "id", "distance")
 

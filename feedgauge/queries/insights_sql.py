@@ -112,7 +112,8 @@ QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY o.date DESC, o.id DESC) =
 BACKTEST_ADVICE = f"""{ALL_POSTS},
 dated AS (SELECT *, date_trunc('month', date)::DATE AS month FROM prepared WHERE date IS NOT NULL),
 choices AS (
-    SELECT id, month, engagement_total, unnest(['theme', 'slot', 'length', 'nbr_hashtags']) AS factor,
+    SELECT id, month, engagement_total,
+           unnest(['theme', 'slot', 'length', 'nbr_hashtags']) AS factor,
            unnest([theme, day_of_week || '|' || time_of_day,
                    least(text_length // 50 * 50, 300)::VARCHAR, nbr_hashtags::VARCHAR]) AS choice
     FROM dated
@@ -147,7 +148,8 @@ votes AS (
            len(list_intersect(tags, own)) + coalesce(best.theme = new.theme, false)::INT AS weight
     FROM new, best WHERE weight > 0)
 SELECT batch, row_pos,
-       row_number() OVER (PARTITION BY batch, row_pos ORDER BY sum(weight) DESC, hashtag)::INT AS rank,
+       row_number() OVER (
+           PARTITION BY batch, row_pos ORDER BY sum(weight) DESC, hashtag)::INT AS rank,
        hashtag, sum(weight)::BIGINT AS score
 FROM votes WHERE NOT list_contains(own, hashtag)
 GROUP BY batch, row_pos, hashtag QUALIFY rank <= 5"""

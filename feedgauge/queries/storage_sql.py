@@ -49,7 +49,8 @@ FROM posts"""
 _BY_ORIGIN = f"""(
     SELECT * REPLACE (id::VARCHAR AS id) FROM ({SNAPSHOT_POSTS})
     UNION ALL
-    SELECT batch || '|' || row_pos, * EXCLUDE (batch, row_pos, captured_at) FROM {DELIVERED_POSTS})"""
+    SELECT batch || '|' || row_pos, * EXCLUDE (batch, row_pos, captured_at)
+    FROM {DELIVERED_POSTS})"""
 
 # The daily run on a database, without the ids that it is free to choose.
 LABELLED_HISTORY = f"""{enrichment(_BY_ORIGIN)}

@@ -49,7 +49,9 @@ class BatchExports:
         A batch without posts gets no folder. If it had one, that is left without a row.
         """
         self._empty(batches.select("batch").subtract(posts.select("batch")), posts.schema)
-        run_concurrently(self.spark, lambda write: write(posts), [self.write_csv, self.write_parquet])
+        run_concurrently(
+            self.spark, lambda write: write(posts), [self.write_csv, self.write_parquet]
+        )
 
     def write_csv(self, posts: DataFrame) -> None:
         """Write both CSV layouts of posts that are distinct in ``batch`` and ``row_pos``."""
@@ -95,7 +97,9 @@ class BatchExports:
         written = folders.find(self.spark, self.path, "{runs,themes,parquet}/run=*")
         if not written:
             return
-        outputs = self.spark.createDataFrame([name.split("/run=") for name in written], ["name", "run"])
+        outputs = self.spark.createDataFrame(
+            [name.split("/run=") for name in written], ["name", "run"]
+        )
         stale = materialize(outputs.join(batches.select(_run().alias("run")), "run"))
         if stale.isEmpty():
             return

@@ -35,7 +35,7 @@ def unused_folder(spark: SparkSession, path: str) -> str:
 
 @contextmanager
 def create(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file that gets its name once it is whole, so that a task can be lost and run again."""
+    """Write a file that gets its name once it is whole, so that its task can run again."""
     file_system, folder = _locate(folder_uri)
     file_system.create_dir(folder)
     unfinished = posixpath.join(folder, f".{uuid.uuid4().hex}.open")

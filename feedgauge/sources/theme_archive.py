@@ -57,7 +57,7 @@ class ThemeArchive:
         lines.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
-        """Give each record with its ``batch`` and ``file_name``, and a row of nulls per empty file."""
+        """Give each record with its ``batch`` and ``file_name``, and a row per empty file."""
 
         def placed(rows: DataFrame, *columns: Column | str) -> DataFrame:
             name = unescape_name(F.col("_metadata.file_name")).alias("file_name")

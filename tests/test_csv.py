@@ -196,18 +196,21 @@ def test_the_archive_holds_every_search_in_page_order(spark, request, tables):
 
     expected = []
     for (batch, theme), time in last_captures.items():
-        file = batch, f"{theme}_{time:%H_%M_%d_%m_%Y}.csv", theme, time.replace(second=0, microsecond=0)
+        minute = time.replace(second=0, microsecond=0)
+        file = batch, f"{theme}_{minute:%H_%M_%d_%m_%Y}.csv", theme, minute
         own = [nulled(row[3:]) for row in posts if (row[2], row[-1]) == (batch, theme)]
         expected += [(*file, i, *row) for i, row in enumerate(own)] or [(*file, *[None] * 9)]
     assert_same_rows(rows_of(storage.archive_theme_files(spark, data_dir)), expected)
 
 
-def test_archived_files_suit_the_theme_file_reader_and_a_rerun_replaces_its_batches(spark, tmp_path):
+def test_archived_files_suit_their_reader_and_a_rerun_replaces_its_batches(spark, tmp_path):
     def archive(*pages):
         batch_files.run_theme_archive(frame(spark, pages, "feed_pages"), str(tmp_path))
         return sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*.csv"))
 
-    archive(feed_page(1, None, batch="a", theme=".x/y"), feed_page(2, post_markup("old"), theme="gone"))
+    archive(
+        feed_page(1, None, batch="a", theme=".x/y"), feed_page(2, post_markup("old"), theme="gone")
+    )
     names = archive(feed_page(3, post_markup('say "hi",\\\n#2')))
     assert names == ["run=a/~2Ex~2Fy_13_04_25_04_2025.csv", "run=b1/IA_13_04_25_04_2025.csv"]
     assert (tmp_path / names[0]).read_text() == '""\n'

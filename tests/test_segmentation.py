@@ -150,7 +150,9 @@ def test_five_thousand_themes(spark):
     clustered = segmentation.segment(wide, Density(1.0, 2))
     assert rows_of(clustered, "id", "cluster") == [(i, i % 5000) for i in range(10_000)]
     nearest = segmentation.neighborhoods(wide, others=1).where("rank = 2")
-    assert rows_of(nearest, "id", "neighbor_id") == [(i, (i + 5000) % 10_000) for i in range(10_000)]
+    assert rows_of(nearest, "id", "neighbor_id") == [
+        (i, (i + 5000) % 10_000) for i in range(10_000)
+    ]
 
 
 def test_the_proposed_neighbourhood_follows_the_dimensions(spark):

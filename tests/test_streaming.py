@@ -112,7 +112,9 @@ def test_keys_that_differ_after_a_nul_and_counters_that_overflow(spark, tmp_path
     data_dir = write_tables(tmp_path, raw_posts=posts * 2)
     totals = rows_of(streams.stream_theme_activity(spark, data_dir))
     assert totals == [(NOW.date(), "finance", 2, 2**63 - 1, 6)]
-    assert ("nbre_posts", "", "nbre_fort", 2) in rows_of(streams.incremental_refresh(spark, data_dir))
+    assert ("nbre_posts", "", "nbre_fort", 2) in rows_of(
+        streams.incremental_refresh(spark, data_dir)
+    )
     changes = features.label_changes_after_load(spark, data_dir)
     assert rows_of(changes, "new_threshold") == [(3,), (2**63 - 1,)]
 

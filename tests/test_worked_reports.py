@@ -23,8 +23,8 @@ from tests.support import assert_same_rows, frame, post, raw_post, rows_of, run_
 
 EARLY, AFTERNOON, EVENING = "Tôt le matin", "Après-midi", "Soir"
 
-# The engagements are 10, 20, 30, 60, 5 and 1. With the cohorts at the upper median, posts 1, 2 and 4
-# are viral (4 shares or more) and posts 2, 3 and 4 have high engagement (20 or more).
+# The engagements are 10, 20, 30, 60, 5 and 1. With the cohorts at the upper median, posts 1, 2
+# and 4 are viral (4 shares or more) and posts 2, 3 and 4 have high engagement (20 or more).
 FIELDS = ("text", "date", "theme", "likes", "shares", "followers", "author_link")
 POSTS = [
     ("#AI #x", datetime(2025, 1, 6, 7), "IA", 6, 4, 5, "ada"),
@@ -37,7 +37,9 @@ POSTS = [
 
 
 def posts_of(spark, rows, fields=FIELDS):
-    return frame(spark, [post(i, **dict(zip(fields, row))) for i, row in enumerate(rows, 1)], "posts")
+    return frame(
+        spark, [post(i, **dict(zip(fields, row))) for i, row in enumerate(rows, 1)], "posts"
+    )
 
 
 @pytest.fixture(scope="module")
