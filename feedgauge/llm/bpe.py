@@ -62,6 +62,24 @@ class BytePairCodec:
 
         return array_function(join_tokens, "binary")(ids)
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Return each ``doc_id`` with its ``packed_ids`` and the bytes that are ``decoded`` of them.
+
+        The ids are packed as little-endian 32-bit integers. Both ways run in one Python worker,
+        which takes half the memory of ``decode`` applied to ``encode``.
+        """
+        encoder, tokens = self._encoder, self._tokens
+
+        def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for doc_ids, packed in encoder.value(batches):
+                ids, offsets = ragged.from_binary(packed, np.int32)
+                packed = ragged.to_binary(ids.astype("<i4", copy=False), offsets).cast(pa.binary())
+                decoded = ragged.expand(tokens.value, ids, offsets).cast(pa.binary())
+                yield pa.record_batch({"doc_id": doc_ids, "packed_ids": packed, "decoded": decoded})
+
+        texts = docs.select(docs["doc_id"].cast("bigint"), "text")
+        return texts.mapInArrow(both_ways, "doc_id bigint, packed_ids binary, decoded binary")
+
 
 class Vocabulary:
     """Tokens in rank order, all 256 single bytes among them. A token's id is its rank."""

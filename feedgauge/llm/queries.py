@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.llm import quality_rules, ragged, token_files, warc
+from feedgauge.llm import quality_rules, token_files, warc
 from feedgauge.llm.bpe import BytePairCodec, Vocabulary
 from feedgauge.llm.decontamination import find_contamination
 from feedgauge.llm.language_model import LanguageModel
@@ -18,7 +17,6 @@ from feedgauge.llm.licenses import scan_licenses
 from feedgauge.llm.quality_classifier import QualityClassifier
 from feedgauge.llm.similarity_join import jaccard_join
 from feedgauge.llm.tables import read_table
-from feedgauge.llm.tasks import array_function
 from feedgauge.llm.url_filter import ALLOW, BLOCK, judge_urls
 from feedgauge.runtime import scratch_folder, spread
 
@@ -60,11 +58,11 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For each document, its number of tokens and digests of its ids and of their decoding."""
     codec = BytePairCodec(spark, Vocabulary.from_rank_file(tokenizer_path(RANK_FILE, tokenizer_dir)))
-    return codec.encode(_documents(spark, sf_dir)).select(
+    return codec.round_trip(_documents(spark, sf_dir)).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        array_function(_digest_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        (F.length("packed_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -149,9 +147,3 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread(read_table(spark, sf_dir, "documents"))
-
-
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    ids, offsets = ragged.from_lists(lists)
-    packed = ragged.to_binary(ids.astype("<u4"), offsets)
-    return pa.array([hashlib.sha256(row.as_buffer()).hexdigest() for row in packed])
