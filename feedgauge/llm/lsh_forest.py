@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm import ragged
-from feedgauge.llm.tiles import deal_into_tiles, whole_tiles
+from feedgauge.llm.tiles import cores_and_tiles, whole_tiles
 from feedgauge.llm.words import mix
 from feedgauge.operators.components import merge_roots
 from feedgauge.operators.joins import lookup
@@ -62,8 +62,8 @@ class Forest:
     def candidate_edges(self, texts: DataFrame, threshold: float, slice_rows: int) -> DataFrame:
         """Edges that connect, directly or through others, the texts that may reach the threshold.
 
-        ``texts`` has a ``doc_id``, ``n_shingles`` and a ``signature``. A trie node gives fewer
-        edges per tile than it has texts there, never all their pairs.
+        ``texts`` has a ``doc_id``, ``copies``, ``n_shingles`` and a ``signature``. A trie node gives
+        no more edges per tile than it has texts there, never all their pairs.
         """
         prefix = self.shortest_prefix(threshold)
         tree = F.col("tree")
@@ -75,12 +75,23 @@ class Forest:
 
         # Only texts that have company in a node fetch their signature, and only half of it.
         low_bytes = F.substring("signature", 1, self.trees * self.depth).alias("signature")
+        fill = F.lit(1 / slice_rows).alias("fill")
         members = lookup(leaves, sizes, ["group"], spread_by=["doc_id"], how="inner").join(
-            texts.select("doc_id", "n_shingles", low_bytes), "doc_id"
+            texts.select("doc_id", "copies", "n_shingles", low_bytes, fill), "doc_id"
         )
-        climb = partial(self._climb, threshold, prefix, self.least_agreement(threshold))
-        tries = deal_into_tiles(members, order=self._digits(tree, self.depth))
-        return tries.mapInArrow(climb, "doc_id bigint, other bigint").distinct()
+        agreement = self.least_agreement(threshold)
+        is_core = partial(self._agree_with_majority, agreement)
+        cores, tries = cores_and_tiles(members, is_core, order=self._digits(tree, self.depth))
+        climb = partial(self._climb, threshold, prefix, agreement)
+        edges = tries.mapInArrow(climb, "doc_id bigint, root bigint")
+        return edges.unionByName(cores.select(*edges.columns)).distinct()
+
+    def _low_bytes(self, signatures: pa.Array) -> np.ndarray:
+        return ragged.from_binary(signatures)[0].reshape(-1, self.trees * self.depth)
+
+    def _agree_with_majority(self, least: int, rows: pa.Table, examples: pa.Table) -> np.ndarray:
+        own, usual = (self._low_bytes(t["signature"].combine_chunks()) for t in (rows, examples))
+        return (own == np.sort(usual, axis=0)[len(usual) // 2]).sum(axis=1) >= least
 
     def _digits(self, tree: Column, count: int) -> Column:
         return F.substring("signature", tree * self.depth + 1, count)
@@ -90,7 +101,7 @@ class Forest:
     ) -> Iterator[pa.RecordBatch]:
         """Climb from the leaves, shortening the prefix only in nodes that are still in pieces."""
         for rows, offsets in whole_tiles(batches):
-            digits = ragged.from_binary(rows["signature"])[0].reshape(len(rows), -1)
+            digits = self._low_bytes(rows["signature"])
             ids, sizes, sides, trees = (
                 rows[name].to_numpy() for name in ("doc_id", "n_shingles", "side", "tree")
             )
@@ -119,7 +130,7 @@ class Forest:
             least = ids.copy()
             np.minimum.at(least, root, ids)
             joined = np.bincount(root)[root] > 1
-            yield pa.record_batch({"doc_id": ids[joined], "other": least[root][joined]})
+            yield pa.record_batch({"doc_id": ids[joined], "root": least[root][joined]})
 
 
 def _in_split_nodes(node: np.ndarray, root: np.ndarray) -> np.ndarray:

@@ -3,7 +3,8 @@
 1. Equal texts are counted and go on as one, so copies cost nothing further.
 2. An LSH forest connects texts that may be similar into neighbourhoods.
 3. Within each neighbourhood the shingles themselves are compared, tile by tile. A tile reports each
-   text's number of partners and a spanning forest, so pairs are never listed.
+   text's number of partners and a spanning forest, so pairs are never listed. In a large
+   neighbourhood, texts that differ little from its usual shingles are proven similar all at once.
 
 Every link is exact. A pair right at the threshold is found with the forest's ``recall``, and a more
 similar one more surely. Words are split at ASCII white space, with A to Z lower-cased.
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from feedgauge.llm import ragged
 from feedgauge.llm.lsh_forest import Forest
 from feedgauge.llm.tasks import PORTION_SIZE, array_function, struct_of
-from feedgauge.llm.tiles import deal_into_tiles, whole_tiles
+from feedgauge.llm.tiles import cores_and_tiles, whole_tiles
 from feedgauge.llm.words import SPACED, Words
 from feedgauge.operators.components import connected_components, merge_roots
 from feedgauge.operators.joins import Dimension, lookup
@@ -130,19 +131,33 @@ def _verify(
     docs: DataFrame, texts: DataFrame, neighbourhoods: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """For each text and tile with links: its ``partners`` there, and the ``root`` that they share."""
-    members = materialize_table(
-        texts.drop("signature").join(neighbourhoods.toDF("doc_id", "group"), "doc_id")
-    )
-    fill = F.greatest(
-        F.count("*") / similarity.slice_rows, F.sum("n_shingles") / similarity.slice_shingles
-    )
-    sizes = members.groupBy("group").agg(F.least(F.ceil(fill), F.count("*")).alias("n_slices"))
-    members = lookup(members.drop("n_shingles"), sizes, ["group"], spread_by=["doc_id"])
+    share = F.col("n_shingles") / similarity.slice_shingles
+    fill = F.least(F.greatest(share, F.lit(1 / similarity.slice_rows)), F.lit(1)).alias("fill")
+    members = texts.select("doc_id", "digest", "copies", fill)
+    members = materialize_table(members.join(neighbourhoods.toDF("doc_id", "group"), "doc_id"))
+    sizes = members.groupBy("group").agg(F.ceil(F.sum("fill")).alias("n_slices"))
+    members = lookup(members, sizes, ["group"], spread_by=["doc_id"])
     with_texts = lookup(docs, members, ["doc_id", "digest"], spread_by=["text"], how="inner")
-    return deal_into_tiles(with_texts.distinct(), order="doc_id").mapInArrow(
-        partial(_verify_tiles, similarity),
-        "doc_id bigint, digest binary, root bigint, partners bigint",
-    )
+
+    cores, tiles = cores_and_tiles(with_texts.distinct(), partial(_is_core, similarity), "doc_id")
+    schema = "doc_id bigint, digest binary, root bigint, partners bigint"
+    compared = tiles.mapInArrow(partial(_verify_tiles, similarity), schema)
+    return compared.unionByName(cores.select(*compared.columns))
+
+
+def _is_core(similarity: Similarity, rows: pa.Table, examples: pa.Table) -> np.ndarray:
+    """Whether texts are so near the shingles of most examples that any two of them are linked.
+
+    Two texts that lack a and b of these n shingles and add x and y share n - a - b or more, of
+    n + x + y at most. That reaches the threshold if (n - 2a) / (n + 2x) does for each of them.
+    """
+    words = Words(pa.concat_arrays([*examples["text"].chunks, *rows["text"].chunks]), SPACED)
+    firsts, lengths, offsets = words.windows(similarity.shingle_words)
+    shingles, holders = _incidences(words.window_codes(firsts, lengths), offsets)
+    usual = 2 * np.bincount(shingles, holders < len(examples)) > len(examples)
+    n_usual, has = usual.sum(), np.bincount(holders, usual[shingles])
+    worst = (n_usual - 2 * (n_usual - has)) / (n_usual + 2 * (np.bincount(holders) - has))
+    return worst[len(examples) :] >= similarity.threshold
 
 
 def _verify_tiles(
@@ -177,7 +192,7 @@ def _links(similarity: Similarity, rows: pa.RecordBatch, tile_bounds: np.ndarray
 def _jaccard_matrix(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The exact similarity of every two sets, by multiplying their incidence matrix with itself."""
     count = len(offsets) - 1
-    shingles, holders = np.divmod(_sorted_set(codes * count + ragged.owners(offsets)), count)
+    shingles, holders = _incidences(codes, offsets)
     sizes = np.bincount(holders, minlength=count).astype(np.int32)
 
     # A shingle that only one text has is in no intersection.
@@ -194,6 +209,11 @@ def _jaccard_matrix(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return common / (sizes[:, None] + sizes - common)
 
 
+def _incidences(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a shingle and a text that has it, in order."""
+    return np.divmod(_sorted_set(codes * len(offsets) + ragged.owners(offsets)), len(offsets))
+
+
 def _sorted_set(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])

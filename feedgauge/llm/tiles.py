@@ -1,39 +1,62 @@
 """Comparing the members of a group with each other, however large the group is.
 
-A group is cut into slices of bounded size, and each pair of slices is a tile that one task can hold.
-Every two members meet in exactly one tile. Most groups are a single slice, and so a single tile.
+A group is cut into slices of bounded size, and each pair of slices is a tile that a task can hold.
+Most groups are a single slice, and so a single tile. A larger group is first held against a few of
+its members. Those close to what these examples have in common form its *core*, and belong together
+without being compared. Every other two members meet in exactly one tile. So a group of close copies
+costs linear work, and only the rest of a group is paid for by the pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.runtime import task_count
+from feedgauge.operators.joins import lookup
+from feedgauge.operators.ordering import top_k
+from feedgauge.runtime import materialize_table, task_count
 
 _TILE = ("group", "low_slice", "high_slice")
+_EXAMPLES = 5
 
+CoreTest = Callable[[pa.Table, pa.Table], np.ndarray]
 
-def deal_into_tiles(members: DataFrame, order: Column | str) -> DataFrame:
-    """Copy each ``doc_id`` of a ``group`` of ``n_slices`` to its tiles, and sort it within them.
 
-    ``side`` is -1 and 1 for the two slices of a tile, or 0 where a slice meets itself.
+def cores_and_tiles(
+    members: DataFrame, is_core: CoreTest, order: Column | str
+) -> tuple[DataFrame, DataFrame]:
+    """Return the members of cores, and all members copied to their tiles and sorted within them.
+
+    A member has a ``doc_id``, its ``copies``, the share of a slice that it would ``fill``, and a
+    ``group`` that needs ``n_slices``. ``is_core`` judges some members against their group's
+    examples. Those of a core get its least id as ``root``, and its other copies as ``partners``.
+    In a tile, ``side`` is -1 and 1 for the two slices, or 0 where a slice meets itself.
     """
-    own, other = F.pmod(F.xxhash64("doc_id"), "n_slices"), F.col("other_slice")
-    copies = members.withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
-    tiled = copies.withColumns(
-        {
-            "low_slice": F.least(own, other),
-            "high_slice": F.greatest(own, other),
-            "side": F.signum(own - other).cast("tinyint"),
-        }
-    ).drop("other_slice", "n_slices")
+    members = materialize_table(members)
+    core, n_open, n_slices = F.col("core"), F.col("n_open"), F.col("n_slices")
+    uncored = {"core": False, "n_open": 1, "root": None, "core_copies": None}
+    marked = members.where(n_slices == 1).withColumns({k: F.lit(v) for k, v in uncored.items()})
+    if not (crowded := members.where(n_slices > 1)).isEmpty():
+        marked = marked.unionByName(_with_cores(crowded, is_core))
+    cores = marked.where(core).withColumn("partners", F.col("core_copies") - F.col("copies"))
+
+    # The first slices are open and meet all others. Those of the core come last.
+    own = F.when(core, n_open + _slice(n_slices - n_open)).otherwise(_slice(n_open))
+    met = F.explode(F.sequence(F.lit(0), F.when(core, n_open).otherwise(n_slices) - 1))
+    tiled = marked.where(n_open > 0).withColumn("met", met)
+    tiled = tiled.select(
+        *members.drop("fill", "n_slices").columns,
+        F.least(own, "met").alias("low_slice"),
+        F.greatest(own, "met").alias("high_slice"),
+        F.signum(own - F.col("met")).cast("tinyint").alias("side"),
+    )
     # The work in a tile is out of proportion to its bytes, so partitions are not merged by size.
-    return tiled.repartition(task_count(tiled), *_TILE).sortWithinPartitions(*_TILE, order)
+    tiles = tiled.repartition(task_count(tiled), *_TILE).sortWithinPartitions(*_TILE, order)
+    return cores.where(F.col("partners") > 0), tiles
 
 
 def whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -48,3 +71,32 @@ def whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
             yield rows[: starts[-1]], starts
     for rows in unfinished:
         yield rows, np.array([0, len(rows)])
+
+
+def _with_cores(crowded: DataFrame, is_core: CoreTest) -> DataFrame:
+    def mark(rows: pa.Table, examples: pa.Table) -> pa.Table:
+        return rows.append_column("core", pa.array(is_core(rows, examples), pa.bool_()))
+
+    sliced = crowded.withColumn("slice", _slice(F.col("n_slices"))).drop("n_slices")
+    examples = top_k(crowded, ["group"], [F.xxhash64(*crowded.columns)], _EXAMPLES)
+    examples = materialize_table(examples).withColumn(
+        "slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
+    )
+    slices = sliced.groupBy("group", "slice").cogroup(examples.groupBy("group", "slice"))
+    schema = sliced.withColumn("core", F.lit(True)).schema.toNullable()
+    marked, core = materialize_table(slices.applyInArrow(mark, schema).drop("slice")), F.col("core")
+
+    def slices_for(chosen: Column) -> Column:
+        return F.ceil(F.sum(F.when(chosen, F.col("fill")).otherwise(0)))
+
+    groups = marked.groupBy("group").agg(
+        slices_for(~core).alias("n_open"),
+        (slices_for(~core) + slices_for(core)).alias("n_slices"),
+        F.min(F.when(core, F.col("doc_id"))).alias("root"),
+        F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
+    )
+    return lookup(marked, groups, ["group"], spread_by=["doc_id"])
+
+
+def _slice(count: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), count)

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from feedgauge.llm import ragged
+from feedgauge.llm import lsh_forest, ragged, similarity_join, tiles
 from feedgauge.llm.lsh_forest import Forest
 from feedgauge.llm.queries import near_duplicate_classes
 from feedgauge.llm.similarity_join import Similarity, drop_near_duplicates, jaccard_join
@@ -87,6 +87,24 @@ def test_groups_cut_into_tiles_without_broadcasts(spark, as_on_a_cluster):
     assert_same_rows(found, by_brute_force(ROWS, 3, 0.7))
 
 
+def test_thousands_of_close_copies_are_linked_without_pairing_them(spark, monkeypatch):
+    rows_in_tiles = []
+
+    def counting(*arguments, **options):
+        cores, tiled = tiles.cores_and_tiles(*arguments, **options)
+        rows_in_tiles.append(tiled.count())
+        return cores, tiled
+
+    for module in (lsh_forest, similarity_join):
+        monkeypatch.setattr(module, "cores_and_tiles", counting)
+    original = prose("original", 120)
+    docs = documents(spark, [edited(original, seed, 1) for seed in range(3000)])
+    found = jaccard_join(docs, Similarity(slice_rows=64))
+    assert rows_of(found) == [(key, 0, 2999) for key in range(3000)]
+    in_the_forest, in_verification = rows_in_tiles
+    assert in_the_forest < 0.1 * 3000 * Forest().trees and in_verification == 0
+
+
 def test_the_sample_corpus(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents")]
     assert_same_rows(rows_of(near_duplicate_classes(spark, sample_dir)), by_brute_force(rows))
