@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from itertools import pairwise
 
@@ -27,17 +27,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.operators.ordering import top_k
+from feedgauge.runtime import materialize_table
 
 _SYMBOLS = "[#*$%&|<>]"
-# A character belongs to the first class that has it, or to a last class of all others.
+# Besides white space and a last class of all others. A character belongs to the first that has it.
 _CHARACTER_CLASSES = {
     "letters without a capital form or in lower case": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]",
-    "white space": " ",
     "capitals": r"[\p{Lu}\p{Lt}]",
     "symbols": _SYMBOLS,
     "punctuation": r"\p{P}",
     "digits": r"\p{N}",
 }
+_LOW_HALF = 2**32 - 1
 _REFERENCES = (
     "array<struct<lang: string, character_shares: array<double>, common_words: array<string>, "
     "word_shares: array<double>>>"
@@ -68,19 +69,21 @@ def fit_references(
     docs: DataFrame, common_words: int = 20, min_words: int = 2000, max_languages: int = 500
 ) -> list[Reference]:
     """Count all texts of each language that has ``min_words``, up to the largest ``max_languages``."""
-    texts = docs.select("lang", _spaced("text").alias("spaced")).dropna()
-    classes = range(len(_CHARACTER_CLASSES) + 1)
+    # With its empty pieces, the vocabulary tells all about the characters, at a fraction of the size.
+    found = docs.select("lang", F.explode(F.split(_spaced("text"), " ")).alias("word"))
+    uses, count = found.dropna(subset="lang").groupBy("lang", "word").count(), F.col("count")
+    uses, is_word = materialize_table(uses), F.col("word") != ""
+    classes = range(len(_CHARACTER_CLASSES) + 2)
     totals = (
-        _with_character_counts(texts)
+        _with_character_counts(uses, F.col("word"), n_pieces=F.lit(1))
         .groupBy("lang")
         .agg(
-            F.sum(F.size(_words("spaced"))).alias("n_words"),
-            F.array(*(F.sum(F.col("characters")[place]) for place in classes)).alias("characters"),
+            F.sum(F.when(is_word, count)).alias("n_words"),
+            F.array(*(F.sum(F.col("characters")[place] * count) for place in classes)),
         )
-        .where(F.col("n_words") >= max(min_words, 1))
+        .where(F.col("n_words") >= min_words)
     )
-    uses = texts.select("lang", F.explode(_words("spaced")).alias("word")).groupBy("lang", "word")
-    commonest = top_k(uses.count(), ["lang"], [F.desc("count"), "word"], common_words)
+    commonest = top_k(uses.where(is_word), ["lang"], [count.desc(), "word"], common_words)
     listed = commonest.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("word", "count"))))
     largest = totals.join(listed, "lang").orderBy(F.desc("n_words"), "lang").limit(max_languages)
 
@@ -131,11 +134,13 @@ def jensen_shannon_distance(counts: Column, total: Column, shares: Column) -> Co
 def _judge(docs: DataFrame, references: Sequence[Reference], limits: Limits) -> DataFrame:
     """Return each ``row`` with its ``verdict``."""
     rows = docs.select(F.struct("*").alias("row"), _spaced("text").alias("spaced"))
-    rows = _with_repeat_words(_with_character_counts(rows.withColumn("words", _words("spaced"))))
+    rows = rows.withColumn("pieces", F.split("spaced", " "))
+    rows = _with_character_counts(rows, F.col("spaced"), F.size("pieces"))
+    rows = _with_repeat_words(rows.withColumn("words", F.array_remove("pieces", "")))
     rows = _with_distances(rows, references, limits.min_words)
 
     n_words, n_chars = F.size("words").cast("bigint"), F.col("n_chars")
-    of_class = {name: F.col("characters")[place] for place, name in enumerate(_CHARACTER_CLASSES)}
+    of_class = {name: F.col("characters")[place] for place, name in enumerate(_CHARACTER_CLASSES, 1)}
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     base_failed = (n_words < limits.min_words) | repetitive
     too_far = F.when(
@@ -147,7 +152,7 @@ def _judge(docs: DataFrame, references: Sequence[Reference], limits: Limits) ->
     lines = F.filter(F.split(F.ifnull("row.text", F.lit("")), "\n"), lambda x: x.rlike(has_word))
     verdict = F.struct(
         n_words.alias("n_words"),
-        (n_chars - of_class["white space"]).cast("bigint").alias("word_chars"),
+        (n_chars - F.col("characters")[0]).cast("bigint").alias("word_chars"),
         of_class["symbols"].cast("bigint").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         "n_repeat_words",
@@ -169,40 +174,51 @@ def _spaced(text: str) -> Column:
     return F.regexp_replace(F.ifnull(text, F.lit("")), r"[\x09-\x0D]", " ")
 
 
-def _words(spaced: str) -> Column:
-    return F.array_remove(F.split(spaced, " "), "")
-
-
-def _with_character_counts(rows: DataFrame) -> DataFrame:
-    """Count by removing one class after the other, so only the first scan has the whole text."""
-    rows = rows.withColumns({"rest": F.col("spaced"), "n_chars": F.length("spaced")})
+def _with_character_counts(rows: DataFrame, spaced: Column, n_pieces: Column) -> DataFrame:
+    """Count by removing one class after the other. The end of a text counts as white space."""
+    # Most of a text goes in this quick scan, and the Unicode classes see only what it leaves.
+    rest = F.regexp_replace(spaced, "[a-z ]+", "")
+    rows = rows.withColumns({"rest": rest, "n_chars": F.length(spaced) + 1})
     remaining = [f"after_{place}" for place in range(len(_CHARACTER_CLASSES))]
     for name, pattern in zip(remaining, _CHARACTER_CLASSES.values()):
         rows = rows.withColumn("rest", F.regexp_replace("rest", f"{pattern}+", ""))
         rows = rows.withColumn(name, F.length("rest"))
-    lengths = [*map(F.col, ["n_chars", *remaining]), F.lit(0)]
+    lengths = [F.col("n_chars"), F.col("n_chars") - n_pieces, *map(F.col, remaining), F.lit(0)]
     counts = F.array(*(before - after for before, after in pairwise(lengths)))
     return _computed_once(rows, "characters", counts).drop("rest", *remaining)
 
 
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
-    """Sort each text's three-word windows, so that equal ones stand side by side."""
-    count = F.greatest(F.size("words") - 2, F.lit(0))
-    shifted = (F.slice("words", start, count) for start in (1, 2, 3))
-    numbered = F.arrays_zip(
-        F.arrays_zip(*shifted).alias("words"), F.sequence(F.lit(1), count).alias("start")
-    )
-    windows = F.col("windows")
-    ties = F.filter(
-        F.sequence(F.lit(1), count - 1), lambda i: windows[i]["words"] == windows[i - 1]["words"]
-    )
-    covered = F.transform(
-        ties,
-        lambda i: F.array(*(windows[j]["start"] + step for j in (i - 1, i) for step in range(3))),
-    )
-    repeats = F.when(count > 1, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
-    rows = rows.withColumn("windows", F.sort_array(numbered))
-    return _computed_once(rows, "n_repeat_words", repeats.cast("bigint")).drop("windows")
+    """Find the three-word windows that share a hash, and among those few the equal ones."""
+
+    def words_from(start: Column) -> list[Column]:
+        return [F.get("words", start + step) for step in range(3)]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*words_from(start)), 32) + start
+
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(_LOW_HALF).cast("int")
+        return F.struct(F.concat_ws(" ", *words_from(start)).alias("words"), start.alias("start"))
+
+    keys = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 3, F.lit(0))), hashed)
+    rows = _with_twins(rows, "suspects", keys, lambda key: F.shiftright(key, 32))
+    rows = _with_twins(rows, "repeats", F.transform("suspects", spelled), lambda x: x["words"])
+    covered = F.transform(F.col("repeats.start"), lambda start: F.sequence(start, start + 2))
+    n_covered = F.size(F.array_distinct(F.flatten(covered))).cast("bigint")
+    return _computed_once(rows, "n_repeat_words", n_covered)
+
+
+def _with_twins(
+    rows: DataFrame, name: str, items: Column, leading: Callable[[Column], Column]
+) -> DataFrame:
+    """Add the items whose ``leading`` part another has too. Sorting puts them side by side."""
+    ordered = F.col("ordered")
+    places = F.sequence(F.lit(0), F.size(ordered))
+    ties = F.filter(places, lambda i: leading(F.get(ordered, i)) == leading(F.get(ordered, i + 1)))
+    tied = F.array_distinct(F.flatten(F.transform(ties, lambda i: F.array(i, i + 1))))
+    rows = rows.withColumn("ordered", F.sort_array(items))
+    return rows.withColumn(name, F.transform(tied, lambda i: ordered[i]))
 
 
 def _with_distances(rows: DataFrame, references: Sequence[Reference], min_words: int) -> DataFrame:

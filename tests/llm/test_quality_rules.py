@@ -79,7 +79,7 @@ def test_references_and_distances_against_plain_python(spark, references):
     common = sorted(counts, key=lambda word: (-counts[word], word))[:20]
 
     def histograms(texts):
-        classes = Counter(map(character_class, "".join(texts)))
+        classes = Counter(map(character_class, " ".join(texts) + " "))
         words = Counter(w if w in common else None for text in texts for w in words_of(text))
         return [classes[number] for number in range(7)], [words[word] for word in [*common, None]]
 
