@@ -33,13 +33,14 @@ class CommitLog:
 
     def commits(self) -> list[str]:
         """Name the finished commits that no later one has replaced, oldest first."""
-        live, replaced_from = [], math.inf
-        for name in reversed(self._begun()):
-            first, number = _numbers(name)
-            if number < replaced_from and folders.find(self.spark, self.path, f"{name}/_SUCCESS"):
-                live.append(name)
-                replaced_from = first
-        return live[::-1]
+        begun = self._begun()
+        while live := _not_replaced(begun):
+            markers = folders.find(self.spark, self.path, f"{{{','.join(live)}}}/_SUCCESS")
+            stopped = {name for name in live if f"{name}/_SUCCESS" not in markers}
+            if not stopped:
+                break
+            begun = [name for name in begun if name not in stopped]
+        return live
 
     def read(self, commits: list[str] | None = None) -> DataFrame:
         """Read some commits, or the whole table. No commits give an empty table."""
@@ -122,6 +123,16 @@ class MergedTable:
         return untouched.unionByName(self.combine(touched.unionByName(changes)))
 
 
+def _not_replaced(names: list[str]) -> list[str]:
+    live, replaced_from = [], math.inf
+    for name in reversed(names):
+        first, number = _numbers(name)
+        if number < replaced_from:
+            live.append(name)
+            replaced_from = first
+    return live[::-1]
+
+
 def _numbers(name: str) -> tuple[int, int]:
     """The number of the first commit that this one stands for, and its own."""
     number, _, first = name.removeprefix("commit=").partition("-from-")
