@@ -18,6 +18,7 @@ from feedgauge.runtime import materialize_table
 from tests.llm.support import document, junk, odd_documents, prose, with_clashes, write_corpus
 from tests.llm.test_bpe import library_encoder
 from tests.support import assert_same_rows, read_rows, rows_of
+from tests.test_recovery import while_losing_files
 
 STATEMENTS = {
     queries.benchmark_overlap: queries_sql.BENCHMARK_OVERLAP,
@@ -83,6 +84,20 @@ def test_every_query_on_empty_tables(spark, tmp_path):
     assert list(results) == [[]] * 11
 
 
+def test_lost_shuffle_files_change_no_result(spark, small_dir):
+    def run_all():
+        with ThreadPoolExecutor(3) as pool:
+            return list(pool.map(lambda query: rows_of(query(spark, small_dir)), at_risk))
+
+    at_risk = [
+        queries.token_file_round_trip,
+        queries.archive_round_trip,
+        queries.near_duplicate_classes,
+    ]
+    disturbed = while_losing_files(spark, run_all)
+    assert disturbed.outcomes == run_all()
+
+
 def test_each_stage_drops_what_was_planted_for_it(spark, tmp_path, encode):
     question = prose("question", 20)
     clean = [document(key, prose(key, 30 + 2 * key)) for key in range(200)]
@@ -111,5 +126,7 @@ def test_each_stage_drops_what_was_planted_for_it(spark, tmp_path, encode):
         docs = kept
     assert dropped == [set(range(300, 380)), set(range(10)), {400, 401}, {402}]
 
-    expected = [(key, ids := encode(text), len(ids)) for key, text in rows_of(docs, "doc_id", "text")]
+    expected = [
+        (key, ids := encode(text), len(ids)) for key, text in rows_of(docs, "doc_id", "text")
+    ]
     assert_same_rows(rows_of(corpus_pipeline.run(spark, folder)), expected)
