@@ -6,7 +6,7 @@
 * Formats: ``bpe``, ``token_files`` and ``warc``.
 * ``queries`` applies each of them to a folder of tables.
 
-Reports return ``doc_id`` or ``page_id`` with columns of their own. Filters return the rows that they
-keep with all their columns, whatever those are called. The rest of the library does not depend on
-this package.
+Reports return ``doc_id`` or ``page_id`` with columns of their own. Filters return the rows that
+they keep with all their columns, whatever those are called. The rest of the library does not depend
+on this package.
 """

@@ -1,9 +1,9 @@
 """Byte-level BPE encoding by merge replay, and decoding.
 
-Instead of merging word after word, a task lays out all distinct words of its block of the corpus and
-replays the vocabulary's merges over them in rank order. An inverted index gives the places of each
-token pair, and a merge looks only at those places and their two neighbours. Nothing is shuffled, and
-the ids are those that tiktoken gives without special tokens.
+Instead of merging word after word, a task lays out all distinct words of its block of the corpus
+and replays the vocabulary's merges over them in rank order. An inverted index gives the places of
+each token pair, and a merge looks only at those places and their two neighbours. Nothing is
+shuffled, and the ids are those that tiktoken gives without special tokens.
 
 * A null or empty text has no ids, and null or empty ids decode to no bytes.
 * Texts and words of any length are encoded whole. Where equal pairs overlap, the leftmost merges.
@@ -63,7 +63,7 @@ class BytePairCodec:
         return array_function(join_tokens, "binary")(ids)
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
-        """Return each ``doc_id`` with its ``packed_ids`` and the bytes that are ``decoded`` of them.
+        """Return each ``doc_id`` with its ``packed_ids`` and the bytes ``decoded`` from them.
 
         The ids are packed as little-endian 32-bit integers. Both ways run in one Python worker,
         which takes half the memory of ``decode`` applied to ``encode``.
@@ -127,7 +127,9 @@ class Vocabulary:
             counts += map(len, found)
             pieces.append(pa.array(list(chain.from_iterable(found)), pa.large_binary()))
         words = pa.chunked_array(pieces, pa.large_binary()).combine_chunks().dictionary_encode()
-        return ragged.expand(self._spell(words.dictionary), words.indices, ragged.offsets_of(counts))
+        return ragged.expand(
+            self._spell(words.dictionary), words.indices, ragged.offsets_of(counts)
+        )
 
     def _spell(self, words: pa.Array) -> pa.Array:
         """A word that is a token is taken as such, even if no chain of merges leads to it."""
@@ -187,7 +189,9 @@ class _MergeReplay:
         after, made = self._next[self._next[places]], np.array([rank])
         left = np.append(self._token[self._previous[places[~self._begins_word[places]]]], rank)
         right = self._token[after[~self._begins_word[after]]]
-        opened = np.append(self._vocabulary.merged(left, made), self._vocabulary.merged(made, right))
+        opened = np.append(
+            self._vocabulary.merged(left, made), self._vocabulary.merged(made, right)
+        )
         return bool(((opened != _NO_PAIR) & (opened < rank)).any())
 
     def _merge(self, places: np.ndarray, rank: int) -> None:

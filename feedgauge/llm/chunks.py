@@ -63,7 +63,8 @@ class ChunkEncoder:
             yield from self._encode_block(block)
 
     def _encode_block(self, block: list[tuple]) -> Iterator[tuple[pa.Array, pa.Array]]:
-        renumbered = pa.concat_arrays([coded.dictionary for _, coded, _ in block]).dictionary_encode()
+        dictionaries = [coded.dictionary for _, coded, _ in block]
+        renumbered = pa.concat_arrays(dictionaries).dictionary_encode()
         encoded, start = self._recall_or_encode(renumbered.dictionary), 0
         for doc_ids, coded, offsets in block:
             own = encoded.take(renumbered.indices.slice(start, len(coded.dictionary)))

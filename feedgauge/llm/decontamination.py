@@ -63,7 +63,8 @@ def cut_contaminated_spans(
 ) -> DataFrame:
     """Keep every document, with each span cut out of ``text`` from its first word to its last.
 
-    No other column changes, and neither does a text without hits.
+    No other column changes, and neither does a text without hits. The words on both sides of a
+    cut become neighbours, and are not scanned again.
     """
     text = F.coalesce("found.rest", "row.text")
     scanned = _scan(docs, benchmark, window, shard_bytes)

@@ -83,9 +83,13 @@ class LicenseIndex:
     """The automaton of some templates, and where in them each of its states occurs."""
 
     def __init__(self, templates: Sequence[Template], chaining: Chaining) -> None:
-        words = Words(pa.array([template.text for template in templates], pa.string()), ALPHANUMERIC)
+        words = Words(
+            pa.array([template.text for template in templates], pa.string()), ALPHANUMERIC
+        )
         coded = words.values.dictionary_encode()
-        sequences = [coded.indices[start:stop].to_pylist() for start, stop in pairwise(words.offsets)]
+        sequences = [
+            coded.indices[start:stop].to_pylist() for start, stop in pairwise(words.offsets)
+        ]
         self._vocabulary, self._automaton = coded.dictionary, SuffixAutomaton(sequences)
         self._labels = [template.label for template in templates]
         self._sizes, self._chaining = words.counts.tolist(), chaining
@@ -108,7 +112,9 @@ class LicenseIndex:
         for text, start, stop in self._runs_of_known_words(tokens, words):
             statistics = [*self._automaton.matching_statistics(tokens[start:stop].tolist()), (0, 0)]
             first_end = start - int(words.offsets[text]) + 1
-            for end, ((state, length), (_, following)) in enumerate(pairwise(statistics), first_end):
+            for end, (
+                (state, length), (_, following)
+            ) in enumerate(pairwise(statistics), first_end):
                 if length >= self._shortest:
                     phrases[text] += self._phrases_ending(state, length, end)
                 if following <= length >= self._chaining.min_match:
@@ -120,7 +126,7 @@ class LicenseIndex:
         return found
 
     def _runs_of_known_words(self, tokens: np.ndarray, words: Words) -> list[list[int]]:
-        """A word that no template has resets the automaton, so short runs between such can't match."""
+        """A word that no template has resets the automaton, so only long runs can match."""
         known = np.append(tokens >= 0, False)
         continues = known & np.append(False, known[:-1])
         continues[words.offsets] = False

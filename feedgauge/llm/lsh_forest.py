@@ -28,14 +28,14 @@ _FILTER_SHARE = 0.1
 
 @dataclass(frozen=True)
 class Forest:
-    """``trees`` tries of ``depth`` digits, which find a pair at the threshold with this ``recall``."""
+    """``trees`` tries of ``depth`` digits, with this ``recall`` for pairs at the threshold."""
 
     trees: int = 32
     depth: int = 8
     recall: float = 0.9999
 
     def signatures(self, hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """For each set of hashes, the low bytes of all its 16-bit digits and then the high bytes."""
+        """For each set of hashes, the low bytes of its 16-bit digits and then the high bytes."""
         multipliers = mix(np.arange(1, self.trees * self.depth + 1, dtype=np.uint64)) | 1
         filled = np.flatnonzero(np.diff(offsets))
         values, starts = hashes.astype(np.uint32), offsets[filled]
@@ -62,8 +62,8 @@ class Forest:
     def candidate_edges(self, texts: DataFrame, threshold: float, slice_rows: int) -> DataFrame:
         """Edges that connect, directly or through others, the texts that may reach the threshold.
 
-        ``texts`` has a ``doc_id``, ``copies``, ``n_shingles`` and a ``signature``. A trie node gives
-        no more edges per tile than it has texts there, never all their pairs.
+        ``texts`` has a ``doc_id``, ``copies``, ``n_shingles`` and a ``signature``. A trie node
+        gives no more edges per tile than it has texts there, never all their pairs.
         """
         prefix = self.shortest_prefix(threshold)
         tree = F.col("tree")

@@ -73,7 +73,9 @@ class QualityClassifier:
     ) -> QualityClassifier:
         """Learn from ``labels``, which give some ``doc_id`` a ``quality`` of 1 (good) or 0."""
         content = array_function(content_view, "binary")("text")
-        features = docs.select("doc_id", content.alias("content"), metadata_view().alias("metadata"))
+        features = docs.select(
+            "doc_id", content.alias("content"), metadata_view().alias("metadata")
+        )
         sample = F.broadcast(_sample_labels(docs, labels, training.max_labelled))
         table = materialize_table(features.join(sample, "doc_id", "left"))
 
@@ -165,9 +167,13 @@ def _fit_view(view: int, taught: _Examples, held_out: _Examples, n_pseudo_labels
 
 
 def _most_confident(
-    unlabelled: DataFrame, views: tuple[View, View], quota: int, good_share: float, confidence: float
+    unlabelled: DataFrame,
+    views: tuple[View, View],
+    quota: int,
+    good_share: float,
+    confidence: float,
 ) -> list[_Examples]:
-    """What each view is surest of, in the proportions of the classes. Every round chooses afresh."""
+    """What each view is surest of, in the classes' proportions. Every round chooses afresh."""
 
     def judge(content: pa.Array, metadata: pa.Array) -> pa.Array:
         log_odds = (view(own) for view, own in zip(views, matrices(content, metadata)))

@@ -1,10 +1,10 @@
 """Quality rules that compare each document with what is usual in its language.
 
 A document has two histograms: of its characters by class, and of its words over the language's
-commonest words and "any other". It is rejected if either is too far from the language's reference in
-Jensen-Shannon distance, or if it is short or repeats itself. Short texts stray further by chance, so
-the limits widen by the expected sampling error. Everything here runs as Spark expressions, and
-judging needs no shuffle.
+commonest words and "any other". It is rejected if either is too far from the language's reference
+in Jensen-Shannon distance, or if it is short or repeats itself. Short texts stray further by
+chance, so the limits widen by the expected sampling error. Everything here runs as Spark
+expressions, and judging needs no shuffle.
 
 * A null or empty text has no words and is rejected. Texts of any length are measured whole.
 * Distances are null for a text below ``min_words``. One that equals its limit passes.
@@ -68,8 +68,8 @@ class Reference:
 def fit_references(
     docs: DataFrame, common_words: int = 20, min_words: int = 2000, max_languages: int = 500
 ) -> list[Reference]:
-    """Count all texts of each language that has ``min_words``, up to the largest ``max_languages``."""
-    # With its empty pieces, the vocabulary tells all about the characters, at a fraction of the size.
+    """Count all texts of the largest ``max_languages`` that have ``min_words`` each."""
+    # With its empty pieces, the vocabulary tells all about the characters too.
     found = docs.select("lang", F.explode(F.split(_spaced("text"), " ")).alias("word"))
     uses, count = found.dropna(subset="lang").groupBy("lang", "word").count(), F.col("count")
     uses, is_word = materialize_table(uses), F.col("word") != ""
@@ -140,7 +140,9 @@ def _judge(docs: DataFrame, references: Sequence[Reference], limits: Limits) ->
     rows = _with_distances(rows, references, limits.min_words)
 
     n_words, n_chars = F.size("words").cast("bigint"), F.col("n_chars")
-    of_class = {name: F.col("characters")[place] for place, name in enumerate(_CHARACTER_CLASSES, 1)}
+    of_class = {
+        name: F.col("characters")[place] for place, name in enumerate(_CHARACTER_CLASSES, 1)
+    }
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     base_failed = (n_words < limits.min_words) | repetitive
     too_far = F.when(
@@ -162,7 +164,8 @@ def _judge(docs: DataFrame, references: Sequence[Reference], limits: Limits) ->
         F.col("nearest.characters").alias("character_distance"),
         F.col("nearest.words").alias("word_distance"),
     )
-    return _computed_once(rows.withColumn("lines", lines), "verdict", verdict).select("row", "verdict")
+    judged = _computed_once(rows.withColumn("lines", lines), "verdict", verdict)
+    return judged.select("row", "verdict")
 
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -222,7 +225,7 @@ def _with_twins(
 
 
 def _with_distances(rows: DataFrame, references: Sequence[Reference], min_words: int) -> DataFrame:
-    """Add the distances from the ``nearest`` of the references that a document may be held against."""
+    """Add the distances from the ``nearest`` of the references that apply to a document."""
     known = F.from_json(F.lit(json.dumps(list(map(asdict, references)))), _REFERENCES)
     lang, n_words, common = F.col("row.lang"), F.size("words"), F.col("common")
     has_own = F.ifnull(lang.isin([reference.lang for reference in references]), F.lit(False))

@@ -22,7 +22,7 @@ _LEVELS = 255
 
 
 def content_view(texts: pa.Array) -> pa.Array:
-    """A byte per feature: the shares of each byte value, of each bucket of words, and of repeats."""
+    """A byte per feature: the shares of each byte value, each bucket of words, and repeats."""
     words = Words(texts, SPACED)
     buckets = (words.hashes % _WORD_BUCKETS).view(np.int64)
     echoes = (words.hashes[1:] == words.hashes[:-1]) & (words.owners[1:] == words.owners[:-1])

@@ -57,7 +57,9 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For each document, its number of tokens and digests of its ids and of their decoding."""
-    codec = BytePairCodec(spark, Vocabulary.from_rank_file(tokenizer_path(RANK_FILE, tokenizer_dir)))
+    codec = BytePairCodec(
+        spark, Vocabulary.from_rank_file(tokenizer_path(RANK_FILE, tokenizer_dir))
+    )
     return codec.round_trip(_documents(spark, sf_dir)).select(
         "doc_id",
         (F.length("packed_ids") / 4).cast("bigint").alias("n_tokens"),
@@ -96,8 +98,10 @@ def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     numbers = [n for n, template in enumerate(COMMON_LICENSES) if template.text in BASE_PHRASES]
     spans, base = F.col("spans"), F.col("base")
-    scanned = scan_licenses(_documents(spark, sf_dir))
-    return scanned.withColumn("base", F.filter(spans, lambda s: s["template"].isin(numbers))).select(
+    scanned = scan_licenses(_documents(spark, sf_dir)).withColumn(
+        "base", F.filter(spans, lambda span: span["template"].isin(numbers))
+    )
+    return scanned.select(
         "doc_id",
         "n_words",
         F.size(base).cast("bigint").alias("n_base"),
@@ -113,7 +117,8 @@ def token_file_round_trip(
     spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back."""
-    folder, tokenizer = scratch_folder(spark, "tokens"), tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
+    folder = scratch_folder(spark, "tokens")
+    tokenizer = tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
     token_files.write_token_files(_documents(spark, sf_dir), folder, tokenizer, END_ID)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

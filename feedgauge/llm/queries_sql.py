@@ -4,17 +4,16 @@ _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxy
 _TEXT = "coalesce(text, '')"
 _SPACED = r"'[^\x20\x09-\x0D]+'"
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWER(_TEXT)}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_WINDOWS = "unnest([array_to_string(w[i:i + size - 1], ' ') FOR i IN range(1, len(w) - size + 2)])"
 
 BENCHMARK_OVERLAP = f"""
 WITH docs AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS w FROM documents),
 items AS (SELECT item_id, {_ALPHANUMERIC_WORDS} AS w, least(len(w), 10) AS size FROM benchmark),
 windows AS (
-    SELECT item_id, size,
-        unnest([array_to_string(w[i:i + size - 1], ' ') FOR i IN range(1, len(w) - size + 2)]) AS gram
+    SELECT item_id, size, {_WINDOWS} AS gram
     FROM items WHERE size > 0),
 places AS (
-    SELECT doc_id, unnest(range(1, len(w) - size + 2)) AS place,
-        unnest([array_to_string(w[i:i + size - 1], ' ') FOR i IN range(1, len(w) - size + 2)]) AS gram
+    SELECT doc_id, unnest(range(1, len(w) - size + 2)) AS place, {_WINDOWS} AS gram
     FROM docs, (SELECT DISTINCT size FROM windows)),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item)) AS items

@@ -74,7 +74,9 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataF
     candidates = similarity.forest.candidate_edges(
         texts.where(F.col("n_shingles") > 0), similarity.threshold, similarity.slice_rows
     )
-    verified = materialize_table(_verify(named, texts, connected_components(candidates), similarity))
+    verified = materialize_table(
+        _verify(named, texts, connected_components(candidates), similarity)
+    )
     classes = connected_components(verified.select("doc_id", "root").distinct())
     linked = (
         verified.groupBy("doc_id", "digest")
@@ -96,7 +98,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
-    """Keep of each class the document with the least ``doc_id``, once, and all rows without an id."""
+    """Keep of each class one row with the least ``doc_id``, and all rows without an id."""
     linked = materialize_table(
         jaccard_join(docs, similarity)
         .where(F.col("n_links") > 0)
@@ -130,7 +132,7 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
 def _verify(
     docs: DataFrame, texts: DataFrame, neighbourhoods: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """For each text and tile with links: its ``partners`` there, and the ``root`` that they share."""
+    """A text's ``partners`` in each tile or core where it has any, and their common ``root``."""
     share = F.col("n_shingles") / similarity.slice_shingles
     fill = F.least(F.greatest(share, F.lit(1 / similarity.slice_rows)), F.lit(1)).alias("fill")
     members = texts.select("doc_id", "digest", "copies", fill)

@@ -7,8 +7,8 @@ once the full digests agree. So the work per URL does not grow with the number o
 
 The longest rule wins. Among equally long ones the longer host does, and then ``block``.
 
-* The host runs from the first ``://`` to ``/``, ``?``, ``#`` or the end, with A to Z lower-cased; the
-  path runs on to ``?``, ``#`` or the end. Both are empty for a null URL or one without ``://``.
+* The host runs from the first ``://`` to ``/``, ``?``, ``#`` or the end, with A to Z lower-cased;
+  the path runs on to ``?``, ``#`` or the end. Both are empty for a null URL or one without ``://``.
 * A URL that no rule fits gets the ``default`` verdict. URLs of any length are judged whole.
 * A rule with a null or empty host or a null verdict is ignored, and a null path is ``/``.
 * Repeated pages are all returned, and repeated rules count once. Either table may be empty.
@@ -108,7 +108,9 @@ def _expressions(urls: DataFrame, rules: DataFrame) -> DataFrame:
     depths, lengths, open_lengths = (constants(sorted(sizes), "int") for sizes in shapes)
 
     host, path = F.col("page.host"), F.col("page.path")
-    suffixes = F.transform(depths, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+    suffixes = F.transform(
+        depths, lambda n: F.call_function("substring_index", host, F.lit("."), -n)
+    )
     stems = F.filter(
         F.transform(lengths, lambda n: F.left(path, n)),
         lambda stem: stem.endswith("/") | F.array_contains(open_lengths, F.length(stem)),

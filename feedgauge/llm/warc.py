@@ -77,7 +77,8 @@ def write_archives(
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = lookup(captures, originals, ["digest"], spread_by=["page_id"]).select(_record(date))
-    records.mapInArrow(partial(_write_archive, target), "file string").write.text(f"{folder}/_files")
+    written = records.mapInArrow(partial(_write_archive, target), "file string")
+    written.write.text(f"{folder}/_files")
 
 
 def read_archives(
@@ -86,8 +87,8 @@ def read_archives(
     """Return one row per record of the ``.warc.zst`` files in ``folder``.
 
     The columns are ``file``, ``offset``, ``record_type``, ``record_id``, ``refers_to_record``,
-    ``page_id``, ``url``, ``date``, ``payload`` (the block without its HTTP head; null for a revisit),
-    its SHA-256 as ``payload_digest``, and ``error``, which is null for a valid record.
+    ``page_id``, ``url``, ``date``, ``payload`` (the block without its HTTP head; null for a
+    revisit), its SHA-256 as ``payload_digest``, and ``error``, which is null for a valid record.
     """
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder)
     parts = listed.select("_metadata.file_path").mapInArrow(
@@ -144,7 +145,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def _record(date: str) -> Column:
     def record_id(page_id: str) -> Column:
         digits = F.md5(F.concat_ws(" ", F.lit(date), page_id, "digest"))
-        return F.regexp_replace(digits, "(.{8})(.{4}).(...).(...)(.+)", "<urn:uuid:$1-$2-8$3-8$4-$5>")
+        return F.regexp_replace(
+            digits, "(.{8})(.{4}).(...).(...)(.+)", "<urn:uuid:$1-$2-8$3-8$4-$5>"
+        )
 
     def lines(*fields: Column) -> Column:
         return F.concat(F.concat_ws("\r\n", *fields).cast("binary"), F.lit(_BLANK_LINE))

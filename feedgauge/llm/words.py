@@ -102,7 +102,9 @@ class Words:
         codes = self.values.dictionary_encode().indices.to_numpy()
         spelled = np.empty((len(firsts), lengths.max(initial=1)), codes.dtype)
         for place in range(spelled.shape[1]):
-            spelled[:, place] = np.where(place < lengths, codes.take(firsts + place, mode="clip"), -1)
+            spelled[:, place] = np.where(
+                place < lengths, codes.take(firsts + place, mode="clip"), -1
+            )
         rows = ragged.to_binary(spelled.ravel(), np.arange(len(firsts) + 1) * spelled.shape[1])
         return rows.dictionary_encode().indices.to_numpy().astype(np.int64)
 

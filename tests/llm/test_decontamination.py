@@ -72,7 +72,9 @@ def test_against_brute_force_whole_and_in_shards(spark, shard_bytes):
 def test_colliding_hashes_mark_nothing(monkeypatch):
     monkeypatch.setattr(Words, "window_hashes", lambda _, firsts, __: np.zeros(len(firsts), "u8"))
     windows = WindowSet(pa.array(["1", "2"]), pa.array(["a b c d", "x"]), window=3)
-    firsts, lengths, items = windows.occurrences(Words(pa.array(["a b d b c d", "y"]), ALPHANUMERIC))
+    firsts, lengths, items = windows.occurrences(
+        Words(pa.array(["a b d b c d", "y"]), ALPHANUMERIC)
+    )
     assert (firsts.tolist(), lengths.tolist(), items.to_pylist()) == ([3], [3], [["1"], []])
 
 
@@ -81,7 +83,9 @@ def test_spans_are_cut_out_and_the_rest_stays_as_it_was(spark):
     benchmark = table(spark, "benchmark", [(1, "red fox")])
     cleaned = cut_contaminated_spans(docs, benchmark)
     assert cleaned.columns == docs.columns
-    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(["É: ! then ", "red  hen ", None, ""]))
+    assert rows_of(cleaned, "doc_id", "text") == list(
+        enumerate(["É: ! then ", "red  hen ", None, ""])
+    )
     spans = find_contamination(docs, benchmark).where("doc_id = 0").first().spans
     assert list(map(tuple, spans)) == [(1, 2), (4, 2)]
 

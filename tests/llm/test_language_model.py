@@ -88,17 +88,23 @@ def test_the_states_learn_that_a_text_keeps_to_its_language(spark, model):
     english, french = (prose("held out", 200, lang).split() for lang in ("en", "fr"))
     in_turn = [word for pair in zip(english, french) for word in pair]
     scored = model.score(documents(spark, [" ".join(english + french), " ".join(in_turn)]))
-    (_, unigram, apart), (_, same_unigram, mixed) = rows_of(scored, "doc_id", "unigram_score", "score")
+    (_, unigram, apart), (_, same_unigram, mixed) = rows_of(
+        scored, "doc_id", "unigram_score", "score"
+    )
     assert unigram == pytest.approx(same_unigram)
     assert apart > unigram + 30 and mixed < unigram
 
 
 def test_neither_partitions_nor_the_broadcast_size_change_the_model(spark, model):
-    other = LanguageModel.fit(documents(spark, TEXTS).coalesce(1), replace(TRAINING, listed_words=9999))
+    other = LanguageModel.fit(
+        documents(spark, TEXTS).coalesce(1), replace(TRAINING, listed_words=9999)
+    )
     assert other.hmm.emissions == pytest.approx(model.hmm.emissions, rel=1e-3)
     assert other.hmm.transitions == pytest.approx(model.hmm.transitions, rel=1e-3)
 
 
 def test_a_model_without_training_texts(spark):
     model = LanguageModel.fit(documents(spark, []), replace(TRAINING, rounds=1))
-    assert rows_of(model.score(documents(spark, ["a b", None]))) == [(0, 3, 0, 0, 0), (1, 1, 0, 0, 0)]
+    assert rows_of(model.score(documents(spark, ["a b", None]))) == [
+        (0, 3, 0, 0, 0), (1, 1, 0, 0, 0)
+    ]

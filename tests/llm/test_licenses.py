@@ -29,11 +29,15 @@ def spans_in(*texts, index=INDEX):
 
 
 @settings(deadline=None, max_examples=300)
-@given(sequences=st.lists(st.text("abc", max_size=12), max_size=4), text=st.text("abcd", max_size=20))
+@given(
+    sequences=st.lists(st.text("abc", max_size=12), max_size=4), text=st.text("abcd", max_size=20)
+)
 def test_matching_statistics(sequences, text):
     automaton = SuffixAutomaton(sequences)
     expected = [
-        max(n for n in range(end + 1) if any(text[end - n : end] in own for own in [*sequences, ""]))
+        max(
+            n for n in range(end + 1) if any(text[end - n : end] in own for own in [*sequences, ""])
+        )
         for end in range(1, len(text) + 1)
     ]
     assert [length for _, length in automaton.matching_statistics(text)] == expected
@@ -90,5 +94,7 @@ def test_odd_rows_and_the_end_of_a_long_text(spark):
     rows.append(document(1, prose(1, 100_000) + " CC-BY-NC. All rights reserved."))
     expected.append((1, 100_006, [100_000, 100_003], ["cc-by-nc", "all-rights-reserved"]))
     found = scan_licenses(with_clashes(table(spark, "documents", rows)))
-    assert_same_rows(rows_of(found, "doc_id", "n_words", "spans.first_word", "spans.label"), expected)
+    assert_same_rows(
+        rows_of(found, "doc_id", "n_words", "spans.first_word", "spans.label"), expected
+    )
     assert scan_licenses(documents(spark, [])).count() == 0

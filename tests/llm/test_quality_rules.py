@@ -22,7 +22,9 @@ from tests.support import assert_same_rows, rows_of
 
 LANGUAGES = ("en", "fr", "en")
 CLEAN = [document(i, prose(i, 50 + 3 * i, LANGUAGES[i % 3]), LANGUAGES[i % 3]) for i in range(150)]
-JUNK = [document(200 + i, junk(i, 80 + 9 * i, LANGUAGES[i % 3]), LANGUAGES[i % 3]) for i in range(16)]
+JUNK = [
+    document(200 + i, junk(i, 80 + 9 * i, LANGUAGES[i % 3]), LANGUAGES[i % 3]) for i in range(16)
+]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +40,9 @@ def measures(text):
     words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeats = {i + step for i, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+    repeats = {
+        i + step for i, window in enumerate(windows) if counts[window] > 1 for step in range(3)
+    }
     sizes = len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text))
     failed = len(words) < 50 or 2 * len(repeats) > len(words)
     return *sizes, len(lines) - len(set(lines)), len(repeats), failed
@@ -98,7 +102,9 @@ def test_prose_stays_with_all_its_columns_and_junk_goes(spark, references):
     docs, expected = (table(spark, "documents", rows) for rows in (CLEAN + rejected, CLEAN))
     kept = drop_failing(with_clashes(docs), references)
     assert all_rows(kept) == all_rows(with_clashes(expected))
-    assert not re.search("Python|Arrow|Exchange", kept._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Exchange", kept._jdf.queryExecution().executedPlan().toString()
+    )
 
 
 def test_an_unknown_language_is_held_against_the_nearest(spark, references):

@@ -60,7 +60,9 @@ def by_brute_force(rows, size=5, threshold=0.8):
     named = [(row[0], row[1] or "", spaced_words(row[1])) for row in rows if row[0] is not None]
     holders, sizes = defaultdict(list), []
     for place, (_, text, words) in enumerate(named):
-        shingles = {tuple(words[i : i + size]) or text for i in range(max(len(words) - size + 1, 1))}
+        shingles = {
+            tuple(words[i : i + size]) or text for i in range(max(len(words) - size + 1, 1))
+        }
         sizes.append(len(shingles))
         for shingle in shingles:
             holders[shingle].append(place)

@@ -47,7 +47,8 @@ def test_odd_rows_come_back_in_order(spark, as_on_a_cluster, tmp_path, end_id):
         for row, start, own in zip(rows, accumulate(map(len, ids), initial=0), ids)
     ]
     assert_same_rows(rows_of(read_token_files(spark, folder)), expected)
-    assert spark.read.parquet(f"{folder}/index").count() > 3 * len(list(tmp_path.glob("*/*.rans"))) > 9
+    n_files = len(list(tmp_path.glob("*/*.rans")))
+    assert n_files > 3 and spark.read.parquet(f"{folder}/index").count() > 3 * n_files
 
 
 def test_damage_is_reported_and_a_used_folder_is_refused(spark, tmp_path):
@@ -72,4 +73,6 @@ def test_an_empty_table(spark, tmp_path):
 
 def test_a_tokenizer_that_splits_otherwise_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="byte-level"):
-        write_token_files(documents(spark, []), str(tmp_path), tokenizer_path("word_bpe_49k.json"), 2)
+        write_token_files(
+            documents(spark, []), str(tmp_path), tokenizer_path("word_bpe_49k.json"), 2
+        )

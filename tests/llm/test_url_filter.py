@@ -53,7 +53,9 @@ PAGES = [*((key, url, "<p>") for key, url in enumerate(URLS)), *[(None, URLS[6],
 def by_brute_force(page, rules, default="allow"):
     found = re.search("://([^/?#]*)([^?#]*)", page[1] or "")
     host, path = (found[1].encode().lower().decode(), found[2]) if found else ("", "")
-    usable = [(h.lower(), "/" if p is None else p, verdict) for h, p, verdict in rules if h and verdict]
+    usable = [
+        (h.lower(), "/" if p is None else p, verdict) for h, p, verdict in rules if h and verdict
+    ]
     fitting = [
         (len(domain + stem), len(domain), verdict, domain + stem)
         for domain, stem, verdict in usable
@@ -100,7 +102,9 @@ def test_allowed_pages_are_kept_with_all_their_columns(spark, default):
 
 def test_either_table_may_be_empty(spark):
     assert judge_urls(table(spark, "pages", []), frame(spark, RULES, RULE_SCHEMA)).count() == 0
-    found = judge_urls(table(spark, "pages", [(1, "http://a/b", "")]), frame(spark, [], RULE_SCHEMA))
+    found = judge_urls(
+        table(spark, "pages", [(1, "http://a/b", "")]), frame(spark, [], RULE_SCHEMA)
+    )
     assert rows_of(found) == [(1, "a", "/b", None, "allow")]
 
 

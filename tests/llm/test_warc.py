@@ -13,7 +13,9 @@ from feedgauge.llm.zstd_frames import read_frames, write_frames
 from tests.llm.support import prose, table, with_clashes
 from tests.support import assert_same_rows, rows_of
 
-PAGES = [(i, f"https://example.org/{i}", f"<html><p>{prose(i, 80)}</html>") for i in range(100, 200)]
+PAGES = [
+    (i, f"https://example.org/{i}", f"<html><p>{prose(i, 80)}</html>") for i in range(100, 200)
+]
 
 
 def record(block=b"hello", version="WARC/1.0", end=b"\r\n\r\n", **changes):
@@ -24,7 +26,9 @@ def record(block=b"hello", version="WARC/1.0", end=b"\r\n\r\n", **changes):
         "WARC_Target_URI": "https://example.org/",
         "Content_Length": len(block),
     } | changes
-    lines = [f"{name.replace('_', '-').lower()}: {value}" for name, value in fields.items() if value]
+    lines = [
+        f"{name.replace('_', '-').lower()}: {value}" for name, value in fields.items() if value
+    ]
     return "\r\n".join([version, *lines, "", ""]).encode() + block + end
 
 
@@ -51,7 +55,11 @@ def test_odd_pages_and_their_revisits(spark, as_on_a_cluster, tmp_path):
     write_archives(with_clashes(table(spark, "pages", [page for page, _ in cases])), folder)
     records = read_archives(spark, folder)
     expected = [
-        (key, len((html or "").encode()), digest(html), "revisit" if first else "response", first, None)
+        (
+            key, len(
+                (html or "").encode()
+            ), digest(html), "revisit" if first else "response", first, None
+        )
         for (key, _, html), first in cases
     ]
     columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error"

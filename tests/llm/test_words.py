@@ -19,7 +19,9 @@ def same_classes(first, second):
 
 
 @pytest.mark.parametrize(
-    ("folding", "split"), [(SPACED, spaced_words), (ALPHANUMERIC, alphanumeric_words)], ids=["s", "a"]
+    ("folding", "split"), [
+        (SPACED, spaced_words), (ALPHANUMERIC, alphanumeric_words)
+    ], ids=["s", "a"]
 )
 @settings(deadline=None)
 @given(texts=TEXTS)
@@ -30,7 +32,9 @@ def test_words_and_windows(folding, split, texts):
     assert [word.decode() for word in words.values.to_pylist()] == sum(expected, [])
     assert same_classes(words.hashes.tolist(), sum(expected, []))
 
-    windows = [tuple(own[i : i + 3]) for own in expected if own for i in range(max(len(own) - 2, 1))]
+    windows = [
+        tuple(own[i : i + 3]) for own in expected if own for i in range(max(len(own) - 2, 1))
+    ]
     firsts, lengths, _ = words.windows(3)
     assert same_classes(words.window_hashes(firsts, lengths).tolist(), windows)
     assert same_classes(words.window_codes(firsts, lengths).tolist(), windows)
