@@ -152,10 +152,10 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
-def run_sql(data_dir, statement):
+def run_sql(data_dir, statement, tables=INPUT_TABLES):
     """Run DuckDB SQL over a folder's tables, and return its column names and rows."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
+    for name in tables:
         connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     result = connection.sql(statement)
     return result.columns, result.fetchall()
