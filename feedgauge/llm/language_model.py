@@ -1,8 +1,8 @@
 """Scoring texts with a hidden Markov language model that is trained on the corpus.
 
-A text's tokens are its words, split at ASCII white space with A to Z lower-cased, and one end token.
-The commonest tokens are symbols of the model. All others share the symbol "rare", within which they
-have their smoothed frequency, so the model gives a probability to every text.
+A text's tokens are its words, split at ASCII white space with A to Z lower-cased, and one end
+token. The commonest tokens are symbols of the model. All others share the symbol "rare", within
+which they have their smoothed frequency, so the model gives a probability to every text.
 
 Each round of Baum-Welch is one pass over all training texts: tasks compute expected counts, and
 Spark adds them up. The vocabulary stays a table. Its commonest words are broadcast, and the others
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm import ragged
 from feedgauge.llm.hmm import HiddenMarkovModel
-from feedgauge.llm.tasks import array_function, portions, share, struct_of
+from feedgauge.llm.tasks import array_function, portions, release_memory, share, struct_of
 from feedgauge.llm.words import SPACED, Words
 from feedgauge.runtime import materialize_table
 
@@ -58,7 +58,7 @@ class Training:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each training ``word`` with its ``count``, the commonest of them in order, and their totals."""
+    """Each training ``word`` with its ``count``, the commonest in order, and the totals."""
 
     counts: DataFrame
     listed_words: pa.Array
@@ -72,12 +72,16 @@ class Vocabulary:
     def of(cls, docs: DataFrame, training: Training) -> Vocabulary:
         """Count all words of all texts."""
         partial_counts = docs.select("text").mapInArrow(_count_words, "word binary, count bigint")
-        counts = materialize_table(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
+        counts = materialize_table(
+            partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
+        )
         n_distinct, n_words = counts.agg(F.count("*"), F.sum("count")).first()
         listed = _commonest(counts, max(training.listed_words, training.symbol_words))
         words, frequencies = (column.combine_chunks() for column in listed.columns)
         frequencies = frequencies.to_numpy()
-        n_symbols = min(training.symbol_words, int((frequencies >= training.min_symbol_count).sum()))
+        n_symbols = min(
+            training.symbol_words, int((frequencies >= training.min_symbol_count).sum())
+        )
         words = words.cast(pa.large_binary())
         return cls(counts, words, frequencies, n_symbols, docs.count(), n_words or 0, n_distinct)
 
@@ -121,12 +125,13 @@ class LanguageModel:
         return self.vocabulary.n_words + self.vocabulary.n_texts
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Return each ``doc_id`` with ``n_tokens``, the ``n_known`` seen in training, and two scores.
+        """Return each ``doc_id`` with ``n_tokens``, the ``n_known`` from training and two scores.
 
         ``score`` is the model's log10 probability of the text, and ``unigram_score`` is that under
         the smoothed token frequencies alone. Both treat all unseen words as one more token.
         """
-        vocabulary, smoothing, trained = self.vocabulary, self.smoothing, self.vocabulary.n_texts > 0
+        vocabulary, smoothing = self.vocabulary, self.smoothing
+        trained = vocabulary.n_texts > 0
         scanned = materialize_table(self._scan(docs))
         unlisted = (
             scanned.select("row", F.explode("unlisted").alias("word"))
@@ -172,23 +177,31 @@ class LanguageModel:
                 gain=ragged.row_sums(gain, words.offsets),
                 rare_gain=ragged.row_sums(gain * rare, words.offsets),
                 likelihood=hmm.log10_likelihoods(*_symbols(words, ranks, n_symbol_words)),
-                unlisted=ragged.to_lists(words.values.filter(unlisted), ragged.offsets_of(n_unlisted)),
+                unlisted=ragged.to_lists(
+                    words.values.filter(unlisted), ragged.offsets_of(n_unlisted)
+                ),
             )
 
         fields = (
             "n_tokens bigint, n_listed bigint, n_rare bigint, gain double, rare_gain double, "
             "likelihood double, unlisted array<binary>"
         )
-        found = docs.select("doc_id", array_function(scan, fields, _TEXT_BYTES)("text").alias("found"))
+        found = docs.select(
+            "doc_id", array_function(scan, fields, _TEXT_BYTES)("text").alias("found")
+        )
         return found.select("doc_id", "found.*", F.monotonically_increasing_id().alias("row"))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = portions([batch], "text", _TEXT_BYTES)
-        tallies = pa.chunked_array(Words(part["text"], SPACED).values.value_counts() for part in parts)
+    def count(batch: pa.RecordBatch) -> pa.Table:
+        parts = (Words(part["text"], SPACED) for part in portions([batch], "text", _TEXT_BYTES))
+        tallies = pa.chunked_array(words.values.value_counts() for words in parts)
         by_word = pa.table(tallies.flatten(), ["word", "n"]).group_by("word", use_threads=False)
-        yield from by_word.aggregate([("n", "sum")]).rename_columns({"n_sum": "count"}).to_batches()
+        return by_word.aggregate([("n", "sum")]).rename_columns({"n_sum": "count"})
+
+    for batch in batches:
+        yield from count(batch).to_batches()
+        release_memory()
 
 
 def _commonest(counts: DataFrame, limit: int) -> pa.Table:
@@ -208,7 +221,7 @@ def _ranks(words: Words, listed: pa.Array) -> np.ndarray:
 
 def _symbols(words: Words, ranks: np.ndarray, n_symbol_words: int) -> tuple[np.ndarray, np.ndarray]:
     symbols = np.where(ranks < n_symbol_words, ranks + _FIRST_WORD, _RARE)
-    return np.insert(symbols, words.offsets[1:], _END), words.offsets + np.arange(len(words.offsets))
+    return np.insert(symbols, words.offsets[1:], _END), ragged.offsets_of(words.counts + 1)
 
 
 def _first_guess(symbol_counts: np.ndarray, words: pa.Array, training: Training) -> np.ndarray:
@@ -229,7 +242,9 @@ def _expected_counts(
     sequences: DataFrame, previous: np.ndarray, symbol_type: np.dtype, longest: int
 ) -> np.ndarray:
     """One round of Baum-Welch: the counts expected under the model that fits the previous ones."""
-    model = share(sequences.sparkSession, HiddenMarkovModel.from_counts(previous.astype(np.float32)))
+    model = share(
+        sequences.sparkSession, HiddenMarkovModel.from_counts(previous.astype(np.float32))
+    )
     shape, states = previous.shape, [f"state_{number}" for number in range(len(previous))]
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,7 +253,9 @@ def _expected_counts(
             symbols, offsets = ragged.from_binary(batch["symbols"], symbol_type)
             n_pieces = -(-np.diff(offsets) // longest)
             starts = np.repeat(offsets[:-1], n_pieces) + longest * ragged.ranges(0, n_pieces)
-            counts += model.value.expected_counts(symbols, starts, np.diff(starts, append=offsets[-1]))
+            counts += model.value.expected_counts(
+                symbols, starts, np.diff(starts, append=offsets[-1])
+            )
         events = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch({"event": events, **dict(zip(states, counts[:, events]))})
 

@@ -32,6 +32,7 @@ def array_function(
             function(*(column[rows] for column in columns)).cast(arrow_type)
             for rows in ragged.cut(ragged.sizes_of(columns[0]), portion_size)
         ]
+        release_memory()
         return pa.concat_arrays(results or [pa.array([], arrow_type)])
 
     # Unless told so, the optimiser evaluates the function once more in each filter on its result.
@@ -47,6 +48,11 @@ def portions(
             yield batch[rows]
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. A worker would keep it while idle after its task."""
+    pa.default_memory_pool().release_unused()
+
+
 def struct_of(**fields: object) -> pa.StructArray:
     """An array of structs from one array per field."""
     return pa.record_batch(fields).to_struct_array()
