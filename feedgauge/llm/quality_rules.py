@@ -194,17 +194,17 @@ def _with_character_counts(rows: DataFrame, spaced: Column, n_pieces: Column) ->
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
     """Find the three-word windows that share a hash, and among those few the equal ones."""
 
-    def words_from(start: Column) -> list[Column]:
-        return [F.get("words", start + step) for step in range(3)]
-
-    def hashed(start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*words_from(start)), 32) + start
+    def hashed(first: Column, start: Column) -> Column:
+        second, third = (F.shiftright(F.col("hashes")[start + step], 16 * step) for step in (1, 2))
+        return F.shiftleft(first.bitwiseXOR(second).bitwiseXOR(third), 32) + start
 
     def spelled(key: Column) -> Column:
         start = key.bitwiseAND(_LOW_HALF).cast("int")
-        return F.struct(F.concat_ws(" ", *words_from(start)).alias("words"), start.alias("start"))
+        words = F.concat_ws(" ", *(F.col("words")[start + step] for step in range(3)))
+        return F.struct(words.alias("words"), start.alias("start"))
 
-    keys = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 3, F.lit(0))), hashed)
+    rows = rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    keys = F.transform(F.slice("hashes", 1, F.greatest(F.size("words") - 2, F.lit(0))), hashed)
     rows = _with_twins(rows, "suspects", keys, lambda key: F.shiftright(key, 32))
     rows = _with_twins(rows, "repeats", F.transform("suspects", spelled), lambda x: x["words"])
     covered = F.transform(F.col("repeats.start"), lambda start: F.sequence(start, start + 2))
@@ -231,12 +231,13 @@ def _with_distances(rows: DataFrame, references: Sequence[Reference], min_words:
     has_own = F.ifnull(lang.isin([reference.lang for reference in references]), F.lit(False))
     anywhere_common = sorted({word for reference in references for word in reference.common_words})
 
+    def occurrences(word: Column) -> Column:
+        framed = F.concat(F.lit(" "), word, F.lit(" "))
+        removed = F.octet_length(common) - F.octet_length(F.replace(common, framed))
+        return (removed / F.octet_length(framed)).cast("int")
+
     def count_words(reference: Column) -> Column:
-        counts = F.transform(
-            reference["common_words"],
-            lambda word: F.size(common) - F.size(F.array_remove(common, word)),
-        )
-        return reference.withField("counts", counts)
+        return reference.withField("counts", F.transform(reference["common_words"], occurrences))
 
     def measure(reference: Column) -> Column:
         others = F.aggregate(reference["counts"], n_words, lambda rest, count: rest - count)
@@ -251,7 +252,9 @@ def _with_distances(rows: DataFrame, references: Sequence[Reference], min_words:
 
     usable = F.filter(known, lambda reference: ~has_own | (reference["lang"] == lang))
     nearest = F.array_min(F.transform(F.transform(usable, count_words), measure))
-    rows = rows.withColumn("common", F.filter("words", lambda word: word.isin(anywhere_common)))
+    # One string is searched several times faster than an array of words.
+    listed = F.array_join(F.filter("words", lambda word: word.isin(anywhere_common)), "  ")
+    rows = rows.withColumn("common", F.concat(F.lit(" "), listed, F.lit(" ")))
     return _computed_once(rows, "nearest", F.when(n_words >= max(min_words, 1), nearest))
 
 
