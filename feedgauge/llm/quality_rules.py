@@ -8,10 +8,11 @@ expressions, and judging needs no shuffle.
 
 * A null or empty text has no words and is rejected. Texts of any length are measured whole.
 * Distances are null for a text below ``min_words``. One that equals its limit passes.
-* A null language, or one with too little text for a reference, is held against the nearest
-  reference. If there is none at all, distances are null and only length and repetition count.
+* A null language is held against the nearest reference. So is one with too little text for its own,
+  but then only the characters count. Without any reference, distances are null and do not count.
 * Words that tie in frequency become common words in code-point order.
-* Each row counts and is judged for itself, even if it is repeated or has no ``doc_id``.
+* Each row is judged for itself, even if it is repeated or has no ``doc_id``. In the references, a
+  text whose copies are over a thousandth of all rows counts once, lest it become what is usual.
 * An empty table gives no rows. Only ``doc_id``, ``text`` and ``lang`` are read.
 """
 
@@ -38,6 +39,7 @@ _CHARACTER_CLASSES = {
     "punctuation": r"\p{P}",
     "digits": r"\p{N}",
 }
+_MASS_COPY_SHARE = 0.001
 _LOW_HALF = 2**32 - 1
 _REFERENCES = (
     "array<struct<lang: string, character_shares: array<double>, common_words: array<string>, "
@@ -70,9 +72,10 @@ def fit_references(
 ) -> list[Reference]:
     """Count all texts of the largest ``max_languages`` that have ``min_words`` each."""
     # With its empty pieces, the vocabulary tells all about the characters too.
-    found = docs.select("lang", F.explode(F.split(_spaced("text"), " ")).alias("word"))
-    uses, count = found.dropna(subset="lang").groupBy("lang", "word").count(), F.col("count")
-    uses, is_word = materialize_table(uses), F.col("word") != ""
+    found = _with_weights(docs).withColumn("word", F.explode(F.split(_spaced("text"), " ")))
+    weighed = F.rint(F.sum("weight")).cast("bigint").alias("count")
+    uses = materialize_table(found.groupBy("lang", "word").agg(weighed))
+    count, is_word = F.col("count"), F.col("word") != ""
     classes = range(len(_CHARACTER_CLASSES) + 2)
     totals = (
         _with_character_counts(uses, F.col("word"), n_pieces=F.lit(1))
@@ -131,6 +134,14 @@ def jensen_shannon_distance(counts: Column, total: Column, shares: Column) -> Co
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
+def _with_weights(docs: DataFrame) -> DataFrame:
+    """Give the copies of a mass-copied text, of which there are under a thousand, 1 in all."""
+    texts = docs.select("lang", "text").dropna().withColumn("hash", F.xxhash64("lang", "text"))
+    many = F.col("count") > max(1, docs.count() * _MASS_COPY_SHARE)
+    copied = F.broadcast(texts.groupBy("hash").count().where(many))
+    return texts.join(copied, "hash", "left").withColumn("weight", 1 / F.ifnull("count", F.lit(1)))
+
+
 def _judge(docs: DataFrame, references: Sequence[Reference], limits: Limits) -> DataFrame:
     """Return each ``row`` with its ``verdict``."""
     rows = docs.select(F.struct("*").alias("row"), _spaced("text").alias("spaced"))
@@ -145,11 +156,10 @@ def _judge(docs: DataFrame, references: Sequence[Reference], limits: Limits) ->
     }
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     base_failed = (n_words < limits.min_words) | repetitive
-    too_far = F.when(
-        F.col("nearest").isNotNull(),
-        _exceeds("nearest.characters", limits.character_distance, F.size("characters"), n_chars)
-        | _exceeds("nearest.words", limits.word_distance, F.col("nearest.bins"), n_words),
-    ).otherwise(False)
+    odd_signs = _exceeds("characters", limits.character_distance, F.size("characters"), n_chars)
+    odd_words = _exceeds("words", limits.word_distance, F.col("nearest.bins"), n_words)
+    words_count = F.col("row.lang").isNull() | (F.col("row.lang") == F.col("nearest.lang"))
+    too_far = F.when(F.isnull("nearest"), False).otherwise(odd_signs | (odd_words & words_count))
     has_word = r"[^\x20\x09-\x0D]"
     lines = F.filter(F.split(F.ifnull("row.text", F.lit("")), "\n"), lambda x: x.rlike(has_word))
     verdict = F.struct(
@@ -261,4 +271,4 @@ def _with_distances(rows: DataFrame, references: Sequence[Reference], min_words:
 def _exceeds(distance: str, limit: float, bins: Column, draws: Column) -> Column:
     """A sample of the reference itself has a divergence of about (bins - 1) / (8 ln 2 draws)."""
     by_chance = (bins - 1) / (8 * math.log(2) * draws)
-    return F.col(distance) > F.sqrt(limit**2 + by_chance)
+    return F.col("nearest")[distance] > F.sqrt(limit**2 + by_chance)

@@ -109,11 +109,19 @@ def test_prose_stays_with_all_its_columns_and_junk_goes(spark, references):
 
 def test_an_unknown_language_is_held_against_the_nearest(spark, references):
     rows = [document(1, prose(1, 200, "fr"), None), document(2, prose(2, 200), "xx")]
-    judged = judge_quality(table(spark, "documents", [*rows, document(3, "a b", None)]), references)
+    rows += [document(3, "a b", None), document(4, junk(0, 200), "xx")]
+    judged = judge_quality(table(spark, "documents", rows), references).where("doc_id < 4 OR kept")
     expected = [(1, "fr", True), (2, "en", True), (3, None, False)]
     assert rows_of(judged, "doc_id", "reference_lang", "kept") == expected
 
 
+def test_neither_mass_copies_of_junk_nor_a_small_language_cost_prose(spark):
+    clean = [*CLEAN, document(500, prose(1, 200).replace("e", "ä").replace("o", "y"), "fi")]
+    copies = [document(1000 + i, junk(3, 400)) for i in range(75)]
+    docs = table(spark, "documents", clean + copies)
+    assert rows_of(drop_failing(docs, fit_references(docs))) == clean
+
+
 def test_without_references_only_length_and_repetition_count(spark):
     docs = documents(spark, [junk(0, 80), junk(3, 80), "a b c", ""])
     assert fit_references(docs) == fit_references(documents(spark, [])) == []
