@@ -35,7 +35,7 @@ class Logistic:
         positives = int(labels.sum())
         softened = np.where(labels, 1 - 1 / (positives + 2), 1 / (len(labels) - positives + 2))
         used = np.flatnonzero(features.any(axis=0))
-        design = np.hstack([features[:, used], np.ones((len(labels), 1), features.dtype)])
+        design = np.hstack([features[:, used], np.ones((len(labels), 1))])
         penalties = np.append(np.full(len(used), penalty), 0)
 
         def loss(solution: np.ndarray) -> float:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.logistic import Logistic, probability
-from feedgauge.llm.quality_views import VIEWS, content_view, matrices, metadata_view
+from feedgauge.llm.quality_views import LEVELS, VIEWS, content_view, matrices, metadata_view
 from feedgauge.llm.tasks import array_function, struct_of
 from feedgauge.operators.ordering import top_k
 from feedgauge.runtime import materialize_table
@@ -35,7 +35,7 @@ from feedgauge.runtime import materialize_table
 THRESHOLD = 0.5
 
 _CALIBRATION_PENALTY = 1.0
-_VIEW_PENALTIES = (0.01, 1.0)
+_VIEW_PENALTIES = (0.01 * LEVELS**2, 1.0)
 
 
 @dataclass(frozen=True)

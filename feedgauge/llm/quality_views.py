@@ -1,6 +1,6 @@
 """Two views of a document that share no feature: what its text says, and what kind of page it is.
 
-Both are stored compactly, and ``matrices`` turns them into rows of numbers from 0 to 1.
+Both are stored compactly, and ``matrices`` turns them into rows of one byte per feature.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from feedgauge.llm import ragged
 from feedgauge.llm.words import SPACED, Words
 
 VIEWS = ("content", "metadata")
+LEVELS = 255
 
 _WORD_BUCKETS = 256
 _METADATA_BUCKETS = 512
 _CONTENT_WIDTH = 256 + _WORD_BUCKETS + 2
-_LEVELS = 255
 
 
 def content_view(texts: pa.Array) -> pa.Array:
@@ -42,7 +42,7 @@ def content_view(texts: pa.Array) -> pa.Array:
     )
     totals = np.maximum([np.diff(words.text_bounds), words.counts], 1)[:, :, None]
     # The square root gives rare things, which tell the most, the finest steps.
-    levels = np.sqrt(np.hstack([of_bytes / totals[0], of_words / totals[1]])) * _LEVELS
+    levels = np.sqrt(np.hstack([of_bytes / totals[0], of_words / totals[1]])) * LEVELS
     packed = levels.round().astype(np.uint8).ravel()
     return ragged.to_binary(packed, np.arange(len(texts) + 1) * _CONTENT_WIDTH)
 
@@ -65,11 +65,11 @@ def metadata_view() -> Column:
 
 
 def matrices(content: pa.Array, metadata: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The stored views of some documents as two matrices."""
+    """The stored views of some documents as two matrices, up to ``LEVELS`` and up to 1."""
     buckets, offsets = ragged.from_lists(metadata)
-    indicators = np.zeros((len(metadata), _METADATA_BUCKETS))
+    indicators = np.zeros((len(metadata), _METADATA_BUCKETS), np.uint8)
     indicators[ragged.owners(offsets), buckets] = 1
-    return ragged.from_binary(content)[0].reshape(-1, _CONTENT_WIDTH) / _LEVELS, indicators
+    return ragged.from_binary(content)[0].reshape(-1, _CONTENT_WIDTH), indicators
 
 
 def _histograms(values: np.ndarray, offsets: np.ndarray, bins: int) -> np.ndarray:
