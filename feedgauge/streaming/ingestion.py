@@ -10,6 +10,7 @@ from feedgauge.plans.extraction import POST_KEY, parse_pages, read_containers
 from feedgauge.plans.kpi_tables import Tables, run_kpis
 from feedgauge.plans.loading import DELIVERY_KEY, delivered_once
 from feedgauge.plans.transform import run_transform
+from feedgauge.runtime import materialize
 from feedgauge.schemas import REACTIONS
 from feedgauge.settings import UNCAPPED, AnalysisRules
 from feedgauge.sources.commits import CommitLog
@@ -21,7 +22,7 @@ def run_post_ingestion(raw_posts: DataFrame, history: History, checkpoint: str)
     """Type arriving posts and append each delivered row to the history once."""
 
     def store(arrived: DataFrame) -> None:
-        history.append(delivered_once(arrived), unit=DELIVERY_KEY)
+        history.append(materialize(delivered_once(arrived)), unit=DELIVERY_KEY)
 
     for_each_batch(raw_posts, store, checkpoint)
 

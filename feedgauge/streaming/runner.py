@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedgauge.operators.arrivals import not_yet_stored
+from feedgauge.runtime import materialize
 from feedgauge.sources.commits import CommitLog
 
 
@@ -45,5 +46,6 @@ def append_unseen(log: CommitLog, arrived: DataFrame, keys: Sequence[str]) -> No
     replayed after a failure alike, and needs no stream state that would grow for ever.
     """
     once = arrived.dropDuplicates(list(keys))
-    commits = log.commits()
-    log.append(not_yet_stored(once, log.read(commits), keys) if commits else once)
+    if commits := log.commits():
+        once = not_yet_stored(materialize(once), log.read(commits), keys)
+    log.append(once)
