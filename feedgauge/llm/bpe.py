@@ -22,11 +22,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from feedgauge.llm import ragged
-from feedgauge.llm.chunks import SPLIT_PATTERN, ChunkEncoder, as_strings
+from feedgauge.llm.chunks import ChunkEncoder, as_strings
+from feedgauge.llm.pieces import split_into_pieces
 from feedgauge.llm.tasks import array_function, share
 
 _NO_PAIR = -1
@@ -121,9 +121,9 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, packed as 32-bit integers."""
-        split, pieces, counts = regex.compile(SPLIT_PATTERN).findall, [], []
+        pieces, counts = [], []
         for strings in as_strings(texts, _SPLIT_BYTES):
-            found = list(map(split, strings))
+            found = split_into_pieces(strings)
             counts += map(len, found)
             pieces.append(pa.array(list(chain.from_iterable(found)), pa.large_binary()))
         words = pa.chunked_array(pieces, pa.large_binary()).combine_chunks().dictionary_encode()

@@ -3,7 +3,7 @@
 Text repeats itself: a block of the corpus has about a tenth as many distinct words as words. So a
 task encodes each distinct chunk of a block once, and puts the documents' ids together from those.
 
-A cut is made only where ``SPLIT_PATTERN`` finds the same pieces with or without it: before a space
+A cut is made only where the pre-tokenizer finds the same pieces with or without it: before a space
 that leads a word, and before a full stop, comma or line break that follows a letter or digit.
 """
 
@@ -18,9 +18,6 @@ import pyarrow.compute as pc
 from feedgauge.llm import ragged
 from feedgauge.llm.tasks import portions
 
-# The pre-tokenizer of byte-level BPE (Radford et al., 2019).
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 BLOCK_BYTES = 24 << 20
 MEMO_BYTES = 24 << 20
 

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from feedgauge.llm.bpe import BytePairCodec, Vocabulary
-from feedgauge.llm.chunks import SPLIT_PATTERN, ChunkEncoder, cut_into_chunks
+from feedgauge.llm.chunks import ChunkEncoder, cut_into_chunks
+from feedgauge.llm.pieces import SPLIT_PATTERN
 from feedgauge.llm.queries import RANK_FILE, tokenizer_path
 from tests.llm.support import document, documents, odd_documents, prose, table, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
@@ -60,6 +61,16 @@ def test_a_word_of_a_million_bytes_takes_few_steps(vocabulary):
     assert ids[:50] == library_encoder(vocabulary)("the" * 100)[:50]
 
 
+@pytest.mark.parametrize("lead", "a1!\t")
+def test_every_code_point_is_split_off_as_in_the_library(lead):
+    # The lead merges with the byte after it exactly if both are in one piece.
+    vocabulary = Vocabulary([*BYTES, *(lead.encode() + byte for byte in BYTES)])
+    codes = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000)]
+    text = "".join(f"{lead}{chr(code)}\n" for code in codes)
+    (found,) = unpacked(vocabulary.encode(pa.array([text], pa.large_binary())))
+    assert np.array_equal(found, library_encoder(vocabulary)(text))
+
+
 @settings(deadline=None, max_examples=300)
 @given(
     merges=st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25),
