@@ -49,6 +49,7 @@ _BLOCK_HEADER = "<5I"
 _INDEX = "file string, offset bigint, size bigint, tokens_before bigint, n_tokens bigint"
 _CALL_BYTES = 1 << 12
 _READ_BYTES = 8 << 20
+_LEADING_BYTES = 256
 
 
 def write_token_files(
@@ -67,7 +68,9 @@ def write_token_files(
 
     encoded = materialize_table(_tokenize(docs, tokenizer, end_id, id_type), compression="zstd")
     table = FrequencyTable.from_counts(_count_ids(encoded, n_ids, id_type))
-    in_order = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    # By their first bytes, the many rows that share an id or lack one go to several tasks.
+    ranged = encoded.repartitionByRange("doc_id", F.substring("ids", 1, _LEADING_BYTES))
+    in_order = ranged.sortWithinPartitions("doc_id", "ids")
     write = partial(_write_file, target, table, id_type, block_tokens)
     in_order.mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
 

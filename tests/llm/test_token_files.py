@@ -76,3 +76,14 @@ def test_a_tokenizer_that_splits_otherwise_is_refused(spark, tmp_path):
         write_token_files(
             documents(spark, []), str(tmp_path), tokenizer_path("word_bpe_49k.json"), 2
         )
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_the_rows_of_one_id_are_shared_between_files(spark, as_on_a_cluster, tmp_path, doc_id):
+    docs = table(spark, "documents", [document(doc_id, prose(i, 20, "fr")) for i in range(120)])
+    write_token_files(docs, f"{tmp_path}/tokens", tokenizer_path(TOKENIZER_FILE), 2)
+
+    stored = rows_of(read_token_files(spark, f"{tmp_path}/tokens"), "start", "doc_id", "ids")
+    _, keys, ids = zip(*stored)
+    assert keys == (doc_id,) * 120 and list(ids) == sorted(ids)
+    assert len(list(tmp_path.glob("tokens/*.rans"))) > 3
