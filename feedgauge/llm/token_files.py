@@ -49,7 +49,8 @@ _BLOCK_HEADER = "<5I"
 _INDEX = "file string, offset bigint, size bigint, tokens_before bigint, n_tokens bigint"
 _CALL_BYTES = 1 << 12
 _READ_BYTES = 8 << 20
-_LEADING_BYTES = 256
+# Spark gathers a sample of the sort keys in one place, so they have to be short.
+_LEADING_BYTES = 16
 
 
 def write_token_files(
