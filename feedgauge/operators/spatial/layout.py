@@ -3,7 +3,8 @@
 The points start evenly spaced, in the order of their two principal coordinates. Then, step after
 step, each moves towards its neighbours in the exact neighbour graph of all points. As in t-SNE (van
 der Maaten and Hinton, JMLR 2008) a pull fades with the distance on the map, so groups draw together
-where they are and leave gaps between them. A step is two joins and a sum over the graph's edges.
+where they are and leave gaps between them. Its reach shrinks with every step: first the groups
+gather, then their members settle. A step is two joins and a sum over the graph's edges.
 """
 
 from __future__ import annotations
@@ -24,9 +25,10 @@ NEIGHBORS = 10
 STEPS = 16
 
 # Where only one of two points has the other among its nearest, they pull at each other weakly.
-_ONE_SIDED = 0.1
-# A pull is halved at this many times the spacing of the start.
-_REACH = 3
+_ONE_SIDED = 0.03
+# At first, a pull is halved at this many times the spacing of the start.
+_FIRST_REACH = 10
+_REACH_DECAY = 0.9
 _MOMENTUM = 0.5
 
 
@@ -39,8 +41,8 @@ def neighbor_map(
     places = _evenly_spaced(principal_coordinates(points, metric), side)
     if count > 1:
         edges = materialize_table(_edges(nearest_others(points, NEIGHBORS, 1.0, sizes, metric)))
-        for _ in range(steps):
-            places = materialize_table(_moved(places, edges))
+        for step in range(steps):
+            places = materialize_table(_moved(places, edges, _FIRST_REACH * _REACH_DECAY**step))
     first, second = (F.col(axis) / side - 0.5 for axis in "xy")
     return places.select("id", first.alias("dim1"), second.alias("dim2"))
 
@@ -59,10 +61,10 @@ def _edges(nearest: DataFrame) -> DataFrame:
     return nearest.select(both_ways).groupBy("id", "other").agg(strength)
 
 
-def _moved(places: DataFrame, edges: DataFrame) -> DataFrame:
+def _moved(places: DataFrame, edges: DataFrame, reach: float) -> DataFrame:
     others = places.select("id", "x", "y").toDF("other", "other_x", "other_y")
     gaps = {axis: F.col(f"other_{axis}") - F.col(axis) for axis in "xy"}
-    pull = F.col("strength") / (_REACH**2 + gaps["x"] * gaps["x"] + gaps["y"] * gaps["y"])
+    pull = F.col("strength") / (reach**2 + gaps["x"] * gaps["x"] + gaps["y"] * gaps["y"])
     speed_x, speed_y = (
         _MOMENTUM * F.col(f"speed_{axis}") + F.sum(pull * gap) / F.sum(pull)
         for axis, gap in gaps.items()
