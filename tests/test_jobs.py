@@ -180,6 +180,19 @@ def test_validation_writes_each_offending_row_with_its_rules(spark, tmp_path):
     ]
 
 
+def test_the_validation_report_counts_each_rule_and_lists_clean_batches(spark, tmp_path):
+    posts = [
+        raw_post("a", 0, text="seen twice"),
+        raw_post("b", 0, text="seen twice", likes="1K"),
+        raw_post("b", 1, text=None),
+    ]
+    report = validation.run_validation(frame(spark, posts, "raw_posts"), str(tmp_path))
+    assert rows_of(report, "batch", "n_rows", "missing_text", "bad_number", "duplicates") == [
+        ("a", 1, 0, 0, 0),
+        ("b", 2, 1, 1, 1),
+    ]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_loaded_posts_are_typed_and_get_new_ids(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
