@@ -18,6 +18,7 @@ from feedgauge.functions.aggregates import commonest, true_share
 from feedgauge.functions.text import WORD, fingerprint
 from feedgauge.operators.joins import lookup
 from feedgauge.operators.regression import areas_under_curve
+from feedgauge.operators.top_sums import top_sums
 from feedgauge.plans.transform import add_time_of_day, has_analysed_theme, merged_theme
 from feedgauge.runtime import materialize, materialize_table, spread
 from feedgauge.settings import UNCAPPED, AnalysisRules
@@ -30,9 +31,7 @@ _DRAFT = ("theme", "followers", "text_length", "nbr_hashtags", "day_of_week", "t
 _VIRALITY_SLOTS = 2**12
 _MANY_HASHTAGS = 10
 
-# A weight of 0.2 takes 18% of a term's uses, so no term speaks for more than five themes. Weights
-# are kept in millionths, as integers, whose sums do not depend on their order.
-_TELLING_WEIGHT = 0.2
+# Weights are rounded up to whole millionths, so none vanishes and their sums do not depend on order.
 _THEME_WEIGHTS = "term string, theme string, weight bigint"
 # Every text has this term, whose weight of 0 for the commonest theme decides if no other does.
 _ANY_TEXT = ""
@@ -77,7 +76,7 @@ def run_theme_classifier(
 
     The model is a table of weights, for any number of terms and themes. They are those of
     complement naive Bayes (Rennie et al., ICML 2003), which does not favour the largest theme,
-    and are kept where a term tells for a theme. A post gets the theme with the highest sum.
+    and all positive ones are kept. A post gets the theme with the highest sum.
     """
     theme = F.when(has_analysed_theme(rules), merged_theme(rules))
     held_out = theme.isNotNull() & _is_held_out()
@@ -157,8 +156,8 @@ def _theme_weights(training: DataFrame) -> DataFrame:
     weight = F.log1p(-usual) - F.log1p(-share)
     telling = (
         lookup(counts.join(terms, "term"), themes, ["theme"], spread_by=["term"])
-        .where((weight >= _TELLING_WEIGHT) & (F.col("term") != _ANY_TEXT))
-        .select("term", "theme", (weight * 1e6).cast("bigint").alias("weight"))
+        .where((weight > 0) & (F.col("term") != _ANY_TEXT))
+        .select("term", "theme", F.ceil(weight * 1e6).alias("weight"))
     )
     posts = counts.where(F.col("term") == _ANY_TEXT).groupBy("term")
     return telling.union(posts.agg(commonest("theme", "count"), F.lit(0)))
@@ -166,14 +165,14 @@ def _theme_weights(training: DataFrame) -> DataFrame:
 
 def _best_themes(posts: DataFrame, model_path: str) -> DataFrame:
     weights = read_parquet(posts.sparkSession, model_path, StructType.fromDDL(_THEME_WEIGHTS))
-    uses = posts.select("id", F.explode("terms").alias("term"))
-    return (
-        lookup(uses, weights, ["term"], spread_by=["id"], how="inner")
-        .groupBy("id", "theme")
-        .agg(F.sum("weight").alias("score"))
-        .groupBy("id")
-        .agg(commonest("theme", "score").alias("predicted_theme"))
-    )
+    # The space sets themes apart from terms, as top_sums bars an item that equals one of the cues.
+    item = F.concat(F.lit(" "), "theme").alias("item")
+    lists = weights.where(F.col("weight") > 0).select(F.col("term").alias("cue"), item, "weight")
+    asked = posts.select(F.col("id").alias("question"), F.explode("terms").alias("cue"))
+    best = top_sums(asked, lists, k=1).select(F.col("question").alias("id"), "item")
+    fallback = weights.where(F.col("term") == _ANY_TEXT).select("theme").scalar()
+    predicted = F.coalesce(F.substr("item", F.lit(2)), fallback).alias("predicted_theme")
+    return posts.select("id").join(best, "id", "left").select("id", predicted)
 
 
 def _theme_quality(held_out: DataFrame) -> DataFrame:

@@ -164,3 +164,27 @@ def test_the_theme_model_tells_ten_thousand_themes_apart(spark, as_on_a_cluster,
     )
     predicted = models.run_theme_classifier(posts, str(tmp_path))
     assert predicted.where("predicted_theme = theme").count() == 20_000
+
+
+def test_the_theme_model_tells_themes_apart_that_share_all_their_words(spark, tmp_path):
+    # A word is spread evenly over 40 themes, and only the pair of words names one.
+    posts = spark.range(8000).selectExpr(
+        "id",
+        "string(id DIV 5) AS theme",
+        "concat('row', id DIV 200, ' column', id DIV 5 % 40, repeat('!', int(id % 5))) AS text",
+    )
+    predicted = models.run_theme_classifier(posts, str(tmp_path))
+    assert predicted.where("predicted_theme = theme").count() == 8000
+    assert spark.read.parquet(f"{tmp_path}/model").where("weight > 0").count() == 2 * 1600
+
+
+def test_a_post_can_get_the_theme_that_it_names(spark, tmp_path):
+    posts = [
+        post(1, text="IA", theme="IA"),
+        post(2, text="bank", theme="finance"),
+        post(3, text="loan", theme="finance"),
+        post(4, text="unseen", theme=None),
+    ]
+    predicted = models.run_theme_classifier(frame(spark, posts, "posts"), str(tmp_path))
+    expected = [(1, "IA"), (2, "finance"), (3, "finance"), (4, "finance")]
+    assert rows_of(predicted, "id", "predicted_theme") == expected
