@@ -3,8 +3,9 @@
 A document has two histograms: of its characters by class, and of its words over the language's
 commonest words and "any other". It is rejected if either is too far from the language's reference
 in Jensen-Shannon distance, or if it is short or repeats itself. Short texts stray further by
-chance, so the limits widen by the expected sampling error. Everything here runs as Spark
-expressions, and judging needs no shuffle.
+chance, so the limits widen by the expected sampling error. That error is far smaller for the common
+words taken together, so their joint share is held to the word limit too, which catches short texts
+that lack them. Everything here runs as Spark expressions, and judging needs no shuffle.
 
 * A null or empty text has no words and is rejected. Texts of any length are measured whole.
 * Distances are null for a text below ``min_words``. One that equals its limit passes.
@@ -54,7 +55,7 @@ class Limits:
     min_words: int = 50
     max_repeat_percent: int = 50
     character_distance: float = 0.3
-    word_distance: float = 0.3
+    word_distance: float = 0.25
 
 
 @dataclass(frozen=True)
@@ -158,6 +159,7 @@ def _judge(docs: DataFrame, references: Sequence[Reference], limits: Limits) ->
     base_failed = (n_words < limits.min_words) | repetitive
     odd_signs = _exceeds("characters", limits.character_distance, F.size("characters"), n_chars)
     odd_words = _exceeds("words", limits.word_distance, F.col("nearest.bins"), n_words)
+    odd_words |= _exceeds("pooled_words", limits.word_distance, F.lit(2), n_words)
     words_count = F.col("row.lang").isNull() | (F.col("row.lang") == F.col("nearest.lang"))
     too_far = F.when(F.isnull("nearest"), False).otherwise(odd_signs | (odd_words & words_count))
     has_word = r"[^\x20\x09-\x0D]"
@@ -253,11 +255,14 @@ def _with_distances(rows: DataFrame, references: Sequence[Reference], min_words:
         others = F.aggregate(reference["counts"], n_words, lambda rest, count: rest - count)
         words = F.array_append(reference["counts"], others)
         characters = F.col("characters"), F.col("n_chars"), reference["character_shares"]
+        usual_others = F.element_at(reference["word_shares"], -1)
+        pooled = F.array(n_words - others, others), n_words, F.array(1 - usual_others, usual_others)
         return F.struct(
             jensen_shannon_distance(words, n_words, reference["word_shares"]).alias("words"),
             jensen_shannon_distance(*characters).alias("characters"),
             reference["lang"].alias("lang"),
             F.size(reference["word_shares"]).alias("bins"),
+            jensen_shannon_distance(*pooled).alias("pooled_words"),
         )
 
     usable = F.filter(known, lambda reference: ~has_own | (reference["lang"] == lang))

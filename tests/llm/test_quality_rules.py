@@ -4,6 +4,7 @@ import math
 import re
 import unicodedata
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -107,6 +108,19 @@ def test_prose_stays_with_all_its_columns_and_junk_goes(spark, references):
     )
 
 
+@pytest.mark.parametrize("covered", [0.15, 0.21])
+def test_short_texts_without_the_common_words_go(spark, references, covered):
+    (english,) = (reference for reference in references if reference.lang == "en")
+    *common, _ = english.word_shares
+    shares = [*(share * covered / sum(common) for share in common), 1 - covered]
+    # The gibberish and the French texts that are labelled as English are made up for the test.
+    gibberish = " ".join(f"zq{first}{second}x" for first in "abcde" for second in "fghijklmno")
+    texts = [prose(1, 60), prose(1, 60, "fr"), prose(2, 50, "fr"), gibberish]
+    judged = judge_quality(documents(spark, texts), [replace(english, word_shares=shares)])
+    expected = [(0, False, True), (1, False, False), (2, False, False), (3, False, False)]
+    assert rows_of(judged, "doc_id", "base_failed", "kept") == expected
+
+
 def test_an_unknown_language_is_held_against_the_nearest(spark, references):
     rows = [document(1, prose(1, 200, "fr"), None), document(2, prose(2, 200), "xx")]
     rows += [document(3, "a b", None), document(4, junk(0, 200), "xx")]
