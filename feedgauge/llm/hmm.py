@@ -7,7 +7,7 @@ the exact likelihood, and nothing underflows, however long a sequence is.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -43,7 +43,12 @@ class HiddenMarkovModel:
         by_length = np.argsort(lengths)
         for block in ragged.cut(lengths[by_length], _BLOCK_SYMBOLS):
             _, places, bounds = _in_step(starts[by_length[block]], lengths[by_length[block]])
-            counts += self._forward_backward(symbols[places].astype(np.intp), bounds)
+            # With only its own symbols, a block's work arrays do not grow with the vocabulary.
+            used, renumbered = _renumber(symbols[places], n_symbols)
+            narrowed = replace(self, emissions=self.emissions.take(used, axis=1))
+            events = np.append(np.arange(1 + n_states), 1 + n_states + used)
+            for total, found in zip(counts, narrowed._forward_backward(renumbered, bounds)):
+                total[events] += found
         return counts
 
     @classmethod
@@ -84,6 +89,16 @@ class HiddenMarkovModel:
         return np.hstack([started, moves * self.transitions, emitted])
 
 
+def _renumber(symbols: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different symbols in order, and the place of each symbol among them."""
+    present = np.zeros(n_symbols, bool)
+    present[symbols] = True
+    used = np.flatnonzero(present)
+    places = np.empty(n_symbols, np.intp)
+    places[used] = np.arange(len(used))
+    return used, places.take(symbols)
+
+
 def _in_step(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lay out all first symbols, then all second ones and so on, longest sequence first.
 

@@ -1,12 +1,13 @@
 """Scoring texts with a hidden Markov language model that is trained on the corpus.
 
 A text's tokens are its words, split at ASCII white space with A to Z lower-cased, and one end
-token. The commonest tokens are symbols of the model. All others share the symbol "rare", within
-which they have their smoothed frequency, so the model gives a probability to every text.
+token. Every word of up to 64 bytes that is seen ``min_symbol_count`` times is a symbol of the
+model, which so grows with the corpus. All others share the symbol "rare", within which they have
+their smoothed frequency, so the model gives a probability to every text.
 
 Each round of Baum-Welch is one pass over all training texts: tasks compute expected counts, and
-Spark adds them up. The vocabulary stays a table. Its commonest words are broadcast, and the others
-are looked up by a join.
+Spark adds them up. The vocabulary stays a table. Its commonest words, among them all symbols, are
+broadcast with the model, and the others are looked up by a join.
 
 * A null or empty text is the end token alone.
 * Scoring follows a text of any length whole. Training sees every token too, but begins a new
@@ -26,7 +27,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm import ragged
@@ -38,17 +39,22 @@ from feedgauge.runtime import materialize_table
 _END, _RARE, _FIRST_WORD = 0, 1, 2
 _LONGEST_LISTED_WORD = 64
 _TEXT_BYTES = 4 << 20
+_TOKENS_PER_TASK = 1 << 25
+_EVENTS_PER_ROW = 256
 _PSEUDO_COUNT = 0.1
 _STAYING = 0.9
 
 
 @dataclass(frozen=True)
 class Training:
-    """The shape of a model. ``listed_words`` bounds the broadcast and changes no score."""
+    """The shape of a model. Its symbols are limited in number only if ``symbol_words`` is set.
+
+    Words that are no symbols fill the broadcast up to ``listed_words``, which changes no score.
+    """
 
     states: int = 8
     rounds: int = 5
-    symbol_words: int = 65_000
+    symbol_words: int | None = None
     min_symbol_count: int = 3
     smoothing: float = 0.1
     sequence_tokens: int = 1024
@@ -75,13 +81,13 @@ class Vocabulary:
         counts = materialize_table(
             partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
         )
-        n_distinct, n_words = counts.agg(F.count("*"), F.sum("count")).first()
-        listed = _commonest(counts, max(training.listed_words, training.symbol_words))
+        symbols = F.count_if(_is_short() & (F.col("count") >= training.min_symbol_count))
+        n_distinct, n_words, n_symbols = counts.agg(F.count("*"), F.sum("count"), symbols).first()
+        if training.symbol_words is not None:
+            n_symbols = min(n_symbols, training.symbol_words)
+        listed = _commonest(counts, max(training.listed_words, n_symbols))
         words, frequencies = (column.combine_chunks() for column in listed.columns)
         frequencies = frequencies.to_numpy()
-        n_symbols = min(
-            training.symbol_words, int((frequencies >= training.min_symbol_count).sum())
-        )
         words = words.cast(pa.large_binary())
         return cls(counts, words, frequencies, n_symbols, docs.count(), n_words or 0, n_distinct)
 
@@ -113,7 +119,10 @@ class LanguageModel:
             return ragged.to_binary(symbols.astype(symbol_type), offsets)
 
         spelled = array_function(spell, "binary", _TEXT_BYTES)("text").alias("symbols")
-        sequences = materialize_table(docs.select(spelled))
+        # Each task sends counts for all symbols that it has met, so tasks are few and long.
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(cores, (vocabulary.n_words + vocabulary.n_texts) // _TOKENS_PER_TASK)
+        sequences = materialize_table(docs.select(spelled)).coalesce(n_tasks)
         counts = _first_guess(vocabulary.symbol_counts, symbol_words, training)
         for _ in range(training.rounds):
             counts = _expected_counts(sequences, counts, symbol_type, training.sequence_tokens)
@@ -204,19 +213,31 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
 
 
+def _is_short() -> Column:
+    return F.length("word") <= _LONGEST_LISTED_WORD
+
+
 def _commonest(counts: DataFrame, limit: int) -> pa.Table:
     """The commonest words in order. Only those as frequent as the last of them are ever sorted."""
-    short = counts.where(F.length("word") <= _LONGEST_LISTED_WORD)
+    short = counts.where(_is_short())
     spectrum = short.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).limit(limit)
     frequencies, n_words = (column.to_numpy() for column in spectrum.toArrow().columns)
     least = frequencies[np.cumsum(n_words) >= limit].max(initial=0)
     frequent = short.where(F.col("count") >= int(least))
-    return frequent.orderBy(F.desc("count"), "word").limit(limit).toArrow()
+    if n_words[frequencies >= least].sum() > limit:
+        frequent = frequent.orderBy(F.desc("count"), "word").limit(limit)
+    return frequent.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
 
 
 def _ranks(words: Words, listed: pa.Array) -> np.ndarray:
     """The place of each word in the list, or the length of the list."""
-    return pc.index_in(words.values, listed).fill_null(len(listed)).to_numpy()
+    # The hash table is built of the words at hand, which are far fewer than those of a long list.
+    encoded = words.values.dictionary_encode()
+    n_different = len(encoded.dictionary)
+    places = pc.index_in(listed, encoded.dictionary).fill_null(n_different).to_numpy()
+    ranks = np.full(n_different + 1, len(listed))
+    ranks[places] = np.arange(len(listed))
+    return ranks[encoded.indices.to_numpy()]
 
 
 def _symbols(words: Words, ranks: np.ndarray, n_symbol_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -257,12 +278,25 @@ def _expected_counts(
                 symbols, starts, np.diff(starts, append=offsets[-1])
             )
         events = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch({"event": events, **dict(zip(states, counts[:, events]))})
-
-    schema = ", ".join(["event bigint", *(f"{state} double" for state in states)])
-    summed = sequences.mapInArrow(count_partition, schema).groupBy("event").sum(*states).toArrow()
-    events, *sums = (column.to_numpy() for column in summed.columns)
+        # In arrays the counts take far fewer bytes to shuffle than in a row for each event.
+        blocks, firsts = np.unique(events // _EVENTS_PER_ROW, return_index=True)
+        found = [events.astype(np.int32), *(own[events].astype(np.float32) for own in counts)]
+        lists = (ragged.to_lists(values, np.append(firsts, len(events))) for values in found)
+        yield pa.record_batch({"block": blocks, **dict(zip(["event", *states], lists))})
+
+    schema = ", ".join(["block bigint, event array<int>", *(f"{s} array<float>" for s in states)])
+    summed = (
+        sequences.mapInArrow(count_partition, schema)
+        .repartition("block")
+        .select("block", F.inline(F.arrays_zip("event", *states)))
+        .groupBy("block", "event")
+        .sum(*states)
+        .drop("block")
+        .toArrow()
+    )
     counts = np.full(shape, _PSEUDO_COUNT)
-    counts[:, events] += sums
+    for batch in summed.to_batches():
+        events, *sums = (column.to_numpy() for column in batch.columns)
+        counts[:, events] += sums
     model.destroy()
     return counts

@@ -103,6 +103,21 @@ def test_neither_partitions_nor_the_broadcast_size_change_the_model(spark, model
     assert other.hmm.transitions == pytest.approx(model.hmm.transitions, rel=1e-3)
 
 
+def test_every_frequent_word_of_a_large_vocabulary_has_its_own_emissions(spark):
+    words = [f"w{number:05}" for number in range(70_000)]
+    texts = [" ".join(words[start : start + 100]) for start in range(0, len(words), 100)]
+    training = Training(states=2, rounds=1, listed_words=500)
+    model = LanguageModel.fit(documents(spark, [*texts * 3, "once"]), training)
+    assert model.vocabulary.n_symbol_words == len(words)
+    assert model.vocabulary.listed_words.to_pylist() == [word.encode() for word in words]
+
+    hmm = model.hmm
+    assert np.ptp(hmm.emissions[0, -100:] / hmm.emissions[1, -100:]) > 1
+    chance = hmm.start * hmm.emissions[:, -1] @ hmm.transitions @ hmm.emissions[:, 0]
+    scored = model.score(documents(spark, words[-1:]))
+    assert scored.first().score == pytest.approx(math.log10(chance))
+
+
 def test_a_model_without_training_texts(spark):
     model = LanguageModel.fit(documents(spark, []), replace(TRAINING, rounds=1))
     assert rows_of(model.score(documents(spark, ["a b", None]))) == [
