@@ -11,7 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedgauge.functions.aggregates import joined_in_order
 from feedgauge.functions.names import escape_name, unescape_name
+from feedgauge.operators.ordering import number_rows
 from feedgauge.runtime import materialize, task_count
 from feedgauge.schemas import POST_FIELDS, THEME_FILE
 from feedgauge.sources import files
@@ -21,6 +23,8 @@ from feedgauge.sources.csv_files import read_csv
 _HEADER = ",".join(["", *POST_FIELDS]) + "\n"
 _NO_POSTS = '""\n'
 _FILE = ("run", "name")
+_PAGE_RECORDS = 1000
+_PAGE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -36,8 +40,8 @@ class ThemeArchive:
     def write(self, searches: DataFrame, posts: DataFrame, order: tuple[str, ...]) -> None:
         """Replace the folders of the batches in ``searches``, which has a row for each file.
 
-        Both tables have a ``batch`` and a ``file_name``. A file is one stream, so one task sorts
-        and writes its posts; it spills to disk and never holds them all.
+        Both tables have a ``batch`` and a ``file_name``. Many tasks number a file's posts and
+        render them in pages. A file is one stream, so one task appends the finished pages.
         """
         place = {"run": escape_name(F.col("batch")), "name": escape_name(F.col("file_name"))}
         listed = materialize(searches.withColumns(place).select(*_FILE))
@@ -46,15 +50,16 @@ class ThemeArchive:
 
         fields = F.concat_ws(",", *(_quoted(F.col(name)) for name in POST_FIELDS)).alias("fields")
         records = posts.withColumns(place).select(*_FILE, *order, fields)
-        # The row of a search has nulls for its order, and so comes before its posts.
-        index = F.row_number().over(Window.partitionBy(*_FILE).orderBy(*order)) - 2
-        lines = (
-            records.unionByName(listed, allowMissingColumns=True)
+        # The row of a search has a null for its start, and so comes before its pages.
+        pages = (
+            _pages(number_rows(records, _FILE, order, "index"))
+            .unionByName(listed, allowMissingColumns=True)
             .repartition(task_count(posts), *_FILE)
-            .select(*_FILE, F.concat(index.cast("string"), F.lit(","), "fields", F.lit("\n")))
+            .sortWithinPartitions(*_FILE, "start")
+            .select(*_FILE, "page")
         )
         write = partial(_write_files, files.full_uri(self.spark, self.path))
-        lines.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+        pages.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
         """Give each record with its ``batch`` and ``file_name``, and a row per empty file."""
@@ -76,12 +81,25 @@ def _quoted(field: Column) -> Column:
     return F.when(field != "", F.concat(F.lit('"'), doubled, F.lit('"'))).otherwise("")
 
 
+def _pages(numbered: DataFrame) -> DataFrame:
+    """Join consecutive records into pages, which pass ``_PAGE_BYTES`` by one record at most."""
+    line = F.concat(F.col("index").cast("string"), F.lit(","), "fields", F.lit("\n")).alias("line")
+    block = F.floor(F.col("index") / _PAGE_RECORDS).alias("block")
+    end = F.sum(F.octet_length("line")).over(Window.partitionBy(*_FILE, "block").orderBy("index"))
+    return (
+        numbered.select(*_FILE, "index", block, line)
+        .withColumn("part", F.floor(end / _PAGE_BYTES))
+        .groupBy(*_FILE, "block", "part")
+        .agg(F.min("index").alias("start"), joined_in_order("line", "index", "").alias("page"))
+    )
+
+
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
     for (run, name), own in groupby(rows, lambda row: row[:2]):
-        lines = (line for _, _, line in own if line)
-        first = next(lines, None)
+        pages = (page for _, _, page in own if page)
+        first = next(pages, None)
         with files.create(f"{folder}/run={run}", name) as stream:
-            for line in chain([_HEADER, first], lines) if first else [_NO_POSTS]:
-                stream.write(line.encode())
+            for page in chain([_HEADER, first], pages) if first else [_NO_POSTS]:
+                stream.write(page.encode())
         yield pa.record_batch({"name": [name]})

@@ -16,6 +16,7 @@ from feedgauge.schemas import LOAD_FILE, POST_FIELDS
 from feedgauge.sources.batch_exports import BatchExports
 from feedgauge.sources.csv_files import parse_files, read_whole_files
 from feedgauge.sources.tables import read_input
+from feedgauge.sources.theme_archive import ThemeArchive
 from tests.support import (
     NOW,
     assert_same_rows,
@@ -218,3 +219,20 @@ def test_archived_files_suit_their_reader_and_a_rerun_replaces_its_batches(spark
     posts = batch_files.theme_file_posts(read_whole_files(spark, str(tmp_path)))
     columns = "file_theme", "captured_minute", "row_index", "text"
     assert rows_of(posts, *columns) == [("IA", NOW, 0, 'say "hi",\\\n#2')]
+
+
+def test_a_large_search_reaches_its_file_in_pages(spark, as_on_a_cluster, monkeypatch, tmp_path):
+    file = "'b' AS batch", "'large.csv' AS file_name"
+    fields = (f"repeat(string(id), if(id < 8, 50000, 1)) AS {name}" for name in POST_FIELDS)
+    posts = spark.range(2499, -1, -1).selectExpr("id", *file, *fields)
+    handed_over, map_in_arrow = [], type(posts).mapInArrow
+
+    def watched(rows, *arguments):
+        handed_over.extend(len(text) for *_, text in rows.collect() if text)
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(posts), "mapInArrow", watched)
+    ThemeArchive(spark, str(tmp_path)).write(spark.range(1).selectExpr(*file), posts, ("id",))
+    _, *records = csv.reader(io.StringIO((tmp_path / "run=b/large.csv").read_text()))
+    assert records == [[str(i), *[str(i) * (50000 if i < 8 else 1)] * 8] for i in range(2500)]
+    assert len(handed_over) < 10 and max(handed_over) < 1_500_000
