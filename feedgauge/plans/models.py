@@ -31,7 +31,7 @@ _DRAFT = ("theme", "followers", "text_length", "nbr_hashtags", "day_of_week", "t
 _VIRALITY_SLOTS = 2**12
 _MANY_HASHTAGS = 10
 
-# Weights are rounded up to whole millionths, so none vanishes and their sums do not depend on order.
+# Weights are rounded up to whole millionths, so none vanishes and sums do not depend on order.
 _THEME_WEIGHTS = "term string, theme string, weight bigint"
 # Every text has this term, whose weight of 0 for the commonest theme decides if no other does.
 _ANY_TEXT = ""
