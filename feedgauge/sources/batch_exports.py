@@ -9,17 +9,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from feedgauge.functions.names import escape_name, unescape_name
 from feedgauge.operators.ordering import sort_within_slices, with_number
 from feedgauge.runtime import materialize, run_concurrently, task_count
 from feedgauge.schemas import RUN_FILE, THEME_FILE
 from feedgauge.sources import folders
-from feedgauge.sources.csv_files import csv_writer, read_csv
+from feedgauge.sources.csv_folders import fill_folders, folder_values, read_folders
 
 _PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_-]{0,63}\z"
 _NO_THEME = "_none"
+_FOLDERS = {"runs": ("run",), "themes": ("run", "search")}
 
 # Only a batch of more rows than this is shared between tasks, and so between files.
 _UNSPLIT_ROWS = 2_000
@@ -61,7 +62,6 @@ class BatchExports:
         part = F.floor(F.col("row_pos") / _UNSPLIT_ROWS)
         ranged = placed.repartitionByRange(task_count(posts), "run", part)
         sliced = sort_within_slices(ranged, ["run", "search"], ["row_pos"])
-        self._empty_vanished_themes(sliced)
 
         in_runs = sliced.sortWithinPartitions("run", "row_pos").select("run", *RUN_FILE.names)
         in_themes = (
@@ -69,20 +69,22 @@ class BatchExports:
             .sortWithinPartitions("run", "search", "row_index")
             .select("run", "search", *THEME_FILE.names)
         )
-        outputs = [
-            (csv_writer(in_runs).partitionBy("run"), "runs"),
-            (csv_writer(in_themes).partitionBy("run", "search"), "themes"),
-        ]
-        run_concurrently(self.spark, lambda output: self._replace_batches(*output), outputs)
+        layouts = {"runs": in_runs, "themes": in_themes}
+
+        def write(name: str) -> None:
+            self._clear(sliced, name)
+            fill_folders(layouts[name], f"{self.path}/{name}", _FOLDERS[name])
+
+        run_concurrently(self.spark, write, layouts)
 
     def read_runs(self) -> DataFrame:
         """Read the per-batch CSV output, with each row's ``batch``."""
-        rows = read_csv(self.spark, f"{self.path}/runs", with_folders(RUN_FILE, "run"))
+        rows = read_folders(self.spark, f"{self.path}/runs", RUN_FILE, _FOLDERS["runs"])
         return rows.select(_batch(), *RUN_FILE.names)
 
     def read_themes(self) -> DataFrame:
         """Read the per-theme CSV output, with each row's ``batch`` and ``row_index``."""
-        rows = self._theme_rows()
+        rows = read_folders(self.spark, f"{self.path}/themes", THEME_FILE, _FOLDERS["themes"])
         return rows.select(_batch(), F.col("row_index").cast("bigint"), *RUN_FILE.names)
 
     def write_parquet(self, posts: DataFrame) -> None:
@@ -105,24 +107,21 @@ class BatchExports:
             return
         runs = stale.where(F.col("name") == "runs").select("run")
         self._leave_headers(runs, RUN_FILE, "runs")
-        self._empty_vanished_themes(stale.select("run", F.lit("").alias("search")))
+        self._clear(stale, "themes")
         # Spark opens no folder of a partitioned table without a row, so these go one by one.
         no_posts = self.spark.read.schema(schema).parquet().write.mode("overwrite")
         for row in stale.where(F.col("name") == "parquet").toLocalIterator():
             no_posts.parquet(f"{self.path}/parquet/run={row.run}")
 
-    def _theme_rows(self) -> DataFrame:
-        schema = with_folders(THEME_FILE, "run", "search")
-        return read_csv(self.spark, f"{self.path}/themes", schema)
-
-    def _empty_vanished_themes(self, placed: DataFrame) -> None:
-        """Leave only a header for the themes that a rewritten batch no longer has."""
-        if not folders.find(self.spark, self.path, "themes"):
+    def _clear(self, placed: DataFrame, name: str) -> None:
+        """Leave no row in the folders that a CSV layout has for the runs in ``placed``."""
+        if not folders.find(self.spark, self.path, name):
             return
-        wanted = placed.select("run", "search").distinct()
-        written = self._theme_rows().join(wanted.select("run").distinct(), "run", "left_semi")
-        vanished = written.select("run", "search").distinct().subtract(wanted)
-        self._leave_headers(materialize(vanished), THEME_FILE, "themes")
+        written = folder_values(self.spark, f"{self.path}/{name}", "run")
+        stale = written.join(placed.select("run").distinct(), "run", "left_semi")
+        # Spark replaces only folders that it has a row for, so each gets a file that readers skip.
+        markers = stale.withColumn("line", F.lit("")).write.format("text").partitionBy("run")
+        self._replace_batches(markers.option("mapreduce.output.basename", "_replaced"), name)
 
     def _leave_headers(self, places: DataFrame, schema: StructType, name: str) -> None:
         # The CSV writer opens no folder without a row, so the header goes in as a line of text.
@@ -137,11 +136,6 @@ def replace_batches(spark: SparkSession, writer: DataFrameWriter, path: str) ->
     writer.mode(mode).options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES).save(path)
 
 
-def with_folders(schema: StructType, *names: str) -> StructType:
-    """A schema followed by the columns that a table's folders are named after."""
-    return StructType([*schema, *(StructField(name, StringType()) for name in names)])
-
-
 def _run() -> Column:
     return escape_name(F.col("batch"))
 

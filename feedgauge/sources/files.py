@@ -6,12 +6,12 @@ import io
 import posixpath
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import SparkSession
 
 from feedgauge.sources import folders
@@ -50,6 +50,21 @@ def open_file(uri: str) -> io.BufferedReader:
     return io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES)
 
 
+def data_files(folder_uri: str) -> Iterator[str]:
+    """Yield the URIs of the files at any depth in a folder, but for those that Spark hides."""
+    file_system, folder = _locate(folder_uri)
+    for entry in file_system.get_file_info(FileSelector(folder, recursive=True)):
+        inside = entry.path.removeprefix(folder)
+        if entry.is_file and "/_" not in inside and "/." not in inside:
+            yield folder_uri + quote(inside)
+
+
+def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Yield the rows that a task is handed, making Python objects of only one at a time."""
+    for batch in batches:
+        yield from zip(*((value.as_py() for value in column) for column in batch.columns))
+
+
 def _locate(uri: str) -> tuple[FileSystem, str]:
     # Java leaves characters beyond ASCII in its URIs, and PyArrow refuses them.
     return FileSystem.from_uri(quote(uri, safe=string.punctuation))

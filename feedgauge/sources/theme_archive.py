@@ -17,8 +17,9 @@ from feedgauge.operators.ordering import number_rows
 from feedgauge.runtime import materialize, task_count
 from feedgauge.schemas import POST_FIELDS, THEME_FILE
 from feedgauge.sources import files
-from feedgauge.sources.batch_exports import replace_batches, with_folders
+from feedgauge.sources.batch_exports import replace_batches
 from feedgauge.sources.csv_files import read_csv
+from feedgauge.sources.csv_folders import with_folders
 
 _HEADER = ",".join(["", *POST_FIELDS]) + "\n"
 _NO_POSTS = '""\n'

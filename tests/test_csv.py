@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from feedgauge.plans import batch_files, extraction, loading
 from feedgauge.queries import storage
 from feedgauge.schemas import LOAD_FILE, POST_FIELDS
+from feedgauge.sources import csv_folders
 from feedgauge.sources.batch_exports import BatchExports
 from feedgauge.sources.csv_files import parse_files, read_whole_files
 from feedgauge.sources.tables import read_input
@@ -186,6 +187,32 @@ def test_rewriting_a_batch_replaces_all_of_it_and_nothing_else(spark, tmp_path):
         assert rows_of(written, "batch", "text") == [("a/1", "new"), ("b", "kept")]
 
 
+def test_many_small_files_take_no_more_tasks_than_a_few(spark, tmp_path):
+    posts = [raw_post(f"b{i % 40}", i, theme=f"t{i // 40}") for i in range(600)]
+    exports = BatchExports(spark, str(tmp_path))
+    exports.write_csv(frame(spark, posts, "raw_posts"))
+    assert len(list(tmp_path.glob("themes/*/*/*"))) == 600
+    written = exports.read_themes()
+    assert written.rdd.getNumPartitions() <= max(8, spark.sparkContext.defaultParallelism)
+    expected = [(row["batch"], row["theme"], 0) for row in posts]
+    assert_same_rows(rows_of(written, "batch", "theme", "row_index"), expected)
+
+
+@pytest.mark.parametrize("tasks_write", [True, False])
+def test_tasks_and_spark_read_each_others_files(spark, tmp_path, monkeypatch, tasks_write):
+    # The texts are made up, of characters that trouble CSV.
+    texts = [None, "", "long " * 50_000, *map("".join, product(CHARACTERS, repeat=2))]
+    posts = [raw_post("a b", i, author=text, text=text) for i, text in enumerate(texts)]
+    exports = BatchExports(spark, str(tmp_path / "é 100%"))
+    monkeypatch.setattr(csv_folders, "_is_mounted", lambda uri: tasks_write)
+    exports.write_csv(frame(spark, [raw_post("a b", 0, theme="gone")], "raw_posts"))
+    exports.write_csv(frame(spark, posts, "raw_posts"))
+    monkeypatch.setattr(csv_folders, "_is_mounted", lambda uri: not tasks_write)
+    expected = [("a b", text or None, text or None) for text in texts]
+    for written in (exports.read_runs(), exports.read_themes()):
+        assert_same_rows(rows_of(written, "batch", "author", "text"), expected)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 def test_the_archive_holds_every_search_in_page_order(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
