@@ -4,21 +4,29 @@ This is the threshold algorithm (Fagin, Lotem and Naor, PODS 2001) for many ques
 heads of a question's lists give each item a least sum. If the first weights beyond the heads add up
 to less than the k-th of those, no unseen item can enter, and only a few contenders need their exact
 sum. The other questions read deeper, and in the end whole lists, so the result is exact.
+
+The heads of the most asked cues are broadcast, and all heads are unpacked only in the task that
+adds them up. So a question is shuffled as one row per cue, however long the lists are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.operators.joins import lookup
 from feedgauge.operators.ordering import top_k
-from feedgauge.runtime import materialize_table
+from feedgauge.runtime import materialize_table, task_count
 
 LIST_DEPTHS = (32, 512)
 
+_BROADCAST_WEIGHTS = 1 << 20
+_CUES_PER_TASK = 1 << 20
+
 
 def top_sums(
     asked: DataFrame, weights: DataFrame, k: int, depths: Sequence[int] = LIST_DEPTHS
@@ -31,41 +39,91 @@ def top_sums(
     items.
     """
     weights, asked = materialize_table(weights), materialize_table(asked)
-    contenders = asked.select("question", "cue", F.col("cue").alias("item")).limit(0)
+    is_settled, is_exact, parts = F.col("is_settled"), F.col("is_exact"), []
     for depth in depths:
-        settled = materialize_table(_contenders(asked, weights, k, depth))
-        contenders = contenders.unionByName(settled.join(asked, "question"))
-        asked = materialize_table(asked.join(settled, "question", "left_anti"))
-
-    looked_up = lookup(contenders, weights, ["cue", "item"], spread_by=["question"], how="inner")
-    wanted = lookup(weights, asked.select("cue").distinct(), ["cue"], ["item"], how="left_semi")
-    read_whole = lookup(asked, wanted, ["cue"], spread_by=["question"], how="inner")
-    scores = looked_up.unionByName(_without_own(read_whole, asked)).groupBy("question", "item")
-    scores = scores.agg(F.sum("weight").alias("score"))
+        found = materialize_table(_contenders(asked, weights, k, depth))
+        parts.append(found.where(is_settled & is_exact).select("question", "item", "least"))
+        in_doubt = is_settled & ~is_exact
+        doubtful, unsettled = found.agg(F.count_if(in_doubt), F.count_if(~is_settled)).first()
+        if doubtful:
+            contenders = found.where(in_doubt).select("question", "item").join(asked, "question")
+            parts.append(_sums(lookup(contenders, weights, ["cue", "item"], ["question"], "inner")))
+        if not unsettled:
+            break
+        asked = materialize_table(asked.join(found.where(~is_settled), "question", "left_semi"))
+    else:
+        wanted = lookup(weights, asked.select("cue").distinct(), ["cue"], ["item"], "left_semi")
+        read_whole = lookup(asked, wanted, ["cue"], spread_by=["question"], how="inner")
+        parts.append(_sums(_without_own(read_whole, asked)))
+
+    scores = reduce(DataFrame.union, parts).toDF("question", "item", "score")
     return top_k(scores, ["question"], [F.desc("score"), "item"], k)
 
 
 def _contenders(asked: DataFrame, weights: DataFrame, k: int, depth: int) -> DataFrame:
-    """The items that may be among the best, for the questions that this ``depth`` settles."""
-    ranked = top_k(weights, ["cue"], [F.desc("weight"), "item"], depth + 1)
-    next_weight = F.max(F.when(F.col("rank") > depth, F.col("weight")).otherwise(0))
-    heads = ranked.withColumn("beyond", next_weight.over(Window.partitionBy("cue")))
-    seen = lookup(asked, heads, ["cue"], spread_by=["question"], how="inner")
+    """The items that may be among the best, with their ``least`` sum and whether that ``is_exact``.
 
-    slack = seen.where(F.col("rank") == 1).groupBy("question").agg(F.sum("beyond").alias("slack"))
-    bounds = _without_own(seen, asked).groupBy("question", "item")
-    bounds = bounds.agg(F.sum("weight").alias("least"), F.sum("beyond").alias("spent"))
+    A question that this ``depth`` leaves open gets one row instead, where ``is_settled`` is false.
+    """
+    seen = _with_heads(asked, materialize_table(_heads(weights, depth))).select(
+        "question", "beyond", F.posexplode("head").alias("place", "entry")
+    )
+    bounds = seen.groupBy("question", "entry.item").agg(
+        F.when(F.min("entry.weight") > 0, F.sum("entry.weight")).alias("least"),
+        F.sum("beyond").alias("spent"),
+        F.sum(F.when(F.col("place") == 0, F.col("beyond")).otherwise(0)).alias("once_per_cue"),
+    )
     best_first = Window.partitionBy("question").orderBy(F.desc("least"))
     whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bar = F.col("bar")
+    per_question = {
+        "slack": F.sum("once_per_cue").over(whole),
+        "bar": F.coalesce(F.nth_value("least", k).over(whole), F.lit(1)),
+        "is_first": F.row_number().over(best_first) == 1,
+    }
+    is_settled, unseen = F.col("slack") < F.col("bar"), F.col("slack") - F.col("spent")
+    may_enter = F.col("least") + unseen >= F.col("bar")
     return (
-        bounds.join(slack, "question")
-        .withColumn("bar", F.coalesce(F.nth_value("least", k).over(whole), F.lit(1)))
-        .where((F.col("slack") < bar) & (F.col("least") + F.col("slack") - F.col("spent") >= bar))
-        .select("question", "item")
+        bounds.withColumns(per_question)
+        .where(F.when(is_settled, may_enter).otherwise(F.col("is_first")))
+        .withColumns({"is_settled": is_settled, "is_exact": unseen == 0})
+        .select("question", "item", "least", "is_settled", "is_exact")
     )
 
 
+def _heads(weights: DataFrame, depth: int) -> DataFrame:
+    """Each cue's ``head`` and the first weight ``beyond`` it. A weight of 0 bars the cue itself."""
+    ranked = top_k(weights, ["cue"], [F.desc("weight"), "item"], depth + 1)
+    barred = weights.select(F.col("item").alias("cue"), "item", F.lit(0).alias("weight")).distinct()
+    next_weight = F.max(F.when(F.col("rank") > depth, F.col("weight")).otherwise(0))
+    return (
+        ranked.unionByName(barred, allowMissingColumns=True)
+        .groupBy("cue")
+        .agg(F.collect_list(F.struct("item", "weight")).alias("head"), next_weight.alias("beyond"))
+    )
+
+
+def _with_heads(asked: DataFrame, heads: DataFrame) -> DataFrame:
+    """Bring each question's heads into one task. Only those of seldom asked cues are shuffled."""
+    longest = heads.agg(F.max(F.size("head"))).first()[0] or 1
+    most_asked = asked.groupBy("cue").count().orderBy(F.desc("count"), "cue")
+    common = materialize_table(most_asked.limit(_BROADCAST_WEIGHTS // max(longest, 8)))
+    common = F.broadcast(common.select("cue"))
+    at_hand = heads.join(common, "cue", "left_semi").toDF("cue", "common_head", "common_beyond")
+
+    seldom = asked.join(common, "cue", "left_anti").join(heads.hint("merge"), "cue").drop("cue")
+    tasks = max(task_count(asked), math.ceil(asked.count() / _CUES_PER_TASK))
+    return (
+        seldom.unionByName(asked.join(common, "cue", "left_semi"), allowMissingColumns=True)
+        .repartition(tasks, "question")
+        .join(F.broadcast(at_hand), "cue", "left")
+        .withColumns({name: F.coalesce(name, f"common_{name}") for name in ("head", "beyond")})
+    )
+
+
+def _sums(weighted: DataFrame) -> DataFrame:
+    return weighted.groupBy("question", "item").agg(F.sum("weight"))
+
+
 def _without_own(items: DataFrame, asked: DataFrame) -> DataFrame:
     own = asked.select("question", F.col("cue").alias("item"))
     return items.join(own, own.columns, "left_anti")

@@ -1,6 +1,7 @@
 """Builders and comparisons that the tests share. All names, links and texts are made up."""
 
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
@@ -42,6 +43,21 @@ def settings(spark, changes):
                 spark.conf.set(key, value)
 
 
+def stages_of(spark, work):
+    """Do some work, and return its result with Spark's figures for the stages that it ran."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    known = {key for job in jobs for key in job.stageIds if tracker.getStageInfo(key)}
+    return result, [store.lastStageAttempt(key) for key in known]
+
+
 def post(id, **fields):
     """A stored post."""
     plain = {"author": "Ada", "author_link": "ada", "text": f"post {id}", "date": NOW}

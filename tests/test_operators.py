@@ -20,7 +20,8 @@ from feedgauge.operators.encoding import FEW_LEVELS, Encoder
 from feedgauge.operators.joins import as_of_join, lookup
 from feedgauge.operators.quantiles import nearest_rank_quantiles
 from feedgauge.operators.regression import least_squares
-from tests.support import assert_same_rows, frame, in_order, rows_of
+from feedgauge.operators.top_sums import top_sums
+from tests.support import assert_same_rows, frame, in_order, rows_of, stages_of
 
 BIGINTS = st.integers(-(2**63), 2**63 - 1)
 
@@ -254,3 +255,36 @@ def test_the_encoder_drops_the_first_level_and_zeroes_constants(spark, monkeypat
     unseen = frame(spark, [(1, 9, "finance"), (2, 9, "sport"), (3, 9, None)], schema)
     vectors = [vector for _, vector in rows_of(encoder.points(unseen, "id"))]
     assert vectors == [[6, 2, 0], [0, 0, 0], [0, 0, 0]]
+
+
+@pytest.mark.parametrize("depths", [(), (2, 6), (32,)])
+def test_top_sums_are_exact_for_common_and_seldom_cues(spark, monkeypatch, depths):
+    monkeypatch.setattr("feedgauge.operators.top_sums._BROADCAST_WEIGHTS", 100)
+    draw = random.Random(3)
+    weights = [
+        (cue, item, draw.choice([1, 1, 2, 3, 20]))
+        for cue in range(30)
+        for item in draw.sample(range(20), draw.randint(0, 15))
+    ]
+    questions = [draw.sample(range(35), draw.randint(1, 6)) for _ in range(300)]
+    expected = []
+    for question, cues in enumerate(questions):
+        sums = Counter()
+        for cue, item, weight in weights:
+            if cue in cues and item not in cues:
+                sums[item] += weight
+        best = sorted(sums.items(), key=lambda pair: (-pair[1], pair[0]))[:2]
+        expected += [(question, *pair, rank) for rank, pair in enumerate(best, 1)]
+
+    asked = [(question, cue) for question, cues in enumerate(questions) for cue in cues]
+    asked = frame(spark, asked, "question int, cue int")
+    found = top_sums(asked, frame(spark, weights, "cue int, item int, weight bigint"), 2, depths)
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_top_sums_shuffle_cues_and_not_their_items(spark, as_on_a_cluster):
+    asked = spark.range(20_000).selectExpr("id DIV 2 AS question", "-1 - id % 2 AS cue")
+    weights = spark.range(60).selectExpr("-1 - id % 2 AS cue", "id AS item", "id + 1 AS weight")
+    found, stages = stages_of(spark, lambda: rows_of(top_sums(asked, weights, 1)))
+    assert found == [(question, 59, 60, 1) for question in range(10_000)]
+    assert 20_000 <= sum(stage.shuffleWriteRecords() for stage in stages) < 40_000
