@@ -6,15 +6,13 @@ defaults, dates and numbers are left to column expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from feedgauge.runtime import spread
-from feedgauge.sources.markup import Page, read_pages
+from feedgauge.sources.markup import Page, PageReader
 
 # Where the pages keep each field, as CSS selectors.
 POST = "div.feed-shared-update-v2"
@@ -52,19 +50,16 @@ def with_first_caption(pages: DataFrame) -> DataFrame:
 def _lift(
     pages: DataFrame, selector: str, read: Callable[[Page], object], name: str, kind: str
 ) -> DataFrame:
-    schema = pages.drop("html").withColumn(name, F.lit(None).cast(kind)).schema
-    arrow_type = to_arrow_type(schema[name].dataType)
-
-    def lift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            documents = (html.as_py() for html in batch["html"])
-            values = [read(page) for page in read_pages(documents, _SELECTORS)]
-            yield batch.drop_columns("html").append_column(name, pa.array(values, arrow_type))
+    reader = PageReader(_SELECTORS)
+    # Arrow would hand a worker thousands of pages at once, where this hands it a hundred.
+    lift = F.udf(lambda html: read(reader.read(html)), kind, useArrow=False)
+    # Unless told so, the optimiser parses the page once more in each filter on the result.
+    lift = lift.asNondeterministic()
 
     # A page that never mentions the class is not worth sending to Python.
     _, token = selector.split(".")
     relevant = F.when(F.col("html").contains(token), F.make_valid_utf8("html")).otherwise("")
-    return spread(pages).withColumn("html", relevant).mapInArrow(lift, schema)
+    return spread(pages).withColumn(name, lift(relevant)).drop("html")
 
 
 def _read_containers(page: Page) -> list[dict]:

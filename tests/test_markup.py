@@ -4,6 +4,7 @@ The markup is made up for the tests, and much of it is broken on purpose.
 """
 
 import re
+import tracemalloc
 from html.parser import HTMLParser
 from xml.etree.ElementTree import TreeBuilder
 
@@ -111,3 +112,15 @@ def test_a_character_number_too_long_to_read_stays_as_it_is():
     reference = f"&#{'9' * 5000};"
     (page,) = read_pages([f"<p class=x>{reference}<b>&amp;"], ["p.x"])
     assert [page.text(element) for element in page.select("p.x")] == [f"{reference}&"]
+
+
+def test_tags_that_never_come_again_do_not_pile_up():
+    documents = (f"<a class=x href={i:0500d}>" for i in range(10_000))
+    tracemalloc.start()
+    try:
+        for i, page in enumerate(read_pages(documents, ["a.x"])):
+            assert int(page.tags[0].href) == i
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3_000_000

@@ -2,12 +2,24 @@
 
 from datetime import datetime, timedelta
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedgauge.plans import extraction, followers
-from tests.support import NOW, feed_page, frame, post, post_markup, profile_page, rows_of
+from feedgauge.queries.catalog import all_queries
+from feedgauge.sources.pages import _read_containers
+from tests.support import (
+    NOW,
+    feed_page,
+    frame,
+    post,
+    post_markup,
+    profile_page,
+    rows_of,
+    write_tables,
+)
 
 POST = '<div class="feed-shared-update-v2">'
 BODY = '<span class="break-words">'
@@ -195,3 +207,29 @@ def test_a_post_sees_no_later_capture(spark):
         (3, day(3), 0, None),
         (4, None, None, None),
     ]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_extract_posts",
+    ],
+)
+def test_a_worker_holds_few_parsed_pages_at_once(spark, tmp_path, monkeypatch, name):
+    class Parsed(list):
+        held = 0
+
+        def __init__(self, page):
+            super().__init__(_read_containers(page))
+            Parsed.held += 1
+            if Parsed.held > 200:
+                raise RuntimeError("parsed pages pile up")
+
+        def __del__(self):
+            Parsed.held -= 1
+
+    monkeypatch.setattr("feedgauge.sources.pages._read_containers", Parsed)
+    count = 300 * spark.sparkContext.defaultParallelism
+    pages = [feed_page(i, post_markup(f"post {i}")) for i in range(count)]
+    data_dir = write_tables(tmp_path, feed_pages=pages, search_themes=[("IA", 1)])
+    assert rows_of(all_queries()[name](spark, data_dir))
