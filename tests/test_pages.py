@@ -213,6 +213,7 @@ def test_a_post_sees_no_later_capture(spark):
     "name",
     [
         "stream_extract_posts",
+        "resolve_relative_dates",
     ],
 )
 def test_a_worker_holds_few_parsed_pages_at_once(spark, tmp_path, monkeypatch, name):
