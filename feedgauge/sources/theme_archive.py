@@ -96,8 +96,7 @@ def _pages(numbered: DataFrame) -> DataFrame:
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-    for (run, name), own in groupby(rows, lambda row: row[:2]):
+    for (run, name), own in groupby(files.rows_in(batches), lambda row: row[:2]):
         pages = (page for _, _, page in own if page)
         first = next(pages, None)
         with files.create(f"{folder}/run={run}", name) as stream:
