@@ -215,6 +215,7 @@ def test_a_post_sees_no_later_capture(spark):
         "stream_extract_posts",
         "resolve_relative_dates",
         "archive_theme_files",
+        "collect_posts",
     ],
 )
 def test_a_worker_holds_few_parsed_pages_at_once(spark, tmp_path, monkeypatch, name):
