@@ -216,6 +216,7 @@ def test_a_post_sees_no_later_capture(spark):
         "resolve_relative_dates",
         "archive_theme_files",
         "collect_posts",
+        "daily_refresh",
     ],
 )
 def test_a_worker_holds_few_parsed_pages_at_once(spark, tmp_path, monkeypatch, name):
