@@ -4,22 +4,30 @@ The points start evenly spaced, in the order of their two principal coordinates.
 step, each moves towards its neighbours in the exact neighbour graph of all points. As in t-SNE (van
 der Maaten and Hinton, JMLR 2008) a pull fades with the distance on the map, so groups draw together
 where they are and leave gaps between them. Its reach shrinks with every step: first the groups
-gather, then their members settle. A step is two joins and a sum over the graph's edges.
+gather, then their members settle.
+
+The graph is cut into *tiles* of consecutive blocks, so most edges stay inside one. A step is one
+shuffle of packed messages: a tile sends itself its points' places and speeds, and each other tile
+the places of those points that have an edge into it.
 """
 
 from __future__ import annotations
 
+import io
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.operators.ordering import number_rows
-from feedgauge.operators.spatial.blocks import DEFAULT_SIZES, Sizes
+from feedgauge.operators.spatial.arrays import squared_norms
+from feedgauge.operators.spatial.blocks import DEFAULT_SIZES, Meeting, Sizes
 from feedgauge.operators.spatial.metric import PLAIN, Metric
-from feedgauge.operators.spatial.neighbors import nearest_others
+from feedgauge.operators.spatial.neighbors import neighbor_lists
 from feedgauge.operators.spatial.projection import principal_coordinates
-from feedgauge.runtime import materialize_table
+from feedgauge.runtime import materialize_table, task_count
 
 NEIGHBORS = 10
 STEPS = 16
@@ -31,6 +39,13 @@ _FIRST_REACH = 10
 _REACH_DECAY = 0.9
 _MOMENTUM = 0.5
 
+_BLOCKS_PER_TILE = 8
+_EDGES_PER_TASK = 1 << 21
+_STEPS_PER_SAVE = 4
+_MESSAGES = "tile bigint, sender bigint, numbers binary"
+# The sender of a tile's message to itself, which sorts before all others.
+_ITSELF = -1
+
 
 def neighbor_map(
     points: DataFrame, sizes: Sizes = DEFAULT_SIZES, metric: Metric = PLAIN, steps: int = STEPS
@@ -40,40 +55,115 @@ def neighbor_map(
     side = math.isqrt(count) + 1
     places = _evenly_spaced(principal_coordinates(points, metric), side)
     if count > 1:
-        edges = materialize_table(_edges(nearest_others(points, NEIGHBORS, 1.0, sizes, metric)))
-        for step in range(steps):
-            places = materialize_table(_moved(places, edges, _FIRST_REACH * _REACH_DECAY**step))
+        lists = neighbor_lists(points, NEIGHBORS, 1.0, sizes, metric)
+        lists = materialize_table(lists.select("id", "block", "neighbors.neighbor_id"))
+        tile = F.floor(F.min("block") / (_BLOCKS_PER_TILE * sizes.block_rows)).alias("tile")
+        nodes = materialize_table(places.join(lists.groupBy("id").agg(tile), "id"))
+        places = _settled(nodes, materialize_table(_graphs(nodes, lists, count)), steps)
     first, second = (F.col(axis) / side - 0.5 for axis in "xy")
     return places.select("id", first.alias("dim1"), second.alias("dim2"))
 
 
 def _evenly_spaced(projected: DataFrame, side: int) -> DataFrame:
     """Fill a square column by column. A column holds the square root of the number of points."""
-    ranked = number_rows(projected, [], ["dim1", "id"], "x").withColumn("x", F.col("x") / side)
+    ranked = number_rows(projected, [], ["dim1", "id"], "node")
+    ranked = ranked.withColumn("x", F.col("node") / side)
     in_column = F.row_number().over(Window.partitionBy(F.floor("x")).orderBy("dim2", "id"))
-    at_rest = {"y": in_column - 0.5, "speed_x": F.lit(0.0), "speed_y": F.lit(0.0)}
-    return ranked.withColumns(at_rest).select("id", "x", *at_rest)
-
+    return ranked.select("id", "node", "x", (in_column - 0.5).alias("y"))
 
-def _edges(nearest: DataFrame) -> DataFrame:
-    both_ways = F.stack(F.lit(2), "id", "neighbor_id", "neighbor_id", "id").alias("id", "other")
-    strength = F.when(F.count("*") > 1, 1.0).otherwise(_ONE_SIDED).alias("strength")
-    return nearest.select(both_ways).groupBy("id", "other").agg(strength)
 
-
-def _moved(places: DataFrame, edges: DataFrame, reach: float) -> DataFrame:
-    others = places.select("id", "x", "y").toDF("other", "other_x", "other_y")
-    gaps = {axis: F.col(f"other_{axis}") - F.col(axis) for axis in "xy"}
-    pull = F.col("strength") / (reach**2 + gaps["x"] * gaps["x"] + gaps["y"] * gaps["y"])
-    speed_x, speed_y = (
-        _MOMENTUM * F.col(f"speed_{axis}") + F.sum(pull * gap) / F.sum(pull)
-        for axis, gap in gaps.items()
-    )
+def _graphs(nodes: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """Give each ``tile`` the packed ``graph`` of the edges at its nodes."""
+    others = nodes.select("id", "tile", "node").toDF("neighbor_id", "other_tile", "other")
+    start, end = ("tile", "node"), ("other_tile", "other")
+    tasks = max(task_count(nodes), math.ceil(2 * NEIGHBORS * count / _EDGES_PER_TASK))
     return (
-        edges.join(others, "other")
-        .join(places, "id")
-        .groupBy(*places.columns)
-        .agg(speed_x.alias("step_x"), speed_y.alias("step_y"))
-        .selectExpr("id", "x + step_x", "y + step_y", "step_x", "step_y")
-        .toDF(*places.columns)
+        lists.join(nodes, "id")
+        .select(*start, F.explode("neighbor_id").alias("neighbor_id"))
+        .join(others, "neighbor_id")
+        .select(F.stack(F.lit(2), *start, *end, *end, *start).alias(*start, *end))
+        .repartition(tasks, "tile")
+        .groupBy("tile")
+        .applyInArrow(_pack_graph, "tile bigint, graph binary")
     )
+
+
+def _pack_graph(edges: pa.Table) -> pa.Table:
+    """Name each node by where it stands in the tile's messages: by sender, then by ``node``."""
+    tile, node, other_tile, other = (column.to_numpy() for column in edges.columns)
+    senders = np.concatenate([tile, other_tile])
+    senders[senders == tile[0]] = _ITSELF
+    _, first, named = np.unique(np.append(node, other), return_index=True, return_inverse=True)
+    order, size = senders[first].argsort(kind="stable"), len(first)
+    starts, ends = order.argsort()[named].reshape(2, -1)
+
+    pairs, times = np.unique(starts * size + ends, return_counts=True)
+    starts, ends = np.divmod(pairs, size)
+    homes = senders[first[order]][ends]
+    receivers, sent = np.divmod(np.unique((homes * size + starts)[homes != _ITSELF]), size)
+
+    arrays, packed = (np.bincount(starts), ends, times, receivers, sent), io.BytesIO()
+    np.savez_compressed(packed, *(a.astype(np.min_scalar_type(a.max(initial=0))) for a in arrays))
+    return pa.table({"tile": tile[:1], "graph": [packed.getvalue()]})
+
+
+def _settled(nodes: DataFrame, graphs: DataFrame, steps: int) -> DataFrame:
+    """Give each node's ``id`` with its ``x`` and ``y`` after all steps."""
+
+    def at_rest(graph: pa.Table, own: pa.Table) -> pa.Table:
+        places = np.column_stack(own.sort_by("node").select(["x", "y"]).columns)
+        return _Tile(graph).messages(places, np.zeros_like(places))
+
+    def unpacked(own: pa.Table, inbox: pa.Table) -> pa.Table:
+        places, _ = np.frombuffer(inbox["numbers"][0].as_py()).reshape(2, -1, 2)
+        return pa.table({"id": own.sort_by("node")["id"], "x": places[:, 0], "y": places[:, 1]})
+
+    messages = _by_tile(graphs, nodes.drop("id"), at_rest, _MESSAGES)
+    for step in range(steps):
+        messages = _moved(graphs, messages, _FIRST_REACH * _REACH_DECAY**step)
+        if (step + 1) % _STEPS_PER_SAVE == 0:
+            messages = materialize_table(messages)
+    states, schema = messages.where(F.col("sender") == _ITSELF), "id bigint, x double, y double"
+    return _by_tile(nodes.drop("x", "y"), states, unpacked, schema)
+
+
+def _moved(graphs: DataFrame, messages: DataFrame, reach: float) -> DataFrame:
+    def move(graph: pa.Table, inbox: pa.Table) -> pa.Table:
+        tile = _Tile(graph)
+        own, *foreign = map(np.frombuffer, inbox.sort_by("sender")["numbers"].to_pylist())
+        places, speeds = own.reshape(2, -1, 2)
+        known = np.concatenate([places.ravel(), *foreign]).reshape(-1, 2)
+        gaps = known[tile.ends] - places[tile.starts]
+        pulls = tile.strengths / (reach**2 + squared_norms(gaps))
+        drawn = np.column_stack([np.bincount(tile.starts, pulls * gap) for gap in gaps.T])
+        speeds = _MOMENTUM * speeds + drawn / np.bincount(tile.starts, pulls)[:, None]
+        return tile.messages(places + speeds, speeds)
+
+    return _by_tile(graphs, messages, move, _MESSAGES)
+
+
+def _by_tile(left: DataFrame, right: DataFrame, meet: Meeting, schema: str) -> DataFrame:
+    return left.groupBy("tile").cogroup(right.groupBy("tile")).applyInArrow(meet, schema)
+
+
+class _Tile:
+    """What ``_pack_graph`` packed: a tile's edges, and which nodes it sends to which tiles."""
+
+    def __init__(self, graph: pa.Table) -> None:
+        arrays = np.load(io.BytesIO(graph["graph"][0].as_py()))
+        degrees, self.ends, times, self._receivers, self._sent = arrays.values()
+        self.starts = np.repeat(np.arange(len(degrees)), degrees)
+        self.strengths = np.where(times > 1, 1.0, _ONE_SIDED)
+        self._name = graph["tile"][0].as_py()
+
+    def messages(self, places: np.ndarray, speeds: np.ndarray) -> pa.Table:
+        """Address the tile's state to itself, and to each other tile the places that it needs."""
+        receivers, cuts = np.unique(self._receivers, return_index=True)
+        contents = [np.stack([places, speeds]), *np.split(places[self._sent], cuts)[1:]]
+        return pa.table(
+            {
+                "tile": [self._name, *receivers.tolist()],
+                "sender": [_ITSELF, *[self._name] * len(receivers)],
+                "numbers": [content.tobytes() for content in contents],
+            }
+        )

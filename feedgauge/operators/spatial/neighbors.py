@@ -41,7 +41,7 @@ def neighbor_lists(
     sizes: Sizes = DEFAULT_SIZES,
     metric: Metric = PLAIN,
 ) -> DataFrame:
-    """Give each point's ``id`` and its ``k`` nearest other points as ``neighbors``, nearest first.
+    """Give each point's ``id``, ``block`` and its ``k`` nearest ``neighbors``, nearest first.
 
     A point's k-th neighbour within its block bounds its search: only blocks nearer than that can
     hold a better one. With the default ``slack`` the result is exact. A larger one also leaves
@@ -102,4 +102,4 @@ def neighbor_lists(
     )
     candidates = F.concat(F.arrays_zip(*neighbor), F.coalesce("nearer", F.array()))
     best = F.slice(F.sort_array(candidates), 1, k)
-    return members.join(improved, "id", "left").select("id", best.alias("neighbors"))
+    return members.join(improved, "id", "left").select("id", "block", best.alias("neighbors"))

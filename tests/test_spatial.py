@@ -12,7 +12,7 @@ from feedgauge.operators.spatial.metric import CODE_STEP, Metric
 from feedgauge.operators.spatial.neighbors import nearest_others
 from feedgauge.operators.spatial.projection import principal_coordinates
 from tests import brute_force
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, rows_of, stages_of
 
 SMALL_BLOCKS = Sizes(block_rows=16, region_rows=100, visit_rows=2, first_sample=8, sample_growth=8)
 NESTED_BOXES = Sizes(block_rows=16, region_rows=100, broadcast_boxes=8)
@@ -169,6 +169,27 @@ def test_neighbors_in_different_blocks_stay_close_on_the_map(spark):
     assert len(parted) > 50 and (ranks_on_map[parted, nearest[parted]] <= 10).mean() > 0.9
 
 
+def test_the_map_follows_every_edge_without_shuffling_the_edges(spark, as_on_a_cluster):
+    vectors = np.random.default_rng(8).normal(0, [3, 2, 1], (600, 3))
+    points, sizes = points_of(spark, vectors), Sizes(block_rows=16)
+
+    def drawn(steps):
+        rows, stages = stages_of(spark, lambda: rows_of(neighbor_map(points, sizes, steps=steps)))
+        return np.array(rows)[:, 1:] * 25, sum(stage.shuffleWriteRecords() for stage in stages)
+
+    (places, shuffled_at_rest), (found, shuffled) = drawn(0), drawn(5)
+    ranks = brute_force.distances(vectors, vectors).argsort(axis=1).argsort(axis=1)
+    near, speeds = (ranks > 0) & (ranks <= 10), 0
+    strengths = np.where(near & near.T, 1, 0.03 * (near | near.T))
+    for step in range(5):
+        gaps = places[None] - places[:, None]
+        pulls = (strengths / ((10 * 0.9**step) ** 2 + (gaps**2).sum(axis=2)))[:, :, None]
+        speeds = 0.5 * speeds + (pulls * gaps).sum(axis=1) / pulls.sum(axis=1)
+        places = places + speeds
+    np.testing.assert_allclose(found, places, atol=1e-9)
+    assert shuffled - shuffled_at_rest < len(vectors)
+
+
 def test_codes_measure_like_an_axis_for_every_level(spark):
     draw, metric = np.random.default_rng(4), Metric(categories=2)
     levels = np.column_stack([draw.zipf(1.3, 400) % 200, draw.integers(200, 203, 400)])
