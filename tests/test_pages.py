@@ -217,6 +217,7 @@ def test_a_post_sees_no_later_capture(spark):
         "archive_theme_files",
         "collect_posts",
         "daily_refresh",
+        "extract_posts",
     ],
 )
 def test_a_worker_holds_few_parsed_pages_at_once(spark, tmp_path, monkeypatch, name):
