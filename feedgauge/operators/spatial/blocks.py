@@ -12,7 +12,7 @@ No step pairs all points or all blocks, and no task holds more than one region o
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,6 +49,7 @@ class Sizes:
         broadcast_boxes: Bounding boxes sent to every task; more are reached through shuffles.
         first_sample: Points tried in the first pass of a search that can end early.
         sample_growth: How many times more points each further pass tries.
+        task_rows: Points and probes that one task sorts, on average.
     """
 
     block_rows: int = 1024
@@ -57,6 +58,7 @@ class Sizes:
     broadcast_boxes: int = 16_384
     first_sample: int = 4096
     sample_growth: int = 256
+    task_rows: int = 131_072
 
     def sample_shares(self, count: int) -> Iterator[float]:
         """Yield the growing shares of ``count`` points to try before trying them all."""
@@ -74,6 +76,17 @@ def in_sample(key: str, share: float) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(2**52)) < share * 2**52
 
 
+def in_bounded_tasks(frame: DataFrame, keys: Sequence[str], rows: int, sizes: Sizes) -> DataFrame:
+    """Deal out ``rows`` points' worth of work by ``keys``, to more tasks the more there is.
+
+    Spark sizes tasks by their compressed input, and never makes more than the session names.
+    """
+    if rows <= sizes.task_rows:
+        return frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(max(math.ceil(rows / sizes.task_rows), cores), *keys)
+
+
 def cut_into_blocks(
     points: DataFrame,
     count: int,
@@ -108,7 +121,7 @@ def cut_into_blocks(
     regions = max(math.ceil(count / sizes.region_rows), for_parallelism, 1)
     region = (F.col("position") / max(count, 1) * regions).cast("int")
     # Regions are dealt out in turn; hashing so few keys would load the tasks unevenly.
-    tasks = min(regions, task_count(points))
+    tasks = min(regions, max(task_count(points), math.ceil(count / sizes.task_rows)))
     dealt = numbered.withColumn("region", region).repartitionById(tasks, F.col("region"))
     return dealt.groupBy("region").applyInArrow(cut, schema)
 
@@ -180,8 +193,12 @@ def visit(
     copied = loads.attach(members, ["block"], "inner").withColumn(
         "copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
     )
+    keys, rows = ["block", "copy"], probes.select().union(members.select()).count()
     # Both sides stem from the same points. Naming the columns anew lets Spark tell them apart.
-    hosts, guests = (side.toDF(*side.columns).groupBy("block", "copy") for side in (copied, dealt))
+    hosts, guests = (
+        in_bounded_tasks(side.toDF(*side.columns), keys, rows, sizes).groupBy(*keys)
+        for side in (copied, dealt)
+    )
     return hosts.cogroup(guests).applyInArrow(meet_all, schema)
 
 

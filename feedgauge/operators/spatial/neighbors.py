@@ -12,12 +12,14 @@ from feedgauge.operators.spatial import blocks
 from feedgauge.operators.spatial.arrays import nearest, to_lists
 from feedgauge.operators.spatial.blocks import DEFAULT_SIZES, Sizes
 from feedgauge.operators.spatial.metric import PLAIN, Metric
-from feedgauge.runtime import materialize
+from feedgauge.runtime import materialize, materialize_table
 
 _LOCAL_RESULT = (
     "id bigint, vector array<double>, block bigint, "
     "neighbor_id array<bigint>, distance array<double>, bound double"
 )
+# So many neighbours take about as much of a task's memory as one point does.
+_NEIGHBORS_PER_POINT = 8
 
 
 def nearest_others(
@@ -94,6 +96,11 @@ def neighbor_lists(
         "id bigint, neighbor_id bigint, distance double",
         sizes,
     )
+    nearer = materialize_table(nearer)
+    load = (count * min(k, sizes.block_rows) + nearer.count()) // _NEIGHBORS_PER_POINT
+    members, nearer = (
+        blocks.in_bounded_tasks(side, ["id"], load, sizes) for side in (members, nearer)
+    )
     neighbor = ["distance", "neighbor_id"]
     improved = (
         top_k(nearer, ["id"], neighbor, k)

@@ -66,6 +66,16 @@ def test_nearest_neighbors_are_exact(spark, as_on_a_cluster, cloud, sizes):
     np.testing.assert_allclose(found, np.sort(pairwise, axis=1)[:, 1:5].ravel(), rtol=1e-12)
 
 
+def test_many_neighbors_are_merged_in_bounded_tasks(spark):
+    vectors, sizes = np.random.default_rng(9).normal(0, 1, (1200, 3)), Sizes(64, task_rows=500)
+    near = nearest_others(points_of(spark, vectors), 32, sizes=sizes)
+    found, stages = stages_of(spark, lambda: rows_of(near))
+    exact = np.sort(brute_force.distances(vectors, vectors), axis=1)[:, 1:33].ravel()
+    np.testing.assert_allclose([row[-1] for row in found], exact, rtol=1e-12)
+    loads = [stage.shuffleReadRecords() / stage.numTasks() for stage in stages]
+    assert 0 < max(loads) < 30 * sizes.task_rows
+
+
 def test_neighbors_closer_than_rounding_are_told_apart(spark):
     vectors = np.array([[900.0, 1.0], *([1.0, i * 1e-11] for i in (0, 9, 4, 0, 30, 1, 17))])
     found = [row[-1] for row in rows_of(nearest_others(points_of(spark, vectors), 2))]
