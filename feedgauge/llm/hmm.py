@@ -35,11 +35,18 @@ class HiddenMarkovModel:
         return np.bincount(sequences, np.log10(scales), len(order))
 
     def expected_counts(
-        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+        self,
+        symbols: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        add_to: np.ndarray | None = None,
     ) -> np.ndarray:
-        """The Baum-Welch counts of some sequences: per state its starts, transitions, emissions."""
+        """The Baum-Welch counts of some sequences: per state its starts, transitions, emissions.
+
+        Given earlier counts in ``add_to``, it raises those in place and makes no second table.
+        """
         n_states, n_symbols = self.emissions.shape
-        counts = np.zeros((n_states, 1 + n_states + n_symbols))
+        counts = np.zeros((n_states, 1 + n_states + n_symbols)) if add_to is None else add_to
         by_length = np.argsort(lengths)
         for block in ragged.cut(lengths[by_length], _BLOCK_SYMBOLS):
             _, places, bounds = _in_step(starts[by_length[block]], lengths[by_length[block]])

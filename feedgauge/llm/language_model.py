@@ -32,15 +32,26 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm import ragged
 from feedgauge.llm.hmm import HiddenMarkovModel
-from feedgauge.llm.tasks import array_function, portions, release_memory, share, struct_of
+from feedgauge.llm.tasks import (
+    array_function,
+    batches_of,
+    portions,
+    release_memory,
+    share,
+    struct_of,
+)
 from feedgauge.llm.words import SPACED, Words
 from feedgauge.runtime import materialize_table
 
 _END, _RARE, _FIRST_WORD = 0, 1, 2
 _LONGEST_LISTED_WORD = 64
 _TEXT_BYTES = 4 << 20
+# A little under two portions of text, so that a batch seldom ends in a tiny third one.
+_BATCH_BYTES = 8_000_000
+_TALLIED_WORDS = 1 << 20
 _TOKENS_PER_TASK = 1 << 25
 _EVENTS_PER_ROW = 256
+_EVENTS_PER_BATCH = 64 * _EVENTS_PER_ROW
 _PSEUDO_COUNT = 0.1
 _STAYING = 0.9
 
@@ -78,9 +89,7 @@ class Vocabulary:
     def of(cls, docs: DataFrame, training: Training) -> Vocabulary:
         """Count all words of all texts."""
         partial_counts = docs.select("text").mapInArrow(_count_words, "word binary, count bigint")
-        counts = materialize_table(
-            partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
-        )
+        counts = _computed(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
         symbols = F.count_if(_is_short() & (F.col("count") >= training.min_symbol_count))
         n_distinct, n_words, n_symbols = counts.agg(F.count("*"), F.sum("count"), symbols).first()
         if training.symbol_words is not None:
@@ -112,20 +121,22 @@ class LanguageModel:
         vocabulary = Vocabulary.of(docs, training)
         symbol_words = pa.concat_arrays([vocabulary.listed_words[: vocabulary.n_symbol_words]])
         symbol_type = np.min_scalar_type(len(symbol_words) + _FIRST_WORD)
+        shared = share(docs.sparkSession, symbol_words)
 
         def spell(texts: pa.Array) -> pa.Array:
-            words = Words(texts, SPACED)
-            symbols, offsets = _symbols(words, _ranks(words, symbol_words), len(symbol_words))
+            words, listed = Words(texts, SPACED), shared.value
+            symbols, offsets = _symbols(words, _ranks(words, listed), len(listed))
             return ragged.to_binary(symbols.astype(symbol_type), offsets)
 
         spelled = array_function(spell, "binary", _TEXT_BYTES)("text").alias("symbols")
         # Each task sends counts for all symbols that it has met, so tasks are few and long.
         cores = docs.sparkSession.sparkContext.defaultParallelism
         n_tasks = max(cores, (vocabulary.n_words + vocabulary.n_texts) // _TOKENS_PER_TASK)
-        sequences = materialize_table(docs.select(spelled)).coalesce(n_tasks)
+        sequences = _computed(docs.select(spelled)).coalesce(n_tasks)
+        shared.destroy()
         counts = _first_guess(vocabulary.symbol_counts, symbol_words, training)
         for _ in range(training.rounds):
-            counts = _expected_counts(sequences, counts, symbol_type, training.sequence_tokens)
+            _reestimate(counts, sequences, symbol_type, training.sequence_tokens)
         return cls(vocabulary, HiddenMarkovModel.from_counts(counts), training.smoothing)
 
     @property
@@ -141,7 +152,7 @@ class LanguageModel:
         """
         vocabulary, smoothing = self.vocabulary, self.smoothing
         trained = vocabulary.n_texts > 0
-        scanned = materialize_table(self._scan(docs))
+        scanned = self._scan(docs)
         unlisted = (
             scanned.select("row", F.explode("unlisted").alias("word"))
             .join(vocabulary.counts, "word")
@@ -198,19 +209,35 @@ class LanguageModel:
         found = docs.select(
             "doc_id", array_function(scan, fields, _TEXT_BYTES)("text").alias("found")
         )
-        return found.select("doc_id", "found.*", F.monotonically_increasing_id().alias("row"))
+        scanned = _computed(
+            found.select("doc_id", "found.*", F.monotonically_increasing_id().alias("row"))
+        )
+        shared.destroy()
+        return scanned
+
+
+def _computed(frame: DataFrame) -> DataFrame:
+    """Run a pass over texts in small batches, and keep its result as a table."""
+    with batches_of(frame.sparkSession, _BATCH_BYTES):
+        return materialize_table(frame)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def count(batch: pa.RecordBatch) -> pa.Table:
-        parts = (Words(part["text"], SPACED) for part in portions([batch], "text", _TEXT_BYTES))
-        tallies = pa.chunked_array(words.values.value_counts() for words in parts)
-        by_word = pa.table(tallies.flatten(), ["word", "n"]).group_by("word", use_threads=False)
+    def add_up(tallies: list[pa.Array]) -> pa.Table:
+        table = pa.table(pa.chunked_array(tallies).flatten(), ["word", "n"])
+        by_word = table.group_by("word", use_threads=False)
         return by_word.aggregate([("n", "sum")]).rename_columns({"n_sum": "count"})
 
-    for batch in batches:
-        yield from count(batch).to_batches()
-        release_memory()
+    tallies = []
+    for part in portions(batches, "text", _TEXT_BYTES):
+        if sum(map(len, tallies)) >= _TALLIED_WORDS:
+            yield from add_up(tallies).to_batches()
+            tallies.clear()
+        tallies.append(Words(part["text"], SPACED).values.value_counts())
+    if tallies:
+        yield from add_up(tallies).to_batches()
+        tallies.clear()
+    release_memory()
 
 
 def _is_short() -> Column:
@@ -233,10 +260,9 @@ def _ranks(words: Words, listed: pa.Array) -> np.ndarray:
     """The place of each word in the list, or the length of the list."""
     # The hash table is built of the words at hand, which are far fewer than those of a long list.
     encoded = words.values.dictionary_encode()
-    n_different = len(encoded.dictionary)
-    places = pc.index_in(listed, encoded.dictionary).fill_null(n_different).to_numpy()
-    ranks = np.full(n_different + 1, len(listed))
-    ranks[places] = np.arange(len(listed))
+    places = pc.index_in(listed, encoded.dictionary)
+    ranks = np.full(len(encoded.dictionary), len(listed))
+    ranks[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
     return ranks[encoded.indices.to_numpy()]
 
 
@@ -259,30 +285,23 @@ def _first_guess(symbol_counts: np.ndarray, words: pa.Array, training: Training)
     return np.hstack([np.ones((training.states, 1)), moves, emitted])
 
 
-def _expected_counts(
-    sequences: DataFrame, previous: np.ndarray, symbol_type: np.dtype, longest: int
-) -> np.ndarray:
-    """One round of Baum-Welch: the counts expected under the model that fits the previous ones."""
-    model = share(
-        sequences.sparkSession, HiddenMarkovModel.from_counts(previous.astype(np.float32))
-    )
-    shape, states = previous.shape, [f"state_{number}" for number in range(len(previous))]
+def _reestimate(
+    counts: np.ndarray, sequences: DataFrame, symbol_type: np.dtype, longest: int
+) -> None:
+    """One round of Baum-Welch: overwrite counts by those expected under the model fitting them."""
+    model = share(sequences.sparkSession, HiddenMarkovModel.from_counts(counts.astype(np.float32)))
+    shape, states = counts.shape, [f"state_{number}" for number in range(len(counts))]
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape)
+        found = np.zeros(shape)
         for batch in batches:
             symbols, offsets = ragged.from_binary(batch["symbols"], symbol_type)
             n_pieces = -(-np.diff(offsets) // longest)
             starts = np.repeat(offsets[:-1], n_pieces) + longest * ragged.ranges(0, n_pieces)
-            counts += model.value.expected_counts(
-                symbols, starts, np.diff(starts, append=offsets[-1])
-            )
-        events = np.flatnonzero(counts.any(axis=0))
-        # In arrays the counts take far fewer bytes to shuffle than in a row for each event.
-        blocks, firsts = np.unique(events // _EVENTS_PER_ROW, return_index=True)
-        found = [events.astype(np.int32), *(own[events].astype(np.float32) for own in counts)]
-        lists = (ragged.to_lists(values, np.append(firsts, len(events))) for values in found)
-        yield pa.record_batch({"block": blocks, **dict(zip(["event", *states], lists))})
+            lengths = np.diff(starts, append=offsets[-1])
+            model.value.expected_counts(symbols, starts, lengths, add_to=found)
+        yield from _packed(found, states)
+        release_memory()
 
     schema = ", ".join(["block bigint, event array<int>", *(f"{s} array<float>" for s in states)])
     summed = (
@@ -292,11 +311,22 @@ def _expected_counts(
         .groupBy("block", "event")
         .sum(*states)
         .drop("block")
-        .toArrow()
     )
-    counts = np.full(shape, _PSEUDO_COUNT)
-    for batch in summed.to_batches():
+    with batches_of(sequences.sparkSession, _BATCH_BYTES):
+        totals = summed.toArrow()
+    counts.fill(_PSEUDO_COUNT)
+    for batch in totals.to_batches():
         events, *sums = (column.to_numpy() for column in batch.columns)
         counts[:, events] += sums
     model.destroy()
-    return counts
+
+
+def _packed(counts: np.ndarray, states: list[str]) -> Iterator[pa.RecordBatch]:
+    """The counts of the events that occurred, in batches that do not grow with the vocabulary."""
+    for low in range(0, counts.shape[1], _EVENTS_PER_BATCH):
+        events = low + np.flatnonzero(counts[:, low : low + _EVENTS_PER_BATCH].any(axis=0))
+        # In arrays the counts take far fewer bytes to shuffle than in a row for each event.
+        blocks, firsts = np.unique(events // _EVENTS_PER_ROW, return_index=True)
+        found = [events.astype(np.int32), *(own[events].astype(np.float32) for own in counts)]
+        lists = (ragged.to_lists(values, np.append(firsts, len(events))) for values in found)
+        yield pa.record_batch({"block": blocks, **dict(zip(["event", *states], lists))})

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -15,6 +17,7 @@ from feedgauge.llm import ragged
 
 # The work arrays for this much text stay in the processor's cache.
 PORTION_SIZE = 1 << 19
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def array_function(
@@ -48,6 +51,23 @@ def portions(
             yield batch[rows]
 
 
+@contextmanager
+def batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Let the jobs that run meanwhile hand Python workers about ``size`` bytes at a time.
+
+    The executor and its worker each hold a batch more than once, and all outside the heap.
+    """
+    before = spark.conf.get(_BATCH_SETTING, None)
+    spark.conf.set(_BATCH_SETTING, size)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_BATCH_SETTING)
+        else:
+            spark.conf.set(_BATCH_SETTING, before)
+
+
 def release_memory() -> None:
     """Hand back what Arrow has freed. A worker would keep it while idle after its task."""
     pa.default_memory_pool().release_unused()
@@ -65,7 +85,9 @@ def share(spark: SparkSession, value: object) -> Broadcast:
 
 class _WithClass:
     def __init__(self, value: object) -> None:
-        self._pickled = cloudpickle.dumps(value)
+        # Arrays travel beside the pickle, so that neither sender nor receiver holds them twice.
+        self._buffers = []
+        self._pickled = cloudpickle.dumps(value, buffer_callback=self._buffers.append)
 
     def __reduce__(self) -> tuple:
-        return cloudpickle.loads, (self._pickled,)
+        return partial(cloudpickle.loads, buffers=self._buffers), (self._pickled,)

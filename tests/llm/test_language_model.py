@@ -1,6 +1,7 @@
 """The hidden Markov model against sums over all paths, and its scores on held-out texts."""
 
 import math
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from itertools import pairwise, product
@@ -10,7 +11,8 @@ import pytest
 
 from feedgauge.llm import ragged
 from feedgauge.llm.hmm import HiddenMarkovModel
-from feedgauge.llm.language_model import LanguageModel, Training
+from feedgauge.llm.language_model import LanguageModel, Training, Vocabulary
+from feedgauge.llm.words import Words
 from tests.llm.support import (
     document,
     documents,
@@ -118,6 +120,49 @@ def test_every_frequent_word_of_a_large_vocabulary_has_its_own_emissions(spark):
     assert scored.first().score == pytest.approx(math.log10(chance))
 
 
+def test_a_training_task_holds_the_model_and_its_counts_once(spark, monkeypatch):
+    texts = [" ".join(f"w{row}-{place}" for place in range(100)) for row in range(500)]
+    docs = documents(spark, texts * 3)
+    map_in_arrow, peaks = type(docs).mapInArrow, []
+
+    def try_on_one_row(frame, task, schema):
+        batches = frame.limit(1).toArrow().to_batches()
+        tracemalloc.start()
+        try:
+            list(task(iter(batches)))
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+        return map_in_arrow(frame, task, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", try_on_one_row)
+    model = LanguageModel.fit(docs, Training(states=48, rounds=1))
+    # Four bytes for an emission's probability and eight for its count.
+    assert 12 < peaks[-1] / model.hmm.emissions.size < 15
+
+
+def test_long_texts_reach_a_worker_in_small_batches(spark, monkeypatch):
+    def words_of_a_small_batch(texts, folding):
+        if texts.get_total_buffer_size() > 10_000_000:
+            raise RuntimeError("texts pile up")
+        return Words(texts, folding)
+
+    monkeypatch.setattr("feedgauge.llm.language_model.Words", words_of_a_small_batch)
+    docs = documents(spark, [("y" * 999 + " ") * 100] * 150).coalesce(1)
+    before = spark.conf.getAll
+    scored = LanguageModel.fit(docs, replace(TRAINING, rounds=1)).score(docs)
+    assert rows_of(scored, "n_tokens", "n_known") == [(101, 101)] * 150
+    assert spark.conf.getAll == before
+
+
+def test_word_counts_stay_exact_when_a_task_sends_them_in_parts(spark, monkeypatch):
+    monkeypatch.setattr("feedgauge.llm.language_model._TEXT_BYTES", 2000)
+    monkeypatch.setattr("feedgauge.llm.language_model._TALLIED_WORDS", 500)
+    vocabulary = Vocabulary.of(documents(spark, TEXTS).coalesce(1), TRAINING)
+    found = {word.decode(): count for word, count in vocabulary.counts.collect()}
+    assert found == Counter(word for text in TEXTS for word in spaced_words(text))
+
+
 def test_a_model_without_training_texts(spark):
     model = LanguageModel.fit(documents(spark, []), replace(TRAINING, rounds=1))
     assert rows_of(model.score(documents(spark, ["a b", None]))) == [
