@@ -18,10 +18,13 @@ from feedgauge.llm.quality_classifier import QualityClassifier
 from feedgauge.llm.queries import RANK_FILE, tokenizer_path
 from feedgauge.llm.similarity_join import drop_near_duplicates
 from feedgauge.llm.tables import read_table
+from feedgauge.llm.tasks import batches_of
 from feedgauge.runtime import materialize_table, spread
 from feedgauge.session import start_session
 from feedgauge.sources.tables import save_table
 
+_ENCODING_BATCH_BYTES = 2 << 20
+
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, co-trained from the ``labels`` table, rejects."""
@@ -47,7 +50,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each text into byte-level BPE ids."""
     codec = BytePairCodec(spark, Vocabulary.from_rank_file(tokenizer_path(RANK_FILE)))
-    return codec.encode(docs).withColumn("n_tokens", F.size("ids").cast("bigint"))
+    # The encoder gathers blocks of its own, so a large batch would only lie beside them.
+    with batches_of(spark, _ENCODING_BATCH_BYTES):
+        encoded = materialize_table(codec.encode(docs))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [

@@ -27,11 +27,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from feedgauge.llm import ragged
 from feedgauge.llm.chunks import ChunkEncoder, as_strings
 from feedgauge.llm.pieces import split_into_pieces
-from feedgauge.llm.tasks import array_function, share
+from feedgauge.llm.tasks import array_function, release_memory, share
 
 _NO_PAIR = -1
 _SPLIT_BYTES = 1 << 12
 _REPLAY_BYTES = 3 << 20
+_INDEXED_AT_ONCE = 1 << 17
 
 
 class BytePairCodec:
@@ -121,15 +122,10 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, packed as 32-bit integers."""
-        pieces, counts = [], []
-        for strings in as_strings(texts, _SPLIT_BYTES):
-            found = split_into_pieces(strings)
-            counts += map(len, found)
-            pieces.append(pa.array(list(chain.from_iterable(found)), pa.large_binary()))
-        words = pa.chunked_array(pieces, pa.large_binary()).combine_chunks().dictionary_encode()
-        return ragged.expand(
-            self._spell(words.dictionary), words.indices, ragged.offsets_of(counts)
-        )
+        words, offsets = _coded_words(texts)
+        # The replay runs in NumPy, which cannot reuse what Arrow keeps of its hash tables.
+        release_memory()
+        return ragged.expand(self._spell(words.dictionary), words.indices, offsets)
 
     def _spell(self, words: pa.Array) -> pa.Array:
         """A word that is a token is taken as such, even if no chain of merges leads to it."""
@@ -141,6 +137,16 @@ class Vocabulary:
         return pc.if_else(whole.is_valid(), single, merged)
 
 
+def _coded_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    pieces, counts = [], []
+    for strings in as_strings(texts, _SPLIT_BYTES):
+        found = split_into_pieces(strings)
+        counts += map(len, found)
+        pieces.append(pa.array(list(chain.from_iterable(found)), pa.large_binary()))
+    words = pa.chunked_array(pieces, pa.large_binary()).combine_chunks()
+    return words.dictionary_encode(), ragged.offsets_of(counts)
+
+
 class _MergeReplay:
     """Words laid end to end as a linked list of tokens, which starts with one token per byte."""
 
@@ -158,8 +164,10 @@ class _MergeReplay:
         self._places: dict[int, list[np.ndarray]] = {}
         self._due: list[int] = []
 
-        places = self._previous[1:][~self._begins_word[1:]]
-        self._post(places, vocabulary.byte_pairs[content[places], content[places + 1]])
+        # Sorting all pairs at once would take more memory than the list and its index together.
+        for start in range(0, len(content), _INDEXED_AT_ONCE):
+            places = start + np.flatnonzero(~self._begins_word[start + 1 :][:_INDEXED_AT_ONCE])
+            self._post(places, vocabulary.byte_pairs[content[places], content[places + 1]])
 
     def run(self) -> pa.Array:
         """Apply all merges, and return the packed ids of each word."""

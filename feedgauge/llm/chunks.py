@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from feedgauge.llm import ragged
-from feedgauge.llm.tasks import portions
+from feedgauge.llm.tasks import portions, release_memory
 
 BLOCK_BYTES = 24 << 20
 MEMO_BYTES = 24 << 20
@@ -48,8 +48,7 @@ class ChunkEncoder:
         """Yield the ``doc_id`` and the packed ids of the ``text`` of all rows, some at a time."""
         block, size = [], 0
         for portion in portions(batches, "text", _PORTION_BYTES):
-            chunks, offsets = cut_into_chunks(portion["text"])
-            coded = chunks.dictionary_encode()
+            coded, offsets = _coded_chunks(portion["text"])
             # A copy of the ids lets go of the batch that they came in.
             block.append((pa.concat_arrays([portion["doc_id"]]), coded, offsets))
             size += coded.nbytes + offsets.nbytes
@@ -58,18 +57,17 @@ class ChunkEncoder:
                 block, size = [], 0
         if block:
             yield from self._encode_block(block)
+        release_memory()
 
     def _encode_block(self, block: list[tuple]) -> Iterator[tuple[pa.Array, pa.Array]]:
-        dictionaries = [coded.dictionary for _, coded, _ in block]
-        renumbered = pa.concat_arrays(dictionaries).dictionary_encode()
-        encoded, start = self._recall_or_encode(renumbered.dictionary), 0
-        for doc_ids, coded, offsets in block:
-            own = encoded.take(renumbered.indices.slice(start, len(coded.dictionary)))
-            start += len(own)
-            yield doc_ids, ragged.expand(own, coded.indices, offsets)
+        encoded = self._recall_or_encode(_renumber(block))
+        while block:
+            doc_ids, codes, offsets = block.pop(0)
+            yield doc_ids, ragged.expand(encoded, codes, offsets)
 
     def _recall_or_encode(self, chunks: pa.Array) -> pa.Array:
         found = pc.index_in(self._known, chunks).fill_null(-1).to_numpy()
+        release_memory()
         places = np.full(len(chunks), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = chunks.filter(places < 0)
@@ -102,3 +100,20 @@ def as_strings(chunks: pa.Array, size: int) -> Iterator[list[str]]:
     for rows in ragged.cut(ragged.sizes_of(chunks), size):
         values = chunks[rows].to_numpy(zero_copy_only=False)
         yield [value.decode(errors="replace") for value in values]
+
+
+def _coded_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    chunks, offsets = cut_into_chunks(texts)
+    return chunks.dictionary_encode(), offsets
+
+
+def _renumber(block: list[tuple]) -> pa.Array:
+    """Return a block's distinct chunks, and leave its portions only their places among these."""
+    release_memory()
+    renumbered = pa.concat_arrays([coded.dictionary for _, coded, _ in block]).dictionary_encode()
+    start = 0
+    for number, (doc_ids, coded, offsets) in enumerate(block):
+        block[number] = doc_ids, renumbered.indices[start:].take(coded.indices), offsets
+        start += len(coded.dictionary)
+    release_memory()
+    return renumbered.dictionary

@@ -1,5 +1,7 @@
 """Merge replay gives the ids of the tiktoken library, and they decode to the text."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
+import corpus_pipeline
 from feedgauge.llm.bpe import BytePairCodec, Vocabulary
 from feedgauge.llm.chunks import ChunkEncoder, cut_into_chunks
 from feedgauge.llm.pieces import SPLIT_PATTERN
@@ -100,6 +103,54 @@ def test_blocks_and_the_memo_change_no_id(vocabulary, memo_bytes):
     assert found == list(map(library_encoder(vocabulary), texts))
 
 
+def test_the_replay_takes_little_memory_beside_its_list_and_index():
+    vocabulary = Vocabulary([*BYTES, *(bytes([letter, letter + 1]) for letter in b"acegikmoqsuwy")])
+    word = b"abcdefghijklmnopqrstuvwxyz" * 100_000
+    tracemalloc.start()
+    try:
+        packed = vocabulary.encode(pa.array([word], pa.large_binary()))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert unpacked(packed) == [list(range(256, 269)) * 100_000]
+    # For each byte of text, the list takes 17 bytes and the index 4.
+    assert peak / len(word) < 28
+
+
+def test_a_block_holds_each_distinct_chunk_once_while_it_is_encoded():
+    text, held = "".join(f" {number:0100d}" for number in range(1000)), []
+
+    def as_they_are(chunks):
+        held.append(pa.total_allocated_bytes())
+        return chunks
+
+    batches = [pa.record_batch({"doc_id": [key], "text": [text]}) for key in range(50)]
+    before = pa.total_allocated_bytes()
+    found = [packed[0].as_py() for _, packed in ChunkEncoder(as_they_are)(batches)]
+    assert found == [text.encode()] * 50
+    assert max(held) - before < 10 * len(text)
+
+
+def test_the_pipeline_hands_the_encoder_small_batches(spark, vocabulary, tmp_path, monkeypatch):
+    def chunks_of_a_small_batch(texts):
+        if texts.get_total_buffer_size() > 3_000_000:
+            raise RuntimeError("texts pile up")
+        return cut_into_chunks(texts)
+
+    monkeypatch.setattr("feedgauge.llm.chunks.cut_into_chunks", chunks_of_a_small_batch)
+    text = prose(1, 15_000)
+    docs, before = documents(spark, [text] * 60).coalesce(1), spark.conf.getAll
+    encoded = corpus_pipeline.encode(spark, docs, str(tmp_path))
+    assert rows_of(encoded, "n_tokens") == [(len(library_encoder(vocabulary)(text)),)] * 60
+    assert spark.conf.getAll == before
+
+
+def test_a_block_of_empty_texts_has_no_ids(vocabulary):
+    batch = pa.record_batch({"doc_id": [1, 2], "text": ["", None]})
+    ((_, packed),) = ChunkEncoder(vocabulary.encode)([batch])
+    assert unpacked(packed) == [[], []]
+
+
 def test_a_vocabulary_needs_every_byte():
     with pytest.raises(ValueError, match="256 bytes"):
         Vocabulary(BYTES[1:])
